@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import copies_where
-from bugsift.operators.corpus import COMPLETE, distinct_documents, stem_corpus, with_label
+from bugsift.operators.corpus import COMPLETE, stemmed_documents, with_label
 from bugsift.operators.splits import TEST, TRAIN, split_corpora, with_tuning_split
 from bugsift.operators.vectors import COUNTS, count_vectors
 from bugsift.operators.vocabulary import MAX_TERMS, MIN_DOCUMENTS, fit_vocabulary
@@ -141,7 +141,7 @@ class Study(ExitStack):
         cls, corpus: DataFrame, corpora: Sequence[str] = (COMPLETE,), keep: Sequence[str] = (), **limits: int
     ) -> Study:
         """Stem and split the rows of ``build_corpus``. ``keep`` names further columns to cache."""
-        documents = split_corpora(stem_corpus(with_label(distinct_documents(corpus))), corpora)
+        documents = split_corpora(with_label(stemmed_documents(corpus)), corpora)
         return cls(documents.select(*DOCUMENT_COLUMNS, "corpus", "side", "stems", *keep), **limits)
 
     def __enter__(self) -> Study:

@@ -72,17 +72,6 @@ def require_same_classes(before: DataFrame, after: DataFrame) -> None:
         raise ValueError(f"the rows of class {example.classified!r} changed by {example.row_count}")
 
 
-def distinct_documents(rows: DataFrame) -> DataFrame:
-    """Merge equal rows, adding up their ``copies``, and key them by ``doc_id``, a digest of their values.
-
-    The result is partitioned by ``doc_id``. That spreads a hot issue or project evenly, and lets
-    later steps explode a document's terms and group them again without another shuffle.
-    """
-    values = [name for name in rows.columns if name != "copies"]
-    keyed = rows.withColumn("doc_id", F.md5(F.to_json(F.struct(*values))))
-    return keyed.groupBy("doc_id").agg(*(F.first(name).alias(name) for name in values), F.sum("copies").alias("copies"))
-
-
 def with_label(rows: DataFrame) -> DataFrame:
     """Add the 0/1 ``label`` of each row's class."""
     return rows.withColumn("label", encode_label(F.col("classified")))
@@ -91,3 +80,16 @@ def with_label(rows: DataFrame) -> DataFrame:
 def stem_corpus(rows: DataFrame) -> DataFrame:
     """Add the ``stems`` of each row's summary. This needs no shuffle, and rows without stems stay."""
     return rows.withColumn("stems", summary_stems(F.col("summary")))
+
+
+def stemmed_documents(rows: DataFrame) -> DataFrame:
+    """Stem rows, merge equal ones by adding up their ``copies``, and key them by ``doc_id``, a digest.
+
+    The result is partitioned by ``doc_id``. That spreads a hot issue or project evenly, and lets
+    later steps explode a document's stems and group them again without another shuffle. Stemming
+    comes first because Spark forgets a partitioning across a Python step.
+    """
+    digest = F.md5(F.to_json(F.struct(*rows.drop("copies").columns)))
+    stemmed = stem_corpus(rows)
+    values = [F.first(name).alias(name) for name in stemmed.columns if name != "copies"]
+    return stemmed.withColumn("doc_id", digest).groupBy("doc_id").agg(*values, F.sum("copies").alias("copies"))

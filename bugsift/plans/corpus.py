@@ -85,3 +85,14 @@ def preview_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     limit = F.when(F.col("corpus") == corpora.OLD, PREVIEW_ROWS[corpora.OLD]).otherwise(PREVIEW_ROWS[corpora.COMPLETE])
     shown = corpora.stem_corpus(first.where(F.col("row_no") <= limit))
     return shown.select("corpus", "row_no", *order, F.array_join("stems", " ").alias("stems"))
+
+
+JOBS = (
+    build_corpus,
+    corpus_from_csv_files,
+    preprocess_corpus,
+    split_corpus,
+    random_split_rows,
+    class_counts,
+    preview_corpus,
+)

@@ -97,3 +97,6 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(*(F.max(F.when(F.col("experiment") == number, F.col("prediction"))).alias(name) for number, name in enumerate(fits)))
         )
         return checkpoint(union_all(every_case, verdicts).groupBy(*keys).agg(total("copies").alias("documents")))
+
+
+JOBS = (area_under_pr, roc_curve, metrics_by_project, worst_errors, normalization_effect, model_agreement)

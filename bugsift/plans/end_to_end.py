@@ -95,3 +95,6 @@ def classify_csv_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 def run_study_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole study, three classifiers and their grid searches, on the CSV files in the upload table."""
     return study_uploads(read_table(spark, data_dir, "csv_uploads"), output_folder(spark, output_dir))
+
+
+JOBS = (classify_csv_files, run_study_from_files)

@@ -94,3 +94,6 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     sketched = groups.agg(F.count("*").alias("documents"), lengths.alias("stem_count"))
     points = F.inline(F.arrays_zip(F.lit(list(LENGTH_PERCENTILES)).alias("pct"), "stem_count"))
     return sketched.select("origin", "label", "documents", points).select("origin", "label", "pct", "documents", "stem_count")
+
+
+JOBS = (approx_auc, approx_vocabulary_size, approx_frequent_terms, approx_length_quantiles)

@@ -15,7 +15,7 @@ from bugsift.models.forest import RandomForest
 from bugsift.models.naive_bayes import BayesModels, Header, NaiveBayes, of_model
 from bugsift.models.study import DOCUMENT_COLUMNS, Experiment, Fit, Study
 from bugsift.models.transfer import leave_one_project_out
-from bugsift.operators.corpus import AUDITED, COMPLETE, CORPORA, OLD, distinct_documents, join_labels, stem_corpus, with_label
+from bugsift.operators.corpus import AUDITED, COMPLETE, CORPORA, OLD, join_labels, stemmed_documents, with_label
 from bugsift.operators.metrics import OUTCOMES, RATIOS, metrics_report, with_ratios
 from bugsift.operators.relational import union_all
 from bugsift.operators.splits import TEST, TRAIN
@@ -95,7 +95,7 @@ def vocabulary_threshold_sweep(
 
 def cross_project_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each project with naive Bayes trained on all the others: what to expect on a new project."""
-    documents = stem_corpus(with_label(with_project(distinct_documents(read_corpus(spark, data_dir)))))
+    documents = with_label(with_project(stemmed_documents(read_corpus(spark, data_dir, spread=True))))
     with cached(documents.select("doc_id", "project", "label", "copies", "stems")) as kept:
         report = leave_one_project_out(kept)
         return checkpoint(report.select("project", "train_rows", "vocabulary_size", *OUTCOMES, *RATIOS, "auc_margin"))
@@ -106,10 +106,10 @@ def old_model_on_hand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Hand-labelled issues that were also audited are left out, since the model has seen them.
     """
-    corpus, audited = read_corpus(spark, data_dir), F.col("origin") == AUDITED
+    corpus, audited = read_corpus(spark, data_dir, spread=True), F.col("origin") == AUDITED
     seen = checkpoint(corpus.where(audited).select("issue_id").distinct())
     rows = union_all(corpus.where(audited), corpus.where(~audited).join(seen, "issue_id", "left_anti"))
-    documents = stem_corpus(with_label(distinct_documents(rows))).select(
+    documents = with_label(stemmed_documents(rows)).select(
         *DOCUMENT_COLUMNS,
         "stems",
         F.lit(COMPLETE).alias("corpus"),
@@ -128,3 +128,15 @@ def classify_issue_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         documents, training = study.documents.select("doc_id", "corpus", "side", "classified", "copies", "stems"), F.col("side") == TRAIN
         predictions = predict_categories(documents.where(training), documents.where(~training))
         return checkpoint(predictions.groupBy("classified", "predicted").agg(F.sum("copies").alias("documents")))
+
+
+JOBS = (
+    evaluate_naive_bayes,
+    evaluate_random_forest,
+    evaluate_linear_svm,
+    compare_models,
+    vocabulary_threshold_sweep,
+    cross_project_evaluation,
+    old_model_on_hand_labels,
+    classify_issue_categories,
+)

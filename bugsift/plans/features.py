@@ -154,3 +154,14 @@ def top_terms_per_project(spark: SparkSession, data_dir: str, limit: int = 10) -
     statistics = vocabularies.term_statistics(stemmed_corpus(spark, data_dir), by)
     ranked = top_per_group(statistics, by, vocabularies.vocabulary_order(), limit)
     return ranked.select(*by, "place", "term", "total_count", "doc_count")
+
+
+JOBS = (
+    fit_vocabulary,
+    unseen_terms,
+    drop_unseen_tokens,
+    build_feature_tables,
+    update_model_statistics,
+    vocabulary_coverage,
+    top_terms_per_project,
+)

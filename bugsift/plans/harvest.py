@@ -154,3 +154,16 @@ def cut_title_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         title.contains(TAG_END).alias("has_tag"),
         title.contains(SITE_MARKER).alias("has_marker"),
     )
+
+
+JOBS = (
+    harvest_labelled_summaries,
+    harvest_new_issues,
+    merge_harvested_summaries,
+    resume_harvest,
+    expand_issue_ranges,
+    lookup_issue_pages,
+    harvest_coverage,
+    extract_page_titles,
+    cut_title_summaries,
+)

@@ -27,9 +27,10 @@ def requested_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return issue_id_range(read_table(spark, data_dir, "issue_ranges"))
 
 
-def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus of the stored tables, with repeats carried as ``copies``."""
-    return build_corpus(*(read_table(spark, data_dir, name) for name in CORPUS_TABLES))
+def read_corpus(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The corpus of the stored tables, with repeats carried as ``copies``. ``spread`` prepares for text work."""
+    texts = (read_table(spark, data_dir, name, spread) for name in ("issue_summaries", "hand_labelled"))
+    return build_corpus(read_table(spark, data_dir, "issue_labels"), *texts)
 
 
 def uploaded_corpus(uploads: DataFrame) -> DataFrame:
@@ -44,9 +45,9 @@ def with_project(rows: DataFrame) -> DataFrame:
 
 def stemmed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus with ``project``, ``label`` and ``stems``, for jobs that go through it just once."""
-    return stem_corpus(with_label(with_project(read_corpus(spark, data_dir))))
+    return stem_corpus(with_label(with_project(read_corpus(spark, data_dir, spread=True))))
 
 
 def open_study(spark: SparkSession, data_dir: str, corpora: Sequence[str] = (COMPLETE,), keep: Sequence[str] = ()) -> Study:
     """A study of the stored tables, for jobs that go through the documents several times."""
-    return Study.of_corpus(read_corpus(spark, data_dir), corpora, keep)
+    return Study.of_corpus(read_corpus(spark, data_dir, spread=True), corpora, keep)

@@ -112,3 +112,6 @@ def svm_training_curve(spark: SparkSession, data_dir: str, limits: Sequence[int]
             .withColumn("hinge_loss", F.least("hinge_loss", "objective"))
         )
         return checkpoint(curve.select("max_iter", "train_rows", "iterations", "objective", "hinge_loss", "test_auc"))
+
+
+JOBS = (naive_bayes_weights, most_telling_terms, forest_term_importance, svm_converged_weights, svm_training_curve)

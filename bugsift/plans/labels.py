@@ -119,3 +119,16 @@ def hand_label_runs(spark: SparkSession, data_dir: str, min_issues: int = 20) ->
         F.min("number").alias("first_no"), F.max("number").alias("last_no"), F.count("*").alias("issues")
     )
     return runs.where(F.col("issues") >= min_issues).drop("run")
+
+
+JOBS = (
+    collapse_labels,
+    incomplete_hand_labels,
+    table_shapes,
+    misfiled_issues,
+    tracker_type_metrics,
+    class_by_tracker_type,
+    reconcile_labels_and_summaries,
+    conflicting_labels,
+    hand_label_runs,
+)

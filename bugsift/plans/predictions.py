@@ -85,3 +85,6 @@ def score_new_issues(spark: SparkSession, data_dir: str, output_dir: str | None
     wanted = requested_issues(spark, data_dir).select("issue_id").distinct()
     issues = found_summaries(wanted, read_table(spark, data_dir, "issue_pages"))
     return Table(spark, f"{folder}/suggestions").replace(suggest_labels(issues, classifier)).read()
+
+
+JOBS = (naive_bayes_predictions, random_forest_predictions, linear_svm_predictions, score_new_issues)

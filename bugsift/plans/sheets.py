@@ -101,3 +101,6 @@ def merge_label_uploads(spark: SparkSession, data_dir: str, output_dir: str | No
     """Bring the label table up to date with the auditors' uploads. An issue's latest record wins."""
     labels, uploads = (read_table(spark, data_dir, name) for name in ("issue_labels", "csv_uploads"))
     return apply_label_uploads(labels, uploads, output_folder(spark, output_dir))
+
+
+JOBS = (load_csv_uploads, validate_csv_uploads, write_summary_csv, merge_label_uploads)

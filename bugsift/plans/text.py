@@ -104,3 +104,14 @@ def preprocessing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(occurrences, ("tokens", "words", "stems")),
         copies_where(F.size("stems") == 0).alias("empty_documents"),
     )
+
+
+JOBS = (
+    clean_summaries,
+    strip_issue_tags,
+    cleaning_step_effects,
+    tokenize_summaries,
+    remove_stop_words,
+    stem_terms,
+    preprocessing_funnel,
+)

@@ -64,3 +64,6 @@ def resume_grid_search(spark: SparkSession, data_dir: str, output_dir: str | Non
         F.col("test_rows").alias("held_out_rows"),
         "auc",
     )
+
+
+JOBS = (tune_naive_bayes, tune_random_forest, tune_linear_svm, resume_grid_search)

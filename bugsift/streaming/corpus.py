@@ -99,3 +99,6 @@ def stream_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir)
     start_term_frequencies(replay_table(spark, data_dir, "issue_summaries", folder), folder).awaitTermination()
     return frequency_table(spark, folder).read().where(F.col("doc_count") >= MIN_DOCUMENTS)
+
+
+JOBS = (stream_join_labels, stream_vocabulary)

@@ -110,3 +110,6 @@ def stream_classify_pages(spark: SparkSession, data_dir: str, output_dir: str |
     classifier = deployed_classifier(spark, data_dir, CHOSEN_BAYES, folder)
     start_page_classification(replay_table(spark, data_dir, "issue_pages", folder), classifier, folder).awaitTermination()
     return prediction_table(spark, folder).read()
+
+
+JOBS = (stream_page_summaries, stream_fetch_outcomes, stream_classify_pages)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bugsift.models.naive_bayes import BayesModels, NaiveBayes
 from bugsift.models.study import Fit, Part
-from bugsift.operators.corpus import HAND_COLUMNS, OLD, distinct_documents, stem_corpus, with_label
+from bugsift.operators.corpus import HAND_COLUMNS, OLD, stemmed_documents, with_label
 from bugsift.operators.metrics import confusion_counts, with_ratios
 from bugsift.operators.relational import drop_incomplete, incomplete_rows, sum_per_key
 from bugsift.operators.vectors import COUNTS
@@ -68,7 +68,7 @@ def start_model_monitoring(
     table = confusion_table(hand_labelled.sparkSession, output_dir)
 
     def upsert(rows: DataFrame, batch: str) -> None:
-        documents = stem_corpus(distinct_documents(rows)).drop("summary")
+        documents = stemmed_documents(rows).drop("summary")
         table.upsert(confusion_counts(classifier.score(documents), ["project"]), batch)
 
     complete = with_label(with_project(drop_incomplete(hand_labelled, HAND_COLUMNS)))
@@ -91,3 +91,6 @@ def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
     classifier = deployed_classifier(spark, data_dir, AUDITED_BAYES, folder)
     start_model_monitoring(replay_table(spark, data_dir, "hand_labelled", folder), classifier, folder).awaitTermination()
     return with_ratios(confusion_table(spark, folder).read())
+
+
+JOBS = (stream_hand_label_files, stream_model_metrics)
