@@ -29,7 +29,7 @@ def strip_bracketed(text: Column, greedy: bool = True) -> Column:
     of unclosed brackets is still scanned in linear time.
     """
     pattern = r"(?s)\A([^\[]*+)\[.*\]" if greedy else r"\G([^\[]*+)\[[^\]]*+\]"
-    return F.regexp_replace(text, pattern, "$1 ")
+    return F.when(text.contains("["), F.regexp_replace(text, pattern, "$1 ")).otherwise(text)
 
 
 def lowercase(text: Column) -> Column:

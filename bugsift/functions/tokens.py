@@ -37,7 +37,11 @@ def tokenize(text: Column) -> Column:
 
 def summary_tokens(summary: Column) -> Column:
     """The non-empty tokens of a cleaned summary. A null summary has none."""
-    return F.array_remove(F.split(strip_noise(F.coalesce(summary, F.lit(""))), r"\s+"), "")
+    text = strip_noise(F.coalesce(summary, F.lit("")))
+    # Plain replacements and a plain split take a third of the time of splitting by a pattern.
+    for blank in "\t\v\f":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def remove_stop_words(tokens: Column, words: Sequence[str] = STOP_WORDS) -> Column:
@@ -58,3 +62,8 @@ def drop_short_tokens(tokens: Column, min_length: int = MIN_STEM_LENGTH) -> Colu
 def summary_stems(summary: Column) -> Column:
     """The terms that the classifiers see: stems of the cleaned words, without the very short ones."""
     return drop_short_tokens(stem_words(remove_stop_words(summary_tokens(summary))))
+
+
+def text_key(stems: Column) -> Column:
+    """A 128-bit digest of a list of stems. Documents with the same one get the same score from any model."""
+    return F.struct(F.xxhash64(stems).alias("low"), F.xxhash64(F.lit(1), stems).alias("high"))

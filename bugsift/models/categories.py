@@ -3,18 +3,37 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import total
-from bugsift.models.naive_bayes import SCORE_DECIMALS, log_weight, sum_term_weights
+from bugsift.models.naive_bayes import SCORE_DECIMALS, log_weight
 from bugsift.operators.corpus import class_counts
-from bugsift.operators.vocabulary import MAX_TERMS, select_vocabulary, term_statistics
+from bugsift.operators.vocabulary import MAX_TERMS, select_vocabulary, sum_term_weights, term_statistics
 
 # Each class is a column of the weight table.
 MAX_CLASSES = 1000
-CLASSES_PER_NARROW_ROW = 4
+
+# For the broadcast limit, this many weight columns count as one row.
+COLUMNS_PER_ROW = 4
+
+
+def _weights(train: DataFrame, columns: Mapping[str, str], max_terms: int) -> DataFrame:
+    """A row per vocabulary term, with each class's log weight in that class's column."""
+    masses = [
+        total(F.when(F.col("classified") == name, F.col("total_count"))).alias(column)
+        for name, column in columns.items()
+    ]
+    terms = term_statistics(train, ["corpus", "classified"]).groupBy("corpus", "term")
+    statistics = terms.agg(F.sum("doc_count").alias("doc_count"), F.sum("total_count").alias("total_count"), *masses)
+    vocabulary = Window.partitionBy("corpus")
+    weights = [
+        log_weight(F.col(column), F.sum(column).over(vocabulary), F.count("*").over(vocabulary)).alias(column)
+        for column in columns.values()
+    ]
+    return select_vocabulary(statistics, ["corpus"], max_size=max_terms).select("term", *weights)
 
 
 def predict_categories(train: DataFrame, test: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
@@ -26,26 +45,14 @@ def predict_categories(train: DataFrame, test: DataFrame, max_terms: int = MAX_T
     sizes = dict(sorted(class_counts(train).take(MAX_CLASSES + 1)))
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"classified has more than {MAX_CLASSES} values, so it is not a set of categories")
-    keys = test.drop("stems").columns
+    kept = test.drop("stems").columns
     if not sizes:
-        return test.limit(0).select(*keys, F.lit(None).cast("string").alias("predicted"))
-
-    columns = {f"class_{number}": name for number, name in enumerate(sizes)}
-    statistics = (
-        term_statistics(train, ["corpus", "classified"])
-        .groupBy("corpus", "term")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("doc_count", "total_count")),
-            *(total(F.when(F.col("classified") == name, F.col("total_count"))).alias(key) for key, name in columns.items()),
-        )
-    )
-    vocabulary = Window.partitionBy("corpus")
-    weights = select_vocabulary(statistics, ["corpus"], max_size=max_terms).select(
-        "term",
-        *(log_weight(F.col(key), F.sum(key).over(vocabulary), F.count("*").over(vocabulary)).alias(key) for key in columns),
-    )
-    sums = sum_term_weights(test, weights, [], max_terms * math.ceil(len(sizes) / CLASSES_PER_NARROW_ROW))
-    smoothed = sum(sizes.values()) + len(sizes)
-    scores = [F.round(math.log((sizes[name] + 1) / smoothed) + F.col(key), SCORE_DECIMALS) for key, name in columns.items()]
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    return sums.withColumn("scores", F.array(*scores)).select(*keys, F.element_at(F.lit(list(sizes)), best).alias("predicted"))
+        return test.limit(0).select(*kept, F.lit(None).cast("string").alias("predicted"))
+
+    columns = {name: f"class_{number}" for number, name in enumerate(sizes)}
+    row_bound = max_terms * math.ceil(len(sizes) / COLUMNS_PER_ROW)
+    sums = sum_term_weights(test, _weights(train, columns, max_terms), [], row_bound)
+    log_priors = {name: math.log((size + 1) / (sum(sizes.values()) + len(sizes))) for name, size in sizes.items()}
+    scores = F.array(*(F.round(log_priors[name] + F.col(columns[name]), SCORE_DECIMALS) for name in sizes))
+    best = F.element_at(F.lit(list(sizes)), F.array_position("scores", F.array_max("scores")).cast("int"))
+    return sums.withColumn("scores", scores).select(*kept, best.alias("predicted"))

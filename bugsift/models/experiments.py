@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -41,11 +40,6 @@ DESCRIPTION = pa.schema(
 )
 
 
-def experiment_key(study: Study, experiment: Experiment) -> str:
-    """A digest of an experiment and of the data that it runs on, so a stored result cannot go stale."""
-    return hashlib.sha256(f"{experiment} {study.fingerprint(experiment.fit.rows.corpus)}".encode()).hexdigest()[:32]
-
-
 def _part_name(part: Part) -> str:
     return "fold" + "".join(map(str, part.folds)) if part.folds else part.tuning_side or part.side
 
@@ -55,7 +49,7 @@ def describe(study: Study, experiments: Sequence[Experiment], figures: DataFrame
     rows = [
         {
             "experiment": number,
-            "experiment_key": experiment_key(study, experiment),
+            "experiment_key": repr(experiment),
             "model": experiment.fit.learner.name,
             "learner": repr(experiment.fit.learner),
             "corpus": experiment.fit.rows.corpus,
@@ -72,14 +66,14 @@ def describe(study: Study, experiments: Sequence[Experiment], figures: DataFrame
     return described.join(broadcast_if_small(figures, len(experiments)), "experiment", "left")
 
 
-def predict(study: Study, experiments: Sequence[Experiment]) -> DataFrame:
-    """A row per experiment and held-out document. ``experiment`` is the position in ``experiments``."""
+def predict(study: Study, experiments: Sequence[Experiment], keep: Sequence[str] = ()) -> DataFrame:
+    """The held-out documents' scores, with the columns to ``keep``. ``experiment`` is a position in the list."""
 
     def predict_family(family: type) -> DataFrame:
         members = {number: item for number, item in enumerate(experiments) if isinstance(item.fit.learner, family)}
         fits = list(dict.fromkeys(item.fit for item in members.values()))
         targets = [Target(number, fits.index(item.fit), item.held_out) for number, item in members.items()]
-        return family.fit_all(study, fits).predict(study, targets)
+        return family.fit_all(study, fits).predict(study, targets, keep)
 
     families = dict.fromkeys(type(item.fit.learner) for item in experiments)
     return union_all(*run_concurrently(study.spark, predict_family, families))
@@ -90,22 +84,31 @@ def measure(study: Study, experiments: Sequence[Experiment]) -> DataFrame:
 
     Ratios and areas are null if a score is not finite, which can happen without smoothing.
     """
-    report = with_ratios(describe(study, experiments, metrics_report(predict(study, experiments), ["experiment"], AREAS)))
+    figures = metrics_report(predict(study, experiments), ["experiment"], AREAS)
+    report = with_ratios(describe(study, experiments, figures))
     usable = F.coalesce("all_scored", F.lit(True))
     return report.withColumns({name: F.when(usable, F.col(name)) for name in RATIOS}).drop("all_scored", "experiment")
 
 
+def _recorded(study: Study, experiments: Sequence[Experiment], results: Table) -> DataFrame:
+    """The stored results of the experiments. Those that were measured on other data do not count."""
+    wanted = F.col("experiment_key").isin(list(map(repr, experiments)))
+    return results.read().where(wanted & (F.col("fingerprint") == study.fingerprint))
+
+
 def unfinished(study: Study, experiments: Sequence[Experiment], results: Table) -> list[Experiment]:
     """The experiments that have no row in a results table."""
-    missing = {experiment_key(study, experiment): experiment for experiment in experiments}
-    if results.exists():
-        for row in results.read().select("experiment_key").where(F.col("experiment_key").isin(*missing)).collect():
-            missing.pop(row.experiment_key)
-    return list(missing.values())
+    rows = _recorded(study, experiments, results).select("experiment_key").collect() if results.exists() else []
+    finished = {row.experiment_key for row in rows}
+    return [experiment for experiment in dict.fromkeys(experiments) if repr(experiment) not in finished]
 
 
 def measure_resumably(
-    study: Study, experiments: Sequence[Experiment], results: Table, budget: int | None = None, batch_size: int | None = None
+    study: Study,
+    experiments: Sequence[Experiment],
+    results: Table,
+    budget: int | None = None,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Like ``measure``, but run only what ``results`` lacks, and record each batch as it finishes.
 
@@ -115,6 +118,6 @@ def measure_resumably(
     pending = unfinished(study, experiments, results)[:budget]
     step = batch_size or len(experiments)
     for start in range(0, len(pending), step):
-        results.append(measure(study, pending[start : start + step]).coalesce(1))
-    keys = [experiment_key(study, experiment) for experiment in experiments]
-    return results.read().where(F.col("experiment_key").isin(keys))
+        batch = measure(study, pending[start : start + step])
+        results.append(batch.withColumn("fingerprint", F.lit(study.fingerprint)).coalesce(1))
+    return _recorded(study, experiments, results)

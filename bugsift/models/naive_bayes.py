@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bugsift.functions.counting import total
-from bugsift.models.study import CELL_COLUMNS, DOCUMENT_COLUMNS, Fit, Part, Study, Target, assign
-from bugsift.operators.relational import sum_per_key, union_all
+from bugsift.models.study import Fit, Part, Study, Target, assign
+from bugsift.operators.relational import union_all
 from bugsift.operators.splits import TRAIN
 from bugsift.operators.vectors import COUNTS, L1
-from bugsift.operators.vocabulary import look_up_stems
+from bugsift.operators.vocabulary import sum_term_weights
 from bugsift.runtime import run_concurrently
 from bugsift.sources.store import Table
 
@@ -52,16 +51,6 @@ def log_weight(mass: Column, class_mass: Column, terms: Column, smoothing: Colum
     return F.coalesce(F.log(F.try_divide(mass + smoothing, class_mass + smoothing * terms)), F.lit(-math.inf))
 
 
-def sum_term_weights(documents: DataFrame, weights: DataFrame, by: Sequence[str], term_bound: int | None) -> DataFrame:
-    """Replace ``stems`` by the sum of each weight column over them, and by ``known_stems``, their number.
-
-    The other columns of ``documents`` have to identify a document.
-    """
-    names = weights.drop(*by, "term").columns
-    groups = look_up_stems(documents, weights, by, term_bound).groupBy(*documents.drop("stems").columns)
-    return groups.agg(F.count(names[0]).alias("known_stems"), *(total(name).alias(name) for name in names))
-
-
 def with_decision(scored: DataFrame) -> DataFrame:
     """Add the rounded ``score`` and ``margin``, null unless finite, and the ``prediction``. A tie is no bug."""
     bug, nug = F.col("score_bug"), F.col("score_nug")
@@ -89,8 +78,12 @@ class BayesModels:
 
     @classmethod
     def from_term_mass(cls, mass: DataFrame, headers: Sequence[Header]) -> BayesModels:
-        """Fit from rows of ``model``, ``term``, ``bug_count`` and ``nug_count`` that cover each vocabulary."""
-        summed = sum_per_key(mass.select("model", "term", "bug_count", "nug_count").repartition("model"), ["model", "term"])
+        """Fit from the sums of ``bug_count`` and ``nug_count`` per ``model`` and ``term_index``.
+
+        Every term of a model's vocabulary needs a row that names it in ``term``.
+        """
+        sums = (F.sum(f"{name}_count").alias(f"{name}_count") for name in CLASSES)
+        summed = mass.repartition("model").groupBy("model", "term_index").agg(F.max("term").alias("term"), *sums)
         vocabulary = Window.partitionBy("model")
         smoothing = of_model([header.smoothing for header in headers])
 
@@ -98,7 +91,8 @@ class BayesModels:
             count = F.col(f"{name}_count")
             return log_weight(count, F.sum(count).over(vocabulary), F.count("*").over(vocabulary), smoothing)
 
-        return cls(headers, summed.select("model", "term", *(weight(name).alias(f"log_weight_{name}") for name in CLASSES)))
+        weights = (weight(name).alias(f"log_weight_{name}") for name in CLASSES)
+        return cls(headers, summed.select("model", "term", *weights))
 
     def log_prior(self, name: str) -> Column:
         """The log prior of the class ``bug`` or ``nug`` in each row's ``model``."""
@@ -107,8 +101,8 @@ class BayesModels:
     def score(self, documents: DataFrame) -> DataFrame:
         """Replace ``stems`` by ``known_stems``, ``score_bug``, ``score_nug`` and the decision.
 
-        Rows are scored by the model in their ``model`` column, or else by every model. Their other
-        columns have to identify a document.
+        Rows are scored by the model in their ``model`` column, or else by every model. Equal rows
+        come back as one, with their ``copies`` added up.
         """
         if "model" not in documents.columns:
             documents = documents.withColumn("model", F.explode(F.lit(list(range(len(self.headers))))))
@@ -118,13 +112,13 @@ class BayesModels:
         scores = {f"score_{name}": self.log_prior(name) + F.col(f"log_weight_{name}") / length for name in CLASSES}
         return with_decision(sums.withColumns(scores).drop("log_weight_bug", "log_weight_nug"))
 
-    def predict(self, study: Study, targets: Sequence[Target]) -> DataFrame:
+    def predict(self, study: Study, targets: Sequence[Target], keep: Sequence[str] = ()) -> DataFrame:
         """Score all targets in one pass over the study's documents."""
         rows = assign(study.documents, dict(enumerate(target.rows for target in targets)), "target")
-        experiment = F.lit([target.experiment for target in targets])[F.col("target")]
-        model = F.lit([target.model for target in targets])[F.col("target")]
-        scored = self.score(rows.select(experiment.alias("experiment"), model.alias("model"), *DOCUMENT_COLUMNS, "stems"))
-        return scored.select("experiment", *DOCUMENT_COLUMNS, "score", "margin", "prediction")
+        experiment = F.lit([target.experiment for target in targets])[F.col("target")].alias("experiment")
+        model = F.lit([target.model for target in targets])[F.col("target")].alias("model")
+        scored = self.score(rows.select(experiment, model, "label", "copies", "stems", *keep))
+        return scored.select("experiment", "label", "copies", "score", "margin", "prediction", *keep)
 
     def save(self, path: str, vocabulary: DataFrame) -> None:
         """Publish the models and their vocabulary together, in place of those saved at ``path`` before."""
@@ -145,21 +139,25 @@ class BayesModels:
         if not folders:
             raise FileNotFoundError(f"no model has been saved at {path}")
         rows = sorted(spark.read.schema(HEADER_SCHEMA).parquet(f"{folders[-1]}/headers").collect())
-        return cls([Header(*row[1:]) for row in rows], spark.read.schema(WEIGHT_SCHEMA).parquet(f"{folders[-1]}/weights"))
+        weights = spark.read.schema(WEIGHT_SCHEMA).parquet(f"{folders[-1]}/weights")
+        return cls([Header(*row[1:]) for row in rows], weights)
 
 
 def _measured_mass(study: Study, fits: dict[int, Fit]) -> DataFrame:
     """Term mass for the numbered fits: summed per cell of the split, then handed to the fits that use the cell."""
-    training = study.documents.where(F.col("side") == TRAIN)
-    terms = study.vocabulary.select("corpus", "term", "term_index")
-    known = look_up_stems(training, terms, ["corpus"], study.term_bound).where(F.col("term_index").isNotNull())
-    weighted = known.withColumn(L1, F.col("copies") / F.count("*").over(Window.partitionBy("doc_id", "corpus")))
-    cells = weighted.groupBy(*CELL_COLUMNS, "label", "term").agg(F.sum("copies").alias(COUNTS), F.sum(L1).alias(L1))
+    counts, weights = F.unwrap_udt(COUNTS), F.unwrap_udt(L1)
+    entries = F.arrays_zip(counts["indices"], counts["values"], weights["values"])
+    cells = (
+        study.vectors.where(F.col("side") == TRAIN)
+        .select(*study.cell_columns, "label", "copies", F.inline(entries).alias("term_index", COUNTS, L1))
+        .groupBy(*study.cell_columns, "label", "term_index")
+        .agg(*(F.sum(F.col(kind) * F.col("copies")).alias(kind) for kind in (COUNTS, L1)))
+    )
     normalized = [model for model, fit in fits.items() if fit.features == L1]
     mass = F.when(F.col("model").isin(normalized), F.col(L1)).otherwise(F.col(COUNTS))
-    return assign(cells, {model: fit.rows for model, fit in fits.items()}, "model").select(
-        "model", "term", (mass * F.col("label")).alias("bug_count"), (mass * (1 - F.col("label"))).alias("nug_count")
-    )
+    bugs, nugs = (F.when(F.col("label") == label, mass) for label in (1, 0))
+    handed_out = assign(cells, {model: fit.rows for model, fit in fits.items()}, "model")
+    return handed_out.select("model", "term_index", bugs.alias("bug_count"), nugs.alias("nug_count"))
 
 
 @dataclass(frozen=True)
@@ -182,7 +180,7 @@ class NaiveBayes:
         corpora = F.posexplode(F.lit([fit.rows.corpus for fit in fits])).alias("model", "model_corpus")
         terms = study.vocabulary.select("*", corpora).where(F.col("corpus") == F.col("model_corpus"))
         counted = (~F.col("model").isin(list(measured))).cast("int")
-        mass = terms.select("model", "term", *((F.col(name) * counted).alias(name) for name in ("bug_count", "nug_count")))
+        mass = terms.withColumns({name: F.col(name) * counted for name in ("bug_count", "nug_count")})
         if measured:
             mass = union_all(mass, _measured_mass(study, measured))
         sizes = [study.size(fit.rows) for fit in fits]

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+import operator
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar, NamedTuple, Protocol, TypeVar
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import copies_where
-from bugsift.operators.corpus import COMPLETE, stemmed_documents, with_label
+from bugsift.functions.tokens import text_key
+from bugsift.operators.corpus import COMPLETE, stem_corpus, with_label
+from bugsift.operators.relational import union_all
 from bugsift.operators.splits import TEST, TRAIN, split_corpora, with_tuning_split
-from bugsift.operators.vectors import COUNTS, count_vectors
-from bugsift.operators.vocabulary import MAX_TERMS, MIN_DOCUMENTS, fit_vocabulary
-from bugsift.sources.workspace import cached, checkpoint
+from bugsift.operators.vectors import COUNTS, count_vectors, normalize_vectors
+from bugsift.operators.vocabulary import MAX_TERMS, MIN_DOCUMENTS, collect_terms, fit_vocabulary
+from bugsift.sources.workspace import checkpoint
 
 Stage = TypeVar("Stage")
 
 CELL_COLUMNS = ("corpus", "side", "tuning_side", "fold")
-DOCUMENT_COLUMNS = ("doc_id", "issue_id", "label", "copies")
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,7 @@ class Part:
 
     def condition(self) -> Column:
         """Whether a row belongs to this part."""
-        condition = F.lit(True)
-        for name, allowed in self._allowed().items():
-            condition &= F.col(name).isin(*allowed)
-        return condition
+        return reduce(operator.and_, (F.col(name).isin(*allowed) for name, allowed in self._allowed().items()))
 
     def holds(self, cell: Row) -> bool:
         """Whether a collected row belongs to this part."""
@@ -61,8 +60,8 @@ class Target(NamedTuple):
 class Models(Protocol):
     """Fitted models of one family, addressed by position."""
 
-    def predict(self, study: Study, targets: Sequence[Target]) -> DataFrame:
-        """``experiment``, ``DOCUMENT_COLUMNS``, ``score``, ``margin`` and ``prediction`` for all targets."""
+    def predict(self, study: Study, targets: Sequence[Target], keep: Sequence[str] = ()) -> DataFrame:
+        """``experiment``, ``label``, ``copies``, ``score``, ``margin``, ``prediction`` and the columns to keep."""
 
 
 class Learner(Protocol):
@@ -101,7 +100,7 @@ class Size(NamedTuple):
 
     bugs: int
     nugs: int
-    distinct: int
+    rows: int
     squared_copies: float
 
     @property
@@ -114,50 +113,57 @@ def assign(rows: DataFrame, parts: Mapping[int, Part], name: str) -> DataFrame:
     numbers = defaultdict(list)
     for number, part in parts.items():
         numbers[part].append(number)
-    lists = [F.when(part.condition(), F.lit(held)).otherwise(F.array()) for part, held in numbers.items()]
-    return rows.withColumn(name, F.explode(F.concat(*lists)))
+    conditions = [part.condition() for part in numbers]
+    lists = [F.when(holds, F.lit(held)).otherwise(F.array()) for holds, held in zip(conditions, numbers.values())]
+    return rows.where(reduce(operator.or_, conditions)).withColumn(name, F.explode(F.concat(*lists)))
 
 
-class Study(ExitStack):
-    """Stemmed and split documents, with the vocabulary and vectors made from them on first use.
+class Study:
+    """Stemmed and split documents, with their sizes, vocabularies and vectors worked out on first use.
 
     Use it in a ``with`` block: the text is processed once and cached for that long. A result that
     is to outlive the block should be checkpointed or written inside it.
     """
 
-    def __init__(self, documents: DataFrame, min_df: int = MIN_DOCUMENTS, max_terms: int = MAX_TERMS):
-        """``documents`` has ``DOCUMENT_COLUMNS``, ``stems``, ``corpus`` and ``side``."""
-        super().__init__()
+    def __init__(
+        self,
+        documents: DataFrame,
+        corpora: Sequence[str] = (COMPLETE,),
+        min_df: int = MIN_DOCUMENTS,
+        max_terms: int = MAX_TERMS,
+    ):
+        """``documents`` has ``issue_id``, ``label``, ``copies``, ``stems``, ``corpus`` and ``side`` at least."""
         self.spark = documents.sparkSession
-        self.documents = with_tuning_split(documents)
+        self.documents = documents.withColumn("text_key", text_key(F.col("stems")))
+        self.corpora = corpora
+        self.cell_columns = [name for name in CELL_COLUMNS if name in documents.columns]
         self.min_df = min_df
         self.max_terms = max_terms
-        self._cells: list[Row] = []
+        self._cached = documents
         self._stages: dict[str, object] = {}
         self._building = threading.RLock()
 
     @classmethod
     def of_corpus(
-        cls, corpus: DataFrame, corpora: Sequence[str] = (COMPLETE,), keep: Sequence[str] = (), **limits: int
+        cls,
+        corpus: DataFrame,
+        corpora: Sequence[str] = (COMPLETE,),
+        keep: Sequence[str] = (),
+        tuning: bool = False,
+        **limits: int,
     ) -> Study:
-        """Stem and split the rows of ``build_corpus``. ``keep`` names further columns to cache."""
-        documents = split_corpora(with_label(stemmed_documents(corpus)), corpora)
-        return cls(documents.select(*DOCUMENT_COLUMNS, "corpus", "side", "stems", *keep), **limits)
+        """Stem and split corpus rows. ``keep`` names more columns to cache; ``tuning`` adds tuning sides and folds."""
+        split = split_corpora(stem_corpus(with_label(corpus)), corpora)
+        documents = split.select("issue_id", "label", "copies", "stems", "corpus", "side", *keep)
+        return cls(with_tuning_split(documents) if tuning else documents, corpora, **limits)
 
     def __enter__(self) -> Study:
-        # Counting also fills the cache, and only a filled cache tells Spark how it is partitioned.
-        with ExitStack() as opening:
-            cells = opening.enter_context(cached(self.documents)).groupBy(*CELL_COLUMNS)
-            self._cells = cells.agg(
-                copies_where(F.col("label") == 1).alias("bugs"),
-                copies_where(F.col("label") == 0).alias("nugs"),
-                F.count("*").alias("distinct"),
-                F.sum(F.pow("copies", 2)).alias("squared_copies"),
-                F.bit_xor(F.xxhash64("doc_id", "copies", *CELL_COLUMNS)).alias("digest"),
-            ).collect()
-            self.push(opening.pop_all())
+        self._cached.persist()
         return self
 
+    def __exit__(self, *failure: object) -> None:
+        self._cached.unpersist()
+
     def _once(self, name: str, build: Callable[[], Stage]) -> Stage:
         with self._building:
             if name not in self._stages:
@@ -165,44 +171,55 @@ class Study(ExitStack):
             return self._stages[name]
 
     def size(self, part: Part) -> Size:
-        """The size of a part, without running a job."""
-        return Size(*(sum(cell[name] for cell in self._cells if part.holds(cell)) for name in Size._fields))
+        """The size of a part. All cells of the split are counted together, on the first call."""
+
+        def count() -> list[Row]:
+            cells = self.documents.groupBy(*self.cell_columns).agg(
+                copies_where(F.col("label") == 1).alias("bugs"),
+                copies_where(F.col("label") == 0).alias("nugs"),
+                F.count("*").alias("rows"),
+                F.sum(F.pow("copies", 2)).alias("squared_copies"),
+            )
+            return cells.collect()
+
+        cells = [cell for cell in self._once("cells", count) if part.holds(cell)]
+        return Size(*(sum(cell[name] for cell in cells) for name in Size._fields))
+
+    @property
+    def fingerprint(self) -> str:
+        """A text that changes when the documents or the vocabulary limits do."""
 
-    def fingerprint(self, corpus: str) -> str:
-        """A text that changes when a corpus's documents or the vocabulary limits do."""
-        digest = sum(cell.digest for cell in self._cells if cell.corpus == corpus)
-        return f"{digest:x}/{self.min_df}/{self.max_terms}"
+        def digest() -> str:
+            hashed = F.xxhash64("issue_id", "label", "copies", "stems", *self.cell_columns).cast("decimal(20,0)")
+            return f"{self.documents.agg(F.sum(hashed)).first()[0]}/{self.min_df}/{self.max_terms}"
+
+        return self._once("fingerprint", digest)
 
     def rows(self, part: Part) -> DataFrame:
         """The documents of a part."""
         return self.documents.where(part.condition())
 
-    @property
-    def term_bound(self) -> int:
-        """The most rows that ``vocabulary`` can have."""
-        return self.max_terms * len({cell.corpus for cell in self._cells})
-
     @property
     def vocabulary(self) -> DataFrame:
         """Each corpus's vocabulary, fitted on its training side alone."""
 
-        def build() -> DataFrame:
+        def fit() -> DataFrame:
             training = self.documents.where(F.col("side") == TRAIN)
             return checkpoint(fit_vocabulary(training, ["corpus"], self.min_df, max_size=self.max_terms))
 
-        return self._once("vocabulary", build)
+        return self._once("vocabulary", fit)
 
-    def vocabulary_size(self, corpus: str) -> int:
-        """The number of terms in a corpus's vocabulary."""
-        sizes = self._once("sizes", lambda: dict(self.vocabulary.groupBy("corpus").count().collect()))
-        return sizes.get(corpus, 0)
+    def terms(self, corpus: str) -> list[str]:
+        """A corpus's vocabulary as a list, in which a term's position is its index."""
+        return self._once("terms", lambda: collect_terms(self.vocabulary, "corpus"))[corpus]
 
     @property
     def vectors(self) -> DataFrame:
-        """All documents with their term counts over their corpus's vocabulary, as ``indices`` and ``values``."""
+        """All documents with the vectors ``counts`` and ``l1`` over their corpus's vocabulary."""
 
-        def build() -> DataFrame:
-            documents = self.documents.select(*DOCUMENT_COLUMNS, *CELL_COLUMNS, "stems")
-            return self.enter_context(cached(count_vectors(documents, self.vocabulary, ["corpus"], self.term_bound)))
+        def vectorize() -> DataFrame:
+            corpus = F.col("corpus")
+            parts = [count_vectors(self.documents.where(corpus == name), self.terms(name)) for name in self.corpora]
+            return normalize_vectors(union_all(*parts))
 
-        return self._once("vectors", build)
+        return self._once("vectors", vectorize)

@@ -13,9 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bugsift.models.study import DOCUMENT_COLUMNS, Fit, Part, Size, Study, Target
+from bugsift.models.study import Fit, Part, Size, Study, Target
 from bugsift.operators.relational import union_all
-from bugsift.operators.vectors import L1, as_ml_vector, normalize_l1
 from bugsift.runtime import run_concurrently
 from bugsift.sources.workspace import checkpoint
 
@@ -26,16 +25,9 @@ MIN_ROWS_PER_TASK = 100_000
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def _examples(study: Study, part: Part, features: str) -> DataFrame:
-    values = normalize_l1(F.col("values")) if features == L1 else F.col("values")
-    size = F.lit(max(study.vocabulary_size(part.corpus), 1))
-    vector = as_ml_vector(size, F.col("indices"), values)
-    return study.vectors.where(part.condition()).select(*DOCUMENT_COLUMNS, vector.alias("features"))
-
-
 def _training_set(study: Study, part: Part, features: str) -> DataFrame:
-    rows = _examples(study, part, features).select("label", "copies", "features").withMetadata("label", TWO_CLASSES)
-    return checkpoint(rows).coalesce(1 + study.size(part).distinct // MIN_ROWS_PER_TASK)
+    rows = study.vectors.where(part.condition()).select("label", "copies", features).withMetadata("label", TWO_CLASSES)
+    return checkpoint(rows).coalesce(1 + study.size(part).rows // MIN_ROWS_PER_TASK)
 
 
 def _penalty_scale(size: Size) -> float:
@@ -44,7 +36,7 @@ def _penalty_scale(size: Size) -> float:
     The penalty grows with each feature's variance, and MLlib divides a weighted variance by a
     slightly different number than the documents minus one.
     """
-    if size.distinct < 2:
+    if size.rows < 2:
         return 1.0
     return (size.documents - size.squared_copies / size.documents) / (size.documents - 1)
 
@@ -72,6 +64,7 @@ class LinearSvm:
                 regParam=fit.learner.reg_param * _penalty_scale(size),
                 maxIter=fit.learner.max_iter,
                 tol=fit.learner.tolerance,
+                featuresCol=fit.features,
                 weightCol="copies",
                 rawPredictionCol=f"raw_{model}",
                 predictionCol=f"prediction_{model}",
@@ -99,18 +92,19 @@ class SvmModels:
         history = fitted.summary().objectiveHistory if fitted else [1.0]
         return min(len(history) - 1, self.fits[model].learner.max_iter), history[-1]
 
-    def predict(self, study: Study, targets: Sequence[Target]) -> DataFrame:
-        """Score the targets, in one scan for all that want the same documents and features."""
+    def predict(self, study: Study, targets: Sequence[Target], keep: Sequence[str] = ()) -> DataFrame:
+        """Score the targets, in one scan for all that want the same documents."""
         scans = defaultdict(list)
         for target in targets:
-            scans[target.rows, self.fits[target.model].features].append(target)
+            scans[target.rows].append(target)
         parts = []
-        for key, asked in scans.items():
-            rows, margins = _examples(study, *key), {}
+        for part, asked in scans.items():
+            rows, margins = study.vectors.where(part.condition()), {}
             for model in {target.model for target in asked if self.fitted[target.model]}:
                 rows = self.fitted[model].transform(rows)
                 margins[model] = vector_to_array(F.col(f"raw_{model}"))[1]
-            pairs = [item for target in asked for item in (F.lit(target.experiment), margins.get(target.model, F.lit(0.0)))]
-            parts.append(rows.select(*DOCUMENT_COLUMNS, F.explode(F.create_map(*pairs)).alias("experiment", "margin")))
+            numbers = F.lit([target.experiment for target in asked])
+            scores = F.arrays_zip(numbers, F.array(*(margins.get(target.model, F.lit(0.0)) for target in asked)))
+            parts.append(rows.select(F.inline(scores).alias("experiment", "margin"), "label", "copies", *keep))
         margin = F.col("margin")
         return union_all(*parts).withColumns({"score": margin, "prediction": (margin > 0).cast("int")})

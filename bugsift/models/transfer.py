@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import copies_where, total
-from bugsift.models.naive_bayes import CLASSES, log_weight, sum_term_weights, with_decision
+from bugsift.models.naive_bayes import CLASSES, log_weight, with_decision
 from bugsift.operators.metrics import metrics_report
 from bugsift.operators.ordering import running_totals
-from bugsift.operators.relational import sum_per_key, union_all
-from bugsift.operators.vocabulary import MAX_TERMS, MIN_DOCUMENTS, term_statistics, vocabulary_order
+from bugsift.operators.relational import broadcast_if_small, sum_per_key, union_all
+from bugsift.operators.vocabulary import MAX_TERMS, MIN_DOCUMENTS, sum_term_weights, term_statistics, vocabulary_order
 from bugsift.sources.workspace import checkpoint
 
 MASS = ("terms", "bug_count", "nug_count")
@@ -33,55 +33,70 @@ def _changes(own: DataFrame, overall: DataFrame, min_df: int) -> DataFrame:
     return pairs.select("project", "term", F.inline(both))
 
 
-def _within_limit(changes: DataFrame, overall: DataFrame, projects: DataFrame, terms: int, max_terms: int):
+def _in_overall_order(changes: DataFrame, overall: DataFrame) -> DataFrame:
+    """Changes and overall terms in one ranking, each with the ``MASS`` of the overall terms up to it.
+
+    Overall terms have no ``project``, and each comes after its own removals.
+    """
+    listed = overall.select("term", "total_count", *(F.col(name).alias(f"listed_{name}") for name in MASS))
+    order = [*vocabulary_order(), F.asc_nulls_last("project")]
+    totals = {f"ahead_{name}": f"listed_{name}" for name in MASS}
+    return checkpoint(running_totals(union_all(listed, changes), order, totals))
+
+
+def _within_limit(ranking: DataFrame, projects: DataFrame, terms: int, max_terms: int) -> tuple[DataFrame, DataFrame]:
     """The changes that fall within each project's size limit, and the overall mass that they apply to.
 
     A change's place in a project's ranking is the number of overall terms ahead of it plus the net
     effect of that project's earlier changes. The net effect of the changes within the limit then
     says how far down the overall ranking the project's vocabulary reaches.
     """
-    listed = overall.select("term", "total_count", *(F.col(name).alias(f"listed_{name}") for name in MASS))
-    order = [*vocabulary_order(), F.asc_nulls_last("project")]
-    ahead = checkpoint(running_totals(union_all(listed, changes), order, {f"ahead_{name}": f"listed_{name}" for name in MASS}))
-    shifted = running_totals(ahead.where(F.col("project").isNotNull()), vocabulary_order(), {"shift": "terms"}, ["project"])
+    is_change = F.col("project").isNotNull()
+    shifted = running_totals(ranking.where(is_change), vocabulary_order(), {"shift": "terms"}, ["project"])
     place = F.coalesce("ahead_terms", F.lit(0)) + F.col("shift") - F.col("terms")
     applied = checkpoint(shifted.where(place < max_terms).select("project", "term", *MASS))
     reach = F.least(F.lit(terms), max_terms - total("terms")).alias("terms")
-    reaches = checkpoint(union_all(projects, applied).groupBy("project").agg(reach))
-    prefixes = ahead.where(F.col("project").isNull()).select(*(F.col(f"ahead_{name}").alias(name) for name in MASS))
+    reaches = union_all(projects, applied).groupBy("project").agg(reach)
+    prefixes = ranking.where(~is_change).select(*(F.col(f"ahead_{name}").alias(name) for name in MASS))
     return applied, reaches.join(prefixes, "terms")
 
 
+def _scored(documents: DataFrame, insertions: DataFrame, models: DataFrame, row_bound: int) -> DataFrame:
+    """Score documents by their project's inserted terms, and by its class sizes and ``MASS`` in ``models``."""
+    terms = insertions.select("project", "term", F.struct("bug_count", "nug_count").alias("mass"))
+    weights = [
+        log_weight(F.col(f"mass.{name}_count"), F.col(f"{name}_count"), F.col("terms")).alias(name) for name in CLASSES
+    ]
+    weighted = terms.join(models, "project").select("project", "term", *weights)
+    sums = sum_term_weights(documents.select("project", "label", "copies", "stems"), weighted, ["project"], row_bound)
+    train_rows = F.col("bugs") + F.col("nugs")
+    scores = {f"score_{name}": log_weight(F.col(f"{name}s"), train_rows, F.lit(2)) + F.col(name) for name in CLASSES}
+    sizes = {"train_rows": train_rows, "vocabulary_size": F.col("terms")}
+    return with_decision(sums.join(models, "project").withColumns(scores | sizes))
+
+
 def leave_one_project_out(documents: DataFrame, min_df: int = MIN_DOCUMENTS, max_terms: int = MAX_TERMS) -> DataFrame:
     """Measure each ``project`` with a vocabulary and a model, smoothed by 1, of all other projects.
 
     ``documents`` is read three times, so it should be cached. Projects are not assumed to be few.
     """
-    label = F.col("label")
-    sizes = documents.groupBy("project").agg(copies_where(label == 1).alias("bugs"), copies_where(label == 0).alias("nugs"))
-    sizes = checkpoint(sizes)
+    bugs, nugs = (copies_where(F.col("label") == label) for label in (1, 0))
+    sizes = checkpoint(documents.groupBy("project").agg(bugs.alias("bugs"), nugs.alias("nugs")))
     own = checkpoint(term_statistics(documents, ["project"]))
     eligible = sum_per_key(own.drop("project"), ["term"]).where(F.col("doc_count") >= min_df)
     overall = checkpoint(eligible.withColumn("terms", F.lit(1).cast("long")))
-    whole = union_all(sizes, overall).agg(*(total(name).alias(name) for name in ("bugs", "nugs", *MASS))).first()
+    tallies = union_all(sizes.withColumn("projects", F.lit(1)), overall, own.select(F.lit(1).alias("own_terms")))
+    whole = tallies.agg(*(total(name).alias(name) for name in ("projects", "own_terms", "bugs", "nugs", *MASS))).first()
 
     changes = _changes(own, overall, min_df)
     if whole.terms <= max_terms:
         base = sizes.select("project", *(F.lit(whole[name]).alias(name) for name in MASS))
     else:
-        changes, base = _within_limit(changes, overall, sizes.select("project"), whole.terms, max_terms)
+        ranking = _in_overall_order(changes, overall)
+        changes, base = _within_limit(ranking, sizes.select("project"), whole.terms, max_terms)
     others = sizes.withColumns({name: whole[name] - F.col(name) for name in ("bugs", "nugs")})
     models = checkpoint(sum_per_key(union_all(others, base, changes.select("project", *MASS)), ["project"]))
 
-    terms = changes.where(F.col("terms") > 0).select("project", "term", F.struct("bug_count", "nug_count").alias("mass"))
-    weights = terms.join(models, "project").select(
-        "project",
-        "term",
-        *(log_weight(F.col(f"mass.{name}_count"), F.col(f"{name}_count"), F.col("terms")).alias(name) for name in CLASSES),
-    )
-    rows = documents.select("doc_id", "project", "label", "copies", "stems")
-    sums = sum_term_weights(rows, weights, ["project"], term_bound=None).join(models, "project")
-    train_rows = F.col("bugs") + F.col("nugs")
-    scores = {f"score_{name}": log_weight(F.col(f"{name}s"), train_rows, F.lit(2)) + F.col(name) for name in CLASSES}
-    decided = with_decision(sums.withColumns({**scores, "train_rows": train_rows, "vocabulary_size": F.col("terms")}))
-    return metrics_report(decided, ["project", "train_rows", "vocabulary_size"], {"auc_margin": "margin"})
+    insertions = changes.where(F.col("terms") > 0)
+    scored = _scored(documents, insertions, broadcast_if_small(models, whole.projects), whole.own_terms)
+    return metrics_report(scored, ["project", "train_rows", "vocabulary_size"], {"auc_margin": "margin"})

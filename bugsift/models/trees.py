@@ -37,8 +37,16 @@ LEAF = np.dtype(
     ]
 )
 
+# By forest: some of its trees, as leaves, and the array that a pass needs with them.
+Shipment = Mapping[int, tuple[np.ndarray, np.ndarray]]
+
+# A forest, and the cuts of it, as numbers of trees and depths, that are to score the same documents.
+Poll = tuple[int, Sequence[tuple[int, int]]]
+
 BLOCK_SCHEMA = "forest int, bugs array<double>, nugs array<double>, block binary"
-HISTOGRAM_SCHEMA = "forest int, leaf int, leaf_bugs double, leaf_nugs double, term int, bin int, bugs double, nugs double"
+HISTOGRAM_SCHEMA = (
+    "forest int, leaf int, leaf_bugs double, leaf_nugs double, term int, bin int, bugs double, nugs double"
+)
 
 
 class Postings(NamedTuple):
@@ -147,9 +155,7 @@ def pack(plans: Sequence[tuple[np.ndarray, int]], batches: Iterator[pa.RecordBat
         )
 
 
-def count_candidates(
-    shipment: Mapping[int, tuple[np.ndarray, np.ndarray]], depth: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def count_candidates(shipment: Shipment, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's class weights per splittable leaf, candidate term and bin.
 
     ``shipment`` has each forest's leaves and, for each of their trees, a row of candidate terms.
@@ -186,28 +192,29 @@ def count_candidates(
             )
 
 
-def vote(
-    shipment: Mapping[int, tuple[np.ndarray, np.ndarray]],
-    polls: Sequence[tuple[int, Sequence[tuple[int, int]]]],
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Replace each document's vector by ``votes``: the sums of its leaves' bug shares.
+def _mean_shares(leaves: np.ndarray, postings: Postings, cuts: Sequence[tuple[int, int]]) -> np.ndarray:
+    """For each document and cut: what these trees add to the mean bug share of the document's leaves."""
+    trees = leaves["tree"][leaves["depth"] == 0]
+    means = np.zeros((postings.size, len(cuts)))
+    for depth in {max_depth for _, max_depth in cuts}:
+        pruned = leaves[leaves["depth"] <= depth]
+        bugs, nugs = remaining(pruned)
+        shares = (bugs / np.maximum(bugs + nugs, 1))[route(pruned, postings)]
+        for number, (num_trees, max_depth) in enumerate(cuts):
+            if max_depth == depth:
+                means[:, number] = sum(shares[trees < num_trees]) / num_trees
+    return means
 
-    ``shipment`` has each forest's leaves and bin edges. A document's ``poll`` names a forest and
-    the cuts of it, by number of trees and by depth, that it wants a sum for.
-    """
+
+def vote(shipment: Shipment, polls: Sequence[Poll], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each document's ``votes``, one per cut of its ``poll``. ``shipment`` has leaves and bin edges."""
     for poll, rows in _blocks(iter(batches), "poll"):
         forest, cuts = polls[poll]
-        leaves, edges = shipment[forest]
-        postings = Postings.of(rows, edges)
-        trees = leaves["tree"][leaves["depth"] == 0]
-        votes = np.zeros((len(rows), len(cuts)))
-        for depth in {max_depth for _, max_depth in cuts}:
-            pruned = leaves[leaves["depth"] <= depth]
-            bugs, nugs = remaining(pruned)
-            shares = (bugs / np.maximum(bugs + nugs, 1))[route(pruned, postings)]
-            for number, (num_trees, max_depth) in enumerate(cuts):
-                if max_depth == depth:
-                    votes[:, number] = sum(shares[trees < num_trees])
-        lists = pa.ListArray.from_arrays(np.arange(0, votes.size + 1, len(cuts), dtype="i4"), votes.ravel())
-        yield from rows.drop_columns(["indices", "values"]).append_column("votes", lists).to_batches()
+        if forest in shipment:
+            leaves, edges = shipment[forest]
+            shares = _mean_shares(leaves, Postings.of(rows, edges), cuts)
+            votes = pc.list_flatten(rows["votes"]).to_numpy() + shares.ravel()
+            field = rows.field("votes")
+            lists = pa.ListArray.from_arrays(np.arange(0, len(votes) + 1, len(cuts), dtype="i4"), votes, field.type)
+            rows = rows.set_column(rows.column_names.index("votes"), field, lists)
+        yield from rows.to_batches()

@@ -48,7 +48,8 @@ class GridSearch:
 
     def winner(self, fold_results: DataFrame) -> Fit | None:
         """The best candidate as a fit on all folds, or None if no candidate has an area in every fold."""
-        areas = {(row.learner, row.held_out): row.auc for row in fold_results.select("learner", "held_out", "auc").collect()}
+        rows = fold_results.select("learner", "held_out", "auc").collect()
+        areas = {(row.learner, row.held_out): row.auc for row in rows}
         means = {}
         for learner in self.candidates:
             own = [areas[repr(learner), f"fold{fold}"] for fold in range(FOLDS)]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bugsift.functions.issues import collapse_label, encode_label
 from bugsift.functions.tokens import summary_stems
 from bugsift.operators.relational import drop_incomplete, sum_per_key, union_all
+from bugsift.operators.skew import lookup_join
 
 AUDITED = "audited"
 HAND = "hand"
@@ -32,19 +33,24 @@ def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
-def join_labels(labels: DataFrame, summaries: DataFrame) -> DataFrame:
+def join_labels(
+    labels: DataFrame, summaries: DataFrame, hot_ids: Sequence[str] = (), max_classes: int | None = None
+) -> DataFrame:
     """Pair ``classified`` with ``summary`` by exact ``issue_id``; unmatched and null ids vanish.
 
     Labels are counted per id and class first, so a summary meets one row per class however often
-    its id is labelled. An id with very many summaries is split by Spark's skew join.
+    its id is labelled. ``hot_ids`` are those with very many summaries, which are then not shuffled.
     """
     counted = count_copies(labels, "issue_id", "classified")
-    return summaries.select("issue_id", "summary").join(counted, "issue_id")
+    return lookup_join(summaries.select("issue_id", "summary"), counted, "issue_id", hot_ids, rows_per_key=max_classes)
 
 
-def build_corpus(labels: DataFrame, summaries: DataFrame, hand_labelled: DataFrame) -> DataFrame:
+def build_corpus(
+    labels: DataFrame, summaries: DataFrame, hand_labelled: DataFrame, hot_ids: Sequence[str] = ()
+) -> DataFrame:
     """Audited issues, reduced to bug or not, plus the complete hand-labelled rows as they are."""
-    audited = join_labels(labels.withColumn("classified", collapse_label(F.col("classified"))), summaries)
+    collapsed = labels.withColumn("classified", collapse_label(F.col("classified")))
+    audited = join_labels(collapsed, summaries, hot_ids, max_classes=2)
     hand = drop_incomplete(hand_labelled, HAND_COLUMNS).select(*HAND_COLUMNS, F.lit(1).cast("long").alias("copies"))
     corpus = union_all(audited.withColumn("origin", F.lit(AUDITED)), hand.withColumn("origin", F.lit(HAND)))
     return corpus.select(*CORPUS_COLUMNS, "copies")
@@ -80,16 +86,3 @@ def with_label(rows: DataFrame) -> DataFrame:
 def stem_corpus(rows: DataFrame) -> DataFrame:
     """Add the ``stems`` of each row's summary. This needs no shuffle, and rows without stems stay."""
     return rows.withColumn("stems", summary_stems(F.col("summary")))
-
-
-def stemmed_documents(rows: DataFrame) -> DataFrame:
-    """Stem rows, merge equal ones by adding up their ``copies``, and key them by ``doc_id``, a digest.
-
-    The result is partitioned by ``doc_id``. That spreads a hot issue or project evenly, and lets
-    later steps explode a document's stems and group them again without another shuffle. Stemming
-    comes first because Spark forgets a partitioning across a Python step.
-    """
-    digest = F.md5(F.to_json(F.struct(*rows.drop("copies").columns)))
-    stemmed = stem_corpus(rows)
-    values = [F.first(name).alias(name) for name in stemmed.columns if name != "copies"]
-    return stemmed.withColumn("doc_id", digest).groupBy("doc_id").agg(*values, F.sum("copies").alias("copies"))

@@ -34,5 +34,5 @@ def number_copies(rows: DataFrame) -> DataFrame:
 
 
 def expand_copies(rows: DataFrame, *columns: str | Column) -> DataFrame:
-    """Select columns and repeat each row ``copies`` times."""
-    return number_copies(rows.select(*columns, "copies")).drop("copies", "copy_no")
+    """Repeat each row ``copies`` times, keeping the given columns or else all the others."""
+    return number_copies(rows.select(*columns, "copies") if columns else rows).drop("copies", "copy_no")

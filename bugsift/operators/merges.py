@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bugsift.functions.counting import total
 from bugsift.operators.relational import union_all
+from bugsift.operators.skew import hot_keys, lookup_join
 from bugsift.operators.vocabulary import MIN_DOCUMENTS
 from bugsift.sources.workspace import checkpoint
 
@@ -15,13 +16,10 @@ TERM_COUNTS = ("doc_count", "bug_count", "nug_count")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Put each change in place of all stored rows with its key.
-
-    The changes are used twice, so they are checkpointed. That also leaves a plain shuffle on both
-    sides of the join, which Spark needs in order to split a hot or null key of the stored rows.
-    """
-    changes = checkpoint(changes)
-    return stored.join(changes.select(key), key, "left_anti").unionByName(changes)
+    """Put each change, one per key, in place of all rows with its key in a stored table."""
+    changes, keyed = checkpoint(changes), F.col(key).isNotNull()
+    kept = lookup_join(stored.where(keyed), changes.select(key), key, hot_keys(stored, key), "left_anti")
+    return kept.unionByName(stored.where(~keyed)).unionByName(changes)
 
 
 def unmerged_labels(labels: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def metrics_report(predictions: DataFrame, by: Sequence[str], areas: Mapping[str
         {"wins": pairs / 2, "all_scored": F.col("value").isNotNull(), "band": F.floor(F.col("value") * BANDS_PER_UNIT)}
     )
     bands = _merge_in_order(ties, [*by, "ranking", "band"], "value")
-    whole = _merge_in_order(bands.repartition(*by), [*by, "ranking"], "band")
+    whole = _merge_in_order(bands.repartition(*by) if by else bands, [*by, "ranking"], "band")
     area = F.when(F.col("all_scored"), F.try_divide("wins", pairs))
     report = whole.groupBy(*by, *OUTCOMES).agg(
         F.bool_and("all_scored").alias("all_scored"),

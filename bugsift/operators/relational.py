@@ -44,10 +44,16 @@ def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
-def with_overall_row(projects: DataFrame, *overall: Column) -> DataFrame:
-    """Mark per-project rows with scope ``project`` and add their aggregate as scope ``all``, project ``*``."""
-    whole = projects.agg(F.lit("all").alias("scope"), F.lit("*").alias("project"), *overall)
-    return whole.unionByName(projects.withColumn("scope", F.lit("project")))
+def with_overall_row(projects: DataFrame, *merged: Column) -> DataFrame:
+    """Mark per-project rows with scope ``project`` and add one with scope ``all`` and project ``*``.
+
+    ``merged`` are the aggregates that combine rows. Unlike a rollup, this reads partial results
+    rather than doubling the input, and the overall row is there even if no project is.
+    """
+    scopes = F.expr("inline(array(('project', project), ('all', '*' AS project)))").alias("scope", "scope_project")
+    blank = projects.sparkSession.sql("SELECT 'all' AS scope, '*' AS scope_project")
+    scoped = union_all(projects.select("*", scopes), blank)
+    return scoped.groupBy("scope", F.col("scope_project").alias("project")).agg(*merged)
 
 
 def table_shape(tables: Mapping[str, DataFrame], key: str) -> DataFrame:

@@ -1,43 +1,33 @@
-"""Sparse feature vectors, held as two arrays: ascending term ``indices`` and their ``values``."""
+"""Sparse feature vectors over a vocabulary."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from bugsift.operators.vocabulary import look_up_stems
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.sql import DataFrame, SparkSession
 
 COUNTS = "counts"
 L1 = "l1"
 FEATURES = (COUNTS, L1)
 
 
-def count_vectors(
-    documents: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (), term_bound: int | None = None
-) -> DataFrame:
-    """Replace ``stems`` by the counts of the vocabulary's terms. Other stems are ignored.
+def _vectorizer(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
+    """``CountVectorizerModel.from_vocabulary`` in one call to the JVM instead of one call per term.
 
-    The other columns of ``documents`` have to identify a document.
+    MLlib needs a feature or more, and the one that an empty vocabulary gets matches no stem.
     """
-    keys = documents.drop("stems").columns
-    indexed = look_up_stems(documents, vocabulary.select(*by, "term", "term_index"), by, term_bound)
-    counted = indexed.groupBy(*keys, "term_index").agg(F.count("*").cast("double").alias("value"))
-    entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", "value"))
-    vectors = counted.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return vectors.select(*keys, F.col("entries.term_index").alias("indices"), F.col("entries.value").alias("values"))
+    vocabulary = spark._jvm.java.util.regex.Pattern.compile(" ").split(" ".join(terms))
+    return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
 
 
-def normalize_l1(values: Column) -> Column:
-    """Divide counts by their sum, so that long and short summaries weigh the same."""
-    length = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    return F.zip_with(values, F.array_repeat(length, F.size(values)), lambda value, whole: value / whole)
+def count_vectors(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Add ``counts``: how often each of ``terms`` is among a document's ``stems``. Other stems are ignored."""
+    vectorizer = _vectorizer(documents.sparkSession, terms).setInputCol("stems").setOutputCol(COUNTS)
+    # MLlib describes every feature in the column's metadata, which would go into each plan and file.
+    return vectorizer.transform(documents).withMetadata(COUNTS, {})
 
 
-def as_ml_vector(size: Column, indices: Column, values: Column) -> Column:
-    """An MLlib sparse vector. Going through its JSON form builds it without leaving the JVM."""
-    fields = F.struct(F.lit(0).alias("type"), size.alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+def normalize_vectors(vectors: DataFrame) -> DataFrame:
+    """Add ``l1``: the ``counts`` divided by their sum, so that long and short summaries weigh the same."""
+    return Normalizer(p=1.0, inputCol=COUNTS, outputCol=L1).transform(vectors)

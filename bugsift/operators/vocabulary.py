@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import copies_where, total
+from bugsift.functions.tokens import text_key
 from bugsift.operators.ordering import top_per_group
 from bugsift.operators.relational import broadcast_if_small
 
@@ -70,26 +73,40 @@ def unseen_terms(test_vocabulary: DataFrame, train_vocabulary: DataFrame, by: Se
     return test_vocabulary.join(train_vocabulary, [*by, "term"], "left_anti")
 
 
-def look_up_stems(documents: DataFrame, terms: DataFrame, by: Sequence[str], term_bound: int | None) -> DataFrame:
-    """One row per stem, with its ``position`` and its columns in ``terms``, null where it is not listed.
+def collect_terms(vocabulary: DataFrame, by: str) -> dict[str, list[str]]:
+    """Each group's terms in index order. This is safe only because a vocabulary has a size limit."""
+    table = vocabulary.select(by, "term_index", "term").toArrow().sort_by("term_index")
+    terms = defaultdict(list)
+    for group, term in zip(table[by].to_pylist(), table["term"].to_pylist()):
+        terms[group].append(term)
+    return terms
 
-    A document without stems keeps one row. ``term_bound`` is a proven limit on the rows of ``terms``.
-    """
-    stems = documents.select("*", F.posexplode_outer("stems").alias("position", "term")).drop("stems")
-    return stems.join(broadcast_if_small(terms, term_bound), [*by, "term"], "left")
 
+def drop_unseen_tokens(documents: DataFrame, unseen: Sequence[str]) -> DataFrame:
+    """Remove the listed terms from ``stems``, keeping order and repeats, and count them in ``dropped``."""
+    remover = StopWordsRemover(inputCol="stems", outputCol="kept", stopWords=list(unseen), caseSensitive=True)
+    changes = {"stems": F.col("kept"), "dropped": F.size("stems") - F.size("kept")}
+    return remover.transform(documents).withColumns(changes).drop("kept")
 
-def drop_unseen_tokens(
-    documents: DataFrame, unseen: DataFrame, by: Sequence[str] = (), term_bound: int | None = None
-) -> DataFrame:
-    """Remove the listed terms from ``stems``, keeping order and repeats, and count them in ``dropped``.
 
-    The other columns of ``documents`` have to identify a document.
+def sum_term_weights(documents: DataFrame, weights: DataFrame, by: Sequence[str], row_bound: int) -> DataFrame:
+    """Replace ``stems`` by the sum of each weight column over them, and by ``known_stems``, their number.
+
+    ``row_bound`` is a proven limit on the rows of ``weights``. Documents need no id: their stems are
+    gathered again under their ``text_key`` before the shuffle, and rows that are equal in every
+    column come back as one, with their ``copies`` added up.
     """
-    listed = unseen.select(*by, "term", F.lit(True).alias("unseen"))
-    kept = F.when(F.col("unseen").isNull() & F.col("term").isNotNull(), F.struct("position", "term"))
-    return (
-        look_up_stems(documents, listed, by, term_bound)
-        .groupBy(*documents.drop("stems").columns)
-        .agg(F.sort_array(F.collect_list(kept))["term"].alias("stems"), F.count("unseen").alias("dropped"))
+    names = weights.drop(*by, "term").columns
+    keyed = documents.withColumn("text_key", text_key(F.col("stems")))
+    copies = F.col("copies") if "copies" in documents.columns else F.lit(1)
+    stems = keyed.select("*", F.posexplode_outer("stems").alias("position", "term"))
+    groups = stems.join(broadcast_if_small(weights, row_bound), [*by, "term"], "left").groupBy(
+        *keyed.drop("stems", "copies").columns
+    )
+    merged = F.sum(F.when(F.col("position") > 0, 0).otherwise(copies))
+    known = total(F.when(F.col(names[0]).isNotNull(), copies))
+    return groups.agg(
+        merged.alias("copies"),
+        (known / merged).cast("int").alias("known_stems"),
+        *((total(F.col(name) * copies) / merged).alias(name) for name in names),
     )

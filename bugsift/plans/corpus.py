@@ -42,8 +42,7 @@ def corpus_from_csv_files(spark: SparkSession, data_dir: str, output_dir: str |
 
 def preprocess_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus row with its stems, joined by spaces. The job fails if a class gains or loses a row."""
-    corpus = read_corpus(spark, data_dir)
-    stemmed = corpora.stem_corpus(corpus).select(
+    stemmed = corpora.stem_corpus(read_corpus(spark, data_dir, for_text_work=True)).select(
         "issue_id",
         "origin",
         "classified",
@@ -52,8 +51,8 @@ def preprocess_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         "copies",
     )
     stemmed = checkpoint(stemmed)
-    corpora.require_same_classes(corpus, stemmed)
-    return expand_copies(stemmed, *stemmed.drop("copies").columns)
+    corpora.require_same_classes(read_corpus(spark, data_dir), stemmed)
+    return expand_copies(stemmed)
 
 
 def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,9 @@ CHOSEN_BAYES = Fit(NaiveBayes(), COUNTS, TRAIN_SIDE)
 CHOSEN_FOREST = Fit(DEEP_FOREST, COUNTS, TRAIN_SIDE)
 CHOSEN_SVM = Fit(LinearSvm(), L1, TRAIN_SIDE)
 
+# A model that has seen no hand label, and so can be checked against them or check them.
+AUDITED_BAYES = Fit(NaiveBayes(), COUNTS, Part(OLD))
+
 
 def on_everything(learner: Learner) -> list[Experiment]:
     """A learner on both corpora and both kinds of features."""
@@ -41,7 +44,9 @@ FOREST_EXPERIMENTS = [
     Fit(DEEP_FOREST, L1, Part(OLD)).tested_on(),
 ]
 
-BAYES_SEARCH = GridSearch(grid(NaiveBayes(), smoothing=(0.0, 0.2, 0.4, 0.6, 0.8, 1.0)), COUNTS, TUNING_ROWS, tie_decimals=9)
+BAYES_SEARCH = GridSearch(
+    grid(NaiveBayes(), smoothing=(0.0, 0.2, 0.4, 0.6, 0.8, 1.0)), COUNTS, TUNING_ROWS, tie_decimals=9
+)
 FOREST_SEARCH = GridSearch(
     grid(RandomForest(), num_trees=(30, 40, 50, 60), max_depth=(20, 30), max_bins=(30, 35, 40)), L1, TUNING_ROWS
 )

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import copies_where, total
 from bugsift.models.experiments import describe, predict
+from bugsift.models.naive_bayes import NaiveBayes
+from bugsift.models.study import Fit, Part, Study
 from bugsift.operators.corpus import CORPORA
 from bugsift.operators.metrics import OUTCOMES, RATIOS, filter_outcome, metrics_report, pr_areas, roc_points
 from bugsift.operators.ordering import top_copies_per_group
-from bugsift.operators.relational import union_all
+from bugsift.operators.relational import broadcast_if_small, union_all
 from bugsift.operators.vectors import COUNTS, L1
 from bugsift.plans.design import BAYES_EXPERIMENTS, CHOSEN_BAYES, CHOSEN_FOREST, CHOSEN_SVM, TEST_SIDE
 from bugsift.plans.inputs import open_study, with_project
@@ -26,8 +29,9 @@ def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     This tells more than the ROC area where bugs are rare, since it gives no credit for true negatives.
     """
     with open_study(spark, data_dir, CORPORA) as study:
-        areas = pr_areas(predict(study, BAYES_EXPERIMENTS), ["experiment"], {"pr_area": "score", "pr_area_margin": "margin"})
-        return describe(study, BAYES_EXPERIMENTS, areas).select("corpus", "features", "test_bugs", "pr_area", "pr_area_margin")
+        rankings = {"pr_area": "score", "pr_area_margin": "margin"}
+        areas = pr_areas(predict(study, BAYES_EXPERIMENTS), ["experiment"], rankings)
+        return describe(study, BAYES_EXPERIMENTS, areas).select("corpus", "features", "test_bugs", *rankings)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +39,32 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     with open_study(spark, data_dir) as study:
         predictions = predict(study, [CHOSEN_BAYES.tested_on()])
         size = study.size(TEST_SIDE)
-        return roc_points(predictions.withColumn("threshold", F.col("margin").cast("decimal(18,6)")), size.bugs, size.nugs)
+        thresholds = predictions.withColumn("threshold", F.col("margin").cast("decimal(18,6)"))
+        return roc_points(thresholds, size.bugs, size.nugs)
+
+
+def score_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Naive Bayes's test issues in equal bands of bug probability, with the share of them that are bugs.
+
+    Where that share is far from the band's mean probability, the model's confidence should not be
+    shown to people as a probability.
+    """
+    copies, probability = F.col("copies"), (1 + F.tanh(F.col("margin") / 2)) / 2
+    band = F.least((probability * bands).cast("int"), F.lit(bands - 1))
+    with open_study(spark, data_dir) as study:
+        banded = predict(study, [CHOSEN_BAYES.tested_on()]).groupBy(band.alias("band"))
+        calibration = banded.agg(
+            F.sum(copies).alias("documents"),
+            (F.sum(probability * copies) / F.sum(copies)).alias("mean_probability"),
+            (F.sum(F.col("label") * copies) / F.sum(copies)).alias("bug_share"),
+        )
+        return checkpoint(calibration)
 
 
 def metrics_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test results of the one naive Bayes model, project by project, to find those that it serves badly."""
     with open_study(spark, data_dir) as study:
-        predictions = with_project(predict(study, [CHOSEN_BAYES.tested_on()]))
+        predictions = with_project(predict(study, [CHOSEN_BAYES.tested_on()], keep=["issue_id"]))
         report = metrics_report(predictions, ["project"], {"auc_margin": "margin"})
         return checkpoint(report.select("project", *OUTCOMES, *RATIOS, "auc_margin"))
 
@@ -49,29 +72,38 @@ def metrics_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_errors(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Naive Bayes's most confident false positives and false negatives. Many turn out to be wrong labels."""
     with open_study(spark, data_dir, keep=["summary"]) as study:
-        errors = filter_outcome(predict(study, [CHOSEN_BAYES.tested_on()]), "FP", "FN")
-        worded = errors.join(study.rows(TEST_SIDE).select("doc_id", "summary"), "doc_id")
-        order = [F.abs("margin").desc(), "issue_id", "summary"]
-        worst = top_copies_per_group(worded, ["outcome"], order, limit)
+        keys = ["issue_id", "text_key"]
+        errors = filter_outcome(predict(study, [CHOSEN_BAYES.tested_on()], keep=keys), "FP", "FN")
+        order = [F.abs("margin").desc(), "issue_id"]
+        rank = F.rank().over(Window.partitionBy("outcome").orderBy(*order))
+        leaders = checkpoint(errors.drop("copies").withColumn("rank", rank).where(F.col("rank") <= limit))
+        worded = study.rows(TEST_SIDE).join(broadcast_if_small(leaders, leaders.count()), [*keys, "label"])
+        worst = top_copies_per_group(worded, ["outcome"], [*order, "summary"], limit)
         return checkpoint(worst.select("outcome", "place", "issue_id", "summary", "margin"))
 
 
+def _side_by_side(study: Study, fits: Mapping[str, Sequence[Fit]]) -> DataFrame:
+    """The test documents' ``corpus``, ``label`` and ``copies``, with a column of predictions for each name.
+
+    Each name has one fit per corpus. Documents with the same stems share a row, since no model can tell them apart.
+    """
+    names, experiments = zip(*((name, fit.tested_on()) for name in fits for fit in fits[name]))
+    name = F.lit(list(names))[F.col("experiment")]
+    corpus = F.lit([experiment.held_out.corpus for experiment in experiments])[F.col("experiment")]
+    documents = predict(study, experiments, keep=["text_key"]).groupBy(corpus.alias("corpus"), "label", "text_key")
+    verdicts = (F.max(F.when(name == column, F.col("prediction"))).alias(column) for column in fits)
+    return documents.agg(copies_where(name == names[0]).alias("copies"), *verdicts)
+
+
 def normalization_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many test issues naive Bayes gets right with raw counts, with normalized counts, with both or neither.
 
     Two equal accuracies can hide many repairs and as many new errors; pairing the issues shows them.
     """
-    experiment = F.col("experiment")
-    corpus = F.lit([item.fit.rows.corpus for item in BAYES_EXPERIMENTS])[experiment]
-    features = F.lit([item.fit.features for item in BAYES_EXPERIMENTS])[experiment]
-    right = F.col("prediction") == F.col("label")
-    counts, l1 = F.col(COUNTS), F.col(L1)
+    counts, l1 = (F.col(kind) == F.col("label") for kind in (COUNTS, L1))
+    fits = {kind: [Fit(NaiveBayes(), kind, Part(corpus)) for corpus in CORPORA] for kind in (COUNTS, L1)}
     with open_study(spark, data_dir, CORPORA) as study:
-        paired = (
-            predict(study, BAYES_EXPERIMENTS)
-            .groupBy("doc_id", corpus.alias("corpus"), "label", "copies")
-            .agg(*(F.bool_or(right & (features == kind)).alias(kind) for kind in (COUNTS, L1)))
-        )
+        paired = _side_by_side(study, fits)
         effect = paired.groupBy("corpus", "label").agg(
             copies_where(counts & l1).alias("both_right"),
             copies_where(counts & ~l1).alias("only_counts_right"),
@@ -86,17 +118,21 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where the classifiers err on different issues, a vote among them would gain something.
     """
-    fits = {"bayes_prediction": CHOSEN_BAYES, "forest_prediction": CHOSEN_FOREST, "svm_prediction": CHOSEN_SVM}
+    fits = {"bayes_prediction": [CHOSEN_BAYES], "forest_prediction": [CHOSEN_FOREST], "svm_prediction": [CHOSEN_SVM]}
     keys = ["label", *fits]
     cases = zip(*itertools.product((0, 1), repeat=len(keys)))
     every_case = spark.createDataFrame(pa.table([pa.array(values, pa.int32()) for values in cases], names=keys))
     with open_study(spark, data_dir) as study:
-        verdicts = (
-            predict(study, [fit.tested_on() for fit in fits.values()])
-            .groupBy("doc_id", "label", "copies")
-            .agg(*(F.max(F.when(F.col("experiment") == number, F.col("prediction"))).alias(name) for number, name in enumerate(fits)))
-        )
+        verdicts = _side_by_side(study, fits)
         return checkpoint(union_all(every_case, verdicts).groupBy(*keys).agg(total("copies").alias("documents")))
 
 
-JOBS = (area_under_pr, roc_curve, metrics_by_project, worst_errors, normalization_effect, model_agreement)
+JOBS = (
+    area_under_pr,
+    roc_curve,
+    score_calibration,
+    metrics_by_project,
+    worst_errors,
+    normalization_effect,
+    model_agreement,
+)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugsift.models.experiments import AREAS, describe, experiment_key, measure_resumably
+from bugsift.models.experiments import AREAS, describe, measure_resumably
 from bugsift.models.study import Experiment, Study, Target
 from bugsift.models.tuning import GridSearch
 from bugsift.operators.corpus import CORPORA, class_counts
@@ -41,7 +41,7 @@ def classify_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
     with Study.of_corpus(uploaded_corpus(uploads)) as study:
         classifier = save_classifier(study, experiment.fit, f"{output_dir}/classifier")
         figures = metrics_report(classifier.predict(study, [Target(0, 0, experiment.held_out)]), ["experiment"], AREAS)
-        terms = F.lit(study.vocabulary_size(experiment.fit.rows.corpus)).cast("long").alias("vocabulary_size")
+        terms = F.lit(len(study.terms(experiment.fit.rows.corpus))).cast("long").alias("vocabulary_size")
         described = with_ratios(describe(study, [experiment], figures))
         report = described.select("train_rows", "test_rows", terms, *OUTCOMES, *RATIOS, *AREAS)
         return Table(study.spark, f"{output_dir}/report").replace(report).read()
@@ -51,13 +51,14 @@ def _run_family(study: Study, fixed: Sequence[Experiment], search: GridSearch, o
     """The test results of one family's fixed experiments and of its grid's winner, each with its ``setting``."""
     table = Table(study.spark, f"{output_dir}/experiments/{search.candidates[0].name}")
     results = measure_resumably(study, [*fixed, *search.experiments()], table)
-    is_fixed = F.col("experiment_key").isin([experiment_key(study, experiment) for experiment in fixed])
+    is_fixed = F.col("experiment_key").isin(list(map(repr, fixed)))
     setting = F.when(F.col("max_depth") == design.DEEP_FOREST.max_depth, "deep").otherwise("default")
     reported = results.where(is_fixed).withColumn("setting", setting)
     winner = search.winner(results.where(~is_fixed))
     if winner is None:
         return reported
-    return reported.unionByName(measure_resumably(study, [winner.tested_on()], table).withColumn("setting", F.lit("tuned")))
+    tuned = measure_resumably(study, [winner.tested_on()], table)
+    return reported.unionByName(tuned.withColumn("setting", F.lit("tuned")))
 
 
 def study_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
@@ -68,10 +69,11 @@ def study_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
     """
     spark = uploads.sparkSession
     set_aside_unusable(uploads, output_dir)
-    with Study.of_corpus(uploaded_corpus(uploads), CORPORA, keep=["classified"]) as study:
+    with Study.of_corpus(uploaded_corpus(uploads), CORPORA, keep=["classified"], tuning=True) as study:
         Table(spark, f"{output_dir}/class_counts").replace(class_counts(study.documents, ["corpus"]))
         results = union_all(*run_concurrently(spark, lambda family: _run_family(study, *family, output_dir), FAMILIES))
-    Table(spark, f"{output_dir}/winners").replace(results.where(F.col("setting") == "tuned").select("model", *PARAMETERS))
+    winners = results.where(F.col("setting") == "tuned").select("model", *PARAMETERS)
+    Table(spark, f"{output_dir}/winners").replace(winners)
     sizes = ("train_rows", "test_rows", "test_bugs")
     report = results.select("model", "setting", "corpus", "features", *sizes, *OUTCOMES, *RATIOS, "auc")
     return Table(spark, f"{output_dir}/report").replace(report).read()

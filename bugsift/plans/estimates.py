@@ -14,8 +14,7 @@ from bugsift.plans.design import BAYES_EXPERIMENTS
 from bugsift.plans.inputs import open_study, read_corpus, stemmed_corpus
 from bugsift.sources.workspace import checkpoint
 
-# Quantile sketches err by at most one part in this many, by rank.
-QUANTILE_ACCURACY = 10_000
+# Spark's quantile sketch errs by at most one part in 10,000, by rank.
 POINTS_PER_CLASS = 500
 LENGTH_PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -23,14 +22,17 @@ LENGTH_PERCENTILES = (25, 50, 75, 90, 99)
 DISTINCT_SKETCH_BITS = 14
 
 # Tracking 10,000 terms keeps every count within 0.03% of all stems. The cut lies halfway between
-# the share that has to be reported, 0.5%, and the share that must not be, 0.4%.
+# the share that has to be reported, 0.5%, and the share that must not be, 0.4%, which no more
+# than 250 terms can reach.
 TRACKED_TERMS = 10_000
 FREQUENT_SHARE = 0.0045
+MAX_FREQUENT_TERMS = 250
 
 
 def _stemmed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus with every repeat as a row of its own, since sketches take no weights."""
-    return stem_corpus(expand_copies(with_label(read_corpus(spark, data_dir)), "origin", "label", "summary"))
+    corpus = with_label(read_corpus(spark, data_dir, for_text_work=True))
+    return stem_corpus(expand_copies(corpus, "origin", "label", "summary"))
 
 
 def _share_of_wins(bugs: Column, nugs: Column) -> Column:
@@ -47,10 +49,11 @@ def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each class's scores are thinned to 500 evenly spaced quantiles, and those are compared.
     """
-    ranks = F.from_json(F.lit(str([(point + 0.5) / POINTS_PER_CLASS for point in range(POINTS_PER_CLASS)])), "array<double>")
+    midpoints = [(point + 0.5) / POINTS_PER_CLASS for point in range(POINTS_PER_CLASS)]
+    ranks = F.from_json(F.lit(str(midpoints)), "array<double>")
     estimates = {"auc_estimate": "score", "auc_margin_estimate": "margin"}
     sketches = [
-        F.approx_percentile(F.when(F.col("label") == label, F.col(score)), ranks, QUANTILE_ACCURACY).alias(f"{score}_{label}")
+        F.approx_percentile(F.when(F.col("label") == label, F.col(score)), ranks).alias(f"{score}_{label}")
         for score in estimates.values()
         for label in (0, 1)
     ]
@@ -64,13 +67,15 @@ def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct stems per project and overall, to size the feature space before fitting it."""
-    stems = stemmed_corpus(spark, data_dir).select("project", "copies", F.posexplode_outer("stems").alias("position", "term"))
+    occurrences = F.posexplode_outer("stems").alias("position", "term")
+    stems = stemmed_corpus(spark, data_dir).select("project", "copies", occurrences)
     projects = stems.groupBy("project").agg(
         copies_where(F.coalesce("position", F.lit(0)) == 0).alias("documents"),
         copies_where(F.col("term").isNotNull()).alias("stems"),
         F.hll_sketch_agg("term", DISTINCT_SKETCH_BITS).alias("sketch"),
     )
-    overall = [total("documents").alias("documents"), total("stems").alias("stems"), F.hll_union_agg("sketch").alias("sketch")]
+    sums = (total(name).alias(name) for name in ("documents", "stems"))
+    overall = [*sums, F.hll_union_agg("sketch").alias("sketch")]
     estimate = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0))
     return with_overall_row(projects, *overall).withColumn("distinct_estimate", estimate).drop("sketch")
 
@@ -78,8 +83,8 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stems that make up about 0.5% or more of the bugs' or the non-bugs' text: candidate stop words."""
     stems = _stemmed_rows(spark, data_dir).select("label", F.explode_outer("stems").alias("term"))
-    leaders = F.call_function("approx_top_k", F.col("term"), F.lit(int(1 / FREQUENT_SHARE) + 30), F.lit(TRACKED_TERMS))
-    sketched = stems.where(F.col("term").isNotNull()).groupBy("label").agg(leaders.alias("leaders"), F.count("*").alias("total_stems"))
+    leaders = F.call_function("approx_top_k", F.col("term"), F.lit(MAX_FREQUENT_TERMS), F.lit(TRACKED_TERMS))
+    sketched = stems.dropna().groupBy("label").agg(leaders.alias("leaders"), F.count("*").alias("total_stems"))
     terms = sketched.select("label", F.inline("leaders").alias("term", "count_estimate"), "total_stems")
     return terms.where(F.col("count_estimate") >= FREQUENT_SHARE * F.col("total_stems"))
 
@@ -89,11 +94,11 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Raw naive Bayes scores fall with length, so a difference between the classes argues for normalizing.
     """
-    lengths = F.approx_percentile(F.size("stems"), [pct / 100 for pct in LENGTH_PERCENTILES], QUANTILE_ACCURACY)
+    lengths = F.approx_percentile(F.size("stems"), [pct / 100 for pct in LENGTH_PERCENTILES])
     groups = _stemmed_rows(spark, data_dir).groupBy("origin", "label")
-    sketched = groups.agg(F.count("*").alias("documents"), lengths.alias("stem_count"))
-    points = F.inline(F.arrays_zip(F.lit(list(LENGTH_PERCENTILES)).alias("pct"), "stem_count"))
-    return sketched.select("origin", "label", "documents", points).select("origin", "label", "pct", "documents", "stem_count")
+    sketched = groups.agg(F.count("*").alias("documents"), lengths.alias("lengths"))
+    points = F.inline(F.arrays_zip(F.lit(list(LENGTH_PERCENTILES)), "lengths")).alias("pct", "stem_count")
+    return sketched.select("*", points).select("origin", "label", "pct", "documents", "stem_count")
 
 
 JOBS = (approx_auc, approx_vocabulary_size, approx_frequent_terms, approx_length_quantiles)

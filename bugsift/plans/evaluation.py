@@ -13,16 +13,24 @@ from bugsift.models.categories import predict_categories
 from bugsift.models.experiments import measure
 from bugsift.models.forest import RandomForest
 from bugsift.models.naive_bayes import BayesModels, Header, NaiveBayes, of_model
-from bugsift.models.study import DOCUMENT_COLUMNS, Experiment, Fit, Study
+from bugsift.models.study import Experiment, Fit, Study
 from bugsift.models.transfer import leave_one_project_out
-from bugsift.operators.corpus import AUDITED, COMPLETE, CORPORA, OLD, join_labels, stemmed_documents, with_label
+from bugsift.operators.corpus import AUDITED, COMPLETE, CORPORA, OLD, join_labels, stem_corpus, with_label
 from bugsift.operators.metrics import OUTCOMES, RATIOS, metrics_report, with_ratios
 from bugsift.operators.relational import union_all
+from bugsift.operators.skew import hot_keys, lookup_join, spread
 from bugsift.operators.splits import TEST, TRAIN
 from bugsift.operators.vectors import COUNTS, FEATURES
 from bugsift.operators.vocabulary import select_vocabulary, term_statistics
-from bugsift.plans.design import BAYES_EXPERIMENTS, FOREST_EXPERIMENTS, SVM_EXPERIMENTS, TEST_SIDE, TRAIN_SIDE, on_everything
-from bugsift.plans.inputs import open_study, read_corpus, with_project
+from bugsift.plans.design import (
+    BAYES_EXPERIMENTS,
+    FOREST_EXPERIMENTS,
+    SVM_EXPERIMENTS,
+    TEST_SIDE,
+    TRAIN_SIDE,
+    on_everything,
+)
+from bugsift.plans.inputs import open_study, read_corpus, stemmed_corpus
 from bugsift.sources.tables import read_table
 from bugsift.sources.workspace import cached, checkpoint
 
@@ -83,7 +91,7 @@ def vocabulary_threshold_sweep(
         vocabularies = checkpoint(select_vocabulary(statistics, ["model"], of_model(lower), max_df, study.max_terms))
         header = Header(COUNTS, NaiveBayes().smoothing, size.bugs, size.nugs, study.max_terms)
         models = BayesModels.from_term_mass(vocabularies, [header] * len(numbers))
-        scored = models.score(study.rows(TEST_SIDE).select("doc_id", "label", "copies", "stems"))
+        scored = models.score(study.rows(TEST_SIDE).select("label", "copies", "stems"))
         report = (
             settings.join(vocabularies.groupBy("model").agg(F.count("*").alias("vocabulary_size")), "model", "left")
             .join(metrics_report(scored, ["model"], {"auc_margin": "margin"}), "model", "left")
@@ -95,8 +103,8 @@ def vocabulary_threshold_sweep(
 
 def cross_project_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each project with naive Bayes trained on all the others: what to expect on a new project."""
-    documents = with_label(with_project(stemmed_documents(read_corpus(spark, data_dir, spread=True))))
-    with cached(documents.select("doc_id", "project", "label", "copies", "stems")) as kept:
+    documents = stemmed_corpus(spark, data_dir)
+    with cached(documents.select("project", "label", "copies", "stems")) as kept:
         report = leave_one_project_out(kept)
         return checkpoint(report.select("project", "train_rows", "vocabulary_size", *OUTCOMES, *RATIOS, "auc_margin"))
 
@@ -106,16 +114,12 @@ def old_model_on_hand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Hand-labelled issues that were also audited are left out, since the model has seen them.
     """
-    corpus, audited = read_corpus(spark, data_dir, spread=True), F.col("origin") == AUDITED
+    corpus, audited = read_corpus(spark, data_dir, for_text_work=True), F.col("origin") == AUDITED
     seen = checkpoint(corpus.where(audited).select("issue_id").distinct())
-    rows = union_all(corpus.where(audited), corpus.where(~audited).join(seen, "issue_id", "left_anti"))
-    documents = with_label(stemmed_documents(rows)).select(
-        *DOCUMENT_COLUMNS,
-        "stems",
-        F.lit(COMPLETE).alias("corpus"),
-        F.when(audited, TRAIN).otherwise(TEST).alias("side"),
-    )
-    with Study(documents) as study:
+    hot_ids = hot_keys(read_table(spark, data_dir, "hand_labelled"), "issue_id")
+    rows = union_all(corpus.where(audited), lookup_join(corpus.where(~audited), seen, "issue_id", hot_ids, "left_anti"))
+    placed = rows.withColumns({"corpus": F.lit(COMPLETE), "side": F.when(audited, TRAIN).otherwise(TEST)})
+    with Study(stem_corpus(with_label(placed)).drop("summary", "classified", "origin")) as study:
         results = measure(study, [Fit(NaiveBayes(), features).tested_on() for features in FEATURES])
         return checkpoint(results.select("features", "train_rows", *OUTCOMES, *RATIOS, "auc_margin"))
 
@@ -123,9 +127,12 @@ def old_model_on_hand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_issue_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the full audited class with naive Bayes, and count the test issues by true and predicted class."""
     labels = read_table(spark, data_dir, "issue_labels").where(F.col("classified").isNotNull())
-    corpus = join_labels(labels, read_table(spark, data_dir, "issue_summaries")).withColumn("origin", F.lit(AUDITED))
+    summaries = read_table(spark, data_dir, "issue_summaries")
+    pairs = join_labels(labels, spread(summaries), hot_keys(summaries, "issue_id"))
+    corpus = pairs.withColumn("origin", F.lit(AUDITED))
     with Study.of_corpus(corpus, [OLD], keep=["classified"]) as study:
-        documents, training = study.documents.select("doc_id", "corpus", "side", "classified", "copies", "stems"), F.col("side") == TRAIN
+        documents = study.documents.select("corpus", "side", "classified", "copies", "stems")
+        training = F.col("side") == TRAIN
         predictions = predict_categories(documents.where(training), documents.where(~training))
         return checkpoint(predictions.groupBy("classified", "predicted").agg(F.sum("copies").alias("documents")))
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from bugsift.functions.counting import copies_where
 from bugsift.functions.ratios import ratio
-from bugsift.models.study import Study
+from bugsift.models.study import Part
 from bugsift.operators import vocabulary as vocabularies
 from bugsift.operators.corpus import AUDITED, COMPLETE, CORPORA, HAND
 from bugsift.operators.expansion import expand_copies
 from bugsift.operators.merges import merge_term_statistics
 from bugsift.operators.ordering import top_per_group
-from bugsift.operators.relational import broadcast_if_small, sum_per_key
+from bugsift.operators.relational import broadcast_if_small, sum_per_key, union_all
 from bugsift.operators.splits import TEST, TRAIN, split_corpora
-from bugsift.operators.vectors import as_ml_vector, count_vectors, normalize_l1
+from bugsift.operators.vectors import COUNTS, L1
 from bugsift.plans.inputs import open_study, stemmed_corpus, with_project
 from bugsift.sources.store import Table
 from bugsift.sources.workspace import checkpoint, output_folder
@@ -53,27 +53,12 @@ def unseen_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_unseen_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test document's stems without its corpus's ``unseen_terms``, and how many were dropped."""
     with open_study(spark, data_dir, CORPORA) as study:
-        tests = study.documents.where(F.col("side") == TEST).select("doc_id", "corpus", "issue_id", "copies", "stems")
-        kept = checkpoint(vocabularies.drop_unseen_tokens(tests, _unseen(study.documents), ["corpus"], study.term_bound))
-    stems, dropped = F.array_join("stems", " ").alias("stems"), F.col("dropped").cast("int").alias("dropped")
-    return expand_copies(kept, "corpus", "issue_id", stems, dropped)
-
-
-def _feature_rows(study: Study) -> DataFrame:
-    documents = study.documents
-    vectors = count_vectors(documents.select("doc_id", "corpus", "copies", "stems"), study.vocabulary, ["corpus"], study.term_bound)
-    size = F.coalesce(*(F.when(F.col("corpus") == name, study.vocabulary_size(name)) for name in CORPORA))
-    indices, counts = F.col("indices"), F.col("values")
-    return expand_copies(
-        documents.join(vectors, ["doc_id", "corpus", "copies"]),
-        "corpus",
-        "side",
-        "issue_id",
-        "label",
-        "summary",
-        as_ml_vector(size, indices, counts).alias("counts"),
-        as_ml_vector(size, indices, normalize_l1(counts)).alias("l1"),
-    )
+        test_vocabulary = vocabularies.fit_vocabulary(study.documents.where(F.col("side") == TEST), ["corpus"])
+        unseen = vocabularies.unseen_terms(test_vocabulary, study.vocabulary, ["corpus"])
+        terms = vocabularies.collect_terms(unseen, "corpus")
+        parts = [vocabularies.drop_unseen_tokens(study.rows(Part(name, TEST)), terms[name]) for name in CORPORA]
+        kept = union_all(*parts).withColumn("stems", F.array_join("stems", " "))
+        return expand_copies(checkpoint(kept.select("corpus", "issue_id", "stems", "dropped", "copies")))
 
 
 def build_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,14 +72,15 @@ def build_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | N
     vocabulary, features = Table(spark, f"{folder}/vocabulary"), Table(spark, f"{folder}/features")
     with open_study(spark, data_dir, CORPORA, keep=["summary"]) as study:
         vocabulary.replace(study.vocabulary.select(*VOCABULARY_COLUMNS), partition_by=["corpus"])
-        features.replace(_feature_rows(study), partition_by=["corpus", "side"])
-    counts, weights = F.unwrap_udt("counts"), F.unwrap_udt("l1")
+        documents = expand_copies(study.vectors, "corpus", "side", "issue_id", "label", "summary", COUNTS, L1)
+        features.replace(documents, partition_by=["corpus", "side"])
+    counts, weights = F.unwrap_udt(COUNTS), F.unwrap_udt(L1)
     entries = F.arrays_zip(
         counts["indices"].alias("term_index"),
         counts["values"].cast("array<int>").alias("term_count"),
         weights["values"].alias("l1_weight"),
     )
-    terms = broadcast_if_small(vocabulary.read().select("corpus", "term_index", "term"), study.term_bound)
+    terms = broadcast_if_small(vocabulary.read().select("corpus", "term_index", "term"), len(CORPORA) * study.max_terms)
     return (
         features.read()
         .select("corpus", "side", "issue_id", "label", F.inline_outer(entries))
@@ -130,19 +116,16 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A classifier can only guess at a document without known terms.
     """
-    groups, copies = ("corpus", "side", "project"), F.col("copies")
+    copies = F.col("copies")
+    known = F.aggregate(F.unwrap_udt(COUNTS)["values"], F.lit(0.0), lambda so_far, count: so_far + count)
+    stems, known_stems = F.sum(copies * F.size("stems")), F.sum(copies * F.col("known"))
     with open_study(spark, data_dir, CORPORA) as study:
-        terms = study.vocabulary.select("corpus", "term", "term_index")
-        documents = (
-            vocabularies.look_up_stems(with_project(study.documents), terms, ["corpus"], study.term_bound)
-            .groupBy("doc_id", "copies", *groups)
-            .agg(F.count("term").alias("stems"), F.count("term_index").alias("known"))
-        )
-        coverage = documents.groupBy(*groups).agg(
+        documents = with_project(study.vectors).withColumn("known", known.cast("long"))
+        coverage = documents.groupBy("corpus", "side", "project").agg(
             F.sum(copies).alias("documents"),
-            F.sum(copies * F.col("stems")).alias("stems"),
-            F.sum(copies * F.col("known")).alias("known_stems"),
-            ratio(F.sum(copies * F.col("known")), F.sum(copies * F.col("stems"))).alias("coverage"),
+            stems.alias("stems"),
+            known_stems.alias("known_stems"),
+            ratio(known_stems, stems).alias("coverage"),
             copies_where(F.col("known") == 0).alias("termless_documents"),
         )
         return checkpoint(coverage)

@@ -42,7 +42,8 @@ def harvest_labelled_summaries(spark: SparkSession, data_dir: str, output_dir: s
     sheets per project in ``sheets``; ``failed_pages`` lists the ids that have no usable page.
     """
     labelled = read_table(spark, data_dir, "issue_labels").where(F.col("issue_id").isNotNull())
-    harvested = checkpoint(build_summaries(count_copies(labelled, "issue_id"), read_table(spark, data_dir, "issue_pages")))
+    pages = read_table(spark, data_dir, "issue_pages")
+    harvested = checkpoint(build_summaries(count_copies(labelled, "issue_id"), pages))
     rows = index_rows(with_project(harvested.drop("page_status")), ["issue_id"], by=["project"])
     _publish_harvest(rows, harvested, output_dir)
     return rows.select("issue_id", "summary")
@@ -132,6 +133,20 @@ def harvest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def misdirected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audited issues whose page has a title that does not start with the issue's own tag.
+
+    The harvest takes a summary from such a title all the same, though it is a sign-in notice or
+    belongs to another issue. ``shown_id`` is what the title's tag holds instead, null without a tag.
+    """
+    found = lookup_pages(audited_ids(spark, data_dir), read_table(spark, data_dir, "issue_pages").where(is_usable()))
+    plainly_right = F.col("raw_title").startswith(F.concat(F.lit("["), "issue_id", F.lit(TAG_END)))
+    title = decode_entities(F.col("raw_title"))
+    titles = found.where(~plainly_right).select("issue_id", "fetch_id", title.alias("title"))
+    shown_id = F.nullif(F.regexp_extract("title", r"\A\s*+\[([^\]]*+)\]", 1), F.lit(""))
+    return titles.withColumn("shown_id", shown_id).where(~F.col("shown_id").eqNullSafe(F.col("issue_id")))
+
+
 def extract_page_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded text of every title element of every fetch, whatever its status."""
     return page_titles(read_table(spark, data_dir, "issue_pages"))
@@ -164,6 +179,7 @@ JOBS = (
     expand_issue_ranges,
     lookup_issue_pages,
     harvest_coverage,
+    misdirected_pages,
     extract_page_titles,
     cut_title_summaries,
 )

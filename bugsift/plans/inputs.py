@@ -11,6 +11,7 @@ from bugsift.functions.issues import project_of
 from bugsift.models.study import Study
 from bugsift.operators.corpus import COMPLETE, build_corpus, stem_corpus, with_label
 from bugsift.operators.pages import issue_id_range
+from bugsift.operators.skew import hot_keys, spread
 from bugsift.sources.tables import read_table
 from bugsift.sources.uploads import upload_records
 
@@ -19,7 +20,7 @@ CORPUS_TABLES = ("issue_labels", "issue_summaries", "hand_labelled")
 
 def audited_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-null ``issue_id`` of the label table, once."""
-    return read_table(spark, data_dir, "issue_labels").select("issue_id").where(F.col("issue_id").isNotNull()).distinct()
+    return read_table(spark, data_dir, "issue_labels").select("issue_id").where("issue_id IS NOT NULL").distinct()
 
 
 def requested_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +28,17 @@ def requested_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return issue_id_range(read_table(spark, data_dir, "issue_ranges"))
 
 
-def read_corpus(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """The corpus of the stored tables, with repeats carried as ``copies``. ``spread`` prepares for text work."""
-    texts = (read_table(spark, data_dir, name, spread) for name in ("issue_summaries", "hand_labelled"))
-    return build_corpus(read_table(spark, data_dir, "issue_labels"), *texts)
+def read_corpus(spark: SparkSession, data_dir: str, for_text_work: bool = False) -> DataFrame:
+    """The corpus of the stored tables, with repeats carried as ``copies``."""
+    labels, summaries, hand_labelled = (read_table(spark, data_dir, name) for name in CORPUS_TABLES)
+    texts = map(spread, (summaries, hand_labelled)) if for_text_work else (summaries, hand_labelled)
+    return build_corpus(labels, *texts, hot_keys(summaries, "issue_id"))
 
 
 def uploaded_corpus(uploads: DataFrame) -> DataFrame:
     """The corpus of a set of uploaded sheets, with repeats carried as ``copies``."""
-    return build_corpus(*(upload_records(uploads, kind) for kind in ("labels", "summaries", "hand")))
+    sheets, hot_ids = spread(uploads), hot_keys(upload_records(uploads, "summaries"), "issue_id")
+    return build_corpus(*(upload_records(sheets, kind) for kind in ("labels", "summaries", "hand")), hot_ids)
 
 
 def with_project(rows: DataFrame) -> DataFrame:
@@ -45,9 +48,9 @@ def with_project(rows: DataFrame) -> DataFrame:
 
 def stemmed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus with ``project``, ``label`` and ``stems``, for jobs that go through it just once."""
-    return stem_corpus(with_label(with_project(read_corpus(spark, data_dir, spread=True))))
+    return stem_corpus(with_label(with_project(read_corpus(spark, data_dir, for_text_work=True))))
 
 
-def open_study(spark: SparkSession, data_dir: str, corpora: Sequence[str] = (COMPLETE,), keep: Sequence[str] = ()) -> Study:
+def open_study(spark: SparkSession, data_dir: str, corpora: Sequence[str] = (COMPLETE,), **options: object) -> Study:
     """A study of the stored tables, for jobs that go through the documents several times."""
-    return Study.of_corpus(read_corpus(spark, data_dir, spread=True), corpora, keep)
+    return Study.of_corpus(read_corpus(spark, data_dir, for_text_work=True), corpora, **options)

@@ -53,7 +53,8 @@ def most_telling_terms(spark: SparkSession, data_dir: str, limit: int = 25) -> D
         models = NaiveBayes.fit_all(study, [Fit(NaiveBayes(), COUNTS, Part(corpus)) for corpus in CORPORA])
         log_odds = F.round(F.col("log_weight_bug") - F.col("log_weight_nug"), SCORE_DECIMALS)
         terms = models.weights.select(of_model(CORPORA).alias("corpus"), "term", log_odds.alias("log_odds"))
-        both_ways = terms.join(study.vocabulary, ["corpus", "term"]).withColumn("direction", F.explode(F.lit([BUG, NUG])))
+        counted = terms.join(study.vocabulary, ["corpus", "term"])
+        both_ways = counted.withColumn("direction", F.explode(F.lit([BUG, NUG])))
         strength = F.when(F.col("direction") == BUG, F.col("log_odds")).otherwise(-F.col("log_odds"))
         ranked = top_per_group(both_ways, ["corpus", "direction"], [strength.desc(), "term"], limit)
         return checkpoint(ranked.select("corpus", "direction", "place", "term", "log_odds", "doc_count"))
@@ -88,7 +89,8 @@ def svm_training_curve(spark: SparkSession, data_dir: str, limits: Sequence[int]
     """The penalized SVM's objective, hinge loss and test area after some iterations, to see when more stop paying."""
     limits = sorted(limits)
     with open_study(spark, data_dir) as study:
-        models = LinearSvm.fit_all(study, [Fit(replace(PENALIZED_SVM, max_iter=limit), L1, TRAIN_SIDE) for limit in limits])
+        fits = [Fit(replace(PENALIZED_SVM, max_iter=limit), L1, TRAIN_SIDE) for limit in limits]
+        models = LinearSvm.fit_all(study, fits)
         iterations, objectives = zip(*map(models.progress, range(len(limits))))
         # The runs take the same path up to rounding, so a shorter one can be ahead by a hair.
         best = [int(np.argmin(objectives[: point + 1])) for point in range(len(limits))]

@@ -22,7 +22,10 @@ def collapse_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label row with its class reduced to bug or not, as text and as 0 or 1."""
     classified = F.col("classified")
     return read_table(spark, data_dir, "issue_labels").select(
-        "issue_id", classified, collapse_label(classified).alias("binary_class"), encode_label(classified).alias("label")
+        "issue_id",
+        classified,
+        collapse_label(classified).alias("binary_class"),
+        encode_label(classified).alias("label"),
     )
 
 
@@ -50,7 +53,8 @@ def misfiled_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracker_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the reporters' own types predict the audit, per project and overall: the baseline to beat."""
     filed = with_project(_reporter_predictions(spark, data_dir).where(F.col("issue_id").isNotNull()))
-    return with_ratios(with_overall_row(confusion_counts(filed, ["project"]), *(total(name).alias(name) for name in OUTCOMES)))
+    overall = (total(name).alias(name) for name in OUTCOMES)
+    return with_ratios(with_overall_row(confusion_counts(filed, ["project"]), *overall))
 
 
 def class_by_tracker_type(spark: SparkSession, data_dir: str) -> DataFrame:

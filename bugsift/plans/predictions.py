@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from bugsift.functions.issues import BUG, NUG
 from bugsift.models.experiments import predict
 from bugsift.models.naive_bayes import BayesModels, NaiveBayes
-from bugsift.models.study import DOCUMENT_COLUMNS, Fit, Study
-from bugsift.operators.corpus import stem_corpus
+from bugsift.models.study import Fit, Study
+from bugsift.operators.corpus import HAND_COLUMNS, stem_corpus, with_label
 from bugsift.operators.expansion import expand_copies
 from bugsift.operators.pages import found_summaries
-from bugsift.plans.design import CHOSEN_BAYES, CHOSEN_FOREST, CHOSEN_SVM, TEST_SIDE
+from bugsift.operators.relational import drop_incomplete
+from bugsift.operators.skew import spread
+from bugsift.plans.design import AUDITED_BAYES, CHOSEN_BAYES, CHOSEN_FOREST, CHOSEN_SVM, TEST_SIDE
 from bugsift.plans.inputs import open_study, requested_issues
 from bugsift.sources.store import Table
 from bugsift.sources.tables import read_table
@@ -35,27 +37,27 @@ def deployed_classifier(spark: SparkSession, data_dir: str, fit: Fit, output_dir
 
 
 def _per_test_issue(scored: DataFrame, *scores: Column | str) -> DataFrame:
-    kept = checkpoint(scored.select("issue_id", "label", *scores, "prediction", "copies"))
-    return expand_copies(kept, *kept.drop("copies").columns)
+    return expand_copies(checkpoint(scored.select("issue_id", "label", *scores, "prediction", "copies")))
 
 
 def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test issue's two log scores under naive Bayes on term counts, and the class that wins."""
     with open_study(spark, data_dir) as study:
-        tests = study.rows(TEST_SIDE).select(*DOCUMENT_COLUMNS, "stems")
+        tests = study.rows(TEST_SIDE).select("issue_id", "label", "copies", "stems")
         return _per_test_issue(NaiveBayes.fit_all(study, [CHOSEN_BAYES]).score(tests), "score_bug", "score_nug")
 
 
 def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test issue's bug probability under the deep forest on term counts; over one half is a bug."""
     with open_study(spark, data_dir) as study:
-        return _per_test_issue(predict(study, [CHOSEN_FOREST.tested_on()]), F.col("score").alias("bug_probability"))
+        scored = predict(study, [CHOSEN_FOREST.tested_on()], keep=["issue_id"])
+        return _per_test_issue(scored, F.col("score").alias("bug_probability"))
 
 
 def linear_svm_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test issue's margin under the linear SVM on normalized counts; a positive one is a bug."""
     with open_study(spark, data_dir) as study:
-        return _per_test_issue(predict(study, [CHOSEN_SVM.tested_on()]), "margin")
+        return _per_test_issue(predict(study, [CHOSEN_SVM.tested_on()], keep=["issue_id"]), "margin")
 
 
 def suggest_labels(issues: DataFrame, classifier: BayesModels) -> DataFrame:
@@ -66,7 +68,7 @@ def suggest_labels(issues: DataFrame, classifier: BayesModels) -> DataFrame:
     return issues.join(scored, "issue_id").select(
         "issue_id",
         "summary",
-        F.col("known_stems").cast("int"),
+        "known_stems",
         "score_bug",
         "score_nug",
         F.when(F.col("prediction") == 1, BUG).otherwise(NUG).alias("suggested"),
@@ -87,4 +89,23 @@ def score_new_issues(spark: SparkSession, data_dir: str, output_dir: str | None
     return Table(spark, f"{folder}/suggestions").replace(suggest_labels(issues, classifier)).read()
 
 
-JOBS = (naive_bayes_predictions, random_forest_predictions, linear_svm_predictions, score_new_issues)
+def suspect_hand_labels(spark: SparkSession, data_dir: str, min_margin: float = 3.0) -> DataFrame:
+    """The hand labels that a model of the audited issues contradicts by a wide margin, for a second look.
+
+    The default margin stands for odds of about twenty to one. Equal rows are listed once, with their number.
+    """
+    hand_labelled = drop_incomplete(read_table(spark, data_dir, "hand_labelled"), HAND_COLUMNS)
+    documents = stem_corpus(spread(hand_labelled)).select("issue_id", "classified", "stems")
+    with open_study(spark, data_dir, [AUDITED_BAYES.rows.corpus]) as study:
+        scored = with_label(NaiveBayes.fit_all(study, [AUDITED_BAYES]).score(documents))
+        doubted = scored.where((F.col("prediction") != F.col("label")) & (F.abs("margin") >= min_margin))
+        return checkpoint(doubted.select("issue_id", "classified", "margin", F.col("copies").alias("row_count")))
+
+
+JOBS = (
+    naive_bayes_predictions,
+    random_forest_predictions,
+    linear_svm_predictions,
+    score_new_issues,
+    suspect_hand_labels,
+)

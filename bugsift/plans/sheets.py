@@ -34,7 +34,9 @@ def load_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
 
     def load(name: str) -> DataFrame:
         table = Table(spark, f"{output_dir}/{name}")
-        new = uploads.join(table.read().select("upload_id").distinct(), "upload_id", "left_anti") if table.exists() else uploads
+        new = uploads
+        if table.exists():
+            new = uploads.join(table.read().select("upload_id").distinct(), "upload_id", "left_anti")
         return table.append(rejected_uploads(new) if name == REJECTED_FILES else upload_records(new, name)).read()
 
     tables = run_concurrently(spark, load, [*LAYOUTS, REJECTED_FILES])

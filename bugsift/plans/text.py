@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import copies_where
-from bugsift.functions.text import CLEANING_STEPS, clean_text, split_hyphens, strip_bracketed, strip_digits, strip_id_tags
+from bugsift.functions.text import (
+    CLEANING_STEPS,
+    clean_text,
+    split_hyphens,
+    strip_bracketed,
+    strip_digits,
+    strip_id_tags,
+)
 from bugsift.functions.tokens import (
     MIN_STEM_LENGTH,
     drop_short_tokens,
@@ -16,12 +23,13 @@ from bugsift.functions.tokens import (
     tokenize,
 )
 from bugsift.operators.corpus import with_label
+from bugsift.operators.skew import spread
 from bugsift.plans.inputs import read_corpus
 from bugsift.sources.tables import read_table
 
 
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "issue_summaries")
+    return spread(read_table(spark, data_dir, "issue_summaries"))
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
@@ -84,7 +92,8 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary from each word of the summaries to its stem, and whether the stem is long enough to keep."""
-    words = _summaries(spark, data_dir).select(F.explode(without_stop_words(summary_tokens(F.col("summary")))).alias("word"))
+    occurrences = F.explode(without_stop_words(summary_tokens(F.col("summary"))))
+    words = _summaries(spark, data_dir).select(occurrences.alias("word"))
     counted = words.groupBy("word").agg(F.count("*").alias("occurrences"))
     stemmed = counted.withColumn("stem", stem_words(F.array("word"))[0])
     return stemmed.select("word", "stem", (F.length("stem") >= MIN_STEM_LENGTH).alias("kept"), "occurrences")
@@ -92,7 +101,7 @@ def stem_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocessing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origin and label, the tokens that survive each text stage and the documents that end up empty."""
-    documents = _with_words(with_label(read_corpus(spark, data_dir)))
+    documents = _with_words(with_label(read_corpus(spark, data_dir, for_text_work=True)))
     stemmed = documents.withColumn("stems", drop_short_tokens(stem_words(F.col("words"))))
 
     def occurrences(stage: str) -> Column:

@@ -21,7 +21,7 @@ FOLD_COLUMNS = ("cv_rows", *(f"auc_fold{fold}" for fold in range(FOLDS)), "mean_
 
 
 def _searched(spark: SparkSession, data_dir: str, search: GridSearch, final_checks: Sequence[Part]) -> DataFrame:
-    with open_study(spark, data_dir) as study:
+    with open_study(spark, data_dir, tuning=True) as study:
         return checkpoint(cross_validate(study, search, final_checks))
 
 
@@ -46,14 +46,16 @@ def tune_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("candidate", "reg_param", "max_iter", *FOLD_COLUMNS, "test_auc", *RATIOS)
 
 
-def resume_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, first_budget: int = 8) -> DataFrame:
+def resume_grid_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_budget: int = 8
+) -> DataFrame:
     """Run the naive Bayes search in two sittings and return the area of every candidate on every fold.
 
     The first sitting stops after ``first_budget`` fits. The second knows of them only from the table
     ``results`` and computes the rest, just as a new run with the same ``output_dir`` does.
     """
     path, experiments = f"{output_folder(spark, output_dir)}/results", BAYES_SEARCH.experiments()
-    with open_study(spark, data_dir) as study:
+    with open_study(spark, data_dir, tuning=True) as study:
         measure_resumably(study, experiments, Table(spark, path), budget=first_budget)
         results = measure_resumably(study, experiments, Table(spark, path))
     return BAYES_SEARCH.numbered(results).select(

@@ -15,6 +15,7 @@ from bugsift.sources.store import Table
 
 DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -82,10 +82,10 @@ class Table:
         files.create(marker, False).close()
 
     def _write(self, rows: DataFrame, replaces: bool, batch: str, partition_by: Sequence[str] = ()) -> Table:
-        self.schema = rows.schema
         if not self.holds(batch):
             with self.writing(replaces, batch) as folder:
                 rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+            self.schema = rows.schema
         return self
 
     def replace(self, rows: DataFrame, batch: str = "", partition_by: Sequence[str] = ()) -> Table:
@@ -125,12 +125,11 @@ class KeyedTable(Table):
         self.combine = combine
         self.compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Merge a batch into the table, once."""
+    def append(self, rows: DataFrame, batch: str = "") -> Table:
+        """Upsert ``rows``. A named batch is applied once only."""
         if len(self.folders()) < self.compact_after:
-            self.append(self.combine(rows), batch)
-        else:
-            self.replace(self.combine(rows.unionByName(super().read())), batch)
+            return super().append(self.combine(rows), batch)
+        return self.replace(self.combine(rows.unionByName(super().read())), batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -13,18 +13,15 @@ SCHEMAS = {
     "csv_uploads": "upload_id bigint, kind string, file_name string, uploaded_at timestamp, content string",
 }
 
+# By default a file stream skips files that are a week older than the newest, and late ones must count.
+ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table. Declaring its schema saves the job that would infer it.
-
-    Text work costs far more than its bytes suggest. With ``spread``, a table that has too few splits
-    to occupy the cores is dealt out to all of them; a larger one is never shuffled for this.
-    """
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if spread and 2 * rows.rdd.getNumPartitions() <= cores else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table. Declaring its schema saves the job that would infer it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -10,10 +10,18 @@ from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.sources.csv_files import DIALECT
+from bugsift.sources.tables import ANY_FILE_AGE
+
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+
+# Spark's CSV parser fails on a record with over 20,480 fields, which a shorter record cannot have.
+_SAFE_RECORD_BYTES = 20_000
 
 
 class Layout(NamedTuple):
@@ -24,7 +32,9 @@ class Layout(NamedTuple):
 
     def parse(self, record: Column) -> Column:
         """A record as a struct of text fields. Missing fields are null and surplus ones ignored."""
-        return F.from_csv(record, ", ".join(f"{name} string" for name in self.columns), DIALECT)
+        without_surplus = F.regexp_extract(record, rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(self.columns) - 1}}}", 0)
+        wanted = F.when(F.octet_length(record) > _SAFE_RECORD_BYTES, without_surplus).otherwise(record)
+        return F.from_csv(wanted, ", ".join(f"{name} string" for name in self.columns), DIALECT)
 
 
 LAYOUTS = {
@@ -35,9 +45,6 @@ LAYOUTS = {
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-
 
 def _as_uploads(files: DataFrame, kind: str) -> DataFrame:
     return files.select(
@@ -49,18 +56,25 @@ def _as_uploads(files: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def _read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under a folder. A scan skips those of no bytes, so they are added from its listing."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.join(files.select(F.input_file_name().alias("path")), "path", "left_anti")
+    return files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+
+
 def read_upload_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The files under one folder per kind (``labels``, ``summaries``, ``hand``), as uploads."""
     if not folders or not set(folders) <= set(LAYOUTS):
         raise ValueError(f"expected folders for some of {sorted(LAYOUTS)}, got {sorted(folders)}")
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reduce(DataFrame.unionByName, [_as_uploads(reader.load(path), kind) for kind, path in folders.items()])
+    return reduce(DataFrame.union, [_as_uploads(_read_files(spark, path), kind) for kind, path in folders.items()])
 
 
 def watch_upload_folder(spark: SparkSession, folder: str, kind: str, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of the files that land in a folder, as uploads, however old their timestamps are."""
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    return _as_uploads(reader.load(folder, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"), kind)
+    return _as_uploads(reader.load(folder, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE), kind)
 
 
 def verdict() -> Column:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bugsift.functions.issues import collapse_label
 from bugsift.operators.corpus import stem_corpus
-from bugsift.operators.relational import sum_per_key, union_all
+from bugsift.operators.relational import sum_per_key
+from bugsift.operators.skew import hot_keys
 from bugsift.operators.vocabulary import MIN_DOCUMENTS, term_statistics
 from bugsift.sources.store import KeyedTable, Table
 from bugsift.sources.tables import read_table
@@ -22,11 +24,11 @@ PAIR_SCHEMA = "issue_id string, classified string, summary string"
 JOINED_TABLES = ("issue_labels", "issue_summaries")
 
 JOIN_SALTS = 32
-MAX_HOT_IDS = 100
-HOT_ID_ROWS = 10_000
 
 
-def _salted(rows: DataFrame, own_salt: str, own_hot: Sequence[str], other_salt: str, other_hot: Sequence[str]) -> DataFrame:
+def _salted(
+    rows: DataFrame, own_salt: str, own_hot: Sequence[str], other_salt: str, other_hot: Sequence[str]
+) -> DataFrame:
     """Deal this side's hot ids out over the salts, and copy its rows of the other side's hot ids to every salt."""
     issue_id = F.col("issue_id")
     dealt = F.when(issue_id.isin(list(own_hot)), (F.rand(0) * JOIN_SALTS).cast("int")).otherwise(0)
@@ -59,15 +61,11 @@ def start_label_join(
 
 def _hot_ids(spark: SparkSession, data_dir: str, output_dir: str) -> list[list[str]]:
     """The most repeated ids of each joined table, sketched on the first start and stored for all later ones."""
-    table = Table(spark, f"{output_dir}/hot_ids", "source string, issue_id string")
+    table = Table(spark, f"{output_dir}/hot_ids", "issue_labels array<string>, issue_summaries array<string>")
     if not table.exists():
-        ids = union_all(*(read_table(spark, data_dir, name).select(F.lit(name).alias("source"), "issue_id") for name in JOINED_TABLES))
-        leaders = F.call_function("approx_top_k", F.col("issue_id"), F.lit(MAX_HOT_IDS))
-        sketched = ids.dropna().groupBy("source").agg(leaders.alias("leaders"))
-        counted = sketched.select("source", F.inline("leaders").alias("issue_id", "rows"))
-        table.replace(counted.where(F.col("rows") >= HOT_ID_ROWS).drop("rows"))
-    hot = table.read().collect()
-    return [sorted(row.issue_id for row in hot if row.source == name) for name in JOINED_TABLES]
+        found = {name: [hot_keys(read_table(spark, data_dir, name), "issue_id")] for name in JOINED_TABLES}
+        table.replace(spark.createDataFrame(pa.table(found), table.schema))
+    return list(table.read().first())
 
 
 def stream_join_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,11 +85,8 @@ def frequency_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def start_term_frequencies(summaries: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``frequency_table`` current. Counts add up, so the stream needs no state of its own."""
     table = frequency_table(summaries.sparkSession, output_dir)
-
-    def upsert(rows: DataFrame, batch: str) -> None:
-        table.upsert(term_statistics(stem_corpus(rows.withColumn("copies", F.lit(1)))), batch)
-
-    return start_batches(summaries.select("summary"), upsert, output_dir, interval)
+    documents = stem_corpus(summaries).select("stems", F.lit(1).alias("copies"))
+    return start_batches(documents, table, output_dir, interval, prepare=term_statistics)
 
 
 def stream_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,8 @@ LATE_AFTER = "INTERVAL 1 HOUR"
 def summary_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """Each issue's summary as of its latest usable fetch."""
     schema = "issue_id string, fetch_id bigint, fetched_at timestamp, summary string"
-    return KeyedTable(spark, f"{output_dir}/summaries", schema, partial(latest_per_key, keys=["issue_id"], version=FETCH_ORDER))
+    latest = partial(latest_per_key, keys=["issue_id"], version=FETCH_ORDER)
+    return KeyedTable(spark, f"{output_dir}/summaries", schema, latest)
 
 
 def outcome_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -52,11 +53,7 @@ def _issue_titles(pages: DataFrame) -> DataFrame:
 def start_page_summaries(pages: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``summary_table`` current. A late row counts, but never displaces a later fetch."""
     table = summary_table(pages.sparkSession, output_dir)
-
-    def upsert(titles: DataFrame, batch: str) -> None:
-        table.upsert(with_summary(table.combine(titles)), batch)
-
-    return start_batches(_issue_titles(pages), upsert, output_dir, interval)
+    return start_batches(_issue_titles(pages), table, output_dir, interval, prepare=with_summary)
 
 
 def start_fetch_outcomes(pages: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -73,7 +70,7 @@ def start_fetch_outcomes(pages: DataFrame, output_dir: str, interval: str | None
         *(condition.cast("long").alias(name) for name, condition in kinds.items()),
     )
     table = outcome_table(pages.sparkSession, output_dir)
-    return start_batches(fetches.dropDuplicates(["fetch_id"]).drop("fetch_id"), table.upsert, output_dir, interval)
+    return start_batches(fetches.dropDuplicates(["fetch_id"]).drop("fetch_id"), table, output_dir, interval)
 
 
 def start_page_classification(
@@ -82,12 +79,12 @@ def start_page_classification(
     """Append a prediction to ``prediction_table`` for each new fetch of an issue's page that has a title."""
     table = prediction_table(pages.sparkSession, output_dir)
 
-    def classify(titles: DataFrame, batch: str) -> None:
+    def classify(titles: DataFrame) -> DataFrame:
         documents = stem_corpus(with_summary(titles.where(F.col("raw_title").isNotNull())))
         scored = classifier.score(documents.select("fetch_id", "issue_id", "stems"))
-        table.append(scored.select("fetch_id", "issue_id", "score_bug", "score_nug", "prediction"), batch)
+        return scored.select("fetch_id", "issue_id", "score_bug", "score_nug", "prediction")
 
-    return start_batches(_issue_titles(pages).dropDuplicates(["fetch_id"]), classify, output_dir, interval)
+    return start_batches(_issue_titles(pages).dropDuplicates(["fetch_id"]), table, output_dir, interval, classify)
 
 
 def stream_page_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -108,7 +105,8 @@ def stream_classify_pages(spark: SparkSession, data_dir: str, output_dir: str |
     """A saved naive Bayes model's verdict on every fetched issue page, from streaming the crawler's log."""
     folder = output_folder(spark, output_dir)
     classifier = deployed_classifier(spark, data_dir, CHOSEN_BAYES, folder)
-    start_page_classification(replay_table(spark, data_dir, "issue_pages", folder), classifier, folder).awaitTermination()
+    pages = replay_table(spark, data_dir, "issue_pages", folder)
+    start_page_classification(pages, classifier, folder).awaitTermination()
     return prediction_table(spark, folder).read()
 
 

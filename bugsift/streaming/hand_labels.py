@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bugsift.models.naive_bayes import BayesModels, NaiveBayes
-from bugsift.models.study import Fit, Part
-from bugsift.operators.corpus import HAND_COLUMNS, OLD, stemmed_documents, with_label
+from bugsift.models.naive_bayes import BayesModels
+from bugsift.operators.corpus import HAND_COLUMNS, stem_corpus, with_label
 from bugsift.operators.metrics import confusion_counts, with_ratios
 from bugsift.operators.relational import drop_incomplete, incomplete_rows, sum_per_key
-from bugsift.operators.vectors import COUNTS
+from bugsift.plans.design import AUDITED_BAYES
 from bugsift.plans.inputs import with_project
 from bugsift.plans.predictions import deployed_classifier
 from bugsift.plans.sheets import REJECTED_FILES
@@ -21,9 +20,7 @@ from bugsift.runtime import run_concurrently
 from bugsift.sources.store import KeyedTable, Table
 from bugsift.sources.uploads import rejected_uploads, upload_records
 from bugsift.sources.workspace import cached, output_folder
-from bugsift.streaming.runner import replay_table, start_batches
-
-AUDITED_BAYES = Fit(NaiveBayes(), COUNTS, Part(OLD))
+from bugsift.streaming.runner import batch_name, replay_table, start, start_batches
 
 
 def class_count_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -46,19 +43,19 @@ def start_sheet_intake(uploads: DataFrame, output_dir: str, interval: str | None
     """
     spark = uploads.sparkSession
 
-    def take_in(sheets: DataFrame, batch: str) -> None:
+    def take_in(sheets: DataFrame, number: int) -> None:
         with cached(upload_records(sheets, "hand")) as records:
             complete = drop_incomplete(records, HAND_COLUMNS)
             counted = with_project(complete).select("project", "classified", F.lit(1).alias("row_count"))
-            class_count_table(spark, output_dir).upsert(counted, batch)
             outputs = {
-                "hand_labelled": complete,
-                "incomplete_records": incomplete_rows(records, HAND_COLUMNS),
-                REJECTED_FILES: rejected_uploads(sheets),
+                class_count_table(spark, output_dir): counted,
+                Table(spark, f"{output_dir}/hand_labelled"): complete,
+                Table(spark, f"{output_dir}/incomplete_records"): incomplete_rows(records, HAND_COLUMNS),
+                Table(spark, f"{output_dir}/{REJECTED_FILES}"): rejected_uploads(sheets),
             }
-            run_concurrently(spark, lambda name: Table(spark, f"{output_dir}/{name}").append(outputs[name], batch), outputs)
+            run_concurrently(spark, lambda table: table.append(outputs[table], batch_name(number)), outputs)
 
-    return start_batches(uploads.where(F.col("kind") == "hand"), take_in, output_dir, interval)
+    return start(uploads.where(F.col("kind") == "hand").writeStream.foreachBatch(take_in), output_dir, interval)
 
 
 def start_model_monitoring(
@@ -67,12 +64,11 @@ def start_model_monitoring(
     """Score each complete hand-labelled row as it arrives, and add its outcome to ``confusion_table``."""
     table = confusion_table(hand_labelled.sparkSession, output_dir)
 
-    def upsert(rows: DataFrame, batch: str) -> None:
-        documents = stemmed_documents(rows).drop("summary")
-        table.upsert(confusion_counts(classifier.score(documents), ["project"]), batch)
+    def outcomes(rows: DataFrame) -> DataFrame:
+        return confusion_counts(classifier.score(stem_corpus(rows).drop("summary")), ["project"])
 
     complete = with_label(with_project(drop_incomplete(hand_labelled, HAND_COLUMNS)))
-    return start_batches(complete.select("project", "label", "summary", F.lit(1).alias("copies")), upsert, output_dir, interval)
+    return start_batches(complete.select("project", "label", "summary"), table, output_dir, interval, outcomes)
 
 
 def stream_hand_label_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,7 +85,8 @@ def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     folder = output_folder(spark, output_dir)
     classifier = deployed_classifier(spark, data_dir, AUDITED_BAYES, folder)
-    start_model_monitoring(replay_table(spark, data_dir, "hand_labelled", folder), classifier, folder).awaitTermination()
+    hand_labelled = replay_table(spark, data_dir, "hand_labelled", folder)
+    start_model_monitoring(hand_labelled, classifier, folder).awaitTermination()
     return with_ratios(confusion_table(spark, folder).read())
 
 

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bugsift.sources.store import Table
-from bugsift.sources.tables import SCHEMAS, read_table, table_path
+from bugsift.sources.tables import ANY_FILE_AGE, SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
 MAX_ROWS_PER_FILE = 100_000
 MAX_FILES_PER_BATCH = 10_000
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, output_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, output_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream that arrives over several batches.
 
     A table of many files is streamed where it lies. Files are the unit of a batch, so a table of
@@ -32,7 +34,13 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, output_dir: str,
     if landing.exists():
         path, files = landing.folders()[0], len(landing.read().inputFiles())
     files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
+
+
+def batch_name(number: int) -> str:
+    """The name under which tables record a stream's batch."""
+    return f"batch{number}"
 
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -45,11 +53,22 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None = None
 
 
 def start_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, str], object], output_dir: str, interval: str | None = None
+    stream: DataFrame,
+    table: Table,
+    output_dir: str,
+    interval: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Start a stream that hands each batch and its name to ``apply``.
+    """Start a stream that adds each batch to a table exactly once, after passing it through ``prepare``.
 
-    After a stop, Spark repeats the last batch under the same name. Tables apply a name only once,
-    so passing it on to them makes the stream's effect exactly-once.
+    After a stop Spark repeats the last batch. If the table has it already, the batch is only read
+    through, because the stream's state is not saved until that has happened.
     """
-    return start(stream.writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch{number}")), output_dir, interval)
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        if table.holds(batch_name(number)):
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.append(prepare(rows), batch_name(number))
+
+    return start(stream.writeStream.foreachBatch(deliver), output_dir, interval)

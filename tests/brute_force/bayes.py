@@ -176,6 +176,19 @@ def roc_curve(tables):
         yield threshold, tp, fp, share(tp, sizes[1]), share(fp, sizes[0]), tp / (tp + fp), f1
 
 
+def score_calibration(tables):
+    scored = [(1 / (1 + math.exp(min(-item.margin, 700))), item.row.label) for item in held_out(tables)]
+    for band, own in grouped(scored, lambda pair: min(int(10 * pair[0]), 9)).items():
+        yield band, len(own), *np.mean(own, axis=0)
+
+
+def suspect_hand_labels(tables):
+    scored = model(tables, "old").score(row for row in build_corpus(tables) if row.origin == "hand")
+    for (item, *repeats) in grouped(scored, lambda item: (*item.row[:3], item.row.stems)).values():
+        if item.prediction != item.row.label and abs(item.margin) >= 3:
+            yield item.row.issue_id, item.row.classified, item.margin, 1 + len(repeats)
+
+
 def metrics_by_project(tables):
     for key, scored in grouped(held_out(tables), lambda item: project(item.row.issue_id)).items():
         yield key, *report(scored), auc(scored, "margin")
@@ -242,7 +255,8 @@ def classify_issue_categories(tables):
     def predicted(row):
         return max(classes, key=lambda name: round(fitted.class_score(row, name), 6))
 
-    return [(*pair, count) for pair, count in Counter((row.classified, predicted(row)) for row in test if train).items()]
+    pairs = Counter((row.classified, predicted(row)) for row in test if train)
+    return [(*pair, count) for pair, count in pairs.items()]
 
 
 def _score_text(tables, summary):

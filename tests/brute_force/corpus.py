@@ -96,7 +96,8 @@ def fold(row):
 def vocabulary(documents, min_df=2, max_df_percent=100, max_size=262_144):
     """Each kept term's index, documents and occurrences."""
     counted = text.frequencies(row.stems for row in documents)
-    kept = [term for term, (held, _) in counted.items() if min_df <= held and 100 * held <= max_df_percent * len(documents)]
+    most = max_df_percent * len(documents)
+    kept = [term for term, (held, _) in counted.items() if min_df <= held and 100 * held <= most]
     ranked = sorted(kept, key=lambda term: (-counted[term][1], term))[:max_size]
     return {term: (index, *counted[term]) for index, term in enumerate(ranked)}
 
@@ -162,7 +163,7 @@ def tracker_type_metrics(tables):
 
 
 def class_by_tracker_type(tables):
-    pairs = [tuple("(none)" if value is None else value for value in (row[2], row[1])) for row in tables["issue_labels"]]
+    pairs = [tuple("(none)" if value is None else value for value in row[:0:-1]) for row in tables["issue_labels"]]
     types, classes = Counter(pair[0] for pair in pairs), Counter(pair[1] for pair in pairs)
     return [(*pair, count, count / types[pair[0]], count / classes[pair[1]]) for pair, count in Counter(pairs).items()]
 

@@ -111,6 +111,14 @@ def harvest_coverage(tables):
         yield key, len(rows), statuses["ok"], statuses["empty"], statuses["error"], statuses["missing"], summaries
 
 
+def misdirected_pages(tables):
+    for issue_id in set(audited_ids(tables)):
+        if (page := page_of(tables, issue_id)) and titles(page.html):
+            tag = re.match(r"(?a)\s*\[([^\]]+)\]", titles(page.html)[0])
+            if not tag or tag[1] != issue_id:
+                yield issue_id, page.fetch_id, titles(page.html)[0], tag and tag[1]
+
+
 def extract_page_titles(tables):
     return [(fetch.fetch_id, *title) for fetch in fetches(tables) for title in enumerate(titles(fetch.html), start=1)]
 

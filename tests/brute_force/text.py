@@ -58,7 +58,7 @@ def _apply(word, rules, allowed):
 @cache
 def porter(word):
     word = _apply(word, "sses>ss ies>i ss>ss s>", lambda base, suffix: True)
-    shorter = _apply(word, "eed>ee ed> ing>", lambda base, suffix: _m(base) > 0 if suffix == "eed" else _has_vowel(base))
+    shorter = _apply(word, "eed>ee ed> ing>", lambda base, suffix: _m(base) if suffix == "eed" else _has_vowel(base))
     if len(word) - len(shorter) >= 2:
         if shorter[-2:] in ("at", "bl", "iz"):
             shorter += "e"
@@ -100,7 +100,8 @@ def clean_summaries(tables):
 def strip_issue_tags(tables):
     for issue_id, text, _ in tables["issue_summaries"]:
         id_tags_only = text and STEPS["strip_id_tags"](re.sub("-|[0-9]+", " ", text))
-        yield issue_id, text and STEPS["strip_bracketed"](text), text and re.sub(r"(?s)\[.*?\]", " ", text), id_tags_only
+        each_tag = text and re.sub(r"(?s)\[.*?\]", " ", text)
+        yield issue_id, text and STEPS["strip_bracketed"](text), each_tag, id_tags_only
 
 
 def cleaning_step_effects(tables):

@@ -26,7 +26,7 @@ ODD_TEXTS = [
     "[UI] Crash in v2 [win] on save",
     "x [a\nb] crashes\r\nfails",
     "] backwards [ crashes",
-    "[AB-12]x[ui]y [ok\t] [a b] hangs",
+    "[AB-12]x[ui]y [ok\t] [a\u2028b] hangs",
     'Can\'t open "my-file", a"b',
     "log4j >= 1.2 c++ <tag> back\\slash\\",
     "Slow - ASF JIRA",
@@ -95,7 +95,8 @@ def _issue_tables(chance: random.Random) -> tuple[list[tuple], list[tuple], list
     labels += [("AB-3", "BUG", "BUG")] * 7 + [("AB-3", "RFE", "BUG")] * 2 + chance.sample(labels, 15)
     summaries += [("AB-3", " repeated crashes ", "1")] * 4 + chance.sample(summaries, 15)
     summaries += [("CD-7", " page crashes saving 7 ", "1"), ("CD-12", " page crashes saving 12 ", "1")] * 2
-    hand += [("AB-0530", "same number", "BUG", "1"), ("AB-" + "9" * 19, "too long", "BUG", "1"), *chance.sample(hand, 8)]
+    hand += [("AB-0530", "same number", "BUG", "1"), ("AB-" + "9" * 19, "too long", "BUG", "1")]
+    hand += chance.sample(hand[:-2], 8)
     return labels, summaries, hand
 
 
@@ -104,8 +105,8 @@ def _pages(chance: random.Random) -> list[tuple]:
         return f"<html><head><title>[{issue_id}]{html.escape(summary)}- ASF JIRA</title></head></html>"
 
     fetches = [(f"AB-{number + 1}", 200, body, number) for number, body in enumerate(ODD_PAGES)]
-    fetches += [(f"CD-{number}", 200, page("CD-0", f" page crashes saving {number} "), number) for number in range(5, 20)]
-    fetches += [(f"NEW-{number}", 200, page("NEW-0", _summary(chance, chance.choice(CLASSES))), 70) for number in range(8)]
+    fetches += [(f"CD-{no}", 200, page("CD-0", f" page crashes saving {no} "), no) for no in range(5, 20)]
+    fetches += [(f"NEW-{no}", 200, page("NEW-0", _summary(chance, chance.choice(CLASSES))), 70) for no in range(8)]
     fetches += [("X2-1", 200, page("X2-1", f" probe {minute} "), minute) for minute in range(0, 400, 9)]
     fetches += [
         ("AB-18", 200, page("AB-18", " good, then failing "), 1),
@@ -153,7 +154,7 @@ def _uploads(labels: list[tuple], summaries: list[tuple], hand: list[tuple]) ->
         ("hand", 1, hand_sheet),
         ("hand", 3, hand_sheet),
         ("hand", 1, ""),
-        ("hand", 1, f"﻿{hand_header}\n0,AB-50,marked,BUG\n"),
+        ("hand", 1, f"\N{ZERO WIDTH NO-BREAK SPACE}{hand_header}\n0,AB-50,marked,BUG\n"),
         ("notes", 1, "unknown,kind\n"),
     ]
     return [
@@ -167,7 +168,8 @@ def build_odd_tables() -> dict[str, list[tuple]]:
     labels, summaries, hand = _issue_tables(chance)
     largest = 2**63 - 1
     ranges = [("NEW", 0, 12), ("NEW", 6, 14), ("NEW", 6, 14), ("AB", 1, 15), ("NEW", 5, 5), ("NEW", 9, 2)]
-    ranges += [(None, 1, 3), ("NEW", None, 3), ("NEW", 1, None), ("a b", -2, 1), ("", 7, 8), ("BIG", largest - 2, largest)]
+    ranges += [(None, 1, 3), ("NEW", None, 3), ("NEW", 1, None)]
+    ranges += [("a b", -2, 1), ("", 7, 8), ("BIG", largest - 2, largest)]
     return {
         "issue_labels": labels,
         "issue_summaries": summaries,

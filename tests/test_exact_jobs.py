@@ -8,7 +8,10 @@ from tests.support import assert_rows
 
 JOBS = all_jobs()
 EXPECTED = {
-    name: getattr(module, name) for module in (text, pages, sheets, corpus, bayes) for name in JOBS if hasattr(module, name)
+    name: getattr(module, name)
+    for module in (text, pages, sheets, corpus, bayes)
+    for name in JOBS
+    if hasattr(module, name)
 }
 
 
