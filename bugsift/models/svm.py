@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-import numpy as np
 from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -47,7 +46,6 @@ class LinearSvm:
 
     reg_param: float = 0.0
     max_iter: int = 100
-    tolerance: float = 1e-6
     name: ClassVar[str] = "linear_svm"
 
     @staticmethod
@@ -63,7 +61,6 @@ class LinearSvm:
             estimator = LinearSVC(
                 regParam=fit.learner.reg_param * _penalty_scale(size),
                 maxIter=fit.learner.max_iter,
-                tol=fit.learner.tolerance,
                 featuresCol=fit.features,
                 weightCol="copies",
                 rawPredictionCol=f"raw_{model}",
@@ -81,17 +78,6 @@ class SvmModels:
     fits: Sequence[Fit]
     fitted: Sequence[LinearSVCModel | None]
 
-    def coefficients(self, model: int) -> tuple[np.ndarray, float]:
-        """A model's weights by term index, and its intercept."""
-        fitted = self.fitted[model]
-        return (fitted.coefficients.toArray(), fitted.intercept) if fitted else (np.zeros(0), 0.0)
-
-    def progress(self, model: int) -> tuple[int, float]:
-        """The number of iterations that a model ran, and the objective that it reached."""
-        fitted = self.fitted[model]
-        history = fitted.summary().objectiveHistory if fitted else [1.0]
-        return min(len(history) - 1, self.fits[model].learner.max_iter), history[-1]
-
     def predict(self, study: Study, targets: Sequence[Target], keep: Sequence[str] = ()) -> DataFrame:
         """Score the targets, in one scan for all that want the same documents."""
         scans = defaultdict(list)

@@ -15,12 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from bugsift.models.blocks import entries, gather
 from bugsift.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_ROWS = 131_072
-
 # A leaf took the documents with at least `bin` of `term` from the leaf `parent`; `bugs` and `nugs`
 # are their bootstrap weights. A root has depth 0. Leaves are in order of depth, and ids ascend.
 LEAF = np.dtype(
@@ -59,9 +58,8 @@ class Postings(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table, edges: np.ndarray) -> Postings:
-        terms = pc.list_flatten(rows["indices"]).to_numpy()
-        documents = np.repeat(np.arange(len(rows), dtype="i4"), pc.list_value_length(rows["indices"]).to_numpy())
-        bins = np.searchsorted(edges, pc.list_flatten(rows["values"]).to_numpy()).astype("i2")
+        documents, terms, values = entries(rows)
+        bins = np.searchsorted(edges, values).astype("i2")
         order = np.argsort(terms, kind="stable")
         return cls(len(rows), terms[order], documents[order], bins[order])
 
@@ -125,23 +123,9 @@ def splittable(leaves: np.ndarray, depth: int) -> np.ndarray:
     return (newest | np.isin(leaves["id"], leaves["parent"][newest])) & (bugs > 0) & (nugs > 0)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.Table]]:
-    """Gather batches into blocks of bounded size and divide each by the values of ``key``."""
-    while True:
-        gathered, rows = [], 0
-        while rows < BLOCK_ROWS and (batch := next(batches, None)) is not None:
-            gathered.append(batch)
-            rows += len(batch)
-        if not gathered:
-            return
-        table = pa.Table.from_batches(gathered)
-        for value in pc.unique(table[key]).to_pylist():
-            yield value, table.filter(pc.equal(table[key], value))
-
-
 def pack(plans: Sequence[tuple[np.ndarray, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bin and bootstrap training documents once. ``plans`` has each forest's bin edges and number of trees."""
-    for forest, rows in _blocks(iter(batches), "forest"):
+    for forest, rows in gather(batches, "forest"):
         edges, trees = plans[forest]
         is_bug = rows["label"].to_numpy() == 1
         weights = bootstrap(rows["key"].to_numpy(), rows["copies"].to_numpy(), trees)
@@ -208,7 +192,7 @@ def _mean_shares(leaves: np.ndarray, postings: Postings, cuts: Sequence[tuple[in
 
 def vote(shipment: Shipment, polls: Sequence[Poll], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each document's ``votes``, one per cut of its ``poll``. ``shipment`` has leaves and bin edges."""
-    for poll, rows in _blocks(iter(batches), "poll"):
+    for poll, rows in gather(batches, "poll"):
         forest, cuts = polls[poll]
         if forest in shipment:
             leaves, edges = shipment[forest]

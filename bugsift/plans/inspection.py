@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -11,25 +12,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.functions.issues import BUG, NUG
+from bugsift.functions.ratios import ratio
+from bugsift.models.converging_svm import SvmState, train_to_convergence
 from bugsift.models.naive_bayes import CLASSES, SCORE_DECIMALS, NaiveBayes, of_model
-from bugsift.models.study import Fit, Part, Study, Target
+from bugsift.models.study import Fit, Part, Study
 from bugsift.models.svm import LinearSvm
-from bugsift.operators.corpus import CORPORA
+from bugsift.operators.corpus import COMPLETE, CORPORA
 from bugsift.operators.metrics import metrics_report
 from bugsift.operators.ordering import top_per_group
 from bugsift.operators.vectors import COUNTS, L1
+from bugsift.operators.vocabulary import sum_term_weights
 from bugsift.plans.design import BAYES_EXPERIMENTS, CHOSEN_FOREST, TEST_SIDE, TRAIN_SIDE
 from bugsift.plans.inputs import open_study
 from bugsift.sources.workspace import checkpoint
 
-# The solver stops once twenty iterations together lower the objective by less than the tolerance.
-PENALIZED_SVM = LinearSvm(reg_param=0.1, max_iter=2000, tolerance=1e-4)
+PENALIZED_SVM = LinearSvm(reg_param=0.1, max_iter=2000)
+CURVE_POINT = pa.schema(
+    {
+        "max_iter": pa.int32(),
+        "train_rows": pa.int64(),
+        "iterations": pa.int32(),
+        "objective": pa.float64(),
+        "hinge_loss": pa.float64(),
+    }
+)
 
 
-def _per_term(study: Study, name: str, values: np.ndarray) -> DataFrame:
-    """The study's one vocabulary, with a model's value for each term index."""
-    indexed = pa.table({"term_index": np.arange(len(values), dtype="i4"), name: values})
-    return study.vocabulary.join(study.spark.createDataFrame(indexed), "term_index")
+def _per_term(study: Study, columns: Mapping[str, np.ndarray]) -> DataFrame:
+    """The complete corpus's ``term`` and ``term_index``, with columns of model values by term index."""
+    terms = pa.array(study.terms(COMPLETE), pa.string())
+    indexed = pa.table({"term": terms, "term_index": np.arange(len(terms), dtype="i4"), **columns})
+    return study.spark.createDataFrame(indexed)
 
 
 def naive_bayes_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,56 +77,46 @@ def forest_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's share of the fall in Gini impurity in the deep forest; 0 for a term that no tree uses."""
     with open_study(spark, data_dir) as study:
         importances = CHOSEN_FOREST.learner.fit_all(study, [CHOSEN_FOREST]).importances(0)
-        return _per_term(study, "importance", importances).select("term", "term_index", "doc_count", "importance")
+        rated = study.vocabulary.join(_per_term(study, {"importance": importances}), ["term", "term_index"])
+        return rated.select("term", "term_index", "doc_count", "importance")
 
 
 def svm_converged_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every term's weight in a penalized SVM on normalized counts, trained until it stops improving.
+    """Every term's weight in a penalized SVM on normalized counts whose objective is within 1% of its minimum.
 
-    Unlike those of an unpenalized SVM, these weights are unique, so they can be read and compared.
+    Unlike an unpenalized SVM it has just one best set of weights, so they can be read and compared.
     """
     with open_study(spark, data_dir) as study:
-        models = LinearSvm.fit_all(study, [Fit(PENALIZED_SVM, L1, TRAIN_SIDE)])
-        (weights, intercept), (iterations, objective) = models.coefficients(0), models.progress(0)
-        return _per_term(study, "weight", weights).select(
-            "term",
-            "term_index",
-            "weight",
-            F.lit(intercept).alias("intercept"),
-            F.lit(objective).alias("objective"),
-            F.lit(iterations).alias("iterations"),
-        )
+        (final,) = deque(train_to_convergence(study, Fit(PENALIZED_SVM, L1, TRAIN_SIDE)), maxlen=1)
+        weighted = study.vocabulary.join(_per_term(study, {"weight": final.weights}), ["term", "term_index"])
+    facts = (F.lit(getattr(final, name)).alias(name) for name in ("intercept", "objective", "iterations"))
+    return weighted.select("term", "term_index", "weight", *facts)
+
+
+def _test_margins(study: Study, states: Mapping[int, SvmState]) -> DataFrame:
+    """The test documents' margins on normalized counts under each state, which ``max_iter`` names."""
+    weights = _per_term(study, {f"after_{limit}": state.weights for limit, state in states.items()}).drop("term_index")
+    sums = sum_term_weights(study.rows(TEST_SIDE).select("label", "copies", "stems"), weights, [], study.max_terms)
+    known = F.col("known_stems")
+    margins = F.array(*(state.intercept + ratio(F.col(f"after_{limit}"), known) for limit, state in states.items()))
+    scored = sums.select("*", F.inline(F.arrays_zip(F.lit(list(states)), margins)).alias("max_iter", "margin"))
+    return scored.withColumn("prediction", (F.col("margin") > 0).cast("int"))
 
 
 def svm_training_curve(spark: SparkSession, data_dir: str, limits: Sequence[int] = (0, 10, 20, 30, 100)) -> DataFrame:
-    """The penalized SVM's objective, hinge loss and test area after some iterations, to see when more stop paying."""
-    limits = sorted(limits)
+    """The penalized SVM's objective, hinge loss and test area after some iterations, to see when more stop paying.
+
+    All rows come from one run, and each shows the best model that the run had by then.
+    """
+    fit, states = Fit(replace(PENALIZED_SVM, max_iter=max(limits)), L1, TRAIN_SIDE), {}
     with open_study(spark, data_dir) as study:
-        fits = [Fit(replace(PENALIZED_SVM, max_iter=limit), L1, TRAIN_SIDE) for limit in limits]
-        models = LinearSvm.fit_all(study, fits)
-        iterations, objectives = zip(*map(models.progress, range(len(limits))))
-        # The runs take the same path up to rounding, so a shorter one can be ahead by a hair.
-        best = [int(np.argmin(objectives[: point + 1])) for point in range(len(limits))]
-
-        def scored(part: Part) -> DataFrame:
-            return models.predict(study, [Target(point, model, part) for point, model in enumerate(best)])
-
-        shortfall = F.greatest(1 - (2 * F.col("label") - 1) * F.col("margin"), F.lit(0.0))
-        hinge_loss = F.sum(shortfall * F.col("copies")) / F.sum("copies")
-        points = {
-            "experiment": pa.array(range(len(limits)), pa.int32()),
-            "max_iter": pa.array(limits, pa.int32()),
-            "train_rows": pa.array([study.size(TRAIN_SIDE).documents] * len(limits), pa.int64()),
-            "iterations": pa.array(iterations, pa.int32()),
-            "objective": pa.array([objectives[model] for model in best]),
-        }
-        curve = (
-            spark.createDataFrame(pa.table(points))
-            .join(scored(TRAIN_SIDE).groupBy("experiment").agg(hinge_loss.alias("hinge_loss")), "experiment", "left")
-            .join(metrics_report(scored(TEST_SIDE), ["experiment"], {"test_auc": "margin"}), "experiment", "left")
-            .withColumn("hinge_loss", F.least("hinge_loss", "objective"))
-        )
-        return checkpoint(curve.select("max_iter", "train_rows", "iterations", "objective", "hinge_loss", "test_auc"))
+        for state in train_to_convergence(study, fit):
+            states |= {limit: state for limit in limits if limit >= state.iterations}
+        train_rows = study.size(TRAIN_SIDE).documents
+        points = [{"max_iter": limit, "train_rows": train_rows, **state._asdict()} for limit, state in states.items()]
+        areas = metrics_report(_test_margins(study, states), ["max_iter"], {"test_auc": "margin"})
+        curve = spark.createDataFrame(pa.Table.from_pylist(points, CURVE_POINT)).join(areas, "max_iter", "left")
+        return checkpoint(curve.select(*CURVE_POINT.names, "test_auc"))
 
 
 JOBS = (naive_bayes_weights, most_telling_terms, forest_term_importance, svm_converged_weights, svm_training_curve)
