@@ -20,7 +20,7 @@ from bugsift.operators.relational import union_all
 from bugsift.operators.splits import TEST, TRAIN, split_corpora, with_tuning_split
 from bugsift.operators.vectors import COUNTS, count_vectors, normalize_vectors
 from bugsift.operators.vocabulary import MAX_TERMS, MIN_DOCUMENTS, collect_terms, fit_vocabulary
-from bugsift.sources.workspace import checkpoint
+from bugsift.sources.workspace import cached, checkpoint
 
 Stage = TypeVar("Stage")
 
@@ -134,12 +134,12 @@ class Study:
     ):
         """``documents`` has ``issue_id``, ``label``, ``copies``, ``stems``, ``corpus`` and ``side`` at least."""
         self.spark = documents.sparkSession
-        self.documents = documents.withColumn("text_key", text_key(F.col("stems")))
+        self.documents = documents
         self.corpora = corpora
         self.cell_columns = [name for name in CELL_COLUMNS if name in documents.columns]
         self.min_df = min_df
         self.max_terms = max_terms
-        self._cached = documents
+        self._cache = cached(documents)
         self._stages: dict[str, object] = {}
         self._building = threading.RLock()
 
@@ -158,11 +158,11 @@ class Study:
         return cls(with_tuning_split(documents) if tuning else documents, corpora, **limits)
 
     def __enter__(self) -> Study:
-        self._cached.persist()
+        self.documents = self._cache.__enter__().withColumn("text_key", text_key(F.col("stems")))
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._cached.unpersist()
+        self._cache.__exit__(None, None, None)
 
     def _once(self, name: str, build: Callable[[], Stage]) -> Stage:
         with self._building:

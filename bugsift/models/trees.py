@@ -63,11 +63,11 @@ class Postings(NamedTuple):
         order = np.argsort(terms, kind="stable")
         return cls(len(rows), terms[order], documents[order], bins[order])
 
-    def find(self, trees: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For pairs of a tree and a term: the tree and the position of every posting of the term."""
+    def find(self, tags: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every posting of each of the terms: the tag that came with the term, and the posting's position."""
         starts = np.searchsorted(self.terms, terms, "left")
         counts = np.searchsorted(self.terms, terms, "right") - starts
-        return np.repeat(trees, counts), np.repeat(starts + counts - counts.cumsum(), counts) + np.arange(counts.sum())
+        return np.repeat(tags, counts), np.repeat(starts + counts - counts.cumsum(), counts) + np.arange(counts.sum())
 
 
 def bootstrap(keys: np.ndarray, copies: np.ndarray, trees: int) -> np.ndarray:
@@ -93,19 +93,22 @@ def route(leaves: np.ndarray, postings: Postings) -> np.ndarray:
     levels = np.split(np.arange(len(leaves), dtype="i4"), np.flatnonzero(np.diff(leaves["depth"])) + 1)
     roots = np.searchsorted(leaves["tree"][levels[0]], leaves["tree"])
     parents = np.searchsorted(leaves["id"], leaves["parent"])
-    places = np.repeat(levels[0][:, None], postings.size, axis=1)
+    places = np.repeat(levels[0], postings.size)
     child = np.zeros(len(leaves), "i4")
     split_term = np.full(len(leaves), -1, "i4")
     for born in levels[1:]:
         child[parents[born]], split_term[parents[born]] = born, leaves["term"][born]
+        # Leaves of one tree often split on the same term, whose postings are then read only once.
         tested = np.unique(roots[born] << 32 | leaves["term"][born])
-        trees, found = postings.find(tested >> 32, tested.astype("i4"))
-        documents = postings.documents[found]
-        now = places[trees, documents]
-        moves = (split_term[now] == postings.terms[found]) & (postings.bins[found] >= leaves["bin"][child[now]])
-        places[trees[moves], documents[moves]] = child[now[moves]]
+        tree_starts, found = postings.find((tested >> 32) * postings.size, tested.astype("i4"))
+        cells = tree_starts + postings.documents.take(found)
+        asked = np.flatnonzero(split_term.take(places.take(cells)) == postings.terms.take(found))
+        cells, found = cells[asked], found[asked]
+        targets = child[places[cells]]
+        moves = postings.bins[found] >= leaves["bin"][targets]
+        places[cells[moves]] = targets[moves]
         split_term[parents[born]] = -1
-    return places
+    return places.reshape(len(levels[0]), postings.size)
 
 
 def remaining(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -68,6 +68,6 @@ def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str], by:
 
 def index_rows(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Expand rows that carry ``copies`` and give them a gapless ``row_index`` from 0 in each group."""
-    counted = checkpoint(running_totals(rows, order, {"_through": "copies"}, by))
+    counted = running_totals(rows, order, {"_through": "copies"}, by)
     row_index = F.col("_through") - F.col("copies") + F.col("copy_no")
     return number_copies(counted).withColumn("row_index", row_index).drop("_through", "copies", "copy_no")

@@ -17,10 +17,10 @@ MAX_HOT_KEYS = 100
 MIN_HOT_ROWS = 10_000
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits to occupy them. A larger one is left alone."""
+def spread(rows: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
+    """Deal a scan out evenly to all cores if it has at most ``splits_per_core``. A larger one is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= splits_per_core * cores else rows
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bugsift.functions.issues import issue_url
 from bugsift.functions.titles import SITE_MARKER, TAG_END, decode_entities, first_raw_title, title_summary
 from bugsift.operators.corpus import count_copies
+from bugsift.operators.expansion import expand_copies
 from bugsift.operators.merges import merge_summaries
 from bugsift.operators.ordering import index_rows
 from bugsift.operators.pages import (
@@ -22,6 +23,7 @@ from bugsift.operators.pages import (
 )
 from bugsift.operators.relational import union_all
 from bugsift.plans.inputs import audited_ids, requested_issues, with_project
+from bugsift.runtime import shuffle_width
 from bugsift.sources.csv_files import write_project_sheets
 from bugsift.sources.store import Table
 from bugsift.sources.tables import read_table
@@ -46,7 +48,7 @@ def harvest_labelled_summaries(spark: SparkSession, data_dir: str, output_dir: s
     harvested = checkpoint(build_summaries(count_copies(labelled, "issue_id"), pages))
     rows = index_rows(with_project(harvested.drop("page_status")), ["issue_id"], by=["project"])
     _publish_harvest(rows, harvested, output_dir)
-    return rows.select("issue_id", "summary")
+    return expand_copies(harvested, "issue_id", "summary")
 
 
 def harvest_new_issues(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,10 +60,10 @@ def harvest_new_issues(spark: SparkSession, data_dir: str, output_dir: str | Non
     requested = requested_issues(spark, data_dir)
     wanted = requested.select("issue_id").distinct()
     harvested = checkpoint(build_summaries(wanted, read_table(spark, data_dir, "issue_pages")))
-    rows = requested.join(harvested, "issue_id", "left").select("range_id", "row_index", "issue_id", "summary")
-    rows = checkpoint(rows)
-    _publish_harvest(rows, harvested, output_dir)
-    return rows
+    rows = checkpoint(requested.join(harvested.drop("page_status"), "issue_id", "left"))
+    sheets = with_project(rows).repartitionByRange(shuffle_width(spark), "project", "range_id", "row_index")
+    _publish_harvest(sheets, harvested, output_dir)
+    return rows.select("range_id", "row_index", "issue_id", "summary")
 
 
 def merge_harvested_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

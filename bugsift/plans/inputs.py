@@ -37,8 +37,8 @@ def read_corpus(spark: SparkSession, data_dir: str, for_text_work: bool = False)
 
 def uploaded_corpus(uploads: DataFrame) -> DataFrame:
     """The corpus of a set of uploaded sheets, with repeats carried as ``copies``."""
-    sheets, hot_ids = spread(uploads), hot_keys(upload_records(uploads, "summaries"), "issue_id")
-    return build_corpus(*(upload_records(sheets, kind) for kind in ("labels", "summaries", "hand")), hot_ids)
+    sheets = (upload_records(uploads, kind, balanced=True) for kind in ("labels", "summaries", "hand"))
+    return build_corpus(*sheets, hot_keys(upload_records(uploads, "summaries"), "issue_id"))
 
 
 def with_project(rows: DataFrame) -> DataFrame:

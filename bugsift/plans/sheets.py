@@ -37,7 +37,8 @@ def load_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
         new = uploads
         if table.exists():
             new = uploads.join(table.read().select("upload_id").distinct(), "upload_id", "left_anti")
-        return table.append(rejected_uploads(new) if name == REJECTED_FILES else upload_records(new, name)).read()
+        rows = rejected_uploads(new) if name == REJECTED_FILES else upload_records(new, name, balanced=True)
+        return table.append(rows).read()
 
     tables = run_concurrently(spark, load, [*LAYOUTS, REJECTED_FILES])
     records = union_all(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(LAYOUTS, tables)))

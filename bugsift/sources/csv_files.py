@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.functions.issues import project_of
-from bugsift.runtime import shuffle_width
 from bugsift.sources.store import Table
 
 DIALECT = {
@@ -49,18 +48,14 @@ def write_summary_sheets(summaries: DataFrame, path: str) -> str:
 
 
 def write_project_sheets(summaries: DataFrame, path: str) -> str:
-    """Write summary sheets into a folder per project; a large project gets several files.
+    """Write summary sheets into a folder per project, with a file for each partition that has rows of it.
 
     A malformed id can have a project that is no safe folder name, and then a digest names it.
     """
     project = project_of(F.col("issue_id"))
     folder = F.when(project.rlike(r"\A\w{1,64}\z"), project).otherwise(F.concat(F.lit("odd-"), F.md5(project)))
     order = ["project", *(name for name in ("range_id", "row_index") if name in summaries.columns)]
-    ordered = (
-        summaries.withColumn("project", folder)
-        .repartitionByRange(shuffle_width(summaries.sparkSession), *order)
-        .sortWithinPartitions(*order)
-    )
+    ordered = summaries.withColumn("project", folder).sortWithinPartitions(*order)
     return write_csv(_sheet_layout(ordered, "project"), path, partition_by="project")
 
 

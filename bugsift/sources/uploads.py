@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bugsift.operators.skew import spread
 from bugsift.sources.csv_files import DIALECT
 from bugsift.sources.tables import ANY_FILE_AGE
 
@@ -99,12 +100,18 @@ def _records_after_header() -> Column:
     return F.regexp_extract_all(body, F.lit(_NEXT_RECORD), 1)
 
 
-def upload_records(uploads: DataFrame, kind: str) -> DataFrame:
-    """The records of the accepted uploads of one kind, numbered within their file by ``record_no``."""
+def upload_records(uploads: DataFrame, kind: str, balanced: bool = False) -> DataFrame:
+    """The records of the accepted uploads of one kind, numbered within their file by ``record_no``.
+
+    One file can hold a large share of all records. With ``balanced`` they are dealt out to all cores
+    before they are parsed, unless the input has so many splits that no single file matters.
+    """
     accepted = uploads.where((F.col("kind") == kind) & (verdict() == "ok"))
     records = accepted.select(
         "upload_id", "uploaded_at", F.posexplode(_records_after_header()).alias("record_no", "record")
     )
+    if balanced:
+        records = spread(records, splits_per_core=2)
     # Unpacking through a generator keeps later filters from parsing each record again.
     fields = F.inline(F.array(LAYOUTS[kind].parse(F.col("record"))))
     return records.select("upload_id", "uploaded_at", "record_no", fields)
@@ -121,6 +128,7 @@ def record_shapes(uploads: DataFrame) -> DataFrame:
         "verdict",
         F.explode_outer(F.when(F.col("verdict") == "ok", _records_after_header())).alias("record"),
     )
+    records = spread(records, splits_per_core=2)
     record, kind = F.col("record"), F.col("kind")
     issue_id = F.coalesce(*(F.when(kind == name, sheet.parse(record)["issue_id"]) for name, sheet in LAYOUTS.items()))
     expected = F.coalesce(*(F.when(kind == name, len(sheet.columns)) for name, sheet in LAYOUTS.items()))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,11 +21,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on a single machine may fall back on a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if configured and posixpath.normpath(urlsplit(configured).path or "/") not in current:
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="bugsift-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="bugsift-"))
     return context.getCheckpointDir()
 
 
@@ -39,9 +44,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. A lost partition is computed again from its lineage."""
-    rows.persist()
+    """Cache rows for the length of a block. A lost partition is computed again from its lineage.
+
+    Spark shares one cache among equal plans. A marker makes this plan unique, so that leaving the
+    block cannot take a cache away from another job of the same session.
+    """
+    marked = rows.withColumn("_owner", F.lit(uuid.uuid4().hex[:12])).persist()
     try:
-        yield rows
+        yield marked.drop("_owner")
     finally:
-        rows.unpersist()
+        marked.unpersist()

@@ -12,7 +12,7 @@ from bugsift.sources.store import Table
 from bugsift.sources.tables import ANY_FILE_AGE, SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
-MAX_ROWS_PER_FILE = 100_000
+MAX_ROWS_PER_FILE = 20_000
 MAX_FILES_PER_BATCH = 10_000
 
 

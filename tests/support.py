@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from functools import cache
@@ -11,6 +12,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from bugsift.sources.tables import SCHEMAS, table_path
@@ -58,14 +60,25 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
-    """Check that a DataFrame has exactly the expected rows, repeats included, in any order."""
-    found, wanted = sorted(tuples(actual.toArrow()), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
+    """Check that a result has exactly the expected rows, repeats included, in any order."""
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    found, wanted = sorted(tuples(table), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{actual.columns}: {left} != {right}"
     assert len(found) == len(wanted)
 
 
+def run_ahead(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call ``run`` for the ``name`` of each selected test of a module, several at a time.
+
+    On small tables a job mostly waits for Spark's planning, so running one by one would leave the cores idle.
+    """
+    cases = [item.callspec for item in request.session.items if item.path == request.path and hasattr(item, "callspec")]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for case in cases if (name := case.params.get("name"))}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -4,7 +4,7 @@ import pytest
 
 from bugsift.jobs import all_jobs
 from tests.brute_force import bayes, corpus, pages, sheets, text
-from tests.support import assert_rows
+from tests.support import assert_rows, run_ahead
 
 JOBS = all_jobs()
 EXPECTED = {
@@ -15,6 +15,11 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    return run_ahead(request, lambda name: JOBS[name](spark, tables.folder).toArrow())
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_job_matches_brute_force(spark, tables, name):
-    assert_rows(JOBS[name](spark, tables.folder), EXPECTED[name](tables))
+def test_job_matches_brute_force(results, tables, name):
+    assert_rows(results[name].result(), EXPECTED[name](tables))

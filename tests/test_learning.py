@@ -5,10 +5,21 @@ from collections import Counter
 
 import pytest
 
-from bugsift.plans import diagnostics, end_to_end, evaluation, inspection, predictions, tuning
+from bugsift.jobs import all_jobs
+from bugsift.plans import end_to_end
 from bugsift.sources.store import Table
 from tests.brute_force import bayes, corpus, sheets
-from tests.support import assert_rows
+from tests.support import assert_rows, run_ahead
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sample_tables):
+    return run_ahead(request, lambda name: all_jobs()[name](spark, sample_tables.folder).collect())
+
+
+@pytest.fixture
+def rows(results, name):
+    return sorted(results[name].result())
 
 
 def assert_consistent(row, train, test):
@@ -28,24 +39,24 @@ def assert_one_winner(rows, final):
     assert best.mean_auc > 0.7 and best[final] > 0.7
 
 
-def test_evaluate_random_forest(spark, sample_tables):
-    rows = evaluation.evaluate_random_forest(spark, sample_tables.folder).collect()
+@pytest.mark.parametrize("name", ["evaluate_random_forest"])
+def test_evaluate_random_forest(rows, sample_tables):
     assert len({row[:5] for row in rows}) == len(rows) == 6
     for row in rows:
         assert_consistent(row, *corpus.sides(sample_tables, row.corpus))
         assert row.auc > (0.8 if row.max_depth == 30 else 0.7)
 
 
-def test_evaluate_linear_svm(spark, sample_tables):
-    rows = evaluation.evaluate_linear_svm(spark, sample_tables.folder).collect()
+@pytest.mark.parametrize("name", ["evaluate_linear_svm"])
+def test_evaluate_linear_svm(rows, sample_tables):
     assert sorted(row[:2] for row in rows) == sorted(bayes.EXPERIMENTS)
     for row in rows:
         assert_consistent(row, *corpus.sides(sample_tables, row.corpus))
         assert row.auc > 0.7
 
 
-def test_compare_models(spark, sample_tables):
-    rows = evaluation.compare_models(spark, sample_tables.folder).collect()
+@pytest.mark.parametrize("name", ["compare_models"])
+def test_compare_models(rows, sample_tables):
     rows.sort(key=lambda row: (row.corpus, -row.f1, row.model, row.features))
     assert [row.place for row in rows] == [1, 2, 3, 4, 5, 6] * 2
     for row in rows:
@@ -56,44 +67,41 @@ def test_compare_models(spark, sample_tables):
             assert row.auc_margin == pytest.approx(bayes.auc(scored, "margin"))
 
 
-@pytest.mark.parametrize(
-    ("job", "threshold"), [(predictions.random_forest_predictions, 0.5), (predictions.linear_svm_predictions, 0.0)]
-)
-def test_every_test_issue_is_scored(spark, sample_tables, job, threshold):
-    scored = job(spark, sample_tables.folder)
+@pytest.mark.parametrize(("name", "threshold"), [("random_forest_predictions", 0.5), ("linear_svm_predictions", 0.0)])
+def test_every_test_issue_is_scored(rows, sample_tables, threshold):
     _, test = corpus.sides(sample_tables)
-    assert_rows(scored.select("issue_id", "label"), [(row.issue_id, row.label) for row in test])
-    rows = scored.collect()
+    assert [row[:2] for row in rows] == sorted((row.issue_id, row.label) for row in test)
     assert all(prediction == (score > threshold) for _, _, score, prediction in rows)
     assert bayes.pair_share(row[1:3] for row in rows) > 0.7
 
 
-def test_the_forest_relies_on_telling_terms(spark, sample_tables):
-    rows = inspection.forest_term_importance(spark, sample_tables.folder).orderBy("importance").collect()
+@pytest.mark.parametrize("name", ["forest_term_importance"])
+def test_the_forest_relies_on_telling_terms(rows, sample_tables):
+    rows.sort(key=lambda row: row.importance)
     odds = bayes.log_odds(bayes.model(sample_tables))
     assert sorted(row.term for row in rows) == sorted(odds)
     assert rows[0].importance == 0 and sum(row.importance for row in rows) == pytest.approx(1)
     assert sum(abs(odds[row.term]) > 0.5 for row in rows[-20:]) >= 15
 
 
-def test_model_agreement(spark, sample_tables):
-    rows = diagnostics.model_agreement(spark, sample_tables.folder).collect()
+@pytest.mark.parametrize("name", ["model_agreement"])
+def test_model_agreement(rows, sample_tables):
     assert sorted(row[:4] for row in rows) == list(itertools.product((0, 1), repeat=4))
     pairs = [row[:2] for row in rows for _ in range(row.documents)]
     assert corpus.confusion(pairs) == bayes.report(bayes.held_out(sample_tables))
     assert sum(row.documents for row in rows if len(set(row[1:4])) == 1) > len(pairs) / 2
 
 
-def test_tune_random_forest(spark, sample_tables):
-    rows = sorted(tuning.tune_random_forest(spark, sample_tables.folder).collect())
+@pytest.mark.parametrize("name", ["tune_random_forest"])
+def test_tune_random_forest(rows, sample_tables):
     assert [row[:3] for row in rows] == list(itertools.product((30, 40, 50, 60), (20, 30), (30, 35, 40)))
     assert {row.cv_rows for row in rows} == {len(corpus.divide(corpus.sides(sample_tables)[0], 4444)[0])}
     assert len({row.mean_auc for row in rows}) >= 8
     assert_one_winner(rows, "check_auc")
 
 
-def test_tune_linear_svm(spark, sample_tables):
-    rows = sorted(tuning.tune_linear_svm(spark, sample_tables.folder).collect())
+@pytest.mark.parametrize("name", ["tune_linear_svm"])
+def test_tune_linear_svm(rows):
     assert [row[1:3] for row in rows] == list(itertools.product((10, 1, 0, 0.1, 0.01), (10, 20, 30)))
     assert len({row.mean_auc for row in rows}) >= 12
     assert_one_winner(rows, "test_auc")

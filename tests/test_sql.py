@@ -9,7 +9,7 @@ from bugsift.jobs import all_jobs
 from bugsift.plans import corpus_sql, features_sql, harvest_sql, labels_sql, text_sql
 from bugsift.sources.tables import SCHEMAS, table_path
 from bugsift.streaming import backfill_sql
-from tests.support import assert_rows
+from tests.support import assert_rows, run_ahead
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -30,9 +30,13 @@ def run_statement(tables, name):
     return columns, [[cell.replace(tzinfo=UTC) if isinstance(cell, datetime) else cell for cell in row] for row in rows]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_tables):
+    return run_ahead(request, lambda name: JOBS[name](spark, sample_tables.folder).toArrow())
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_sql(spark, sample_tables, name):
+def test_job_matches_sql(results, sample_tables, name):
     columns, rows = run_statement(sample_tables, name)
-    result = JOBS[name](spark, sample_tables.folder)
-    assert result.columns == columns
-    assert_rows(result, rows)
+    assert results[name].result().column_names == columns
+    assert_rows(results[name].result(), rows)

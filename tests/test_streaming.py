@@ -12,7 +12,7 @@ from bugsift.sources.uploads import watch_upload_folder
 from bugsift.streaming.corpus import start_label_join
 from bugsift.streaming.hand_labels import class_count_table, start_sheet_intake
 from bugsift.streaming.runner import replay_table, start
-from tests.support import arrow_table, assert_rows
+from tests.support import arrow_table, assert_rows, run_ahead
 from tests.test_exact_jobs import EXPECTED, JOBS
 
 
@@ -25,11 +25,23 @@ def forget_last_batch(output_dir: Path) -> int:
     return last
 
 
+@pytest.fixture(scope="module")
+def restarted(request, spark, tables, tmp_path_factory):
+    outputs = tmp_path_factory.mktemp("streams")
+
+    def run_twice(name):
+        JOBS[name](spark, tables.folder, str(outputs / name))
+        last_batch = forget_last_batch(outputs / name)
+        return last_batch, JOBS[name](spark, tables.folder, str(outputs / name)).toArrow()
+
+    return run_ahead(request, run_twice)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_a_repeated_batch_changes_nothing(spark, tables, tmp_path, name):
-    JOBS[name](spark, tables.folder, str(tmp_path))
-    assert forget_last_batch(tmp_path) >= 2
-    assert_rows(JOBS[name](spark, tables.folder, str(tmp_path)), EXPECTED[name](tables))
+def test_a_repeated_batch_changes_nothing(restarted, tables, name):
+    last_batch, rows = restarted[name].result()
+    assert last_batch >= 2
+    assert_rows(rows, EXPECTED[name](tables))
 
 
 def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path):
