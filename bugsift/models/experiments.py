@@ -107,6 +107,7 @@ def measure_resumably(
     study: Study,
     experiments: Sequence[Experiment],
     results: Table,
+    *,
     budget: int | None = None,
     batch_size: int | None = None,
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from bugsift.functions.tokens import text_key
 from bugsift.operators.corpus import COMPLETE, stem_corpus, with_label
 from bugsift.operators.relational import union_all
 from bugsift.operators.splits import TEST, TRAIN, split_corpora, with_tuning_split
-from bugsift.operators.vectors import COUNTS, count_vectors, normalize_vectors
+from bugsift.operators.vectors import COUNTS, FEATURES, count_vectors, normalize_vectors
 from bugsift.operators.vocabulary import MAX_TERMS, MIN_DOCUMENTS, collect_terms, fit_vocabulary
 from bugsift.sources.workspace import cached, checkpoint
 
@@ -82,6 +82,10 @@ class Fit:
     features: str = COUNTS
     rows: Part = Part()
 
+    def __post_init__(self) -> None:
+        if self.features not in FEATURES:
+            raise ValueError(f"expected features from {FEATURES}, got {self.features!r}")
+
     def tested_on(self, held_out: Part | None = None) -> Experiment:
         """The experiment that measures this model, by default on its corpus's test side."""
         return Experiment(self, held_out or Part(self.rows.corpus, TEST))
@@ -94,6 +98,10 @@ class Experiment:
     fit: Fit
     held_out: Part
 
+    def __post_init__(self) -> None:
+        if self.held_out.corpus != self.fit.rows.corpus:
+            raise ValueError("each corpus has its own split and vocabulary, so a model is measured on its own corpus")
+
 
 class Size(NamedTuple):
     """How many documents of each class a part has, in how many rows, and the sum of their squared copies."""

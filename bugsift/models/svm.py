@@ -25,8 +25,14 @@ TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def _training_set(study: Study, part: Part, features: str) -> DataFrame:
-    rows = study.vectors.where(part.condition()).select("label", "copies", features).withMetadata("label", TWO_CLASSES)
-    return checkpoint(rows).coalesce(1 + study.size(part).rows // MIN_ROWS_PER_TASK)
+    """A part's vectors in even partitions, in an order that depends on nothing but their content.
+
+    The solver magnifies rounding differences, so any other order would let unrelated rows move the model.
+    """
+    order = ("issue_id", "text_key", "label", "copies")
+    rows = study.vectors.where(part.condition()).select(*order, features)
+    arranged = rows.repartition(1 + study.size(part).rows // MIN_ROWS_PER_TASK, *order).sortWithinPartitions(*order)
+    return checkpoint(arranged.select("label", "copies", features).withMetadata("label", TWO_CLASSES))
 
 
 def _penalty_scale(size: Size) -> float:

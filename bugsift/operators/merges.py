@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import total
-from bugsift.operators.relational import union_all
+from bugsift.operators.relational import broadcast_if_small, latest_per_key, union_all
 from bugsift.operators.skew import hot_keys, lookup_join
 from bugsift.operators.vocabulary import MIN_DOCUMENTS
 from bugsift.sources.workspace import checkpoint
 
 LABEL_VERSION = ("uploaded_at", "upload_id", "record_no")
+LABEL_VALUES = ("classified", "issue_type", *LABEL_VERSION)
 TERM_COUNTS = ("doc_count", "bug_count", "nug_count")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Put each change, one per key, in place of all rows with its key in a stored table."""
-    changes, keyed = checkpoint(changes), F.col(key).isNotNull()
-    kept = lookup_join(stored.where(keyed), changes.select(key), key, hot_keys(stored, key), "left_anti")
-    return kept.unionByName(stored.where(~keyed)).unionByName(changes)
+def upsert(
+    stored: DataFrame, updates: DataFrame, key: str, resolve: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge updates, one per key, into a stored table.
+
+    ``resolve`` is given the stored rows that have an update, and the updates, and returns the rows
+    to put in their place. When the updates are few, the stored table is not shuffled.
+    """
+    updates, keyed, hot = checkpoint(updates), F.col(key).isNotNull(), hot_keys(stored, key)
+    keys = broadcast_if_small(updates.select(key), updates.count())
+    touched, kept = (lookup_join(stored.where(keyed), keys, key, hot, how) for how in ("left_semi", "left_anti"))
+    return kept.unionByName(stored.where(~keyed)).unionByName(resolve(touched, updates))
 
 
 def unmerged_labels(labels: DataFrame) -> DataFrame:
@@ -30,26 +40,24 @@ def unmerged_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def merge_labels(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply the latest update of each issue, unless the stored row came from a later upload.
+def _latest_labels(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    winner = F.max_by(F.struct(*LABEL_VALUES), F.struct(*LABEL_VERSION))
+    action = F.when(F.bool_or(F.col("action") != "inserted"), "updated").otherwise("inserted")
+    issues = union_all(stored, updates).groupBy("issue_id").agg(winner.alias("winner"), action.alias("action"))
+    return issues.select("issue_id", "winner.*", "action")
+
+
+def merge_labels(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Apply the latest uploaded record of each issue, unless the stored row came from a later upload.
 
     Stored rows remember their upload, and ``action`` compares with the table before any upload, so
     the result does not depend on the order in which uploads are applied, or on how often.
     """
-    values = ("classified", "issue_type", *LABEL_VERSION)
-    contenders = union_all(stored, updates.select("issue_id", *values))
-    action = F.col("action")
-    version = F.when(F.col("upload_id").isNotNull(), F.struct(*LABEL_VERSION))
-    winners = contenders.groupBy("issue_id").agg(
-        F.max_by(F.struct(*values), version).alias("winner"),
-        F.bool_or(action.isNull()).alias("touched"),
-        F.when(F.bool_or(action != "inserted"), "updated").otherwise("inserted").alias("action"),
-    )
-    return upsert(stored, winners.where("touched").select("issue_id", "winner.*", "action"), "issue_id")
+    updates = latest_per_key(records.select("issue_id", *LABEL_VALUES), ["issue_id"], LABEL_VERSION)
+    return upsert(stored, updates, "issue_id", _latest_labels)
 
 
-def merge_summaries(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply one new summary per issue, and say in ``action`` what happened to each row."""
+def _new_summaries(stored: DataFrame, updates: DataFrame) -> DataFrame:
     agreed = (F.count("summary") == F.count("*")) & (F.min("summary") == F.max("summary"))
     before = stored.groupBy("issue_id").agg(
         F.count("*").alias("stored_rows"), F.when(agreed, F.min("summary")).alias("stored_summary")
@@ -59,8 +67,12 @@ def merge_summaries(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .when(F.col("stored_summary") == F.col("summary"), "unchanged")
         .otherwise("updated")
     )
-    changes = updates.join(before, "issue_id", "left").select("issue_id", "summary", action.alias("action"))
-    return upsert(stored.select("issue_id", "summary", F.lit("kept").alias("action")), changes, "issue_id")
+    return updates.join(before, "issue_id", "left").select("issue_id", "summary", action.alias("action"))
+
+
+def merge_summaries(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply one new summary per issue, and say in ``action`` what happened to each row."""
+    return upsert(stored.withColumn("action", F.lit("kept")), updates, "issue_id", _new_summaries)
 
 
 def merge_term_statistics(stored: DataFrame, batch: DataFrame, min_df: int = MIN_DOCUMENTS) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugsift.operators.relational import broadcast_if_small
+from bugsift.runtime import shuffle_width
 
 MAX_HOT_KEYS = 100
 MIN_HOT_ROWS = 10_000
@@ -24,15 +25,16 @@ def spread(rows: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[str]:
-    """The most repeated values of a key, from a fixed-size sketch of one scan of that column.
+    """The key values that would fill a shuffle partition alone, from a fixed-size sketch of that column.
 
     ``rows`` should come straight from files. If they are a single split, they are too few to matter.
     """
     keys = rows.select(key).where(F.col(key).isNotNull())
     if keys.rdd.getNumPartitions() <= 1:
         return []
-    leaders = keys.agg(F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS))).first()[0]
-    return sorted(value for value, count in leaders if count >= MIN_HOT_ROWS)
+    leaders, size = keys.agg(F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS)), F.count("*")).first()
+    threshold = max(MIN_HOT_ROWS, size / shuffle_width(rows.sparkSession))
+    return sorted(value for value, count in leaders if count >= threshold)
 
 
 def lookup_join(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,23 @@ from bugsift.sources.tables import read_table
 from bugsift.sources.uploads import read_upload_folders
 from bugsift.sources.workspace import output_folder
 
+PARAMETERS = ("smoothing", "num_trees", "max_depth", "max_bins", "reg_param", "max_iter")
+
+
+class Family(NamedTuple):
+    """One classifier's fixed experiments, its grid search, and how many experiments to record at a time."""
+
+    fixed: Sequence[Experiment]
+    search: GridSearch
+    batch_size: int | None = None
+
+
+# Naive Bayes models and forests share their passes and finish together. SVMs finish one by one.
 FAMILIES = (
-    (design.BAYES_EXPERIMENTS, design.BAYES_SEARCH),
-    (design.FOREST_EXPERIMENTS, design.FOREST_SEARCH),
-    (design.SVM_EXPERIMENTS, design.SVM_SEARCH),
+    Family(design.BAYES_EXPERIMENTS, design.BAYES_SEARCH),
+    Family(design.FOREST_EXPERIMENTS, design.FOREST_SEARCH),
+    Family(design.SVM_EXPERIMENTS, design.SVM_SEARCH, batch_size=25),
 )
-PARAMETERS = ("smoothing", "num_trees", "max_depth", "max_bins", "reg_param", "max_iter")
 
 
 def classify_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
@@ -47,10 +59,11 @@ def classify_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
         return Table(study.spark, f"{output_dir}/report").replace(report).read()
 
 
-def _run_family(study: Study, fixed: Sequence[Experiment], search: GridSearch, output_dir: str) -> DataFrame:
+def _run_family(study: Study, family: Family, output_dir: str) -> DataFrame:
     """The test results of one family's fixed experiments and of its grid's winner, each with its ``setting``."""
+    fixed, search, batch_size = family
     table = Table(study.spark, f"{output_dir}/experiments/{search.candidates[0].name}")
-    results = measure_resumably(study, [*fixed, *search.experiments()], table)
+    results = measure_resumably(study, [*fixed, *search.experiments()], table, batch_size=batch_size)
     is_fixed = F.col("experiment_key").isin(list(map(repr, fixed)))
     setting = F.when(F.col("max_depth") == design.DEEP_FOREST.max_depth, "deep").otherwise("default")
     reported = results.where(is_fixed).withColumn("setting", setting)
@@ -71,7 +84,7 @@ def study_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
     set_aside_unusable(uploads, output_dir)
     with Study.of_corpus(uploaded_corpus(uploads), CORPORA, keep=["classified"], tuning=True) as study:
         Table(spark, f"{output_dir}/class_counts").replace(class_counts(study.documents, ["corpus"]))
-        results = union_all(*run_concurrently(spark, lambda family: _run_family(study, *family, output_dir), FAMILIES))
+        results = union_all(*run_concurrently(spark, lambda family: _run_family(study, family, output_dir), FAMILIES))
     winners = results.where(F.col("setting") == "tuned").select("model", *PARAMETERS)
     Table(spark, f"{output_dir}/winners").replace(winners)
     sizes = ("train_rows", "test_rows", "test_bugs")

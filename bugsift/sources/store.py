@@ -46,8 +46,8 @@ class Table:
         found = []
         for marker in files.globStatus(pattern) or ():
             name = marker.getPath().getParent().getName()
-            number, mode, _, batch = name.split("-", 3)
-            found.append(Commit(int(number), mode == "replace", batch, f"{self.path}/{name}"))
+            number, mode, _, *batch = name.split("-")
+            found.append(Commit(int(number), mode == "replace", "-".join(batch), f"{self.path}/{name}"))
         return sorted(found)
 
     def folders(self) -> list[str]:
@@ -76,7 +76,7 @@ class Table:
             raise ValueError(f"a batch name may hold letters, digits and _ . - only: {batch!r}")
         number = max((commit.number for commit in self.commits()), default=0) + 1
         mode = "replace" if replaces else "append"
-        folder = f"{self.path}/{number:08d}-{mode}-{uuid.uuid4().hex[:8]}-{batch}"
+        folder = f"{self.path}/{number:08d}-{mode}-{uuid.uuid4().hex[:8]}" + (f"-{batch}" if batch else "")
         yield folder
         files, marker = self._locate(f"{folder}/{MARKER}")
         files.create(marker, False).close()

@@ -44,7 +44,7 @@ def start_sheet_intake(uploads: DataFrame, output_dir: str, interval: str | None
     spark = uploads.sparkSession
 
     def take_in(sheets: DataFrame, number: int) -> None:
-        with cached(upload_records(sheets, "hand")) as records:
+        with cached(upload_records(sheets, "hand", balanced=True)) as records:
             complete = drop_incomplete(records, HAND_COLUMNS)
             counted = with_project(complete).select("project", "classified", F.lit(1).alias("row_count"))
             outputs = {

@@ -65,7 +65,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     found, wanted = sorted(tuples(table), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
     for left, right in zip(found, wanted):
-        assert len(left) == len(right) and all(map(_same, left, right)), f"{actual.columns}: {left} != {right}"
+        assert len(left) == len(right) and all(map(_same, left, right)), f"{table.column_names}: {left} != {right}"
     assert len(found) == len(wanted)
 
 

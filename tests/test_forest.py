@@ -86,6 +86,7 @@ def test_a_cut_of_a_large_forest_equals_the_small_one_grown_alone_in_pieces(stud
     expected = probabilities(study, models, 1).collect()
     monkeypatch.setattr(forest, "MAX_BROADCAST_LEAVES", 10)
     monkeypatch.setattr(forest, "MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(forest, "MAX_TASKS_PER_LEAF", 1)
     alone = RandomForest.fit_all(study, [SMALL])
     shape = ["tree", "depth", "term", "bin", "bugs", "nugs"]
     assert alone.leaves(0)[shape].tolist() == models.leaves(1)[shape].tolist()

@@ -51,6 +51,7 @@ def test_only_a_narrow_scan_is_spread(spark):
 )
 def test_results_do_not_depend_on_which_ids_are_hot(spark, tables, monkeypatch, name):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    monkeypatch.setattr(skew, "shuffle_width", lambda _: 10_000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", **NO_AUTOMATIC_HELP}):
         assert_rows(JOBS[name](spark, tables.folder), EXPECTED[name](tables))
 

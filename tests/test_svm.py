@@ -3,8 +3,15 @@
 import numpy as np
 import pytest
 
+from bugsift.models import converging_svm
+from bugsift.models.experiments import predict
+from bugsift.models.forest import RandomForest
+from bugsift.models.study import Fit
+from bugsift.models.svm import LinearSvm
+from bugsift.plans.inputs import open_study
 from bugsift.plans.inspection import svm_converged_weights, svm_training_curve
 from tests.brute_force import corpus
+from tests.support import write_tables
 
 PENALTY = 0.1
 
@@ -54,10 +61,25 @@ def test_converged_weights_are_within_one_percent_of_the_minimum(spark, tables,
     assert lower_bound <= rows[0].objective <= max(1.01 * lower_bound, lower_bound + 0.001)
 
 
-def test_the_training_curve_falls_from_one_to_near_the_minimum(spark, tables, problem, lower_bound):
+def test_the_training_curve_falls_to_near_the_minimum_over_many_tasks(spark, tables, problem, lower_bound, monkeypatch):
+    monkeypatch.setattr(converging_svm, "MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(converging_svm, "MAX_UNMERGED_TASKS", 1)
     rows = svm_training_curve(spark, tables.folder).orderBy("max_iter").collect()
     assert rows[0] == pytest.approx((0, len(problem[1]), 0, 1.0, 1.0, 0.5))
     assert [row.max_iter for row in rows] == [0, 10, 20, 30, 100]
     assert [row.objective for row in rows] == sorted((row.objective for row in rows), reverse=True)
     assert all(0 < row.iterations <= row.max_iter and row.hinge_loss < row.objective for row in rows[1:])
     assert lower_bound <= rows[-1].objective <= 1.05 * lower_bound
+
+
+def test_flipping_the_test_labels_moves_no_score(spark, tables, tmp_path):
+    train, test = corpus.sides(tables)
+    experiments = [Fit(learner, "l1").tested_on() for learner in (LinearSvm(max_iter=20), RandomForest(4, 3))]
+
+    def scores(flip):
+        rows = [(row, row.label) for row in train] + [(row, row.label ^ flip) for row in test]
+        hand = [(row.issue_id, row.summary or "", "BUG" if label else "NUG", None) for row, label in rows]
+        with open_study(spark, write_tables(tmp_path / str(flip), hand_labelled=hand).folder) as study:
+            return sorted(predict(study, experiments, ["issue_id"]).select("experiment", "issue_id", "score").collect())
+
+    assert scores(0) == scores(1)
