@@ -69,7 +69,9 @@ def lookup_pages(wanted: DataFrame, pages: DataFrame, base: str = BROWSE_URL) ->
         .when(F.col("answered").isNotNull(), "error")
         .otherwise("missing")
     )
-    return wanted.join(latest, "issue_id", "left").withColumn("page_status", page_status).drop("answered")
+    # Spark sizes expanded ranges by the few rows that they came from, and would broadcast billions of ids.
+    found = wanted.hint("merge").join(latest, "issue_id", "left")
+    return found.withColumn("page_status", page_status).drop("answered")
 
 
 def with_summary(titled: DataFrame) -> DataFrame:

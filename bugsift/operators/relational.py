@@ -12,8 +12,10 @@ MAX_BROADCAST_ROWS = 5_000_000
 
 
 def broadcast_if_small(rows: DataFrame, row_bound: int | None) -> DataFrame:
-    """Broadcast rows only under a proven bound on their number; otherwise leave the join to a shuffle."""
-    return F.broadcast(rows) if row_bound is not None and row_bound <= MAX_BROADCAST_ROWS else rows
+    """Broadcast rows under a proven bound on their number, and shuffle them above it. Without one, Spark decides."""
+    if row_bound is None:
+        return rows
+    return rows.hint("broadcast" if row_bound <= MAX_BROADCAST_ROWS else "merge")
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

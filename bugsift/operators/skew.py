@@ -37,6 +37,12 @@ def hot_keys(rows: DataFrame, key: str) -> list[str]:
     return sorted(value for value, count in leaders if count >= threshold)
 
 
+def hot_counted_keys(counted: DataFrame, key: str) -> list[str]:
+    """Like ``hot_keys``, for a table that has each key once, with its ``copies``."""
+    frequent = counted.where(F.col("copies") >= MIN_HOT_ROWS).orderBy(F.desc("copies"), key)
+    return sorted(row[key] for row in frequent.limit(MAX_HOT_KEYS).select(key).collect())
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[str], how: str = "inner", rows_per_key: int | None = 1
 ) -> DataFrame:

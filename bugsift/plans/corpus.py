@@ -42,7 +42,8 @@ def corpus_from_csv_files(spark: SparkSession, data_dir: str, output_dir: str |
 
 def preprocess_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corpus row with its stems, joined by spaces. The job fails if a class gains or loses a row."""
-    stemmed = corpora.stem_corpus(read_corpus(spark, data_dir, for_text_work=True)).select(
+    corpus = read_corpus(spark, data_dir, for_text_work=True)
+    stemmed = corpora.stem_corpus(corpus).select(
         "issue_id",
         "origin",
         "classified",
@@ -51,7 +52,7 @@ def preprocess_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         "copies",
     )
     stemmed = checkpoint(stemmed)
-    corpora.require_same_classes(read_corpus(spark, data_dir), stemmed)
+    corpora.require_same_classes(corpus, stemmed)
     return expand_copies(stemmed)
 
 

@@ -89,7 +89,8 @@ def build_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def _add_statistics(documents: DataFrame, batch: str, output_dir: str) -> DataFrame:
+def add_model_statistics(documents: DataFrame, batch: str, output_dir: str) -> DataFrame:
+    """Add stemmed, labelled documents to the stored statistics, unless a batch of that name is in them."""
     spark = documents.sparkSession
     classes = Table(spark, f"{output_dir}/class_documents", "label int, documents bigint")
     sizes = documents.select("label", F.col("copies").alias("documents"))
@@ -107,8 +108,8 @@ def update_model_statistics(spark: SparkSession, data_dir: str, output_dir: str
     """
     folder = output_folder(spark, output_dir)
     training = split_corpora(stemmed_corpus(spark, data_dir), [COMPLETE]).where(F.col("side") == TRAIN)
-    _add_statistics(training.where(F.col("origin") == AUDITED), AUDITED, folder)
-    return _add_statistics(training.where(F.col("origin") == HAND), HAND, folder)
+    add_model_statistics(training.where(F.col("origin") == AUDITED), AUDITED, folder)
+    return add_model_statistics(training.where(F.col("origin") == HAND), HAND, folder)
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

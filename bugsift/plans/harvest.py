@@ -22,6 +22,7 @@ from bugsift.operators.pages import (
     page_titles,
 )
 from bugsift.operators.relational import union_all
+from bugsift.operators.skew import hot_counted_keys, lookup_join
 from bugsift.plans.inputs import audited_ids, requested_issues, with_project
 from bugsift.runtime import shuffle_width
 from bugsift.sources.csv_files import write_project_sheets
@@ -58,9 +59,10 @@ def harvest_new_issues(spark: SparkSession, data_dir: str, output_dir: str | Non
     range; ``failed_pages`` lists the ids that have no usable page.
     """
     requested = requested_issues(spark, data_dir)
-    wanted = requested.select("issue_id").distinct()
+    wanted = count_copies(requested, "issue_id")
     harvested = checkpoint(build_summaries(wanted, read_table(spark, data_dir, "issue_pages")))
-    rows = checkpoint(requested.join(harvested.drop("page_status"), "issue_id", "left"))
+    summaries, hot_ids = harvested.select("issue_id", "summary").dropna(), hot_counted_keys(harvested, "issue_id")
+    rows = checkpoint(lookup_join(requested, summaries, "issue_id", hot_ids, "left"))
     sheets = with_project(rows).repartitionByRange(shuffle_width(spark), "project", "range_id", "row_index")
     _publish_harvest(sheets, harvested, output_dir)
     return rows.select("range_id", "row_index", "issue_id", "summary")

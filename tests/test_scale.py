@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from bugsift.jobs import all_jobs
 from bugsift.operators import skew
+from bugsift.operators.pages import found_summaries
 from bugsift.operators.skew import hot_keys, lookup_join, spread
 from bugsift.plans.corpus import class_counts
 from bugsift.plans.evaluation import evaluate_naive_bayes
+from bugsift.plans.inputs import requested_issues
+from bugsift.sources.tables import read_table
 from tests.support import assert_rows, settings, write_tables
 from tests.test_exact_jobs import EXPECTED
 
@@ -47,7 +50,13 @@ def test_only_a_narrow_scan_is_spread(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["corpus_from_csv_files", "merge_label_uploads", "old_model_on_hand_labels", "stream_join_labels"],
+    [
+        "corpus_from_csv_files",
+        "harvest_new_issues",
+        "merge_label_uploads",
+        "old_model_on_hand_labels",
+        "stream_join_labels",
+    ],
 )
 def test_results_do_not_depend_on_which_ids_are_hot(spark, tables, monkeypatch, name):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
@@ -83,6 +92,12 @@ def test_each_text_table_is_stemmed_once(spark, tables, capsys, name):
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin|issue_type|row_index", plan)
 
 
+def test_ids_from_a_small_table_of_wide_ranges_are_not_broadcast(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path, issue_ranges=[(1, "AB", 0, 10**10)]).folder
+    wanted = requested_issues(spark, folder).select("issue_id").distinct()
+    assert "Broadcast" not in plan_of(found_summaries(wanted, read_table(spark, folder, "issue_pages")), capsys)
+
+
 def test_a_job_leaves_nothing_cached(spark, tables):
     spark.catalog.clearCache()
     JOBS["most_telling_terms"](spark, tables.folder)
