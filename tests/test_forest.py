@@ -105,3 +105,15 @@ def test_bootstrap_weights_are_poisson_and_independent(copies):
     assert weights.mean() == pytest.approx(copies, rel=0.02)
     assert weights.var() == pytest.approx(copies, rel=0.03)
     assert np.abs(np.corrcoef(weights) - np.eye(4)).max() < 0.03
+
+
+def test_losing_every_cache_between_levels_changes_nothing(spark, tables, study, models, monkeypatch):
+    expected, grow_level = probabilities(study, models, 1).collect(), forest._grow_level
+
+    def grow_after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        grow_level(*arguments)
+
+    monkeypatch.setattr(forest, "_grow_level", grow_after_a_loss)
+    with open_study(spark, tables.folder) as unlucky:
+        assert_rows(probabilities(unlucky, RandomForest.fit_all(unlucky, [SMALL]), 0), expected)
