@@ -5,13 +5,30 @@ Items of one size are interchangeable, so the search works on a stock: the numbe
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from heapq import heappop, heappush
+from typing import NamedTuple
 
 Filling = tuple[int, ...]
 
 
+class BranchOrder(NamedTuple):
+    """Which fillings to try first. Small items fill gaps, so the best order depends on how scarce they are.
+
+    One more item in a bin counts like ``item_price`` of waste. Of equally good fillings, those with items
+    of even sizes come first or last.
+    """
+
+    item_price: int
+    even_first: bool
+
+
+# A search that runs out of steps starts again in the next order, with the incumbent that it has.
+BRANCH_ORDERS = (BranchOrder(1, True), BranchOrder(4, False), BranchOrder(16, True))
+
+
 def best_fit_decreasing(stock: Sequence[int], capacity: int) -> list[Filling]:
     """Put each item, largest first, into the fullest bin that has room for it."""
     by_room: dict[int, list[list[int]]] = defaultdict(list)
@@ -42,18 +59,20 @@ def unavoidable_waste(stock: Sequence[int], capacity: int) -> int:
 class _Search:
     """Depth-first search for a packing with fewer bins than the incumbent, within a number of steps."""
 
-    def __init__(self, stock: Sequence[int], capacity: int, steps: int):
-        self.stock, self.capacity, self.steps = list(stock), capacity, steps
+    def __init__(self, stock: Sequence[int], capacity: int, steps: int, order: BranchOrder):
+        self.stock, self.capacity, self.steps, self.order = list(stock), capacity, steps, order
 
     def _move(self, filling: Filling, change: int) -> None:
         for size in filling:
             self.stock[size] += change
 
     def _sums(self, sizes: list[int], spare: list[int], total: int, count: int, below: int) -> Iterator[Filling]:
-        """Ways to make ``total`` of ``count`` items from ``sizes[:below]``; even ones first, to save small items."""
-        for place in range(bisect_left(sizes, -(-total // count)), below):
+        """Ways to make ``total`` of ``count`` items from ``sizes[:below]``, each in descending order."""
+        least, most = -(-total // count), total - (count - 1) * sizes[0]
+        places = range(bisect_left(sizes, least), min(below, bisect_right(sizes, most)))
+        for place in places if self.order.even_first else reversed(places):
             size = sizes[place]
-            if self.steps <= 0 or size + (count - 1) * sizes[0] > total:
+            if self.steps <= 0:
                 return
             for repeats in range(min(spare[size], count, total // size), 0, -1):
                 self.steps -= 1
@@ -77,7 +96,7 @@ class _Search:
         return bool(replacements & left_out)
 
     def _completions(self, allowance: int) -> Iterator[Filling]:
-        """The undominated bins around the largest item that waste at most ``allowance``, fullest first."""
+        """The undominated bins around the largest item that waste at most ``allowance``."""
         self.steps -= self.capacity // 16
         if unavoidable_waste(self.stock, self.capacity) > allowance:
             return
@@ -92,12 +111,24 @@ class _Search:
         for size in sizes:
             for _ in range(min(spare[size], room // size)):
                 reachable |= (reachable << size) & within_room
-        for total in range(room, max(0, room - allowance - 1), -1):
-            for count in range(1, total // sizes[0] + 1) if reachable >> total & 1 else ():
-                for items in self._sums(sizes, spare, total, count, len(sizes)):
-                    self.steps -= len(sizes) // 16
-                    if not self._dominated(items, sizes, spare, room - total):
-                        yield (largest, *items)
+        totals = [total for total in range(room, max(0, room - allowance - 1), -1) if reachable >> total & 1]
+        for total, count in self._cheapest_first(totals, sizes):
+            for items in self._sums(sizes, spare, total, count, len(sizes)):
+                self.steps -= 1 + len(sizes) // 4
+                if not self._dominated(items, sizes, spare, room - total):
+                    yield (largest, *items)
+
+    def _cheapest_first(self, totals: list[int], sizes: list[int]) -> Iterator[tuple[int, int]]:
+        """Each of the descending totals with each number of items, by waste plus the price of the items."""
+        queue = [(0, 1, 0)] if totals else []
+        while queue and self.steps > 0:
+            self.steps -= 1
+            cost, count, place = heappop(queue)
+            yield totals[place], count
+            if place + 1 < len(totals) and totals[place + 1] >= count * sizes[0]:
+                heappush(queue, (cost + totals[place] - totals[place + 1], count, place + 1))
+            if place == 0 and totals[0] >= (count + 1) * sizes[0]:
+                heappush(queue, (cost + self.order.item_price, count + 1, 0))
 
     def _branches(self, previous: Filling, allowance: int) -> Iterator[Filling]:
         """The choices for the next bin. Repeating the last one, while its items last, needs no enumeration."""
@@ -133,6 +164,12 @@ class _Search:
 def fewest_bins(stock: Sequence[int], capacity: int, steps: int) -> list[Filling]:
     """Pack ``stock[size]`` items of each size from 1 to ``capacity``, and give the sizes in each bin.
 
-    The packing is optimal if the search ends within ``steps``, and never worse than best fit decreasing.
+    The packing is optimal if a search ends within ``steps``, and never worse than best fit decreasing.
     """
-    return _Search(stock, capacity, steps).improve(best_fit_decreasing(stock, capacity))
+    incumbent = best_fit_decreasing(stock, capacity)
+    for order in BRANCH_ORDERS:
+        search = _Search(stock, capacity, steps, order)
+        incumbent = search.improve(incumbent)
+        if search.steps > 0:
+            break
+    return incumbent

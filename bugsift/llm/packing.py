@@ -21,7 +21,7 @@ from bugsift.sources.workspace import checkpoint
 
 SEQUENCE_TOKENS = 1024
 POOL_PIECES = 50_000
-SEARCH_STEPS = 1_000_000
+SEARCH_STEPS = 150_000
 
 
 def _cut(doc_ids: pa.Array, tokens: Ragged, capacity: int) -> pa.RecordBatch:

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bugsift.llm.embedding_duplicates import embedding_duplicate_groups
 from bugsift.llm.mixing import plan_mix
+from bugsift.llm.near_duplicates import Resemblance, near_duplicate_groups
+from bugsift.llm.neighbours import nearest_neighbours
 from bugsift.llm.packing import cut_into_pieces, pack_pieces
 from bugsift.llm.repeated_lines import remove_repeated_lines
+from bugsift.llm.repeated_passages import remove_repeated_passages
 from bugsift.llm.support.tokenizer import TokenEncoder
 from bugsift.llm.token_files import read_token_files, write_token_files
+from bugsift.llm.toxicity import DEFAULT_THRESHOLD, calibrate_thresholds, fit_classifier, flag_toxic, score_toxicity
 from bugsift.llm.warc import read_chunks, summarize_records, write_archives
 from bugsift.sources.tables import table_path
-from bugsift.sources.workspace import output_folder
+from bugsift.sources.workspace import checkpoint, output_folder
 
 # The weights that sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -58,3 +63,43 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of three lines that occurs earlier, and give each document's remaining text."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest of all embeddings for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % 100 == 0), embeddings)
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are connected by sharing 85% of their five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Resemblance(threshold=0.85))
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of 20 words that occurs earlier, and give counts and a digest of what remains."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that are connected by a cosine of 0.9 or more."""
+    return embedding_duplicate_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A third of the labels is held out, to measure the scores against.
+
+    ``predicted`` uses one threshold for all documents, and ``rejected`` the ``threshold`` of their language.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = checkpoint(score_toxicity(docs, fit_classifier(docs, labels)).select("doc_id", "lang", "score"))
+    return flag_toxic(scored, calibrate_thresholds(scored, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
