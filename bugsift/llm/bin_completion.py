@@ -26,7 +26,7 @@ class BranchOrder(NamedTuple):
 
 
 # A search that runs out of steps starts again in the next order, with the incumbent that it has.
-BRANCH_ORDERS = (BranchOrder(1, True), BranchOrder(4, False), BranchOrder(16, True))
+BRANCH_ORDERS = (BranchOrder(1, True), BranchOrder(16, True), BranchOrder(96, False))
 
 
 def best_fit_decreasing(stock: Sequence[int], capacity: int) -> list[Filling]:
