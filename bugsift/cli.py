@@ -9,12 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bugsift.jobs import all_jobs, stores_output
+from bugsift.plans.corpus import corpus_from_csv_folders
 from bugsift.plans.end_to_end import classify_csv_folders, study_csv_folders
+from bugsift.plans.sheets import load_csv_folders
 from bugsift.session import build_session
 from bugsift.sources.store import Table
 from bugsift.sources.uploads import LAYOUTS
 
 FOLDER_COMMANDS = {
+    "load": (load_csv_folders, "load folders of CSV files into a table per kind"),
+    "corpus": (corpus_from_csv_folders, "build the labelled corpus from folders of CSV files"),
     "classify": (classify_csv_folders, "train and test a classifier on folders of CSV files"),
     "study": (study_csv_folders, "run all experiments and grid searches on folders of CSV files"),
 }
@@ -31,14 +35,14 @@ def _parser() -> argparse.ArgumentParser:
     for name, (_, purpose) in FOLDER_COMMANDS.items():
         command = commands.add_parser(name, help=purpose)
         for kind, layout in LAYOUTS.items():
-            command.add_argument(f"--{kind}", required=True, help=f"folder of files with the header {layout.header}")
+            command.add_argument(f"--{kind}", help=f"folder of files with the header {layout.header}")
         command.add_argument("--output", required=True, help="folder for the report and everything else")
     return parser
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command in FOLDER_COMMANDS:
-        folders = {kind: getattr(options, kind) for kind in LAYOUTS}
+        folders = {kind: getattr(options, kind) for kind in LAYOUTS if getattr(options, kind)}
         return FOLDER_COMMANDS[options.command][0](spark, folders, options.output)
     job = all_jobs()[options.job]
     if stores_output(job):

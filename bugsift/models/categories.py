@@ -1,58 +1,70 @@
-"""Naive Bayes over more than two classes."""
+"""Naive Bayes over any number of classes.
 
-from __future__ import annotations
+With smoothing 1, a term adds ``ln(count + 1) - ln(class mass + terms)`` to a class's score. The first
+part is zero unless the class has seen the term, so only such pairs are stored. The second depends only
+on the class, so among the classes that share no term with a text, its length alone decides.
+"""
 
-import math
-from collections.abc import Mapping
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import total
-from bugsift.models.naive_bayes import SCORE_DECIMALS, log_weight
+from bugsift.functions.tokens import text_key
+from bugsift.models.naive_bayes import SCORE_DECIMALS
 from bugsift.operators.corpus import class_counts
-from bugsift.operators.vocabulary import MAX_TERMS, select_vocabulary, sum_term_weights, term_statistics
-
-# Each class is a column of the weight table.
-MAX_CLASSES = 1000
-
-# For the broadcast limit, this many weight columns count as one row.
-COLUMNS_PER_ROW = 4
+from bugsift.operators.relational import broadcast_if_small, sum_per_key, union_all
+from bugsift.operators.vocabulary import MAX_TERMS, join_terms, select_vocabulary, term_statistics
+from bugsift.sources.workspace import checkpoint
 
 
-def _weights(train: DataFrame, columns: Mapping[str, str], max_terms: int) -> DataFrame:
-    """A row per vocabulary term, with each class's log weight in that class's column."""
-    masses = [
-        total(F.when(F.col("classified") == name, F.col("total_count"))).alias(column)
-        for name, column in columns.items()
-    ]
-    terms = term_statistics(train, ["corpus", "classified"]).groupBy("corpus", "term")
-    statistics = terms.agg(F.sum("doc_count").alias("doc_count"), F.sum("total_count").alias("total_count"), *masses)
-    vocabulary = Window.partitionBy("corpus")
-    weights = [
-        log_weight(F.col(column), F.sum(column).over(vocabulary), F.count("*").over(vocabulary)).alias(column)
-        for column in columns.values()
-    ]
-    return select_vocabulary(statistics, ["corpus"], max_size=max_terms).select("term", *weights)
+def _best_class(gain: Column) -> Column:
+    """An aggregate: the ``predicted`` class of the highest score, the first by code point on a tie."""
+    score = F.round(F.col("log_prior") - F.col("known") * F.col("cost") + gain, SCORE_DECIMALS)
+    return F.min(F.when(score.isNotNull(), F.struct((-score).alias("loss"), "predicted")))
 
 
 def predict_categories(train: DataFrame, test: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
-    """Fit on ``classified`` with smoothing 1, and replace the test documents' ``stems`` by ``predicted``.
+    """Fit on ``classified``, and replace the test documents' ``stems`` by ``predicted``.
 
-    Both sides belong to one ``corpus``. Tied classes go to the first by code point. Without training
-    documents there are no rows.
+    Equal test rows come back as one, with their ``copies`` added up. Without training documents there
+    are no rows.
     """
-    sizes = dict(sorted(class_counts(train).take(MAX_CLASSES + 1)))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"classified has more than {MAX_CLASSES} values, so it is not a set of categories")
-    kept = test.drop("stems").columns
-    if not sizes:
-        return test.limit(0).select(*kept, F.lit(None).cast("string").alias("predicted"))
-
-    columns = {name: f"class_{number}" for number, name in enumerate(sizes)}
-    row_bound = max_terms * math.ceil(len(sizes) / COLUMNS_PER_ROW)
-    sums = sum_term_weights(test, _weights(train, columns, max_terms), [], row_bound)
-    log_priors = {name: math.log((size + 1) / (sum(sizes.values()) + len(sizes))) for name, size in sizes.items()}
-    scores = F.array(*(F.round(log_priors[name] + F.col(columns[name]), SCORE_DECIMALS) for name in sizes))
-    best = F.element_at(F.lit(list(sizes)), F.array_position("scores", F.array_max("scores")).cast("int"))
-    return sums.withColumn("scores", scores).select(*kept, best.alias("predicted"))
+    counts = checkpoint(term_statistics(train, ["classified"]).withColumnRenamed("classified", "predicted"))
+    overall = sum_per_key(counts.select("term", "doc_count", "total_count"), ["term"])
+    terms = checkpoint(select_vocabulary(overall, max_size=max_terms).select("term"))
+    vocabulary = broadcast_if_small(terms, max_terms)
+    seen = counts.join(vocabulary, "term").select("term", "predicted", "total_count")
+
+    sizes = class_counts(train).withColumnRenamed("classified", "predicted")
+    sums = (total("row_count").alias("rows"), total("total_count").alias("mass"), F.count("term").alias("pairs"))
+    classes = checkpoint(union_all(sizes, seen).groupBy("predicted").agg(*sums))
+    class_count, documents, pairs = classes.agg(F.count("*"), total("rows"), total("pairs")).first()
+    constants = classes.select(
+        "predicted",
+        F.log((F.col("rows") + 1) / max(documents + class_count, 1)).alias("log_prior"),
+        F.log(F.greatest(F.col("mass") + terms.count(), F.lit(1))).alias("cost"),
+    )
+
+    kept = test.drop("stems", "copies").columns
+    distinct = sum_per_key(test, [*kept, "stems"])
+    stems = distinct.select(F.struct(*kept, "copies", text_key(F.col("stems"))).alias("text"), F.explode_outer("stems"))
+    marked = stems.toDF("text", "term").join(vocabulary.withColumn("is_known", F.lit(1)), "term", "left")
+    tokens = checkpoint(marked.withColumn("known", F.count("is_known").over(Window.partitionBy("text"))))
+
+    # There are few distinct lengths: n of them take about n * n / 2 stems.
+    lengths = [row.known for row in tokens.select("known").distinct().collect()]
+    by_length = constants.withColumn("known", F.explode(F.lit(lengths).cast("array<bigint>")))
+    fallbacks = by_length.groupBy("known").agg(_best_class(F.lit(0.0)).alias("fallback"))
+
+    gains = (
+        join_terms(tokens, seen, [], pairs, rows_per_term=class_count)
+        .groupBy("text", "known", "predicted")
+        .agg(F.sum(F.log1p("total_count")).alias("gain"))
+        .join(broadcast_if_small(constants, class_count), "predicted", "left")
+    )
+    best = gains.groupBy("text", "known").agg(_best_class(F.col("gain")).alias("best"))
+    decided = best.join(broadcast_if_small(fallbacks, len(lengths)), "known")
+    predicted = F.least("best", "fallback")["predicted"].alias("predicted")
+    return decided.select("text.*", predicted).select(*kept, "copies", "predicted")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,14 @@ NARROWING = 10
 REMEMBERED_STEPS = 20
 STEP_LENGTHS = 0.25 ** np.arange(20)
 
+# Training has stalled if this many iterations leave more than this share of the gap.
+STALL_ITERATIONS = 500
+STALL_SHARE = 0.99
+
+
+class NotConverged(ArithmeticError):
+    """Training cannot show that it is near the minimum."""
+
 
 class SvmState(NamedTuple):
     """The model with the lowest objective after some iterations. ``weights`` go by term index."""
@@ -135,29 +144,36 @@ def _direction(gradient: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarra
     return direction
 
 
-def _advance(problem: _Problem, start: _Probe, direction: np.ndarray, width: float) -> _Probe:
-    """Take the longest of ``STEP_LENGTHS`` that lowers the rounded objective enough; usually the first does."""
+def _advance(problem: _Problem, start: _Probe, direction: np.ndarray, width: float) -> _Probe | None:
+    """Take the longest of ``STEP_LENGTHS`` that lowers the rounded objective enough, if any; usually the first does."""
     for length in STEP_LENGTHS:
         end = problem.probe(start.point + length * direction, width)
         if end.smooth_objective <= start.smooth_objective + 1e-4 * length * direction @ start.gradient:
-            break
-    return end
+            return end
+    return None
 
 
 def _descend(problem: _Problem, max_iter: int) -> Iterator[SvmState]:
-    width, steps = FIRST_WIDTH, deque(maxlen=REMEMBERED_STEPS)
+    width, steps, gaps = FIRST_WIDTH, deque(maxlen=REMEMBERED_STEPS), deque(maxlen=STALL_ITERATIONS)
     best = current = problem.probe(np.zeros(len(problem.means) + 1), width)
     lower_bound = current.lower_bound
-    for iteration in range(1, max_iter + 1):
+    for iteration in count(1):
         gap = best.objective - lower_bound
         if gap <= max(RELATIVE_GAP * lower_bound, ABSOLUTE_GAP):
             return
+        if iteration > max_iter or (len(gaps) == STALL_ITERATIONS and gap > STALL_SHARE * gaps[0]):
+            raise NotConverged(f"after {iteration - 1} iterations the objective may still be {gap:.3g} too high")
+        gaps.append(gap)
         if gap < 2 * current.slack:
             # The rounding now explains most of the gap. A narrower one is that much more curved.
             width /= NARROWING
             steps = deque([(move, change * NARROWING) for move, change in steps][-1:], REMEMBERED_STEPS)
             current = problem.probe(current.point, width)
         previous, current = current, _advance(problem, current, _direction(current.gradient, steps), width)
+        if current is None:
+            steps.clear()
+            if (current := _advance(problem, previous, -previous.gradient, width)) is None:
+                raise NotConverged(f"no step lowers the objective, which may still be {gap:.3g} too high")
         move, change = current.point - previous.point, current.gradient - previous.gradient
         if move @ change > 0:
             steps.append((move, change))
@@ -167,7 +183,10 @@ def _descend(problem: _Problem, max_iter: int) -> Iterator[SvmState]:
 
 
 def train_to_convergence(study: Study, fit: Fit) -> Iterator[SvmState]:
-    """The best model at the start and after each iteration, until it has converged or ``max_iter`` is reached."""
+    """The best model at the start and after each iteration, until it has converged.
+
+    If training stalls, or needs more than ``max_iter`` iterations, asking for the next model raises ``NotConverged``.
+    """
     if fit.learner.reg_param <= 0:
         raise ValueError(f"convergence can be proven only with a positive penalty: {fit.learner}")
     size, terms = study.size(fit.rows), len(study.terms(fit.rows.corpus))

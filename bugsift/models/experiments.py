@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict, deque
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -10,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugsift.models.study import Experiment, Part, Study, Target
-from bugsift.operators.metrics import RATIOS, metrics_report, with_ratios
+from bugsift.operators.metrics import RATIOS, metrics_report, pr_areas, with_ratios
 from bugsift.operators.relational import broadcast_if_small, union_all
 from bugsift.runtime import run_concurrently
 from bugsift.sources.store import Table
+from bugsift.sources.workspace import checkpoint
 
 AREAS = {"auc": "score", "auc_margin": "margin"}
+PR_AREAS = {"pr_area": "score", "pr_area_margin": "margin"}
+PARAMETERS = ("smoothing", "num_trees", "max_depth", "max_bins", "reg_param", "max_iter")
 
 # What a result row says about its experiment. Parameters of other model families are null.
 DESCRIPTION = pa.schema(
@@ -79,15 +84,23 @@ def predict(study: Study, experiments: Sequence[Experiment], keep: Sequence[str]
     return union_all(*run_concurrently(study.spark, predict_family, families))
 
 
-def measure(study: Study, experiments: Sequence[Experiment]) -> DataFrame:
-    """A described row per experiment with confusion counts, ratios, ``auc`` and ``auc_margin``.
+def _report(study: Study, experiments: Sequence[Experiment], predictions: DataFrame, with_pr_areas: bool) -> DataFrame:
+    predictions = checkpoint(predictions) if with_pr_areas else predictions
+    figures, guarded = metrics_report(predictions, ["experiment"], AREAS), RATIOS
+    if with_pr_areas:
+        figures = figures.join(pr_areas(predictions, ["experiment"], PR_AREAS), "experiment")
+        guarded += tuple(PR_AREAS)
+    report = with_ratios(describe(study, experiments, figures))
+    usable = F.coalesce("all_scored", F.lit(True))
+    return report.withColumns({name: F.when(usable, F.col(name)) for name in guarded}).drop("all_scored", "experiment")
+
+
+def measure(study: Study, experiments: Sequence[Experiment], with_pr_areas: bool = False) -> DataFrame:
+    """A described row per experiment with confusion counts, ratios, the ``AREAS`` and perhaps the ``PR_AREAS``.
 
     Ratios and areas are null if a score is not finite, which can happen without smoothing.
     """
-    figures = metrics_report(predict(study, experiments), ["experiment"], AREAS)
-    report = with_ratios(describe(study, experiments, figures))
-    usable = F.coalesce("all_scored", F.lit(True))
-    return report.withColumns({name: F.when(usable, F.col(name)) for name in RATIOS}).drop("all_scored", "experiment")
+    return _report(study, experiments, predict(study, experiments), with_pr_areas)
 
 
 def _recorded(study: Study, experiments: Sequence[Experiment], results: Table) -> DataFrame:
@@ -103,22 +116,33 @@ def unfinished(study: Study, experiments: Sequence[Experiment], results: Table)
     return [experiment for experiment in dict.fromkeys(experiments) if repr(experiment) not in finished]
 
 
+def _record(study: Study, predicted: Sequence[tuple[Sequence[Experiment], DataFrame]], results: Table) -> None:
+    experiments, predictions = [], []
+    for group, scores in predicted:
+        predictions.append(scores.withColumn("experiment", F.col("experiment") + len(experiments)))
+        experiments += group
+    report = _report(study, experiments, union_all(*predictions), with_pr_areas=False)
+    results.append(report.withColumn("fingerprint", F.lit(study.fingerprint)).coalesce(1))
+
+
 def measure_resumably(
-    study: Study,
-    experiments: Sequence[Experiment],
-    results: Table,
-    *,
-    budget: int | None = None,
-    batch_size: int | None = None,
+    study: Study, experiments: Sequence[Experiment], results: Table, *, budget: int | None = None
 ) -> DataFrame:
-    """Like ``measure``, but run only what ``results`` lacks, and record each batch as it finishes.
+    """Like ``measure``, but run only what ``results`` lacks, and record each experiment when it finishes.
 
-    At most ``budget`` experiments are run; a later call picks up the rest. Batches of ``batch_size``
-    lose less work to a stop, while a single batch shares the most between its experiments.
+    Experiments whose models come out of the same passes finish together, and such groups run side by
+    side. Those that finish during one write share the next. At most ``budget`` experiments are run; a
+    later call picks up the rest.
     """
-    pending = unfinished(study, experiments, results)[:budget]
-    step = batch_size or len(experiments)
-    for start in range(0, len(pending), step):
-        batch = measure(study, pending[start : start + step])
-        results.append(batch.withColumn("fingerprint", F.lit(study.fingerprint)).coalesce(1))
+    groups, fitted, one_writer = defaultdict(list), deque(), threading.Lock()
+    for experiment in unfinished(study, experiments, results)[:budget]:
+        groups[experiment.fit.learner.shared_work(experiment.fit)].append(experiment)
+
+    def run(group: Sequence[Experiment]) -> None:
+        fitted.append((group, predict(study, group)))
+        with one_writer:
+            if waiting := [fitted.popleft() for _ in range(len(fitted))]:
+                _record(study, waiting, results)
+
+    run_concurrently(study.spark, run, groups.values())
     return _recorded(study, experiments, results)

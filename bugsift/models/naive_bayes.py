@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bugsift.models.study import Fit, Part, Study, Target, assign
+from bugsift.operators.expansion import expand_copies
 from bugsift.operators.relational import union_all
 from bugsift.operators.splits import TRAIN
 from bugsift.operators.vectors import COUNTS, L1
 from bugsift.operators.vocabulary import sum_term_weights
 from bugsift.runtime import run_concurrently
-from bugsift.sources.store import Table
+from bugsift.sources.paths import literal
+from bugsift.sources.workspace import checkpoint
 
 CLASSES = ("bug", "nug")
 WEIGHT_SCHEMA = "model int, term string, log_weight_bug double, log_weight_nug double"
@@ -120,27 +122,15 @@ class BayesModels:
         scored = self.score(rows.select(experiment, model, "label", "copies", "stems", *keep))
         return scored.select("experiment", "label", "copies", "score", "margin", "prediction", *keep)
 
-    def save(self, path: str, vocabulary: DataFrame) -> None:
-        """Publish the models and their vocabulary together, in place of those saved at ``path`` before."""
-        spark = self.weights.sparkSession
-        headers = [{"model": model, **header._asdict()} for model, header in enumerate(self.headers)]
-        tables = {
-            "vocabulary": vocabulary,
-            "weights": self.weights,
-            "headers": spark.createDataFrame(pa.Table.from_pylist(headers)),
-        }
-        with Table(spark, path).writing() as folder:
-            run_concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+    def apply(self, documents: DataFrame, terms: Sequence[str]) -> DataFrame:
+        """Score any stemmed documents with the first model, whose weights name their terms themselves."""
+        return expand_copies(checkpoint(self.score(documents.withColumn("model", F.lit(0)))))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> BayesModels:
-        """Load the models that were last saved at ``path``."""
-        folders = Table(spark, path).folders()
-        if not folders:
-            raise FileNotFoundError(f"no model has been saved at {path}")
-        rows = sorted(spark.read.schema(HEADER_SCHEMA).parquet(f"{folders[-1]}/headers").collect())
-        weights = spark.read.schema(WEIGHT_SCHEMA).parquet(f"{folders[-1]}/weights")
-        return cls([Header(*row[1:]) for row in rows], weights)
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the models as the tables ``weights`` and ``headers``."""
+        headers = [{"model": model, **header._asdict()} for model, header in enumerate(self.headers)]
+        tables = {"weights": self.weights, "headers": spark.createDataFrame(pa.Table.from_pylist(headers))}
+        run_concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
 
 
 def _measured_mass(study: Study, fits: dict[int, Fit]) -> DataFrame:
@@ -189,3 +179,15 @@ class NaiveBayes:
             for fit, size in zip(fits, sizes)
         ]
         return BayesModels.from_term_mass(mass, headers)
+
+    @staticmethod
+    def shared_work(fit: Fit) -> str:
+        """One pass serves all naive Bayes models."""
+        return NaiveBayes.name
+
+    @staticmethod
+    def read(spark: SparkSession, folder: str, fit: Fit) -> BayesModels:
+        """Load the models that ``BayesModels.write`` stored."""
+        rows = sorted(spark.read.schema(HEADER_SCHEMA).parquet(literal(f"{folder}/headers")).collect())
+        weights = spark.read.schema(WEIGHT_SCHEMA).parquet(literal(f"{folder}/weights"))
+        return BayesModels([Header(*row[1:]) for row in rows], weights)

@@ -3,42 +3,45 @@
 from __future__ import annotations
 
 import operator
+import re
 import threading
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar, NamedTuple, Protocol, TypeVar
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import copies_where
 from bugsift.functions.tokens import text_key
 from bugsift.operators.corpus import COMPLETE, stem_corpus, with_label
 from bugsift.operators.relational import union_all
-from bugsift.operators.splits import TEST, TRAIN, split_corpora, with_tuning_split
+from bugsift.operators.splits import FOLDS, TEST, TRAIN, fold_column, split_corpora, with_tuning_split
 from bugsift.operators.vectors import COUNTS, FEATURES, count_vectors, normalize_vectors
 from bugsift.operators.vocabulary import MAX_TERMS, MIN_DOCUMENTS, collect_terms, fit_vocabulary
 from bugsift.sources.workspace import cached, checkpoint
 
 Stage = TypeVar("Stage")
 
-CELL_COLUMNS = ("corpus", "side", "tuning_side", "fold")
+CELL_COLUMN = re.compile(r"corpus|side|tuning_side|fold(_of_\d+)?")
 
 
 @dataclass(frozen=True)
 class Part:
-    """Some of a corpus's documents: one side, perhaps narrowed to a tuning side and to some folds."""
+    """One side of a corpus, perhaps narrowed to a tuning side and some of ``fold_count`` folds."""
 
     corpus: str = COMPLETE
     side: str = TRAIN
     tuning_side: str | None = None
     folds: tuple[int, ...] | None = None
+    fold_count: int = FOLDS
 
     def _allowed(self) -> dict[str, tuple]:
+        names = ("corpus", "side", "tuning_side", fold_column(self.fold_count))
         values = ((self.corpus,), (self.side,), self.tuning_side and (self.tuning_side,), self.folds)
-        return {name: allowed for name, allowed in zip(CELL_COLUMNS, values) if allowed is not None}
+        return {name: allowed for name, allowed in zip(names, values) if allowed is not None}
 
     def condition(self) -> Column:
         """Whether a row belongs to this part."""
@@ -63,6 +66,12 @@ class Models(Protocol):
     def predict(self, study: Study, targets: Sequence[Target], keep: Sequence[str] = ()) -> DataFrame:
         """``experiment``, ``label``, ``copies``, ``score``, ``margin``, ``prediction`` and the columns to keep."""
 
+    def apply(self, documents: DataFrame, terms: Sequence[str]) -> DataFrame:
+        """Give any rows with ``stems`` the first model's ``score``, ``margin`` and ``prediction``."""
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the first model, at least, in a folder."""
+
 
 class Learner(Protocol):
     """The parameters of one family of classifiers, as a frozen dataclass."""
@@ -73,6 +82,14 @@ class Learner(Protocol):
     def fit_all(study: Study, fits: Sequence[Fit]) -> Models:
         """Fit several models together, sharing as much work as the family allows."""
 
+    @staticmethod
+    def shared_work(fit: Fit) -> Hashable:
+        """Something that is equal for fits that come out of the same passes, and so finish together."""
+
+    @staticmethod
+    def read(spark: SparkSession, folder: str, fit: Fit) -> Models:
+        """Load the model that ``Models.write`` stored for a fit."""
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -144,12 +161,12 @@ class Study:
         self.spark = documents.sparkSession
         self.documents = documents
         self.corpora = corpora
-        self.cell_columns = [name for name in CELL_COLUMNS if name in documents.columns]
+        self.cell_columns = list(filter(CELL_COLUMN.fullmatch, documents.columns))
         self.min_df = min_df
         self.max_terms = max_terms
         self._cache = cached(documents)
-        self._stages: dict[str, object] = {}
-        self._building = threading.RLock()
+        self._stages: dict[Hashable, object] = {}
+        self._building: dict[Hashable, threading.Lock] = {}
 
     @classmethod
     def of_corpus(
@@ -158,12 +175,13 @@ class Study:
         corpora: Sequence[str] = (COMPLETE,),
         keep: Sequence[str] = (),
         tuning: bool = False,
+        fold_counts: Sequence[int] = (FOLDS,),
         **limits: int,
     ) -> Study:
         """Stem and split corpus rows. ``keep`` names more columns to cache; ``tuning`` adds tuning sides and folds."""
         split = split_corpora(stem_corpus(with_label(corpus)), corpora)
         documents = split.select("issue_id", "label", "copies", "stems", "corpus", "side", *keep)
-        return cls(with_tuning_split(documents) if tuning else documents, corpora, **limits)
+        return cls(with_tuning_split(documents, fold_counts) if tuning else documents, corpora, **limits)
 
     def __enter__(self) -> Study:
         self.documents = self._cache.__enter__().withColumn("text_key", text_key(F.col("stems")))
@@ -172,8 +190,9 @@ class Study:
     def __exit__(self, *failure: object) -> None:
         self._cache.__exit__(None, None, None)
 
-    def _once(self, name: str, build: Callable[[], Stage]) -> Stage:
-        with self._building:
+    def once(self, name: Hashable, build: Callable[[], Stage]) -> Stage:
+        """What ``build`` returned when this name was first asked for, also if that was in another thread."""
+        with self._building.setdefault(name, threading.Lock()):
             if name not in self._stages:
                 self._stages[name] = build()
             return self._stages[name]
@@ -190,7 +209,7 @@ class Study:
             )
             return cells.collect()
 
-        cells = [cell for cell in self._once("cells", count) if part.holds(cell)]
+        cells = [cell for cell in self.once("cells", count) if part.holds(cell)]
         return Size(*(sum(cell[name] for cell in cells) for name in Size._fields))
 
     @property
@@ -201,7 +220,7 @@ class Study:
             hashed = F.xxhash64("issue_id", "label", "copies", "stems", *self.cell_columns).cast("decimal(20,0)")
             return f"{self.documents.agg(F.sum(hashed)).first()[0]}/{self.min_df}/{self.max_terms}"
 
-        return self._once("fingerprint", digest)
+        return self.once("fingerprint", digest)
 
     def rows(self, part: Part) -> DataFrame:
         """The documents of a part."""
@@ -215,11 +234,11 @@ class Study:
             training = self.documents.where(F.col("side") == TRAIN)
             return checkpoint(fit_vocabulary(training, ["corpus"], self.min_df, max_size=self.max_terms))
 
-        return self._once("vocabulary", fit)
+        return self.once("vocabulary", fit)
 
     def terms(self, corpus: str) -> list[str]:
         """A corpus's vocabulary as a list, in which a term's position is its index."""
-        return self._once("terms", lambda: collect_terms(self.vocabulary, "corpus"))[corpus]
+        return self.once("terms", lambda: collect_terms(self.vocabulary, "corpus"))[corpus]
 
     @property
     def vectors(self) -> DataFrame:
@@ -230,4 +249,4 @@ class Study:
             parts = [count_vectors(self.documents.where(corpus == name), self.terms(name)) for name in self.corpora]
             return normalize_vectors(union_all(*parts))
 
-        return self._once("vectors", vectorize)
+        return self.once("vectors", vectorize)

@@ -9,12 +9,14 @@ from typing import ClassVar
 
 from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.models.study import Fit, Part, Size, Study, Target
 from bugsift.operators.relational import union_all
+from bugsift.operators.vectors import FEATURES, feature_vectors
 from bugsift.runtime import run_concurrently
+from bugsift.sources.paths import exists, literal
 from bugsift.sources.workspace import checkpoint
 
 # Every step of the solver is a Spark job, so small training sets go in few partitions.
@@ -24,15 +26,15 @@ MIN_ROWS_PER_TASK = 100_000
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def _training_set(study: Study, part: Part, features: str) -> DataFrame:
+def _training_set(study: Study, part: Part) -> DataFrame:
     """A part's vectors in even partitions, in an order that depends on nothing but their content.
 
     The solver magnifies rounding differences, so any other order would let unrelated rows move the model.
     """
     order = ("issue_id", "text_key", "label", "copies")
-    rows = study.vectors.where(part.condition()).select(*order, features)
+    rows = study.vectors.where(part.condition()).select(*order, *FEATURES)
     arranged = rows.repartition(1 + study.size(part).rows // MIN_ROWS_PER_TASK, *order).sortWithinPartitions(*order)
-    return checkpoint(arranged.select("label", "copies", features).withMetadata("label", TWO_CLASSES))
+    return checkpoint(arranged.select("label", "copies", *FEATURES).withMetadata("label", TWO_CLASSES))
 
 
 def _penalty_scale(size: Size) -> float:
@@ -56,9 +58,7 @@ class LinearSvm:
 
     @staticmethod
     def fit_all(study: Study, fits: Sequence[Fit]) -> SvmModels:
-        """Fit the models side by side. Those with the same documents and features share a training set."""
-        wanted = list(dict.fromkeys((fit.rows, fit.features) for fit in fits))
-        training = dict(zip(wanted, run_concurrently(study.spark, lambda key: _training_set(study, *key), wanted)))
+        """Fit the models side by side. Those with the same documents share a training set."""
 
         def fit_one(model: int) -> LinearSVCModel | None:
             fit, size = fits[model], study.size(fits[model].rows)
@@ -72,10 +72,25 @@ class LinearSvm:
                 rawPredictionCol=f"raw_{model}",
                 predictionCol=f"prediction_{model}",
             )
-            return estimator.fit(training[fit.rows, fit.features])
+            return estimator.fit(study.once(("svm", fit.rows), lambda: _training_set(study, fit.rows)))
 
         return SvmModels(fits, run_concurrently(study.spark, fit_one, range(len(fits))))
 
+    @staticmethod
+    def shared_work(fit: Fit) -> Fit:
+        """Every SVM has passes of its own."""
+        return fit
+
+    @staticmethod
+    def read(spark: SparkSession, folder: str, fit: Fit) -> SvmModels:
+        """Load a model from MLlib's own format."""
+        path = f"{folder}/svm"
+        return SvmModels([fit], [LinearSVCModel.load(literal(path)) if exists(spark, path) else None])
+
+
+def _with_decision(scored: DataFrame) -> DataFrame:
+    return scored.withColumns({"score": F.col("margin"), "prediction": (F.col("margin") > 0).cast("int")})
+
 
 @dataclass(frozen=True)
 class SvmModels:
@@ -98,5 +113,16 @@ class SvmModels:
             numbers = F.lit([target.experiment for target in asked])
             scores = F.arrays_zip(numbers, F.array(*(margins.get(target.model, F.lit(0.0)) for target in asked)))
             parts.append(rows.select(F.inline(scores).alias("experiment", "margin"), "label", "copies", *keep))
-        margin = F.col("margin")
-        return union_all(*parts).withColumns({"score": margin, "prediction": (margin > 0).cast("int")})
+        return _with_decision(union_all(*parts))
+
+    def apply(self, documents: DataFrame, terms: Sequence[str]) -> DataFrame:
+        """Score any stemmed documents with the first model."""
+        if not self.fitted[0]:
+            return _with_decision(documents.withColumn("margin", F.lit(0.0)))
+        scored = self.fitted[0].transform(feature_vectors(documents, terms))
+        return _with_decision(scored.select(*documents.columns, vector_to_array(F.col("raw_0"))[1].alias("margin")))
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the first model in MLlib's own format."""
+        if self.fitted[0]:
+            self.fitted[0].save(f"{folder}/svm")

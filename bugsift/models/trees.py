@@ -8,7 +8,9 @@ the leaves up to some depth, or those of some of the trees, are a complete fores
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +23,8 @@ from bugsift.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 # A leaf took the documents with at least `bin` of `term` from the leaf `parent`; `bugs` and `nugs`
-# are their bootstrap weights. A root has depth 0. Leaves are in order of depth, and ids ascend.
+# are their bootstrap weights. A root has depth 0 and the number of its tree as its id. Leaves are in
+# order of depth, and ids ascend. `key` is a hash of the seed, the tree and the way down to the leaf.
 LEAF = np.dtype(
     [
         ("id", "i4"),
@@ -33,173 +36,203 @@ LEAF = np.dtype(
         ("bugs", "f8"),
         ("nugs", "f8"),
         ("gain", "f4"),
+        ("key", "i8"),
     ]
 )
 
-# By forest: some of its trees, as leaves, and the array that a pass needs with them.
-Shipment = Mapping[int, tuple[np.ndarray, np.ndarray]]
-
 # A forest, and the cuts of it, as numbers of trees and depths, that are to score the same documents.
 Poll = tuple[int, Sequence[tuple[int, int]]]
 
-BLOCK_SCHEMA = "forest int, bugs array<double>, nugs array<double>, block binary"
+PACKED_SCHEMA = "forest int, block binary, bugs array<double>, nugs array<double>"
 HISTOGRAM_SCHEMA = (
     "forest int, leaf int, leaf_bugs double, leaf_nugs double, term int, bin int, bugs double, nugs double"
 )
 
+CELLS_IN_CACHE = 1 << 16
 
-class Postings(NamedTuple):
-    """The non-zero features of ``size`` documents, sorted by term. Bin 0, for absent terms, is left out."""
+# The increment of the SplitMix64 generator, and the shifts and multipliers of its output function.
+SPLITMIX_STEP = 0x9E3779B97F4A7C15
+SPLITMIX_STAGES = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
-    size: int
-    terms: np.ndarray
-    documents: np.ndarray
-    bins: np.ndarray
 
-    @classmethod
-    def of(cls, rows: pa.Table, edges: np.ndarray) -> Postings:
-        documents, terms, values = entries(rows)
-        bins = np.searchsorted(edges, values).astype("i2")
-        order = np.argsort(terms, kind="stable")
-        return cls(len(rows), terms[order], documents[order], bins[order])
+def mix(keys: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+    """For 64-bit keys, the ``number``-th of as many independent hashes as are needed."""
+    state = keys.astype("u8") + (np.array(number, "u8", ndmin=1) + 1) * SPLITMIX_STEP
+    for shift, multiplier in SPLITMIX_STAGES:
+        state = (state ^ (state >> shift)) * multiplier
+    return state
+
+
+def factors(keys: np.ndarray, depth: int) -> np.ndarray:
+    """An odd 32-bit number for each leaf key or term at one depth."""
+    return (mix(keys, 2 * depth) >> 32).astype("u4") | 1
+
+
+def is_candidate(node_factors: np.ndarray, term_factors: np.ndarray, share: float) -> np.ndarray:
+    """Whether nodes may split on terms. Each node draws each term with the chance ``share``."""
+    return node_factors * term_factors <= int(share * (2**32 - 1))
 
-    def find(self, tags: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every posting of each of the terms: the tag that came with the term, and the posting's position."""
-        starts = np.searchsorted(self.terms, terms, "left")
-        counts = np.searchsorted(self.terms, terms, "right") - starts
-        return np.repeat(tags, counts), np.repeat(starts + counts - counts.cumsum(), counts) + np.arange(counts.sum())
 
+class Documents(NamedTuple):
+    """The non-zero features of some documents, in their order. Bin 0, for absent terms, is left out."""
 
-def bootstrap(keys: np.ndarray, copies: np.ndarray, trees: int) -> np.ndarray:
-    """How often each tree draws each document: Poisson with mean ``copies``, fixed by the document's key."""
+    rows: np.ndarray
+    terms: np.ndarray
+    bins: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table, edges: np.ndarray) -> Documents:
+        rows, terms, values = entries(table)
+        return cls(rows, terms, np.searchsorted(edges, values).astype("i2"))
+
+    def matching(self, wanted: np.ndarray, own: np.ndarray, test: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The features and columns for which ``test`` holds on the document's row of ``wanted`` and ``own``."""
+        width = wanted.shape[1]
+        step, found = max(1, CELLS_IN_CACHE // width), [np.empty(0, "i8")]
+        for start in range(0, len(own), step):
+            part = slice(start, start + step)
+            found.append(start * width + np.flatnonzero(test(wanted.take(self.rows[part], axis=0), own[part, None])))
+        return np.divmod(np.concatenate(found), width)
+
+    def advance(self, places: np.ndarray, splits: np.ndarray) -> None:
+        """Move the documents through more levels. ``places`` has a leaf id per document and tree."""
+        for born in np.split(splits, np.flatnonzero(np.diff(splits["depth"])) + 1) if len(splits) else ():
+            split_of = _positions(born["parent"])
+            terms = np.append(born["term"], np.int32(-1))[split_of]
+            features, columns = self.matching(terms.take(places, mode="clip"), self.terms, np.equal)
+            rows = self.rows[features]
+            met = split_of[places[rows, columns]]
+            moves = self.bins[features] >= born["bin"][met]
+            places[rows[moves], columns[moves]] = born["id"][met[moves]]
+
+
+def _positions(ids: np.ndarray) -> np.ndarray:
+    """A table from a leaf's id to its position among ``ids``, or -1. It ends in -1, for all higher ids."""
+    table = np.full(ids.max(initial=-1) + 2, -1, "i4")
+    table[ids] = np.arange(len(ids))
+    return table
+
+
+def bootstrap(keys: np.ndarray, means: np.ndarray, trees: int) -> np.ndarray:
+    """How often each tree draws each document: Poisson with the given mean, fixed by the document's key."""
     weights = np.zeros((trees, len(keys)), "i8")
-    for mean in np.unique(copies):
+    for mean in np.unique(means):
         reach = 10 * int(np.sqrt(mean)) + 10
-        counts = np.arange(max(mean - reach, 0), mean + reach)
+        counts = np.arange(max(int(mean) - reach, 0), int(mean) + reach)
         log_odds = np.log(mean / np.maximum(counts, 1)).cumsum()
         cumulative = np.exp(log_odds - log_odds.max()).cumsum()
-        chosen = np.flatnonzero(copies == mean)
-        state = keys[chosen].view("u8")
+        chosen = np.flatnonzero(means == mean)
         for tree in range(trees):
-            # Knuth's 64-bit linear congruential generator; its high bits are the uniform draw.
-            state = state * np.uint64(6364136223846793005) + np.uint64(1442695040888963407)
-            uniform = (state >> np.uint64(11)) / 2.0**53
+            uniform = (mix(keys[chosen], tree) >> 11) / 2.0**53
             weights[tree, chosen] = counts[np.searchsorted(cumulative, uniform * cumulative[-1])]
     return weights.astype(np.min_scalar_type(weights.max()))
 
 
-def route(leaves: np.ndarray, postings: Postings) -> np.ndarray:
-    """For each tree, in the order of the roots, and each document: the position of its leaf."""
-    levels = np.split(np.arange(len(leaves), dtype="i4"), np.flatnonzero(np.diff(leaves["depth"])) + 1)
-    roots = np.searchsorted(leaves["tree"][levels[0]], leaves["tree"])
-    parents = np.searchsorted(leaves["id"], leaves["parent"])
-    places = np.repeat(levels[0], postings.size)
-    child = np.zeros(len(leaves), "i4")
-    split_term = np.full(len(leaves), -1, "i4")
-    for born in levels[1:]:
-        child[parents[born]], split_term[parents[born]] = born, leaves["term"][born]
-        # Leaves of one tree often split on the same term, whose postings are then read only once.
-        tested = np.unique(roots[born] << 32 | leaves["term"][born])
-        tree_starts, found = postings.find((tested >> 32) * postings.size, tested.astype("i4"))
-        cells = tree_starts + postings.documents.take(found)
-        asked = np.flatnonzero(split_term.take(places.take(cells)) == postings.terms.take(found))
-        cells, found = cells[asked], found[asked]
-        targets = child[places[cells]]
-        moves = postings.bins[found] >= leaves["bin"][targets]
-        places[cells[moves]] = targets[moves]
-        split_term[parents[born]] = -1
-    return places.reshape(len(levels[0]), postings.size)
-
-
 def remaining(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bug and non-bug weight that each leaf still holds after the splits off it."""
-    children = leaves[leaves["depth"] > 0]
-    parents = np.searchsorted(leaves["id"], children["parent"])
-    bugs, nugs = (leaves[name] - np.bincount(parents, children[name], len(leaves)) for name in ("bugs", "nugs"))
+    children = leaves["depth"] > 0
+    parents = _positions(leaves["id"])[leaves["parent"][children]]
+    bugs, nugs = (leaves[name] - np.bincount(parents, leaves[name][children], len(leaves)) for name in ("bugs", "nugs"))
     return bugs, nugs
 
 
-def splittable(leaves: np.ndarray, depth: int) -> np.ndarray:
-    """Which leaves may split at ``depth``: the two sides of each split one level up, unless they are pure."""
-    newest = leaves["depth"] == depth - 1
-    bugs, nugs = remaining(leaves)
-    return (newest | np.isin(leaves["id"], leaves["parent"][newest])) & (bugs > 0) & (nugs > 0)
+def _block(forest: int, *arrays: np.ndarray) -> dict[str, object]:
+    return {"forest": pa.array([forest], pa.int32()), "block": [pickle.dumps(arrays)]}
 
 
-def pack(plans: Sequence[tuple[np.ndarray, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bin and bootstrap training documents once. ``plans`` has each forest's bin edges and number of trees."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, Documents]]:
+    for batch in batches:
+        for forest, block in zip(batch["forest"].to_pylist(), batch["block"]):
+            is_bug, weights, places, *features = pickle.loads(block.as_buffer())
+            yield forest, is_bug, weights, places, Documents(*features)
+
+
+def pack(plans: Sequence[tuple[np.ndarray, int, float]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bin and bootstrap training documents once, and put them in the roots.
+
+    ``plans`` has each forest's bin edges, its number of trees, and how often a tree draws one copy on average.
+    """
     for forest, rows in gather(batches, "forest"):
-        edges, trees = plans[forest]
-        is_bug = rows["label"].to_numpy() == 1
-        weights = bootstrap(rows["key"].to_numpy(), rows["copies"].to_numpy(), trees)
+        edges, trees, rate = plans[forest]
+        weights = bootstrap(rows["key"].to_numpy(), rate * rows["copies"].to_numpy(), trees).T
+        drawn = weights.any(axis=1)
+        rows, weights = rows.filter(drawn), weights[drawn]
+        is_bug, places = rows["label"].to_numpy() == 1, np.tile(np.arange(trees, dtype="i4"), (len(rows), 1))
+        sums = {name: [weights[side].sum(axis=0, dtype="f8")] for name, side in (("bugs", is_bug), ("nugs", ~is_bug))}
+        yield pa.record_batch(_block(forest, is_bug, weights, places, *Documents.of(rows, edges)) | sums)
+
+
+def save_places(shipment: Mapping[int, tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks with their documents moved through the splits of a shipment for ``count_candidates``."""
+    for forest, is_bug, weights, places, documents in _blocks(batches):
+        if forest in shipment:
+            _, splits, *_ = shipment[forest]
+            documents.advance(places, splits)
+        yield pa.record_batch(_block(forest, is_bug, weights, places, *documents))
+
+
+def count_candidates(
+    shipment: Mapping[int, tuple], depth: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each block's class weights per open leaf, candidate term and bin.
+
+    ``shipment`` has, by forest, some trees, their unsaved splits, their open leaves and the share of candidates.
+    """
+    for forest, is_bug, weights, places, documents in _blocks(batches):
+        trees, splits, leaves, share = shipment[forest]
+        places = places.take(trees, axis=1)
+        documents.advance(places, splits)
+        node_of = _positions(leaves["id"])
+        node_factors = np.append(factors(leaves["key"], depth), np.uint32(1))[node_of].take(places, mode="clip")
+        test = partial(is_candidate, share=share)
+        features, columns = documents.matching(node_factors, factors(documents.terms, depth), test)
+        rows = documents.rows[features]
+        nodes, drawn = node_of.take(places[rows, columns], mode="clip"), weights[rows, trees[columns]]
+        if not len(counted := np.flatnonzero((nodes >= 0) & (drawn > 0))):
+            continue
+        cells = nodes[counted], documents.terms[features[counted]], documents.bins[features[counted]]
+        shape = [int(axis.max()) + 1 for axis in cells]
+        distinct, cell_of = np.unique(np.ravel_multi_index(cells, shape), return_inverse=True)
+        node, term, bin_number = np.unravel_index(distinct, shape)
+        bugs = np.bincount(cell_of, drawn[counted] * is_bug[rows[counted]])
         yield pa.record_batch(
             {
-                "forest": pa.array([forest], pa.int32()),
-                "bugs": [weights[:, is_bug].sum(axis=1, dtype="f8")],
-                "nugs": [weights[:, ~is_bug].sum(axis=1, dtype="f8")],
-                "block": [pickle.dumps((is_bug, weights, *Postings.of(rows, edges)))],
+                "forest": np.full(len(node), forest, "i4"),
+                "leaf": leaves["id"][node],
+                "leaf_bugs": leaves["bugs"][node],
+                "leaf_nugs": leaves["nugs"][node],
+                "term": term.astype("i4"),
+                "bin": bin_number.astype("i4"),
+                "bugs": bugs,
+                "nugs": np.bincount(cell_of, drawn[counted]) - bugs,
             }
         )
 
 
-def count_candidates(shipment: Shipment, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's class weights per splittable leaf, candidate term and bin.
-
-    ``shipment`` has each forest's leaves and, for each of their trees, a row of candidate terms.
-    """
-    for batch in batches:
-        for forest, block in zip(batch["forest"].to_pylist(), batch["block"]):
-            leaves, candidates = shipment[forest]
-            is_bug, weights, *arrays = pickle.loads(block.as_buffer())
-            postings = Postings(*arrays)
-            trees, found = postings.find(np.indices(candidates.shape)[0].ravel(), candidates.ravel())
-            documents = postings.documents[found]
-            places = route(leaves, postings)[trees, documents]
-            drawn = weights[leaves["tree"][trees], documents]
-            counted = np.flatnonzero(splittable(leaves, depth)[places] & (drawn > 0))
-            if not len(counted):
-                continue
-            cells = places[counted], postings.terms[found[counted]], postings.bins[found[counted]]
-            shape = [int(axis.max()) + 1 for axis in cells]
-            distinct, cell_of = np.unique(np.ravel_multi_index(cells, shape), return_inverse=True)
-            place, term, bin_number = np.unravel_index(distinct, shape)
-            bugs = np.bincount(cell_of, drawn[counted] * is_bug[documents[counted]])
-            leaf_bugs, leaf_nugs = remaining(leaves)
-            yield pa.record_batch(
-                {
-                    "forest": np.full(len(place), forest, "i4"),
-                    "leaf": leaves["id"][place],
-                    "leaf_bugs": leaf_bugs[place],
-                    "leaf_nugs": leaf_nugs[place],
-                    "term": term.astype("i4"),
-                    "bin": bin_number.astype("i4"),
-                    "bugs": bugs,
-                    "nugs": np.bincount(cell_of, drawn[counted]) - bugs,
-                }
-            )
-
-
-def _mean_shares(leaves: np.ndarray, postings: Postings, cuts: Sequence[tuple[int, int]]) -> np.ndarray:
+def _mean_shares(leaves: np.ndarray, documents: Documents, size: int, cuts: Sequence[tuple[int, int]]) -> np.ndarray:
     """For each document and cut: what these trees add to the mean bug share of the document's leaves."""
     trees = leaves["tree"][leaves["depth"] == 0]
-    means = np.zeros((postings.size, len(cuts)))
-    for depth in {max_depth for _, max_depth in cuts}:
+    places, means = np.tile(trees, (size, 1)), np.zeros((size, len(cuts)))
+    for reached, depth in pairwise([0, *sorted({max_depth for _, max_depth in cuts})]):
         pruned = leaves[leaves["depth"] <= depth]
+        documents.advance(places, pruned[pruned["depth"] > reached])
         bugs, nugs = remaining(pruned)
-        shares = (bugs / np.maximum(bugs + nugs, 1))[route(pruned, postings)]
+        shares = (bugs / np.maximum(bugs + nugs, 1))[_positions(pruned["id"])[places.T]]
         for number, (num_trees, max_depth) in enumerate(cuts):
             if max_depth == depth:
                 means[:, number] = sum(shares[trees < num_trees]) / num_trees
     return means
 
 
-def vote(shipment: Shipment, polls: Sequence[Poll], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def vote(
+    shipment: Mapping[int, tuple], polls: Sequence[Poll], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Add to each document's ``votes``, one per cut of its ``poll``. ``shipment`` has leaves and bin edges."""
     for poll, rows in gather(batches, "poll"):
         forest, cuts = polls[poll]
         if forest in shipment:
             leaves, edges = shipment[forest]
-            shares = _mean_shares(leaves, Postings.of(rows, edges), cuts)
+            shares = _mean_shares(leaves, Documents.of(rows, edges), len(rows), cuts)
             votes = pc.list_flatten(rows["votes"]).to_numpy() + shares.ravel()
             field = rows.field("votes")
             lists = pa.ListArray.from_arrays(np.arange(0, len(votes) + 1, len(cuts), dtype="i4"), votes, field.type)

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import itertools
+import operator
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bugsift.models.experiments import measure
+from bugsift.models.experiments import AREAS, PR_AREAS, measure
 from bugsift.models.study import Experiment, Fit, Learner, Part, Study
 from bugsift.operators.metrics import RATIOS
 from bugsift.operators.splits import CHECK, FOLDS, TEST
 from bugsift.sources.workspace import checkpoint
 
+METRICS = (*AREAS, *PR_AREAS)
+
 
 def grid(learner: Learner, **values: Sequence[object]) -> tuple[Learner, ...]:
     """A learner for every combination of values, the last name varying fastest. An unknown name fails."""
@@ -23,22 +28,29 @@ def grid(learner: Learner, **values: Sequence[object]) -> tuple[Learner, ...]:
 
 @dataclass(frozen=True)
 class GridSearch:
-    """Candidates to compare by their mean area under the ROC curve over the folds of some documents.
+    """Candidates to compare by the mean of a ``metric`` over the ``folds`` of some documents.
 
-    Means that agree to ``tie_decimals`` are a tie, and a tie goes to the earlier candidate.
+    The metric is one of ``METRICS``, and the study has to be opened with this number among its
+    ``fold_counts``. Means that agree to ``tie_decimals`` are a tie, and a tie goes to the earlier candidate.
     """
 
     candidates: tuple[Learner, ...]
     features: str
     rows: Part
     tie_decimals: int | None = None
+    metric: str = "auc"
+    folds: int = FOLDS
+
+    def __post_init__(self) -> None:
+        if self.metric not in METRICS or self.folds < 2:
+            raise ValueError(f"expected two folds or more and one of {METRICS}, got {self.folds} and {self.metric!r}")
 
     def experiments(self) -> list[Experiment]:
         """Each candidate, fitted on all folds but one and measured on that one."""
-        experiments = []
-        for learner, fold in itertools.product(self.candidates, range(FOLDS)):
-            others = replace(self.rows, folds=tuple(other for other in range(FOLDS) if other != fold))
-            experiments.append(Fit(learner, self.features, others).tested_on(replace(self.rows, folds=(fold,))))
+        experiments, rows = [], replace(self.rows, fold_count=self.folds)
+        for learner, fold in itertools.product(self.candidates, range(self.folds)):
+            others = replace(rows, folds=tuple(other for other in range(self.folds) if other != fold))
+            experiments.append(Fit(learner, self.features, others).tested_on(replace(rows, folds=(fold,))))
         return experiments
 
     def numbered(self, results: DataFrame) -> DataFrame:
@@ -46,45 +58,62 @@ class GridSearch:
         names = F.lit([repr(learner) for learner in self.candidates])
         return results.withColumn("candidate", F.array_position(names, F.col("learner")).cast("int"))
 
-    def winner(self, fold_results: DataFrame) -> Fit | None:
-        """The best candidate as a fit on all folds, or None if no candidate has an area in every fold."""
-        rows = fold_results.select("learner", "held_out", "auc").collect()
-        areas = {(row.learner, row.held_out): row.auc for row in rows}
-        means = {}
-        for learner in self.candidates:
-            own = [areas[repr(learner), f"fold{fold}"] for fold in range(FOLDS)]
-            if None not in own:
-                mean = list(itertools.accumulate(own))[-1] / FOLDS
-                means[learner] = mean if self.tie_decimals is None else round(mean, self.tie_decimals)
+    def winner(self, results: DataFrame) -> Fit | None:
+        """The best candidate as a fit on all folds, or None if no candidate has the metric in every fold."""
+        measured, scores = dict(results.select("experiment_key", self.metric).collect()), defaultdict(list)
+        for experiment in self.experiments():
+            scores[experiment.fit.learner].append(measured[repr(experiment)])
+        means = {learner: reduce(operator.add, own) / len(own) for learner, own in scores.items() if None not in own}
+        if self.tie_decimals is not None:
+            means = {learner: round(mean, self.tie_decimals) for learner, mean in means.items()}
         return Fit(max(means, key=means.get), self.features, self.rows) if means else None
 
+    def run(self, study: Study) -> Fit | None:
+        """Measure every candidate on every fold, and return the ``winner``."""
+        return self.winner(measure(study, self.experiments(), self.metric in PR_AREAS))
 
-def cross_validate(study: Study, search: GridSearch, final_checks: Sequence[Part]) -> DataFrame:
-    """A row per candidate with its parameters, ``cv_rows``, each fold's area, ``mean_auc`` and ``is_best``.
 
-    The winner is refitted on all folds and measured on ``final_checks``: tuning rows set aside give
-    its ``check_auc``, and the test side gives its ``test_auc`` and its ratios.
-    """
-    results = checkpoint(measure(study, search.experiments()))
-    winner = search.winner(results)
-    if winner:
-        results = results.unionByName(measure(study, [winner.tested_on(part) for part in final_checks]))
-
-    def measured(name: str, held_out: str):
+def _report(study: Study, search: GridSearch, winner: Fit | None, results: DataFrame) -> DataFrame:
+    def measured(name: str, held_out: str) -> Column:
         return F.max(F.when(F.col("held_out") == held_out, F.col(name)))
 
-    folds = [measured("auc", f"fold{fold}") for fold in range(FOLDS)]
+    metric = search.metric
+    folds = [measured(metric, f"fold{fold}") for fold in range(search.folds)]
     parameters = [name for name in asdict(search.candidates[0]) if name in results.columns]
     return (
         search.numbered(results)
         .groupBy("candidate", *parameters)
         .agg(
             F.lit(study.size(search.rows).documents).cast("long").alias("cv_rows"),
-            *(area.alias(f"auc_fold{fold}") for fold, area in enumerate(folds)),
-            (sum(folds) / FOLDS).alias("mean_auc"),
+            *(area.alias(f"{metric}_fold{fold}") for fold, area in enumerate(folds)),
+            (sum(folds) / search.folds).alias(f"mean_{metric}"),
             F.bool_or(F.col("learner") == repr(winner and winner.learner)).alias("is_best"),
-            measured("auc", CHECK).alias("check_auc"),
-            measured("auc", TEST).alias("test_auc"),
+            measured(metric, CHECK).alias(f"check_{metric}"),
+            measured(metric, TEST).alias(f"test_{metric}"),
             *(measured(name, TEST).alias(name) for name in RATIOS),
         )
     )
+
+
+def cross_validate(study: Study, searches: Sequence[GridSearch], final_checks: Sequence[Part]) -> list[DataFrame]:
+    """Run searches, fitting what they have in common once, and give each a report with a row per candidate.
+
+    A row has the parameters, ``cv_rows`` and ``is_best``, and for the metric ``auc`` also ``auc_fold0`` and so
+    on, and ``mean_auc``. The winner is refitted on all folds and measured on ``final_checks``: tuning rows
+    set aside give its ``check_auc``, and the test side gives its ``test_auc`` and its ratios.
+    """
+
+    def measure_once(lists: Sequence[Sequence[Experiment]]) -> DataFrame:
+        distinct = list(dict.fromkeys(itertools.chain(*lists)))
+        return checkpoint(measure(study, distinct, any(search.metric in PR_AREAS for search in searches)))
+
+    results = measure_once([search.experiments() for search in searches])
+    winners = [search.winner(results) for search in searches]
+    checks = [[winner.tested_on(part) for part in final_checks] if winner else [] for winner in winners]
+    if any(checks):
+        results = results.unionByName(measure_once(checks))
+    reports = []
+    for search, winner, own_checks in zip(searches, winners, checks):
+        own = F.col("experiment_key").isin(list(map(repr, [*search.experiments(), *own_checks])))
+        reports.append(_report(study, search, winner, results.where(own)))
+    return reports

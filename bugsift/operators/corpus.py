@@ -33,6 +33,12 @@ def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
+def most_labels(labels: DataFrame) -> int:
+    """The most label rows that one id has, which bounds the ``copies`` of any row of the corpus."""
+    counted = count_copies(labels.where(F.col("issue_id").isNotNull()), "issue_id")
+    return max((row.copies for row in counted.orderBy(F.desc("copies")).take(1)), default=1)
+
+
 def join_labels(
     labels: DataFrame, summaries: DataFrame, hot_ids: Sequence[str] = (), max_classes: int | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bugsift.runtime import shuffle_width
 
 CHUNK_ROWS = 10_000
+FEW_COPIES = 16
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
@@ -22,17 +23,21 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     return dealt.withColumn(name, F.explode(numbers)).drop("_chunk_start")
 
 
-def number_copies(rows: DataFrame) -> DataFrame:
+def number_copies(rows: DataFrame, most_copies: int | None = None) -> DataFrame:
     """Repeat each row ``copies`` times, counting its repeats from 0 in ``copy_no``.
 
-    Ordinary rows are repeated where they are. Only rows with very many copies are shuffled.
+    Rows with few copies are repeated where they are. The others are dealt out first, since many of them
+    may lie in one task, like the summaries of an issue with many labels. That takes a second branch over
+    ``rows``, which is saved if ``most_copies``, a proven bound, shows that there are none.
     """
     first, last = F.lit(0).cast("long"), F.col("copies") - 1
-    few = F.col("copies") <= CHUNK_ROWS
-    in_place = rows.where(few).withColumn("copy_no", F.explode(F.sequence(first, last)))
-    return in_place.unionByName(explode_range(rows.where(~few), first, last, "copy_no"))
+    in_place = rows.withColumn("copy_no", F.explode(F.sequence(first, last)))
+    if most_copies is not None and most_copies <= FEW_COPIES:
+        return in_place
+    few = F.col("copies") <= FEW_COPIES
+    return in_place.where(few).unionByName(explode_range(rows.where(~few), first, last, "copy_no"))
 
 
-def expand_copies(rows: DataFrame, *columns: str | Column) -> DataFrame:
+def expand_copies(rows: DataFrame, *columns: str | Column, most_copies: int | None = None) -> DataFrame:
     """Repeat each row ``copies`` times, keeping the given columns or else all the others."""
-    return number_copies(rows.select(*columns, "copies") if columns else rows).drop("copies", "copy_no")
+    return number_copies(rows.select(*columns, "copies") if columns else rows, most_copies).drop("copies", "copy_no")

@@ -34,7 +34,7 @@ def upsert(
 
 def unmerged_labels(labels: DataFrame) -> DataFrame:
     """Labels in the form that ``merge_labels`` keeps, before any upload has touched them."""
-    types = {"uploaded_at": "timestamp", "upload_id": "bigint", "record_no": "int"}
+    types = {"uploaded_at": "timestamp", "upload_id": "bigint", "record_no": "bigint"}
     return labels.withColumns({name: F.lit(None).cast(types[name]) for name in LABEL_VERSION}).withColumn(
         "action", F.lit("kept")
     )

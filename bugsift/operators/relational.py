@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 5_000_000
 
 
+def fits_broadcast(row_bound: int) -> bool:
+    """Whether a table of narrow rows, with a proven bound on their number, may go to every executor."""
+    return row_bound <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_bound: int | None) -> DataFrame:
     """Broadcast rows under a proven bound on their number, and shuffle them above it. Without one, Spark decides."""
     if row_bound is None:
         return rows
-    return rows.hint("broadcast" if row_bound <= MAX_BROADCAST_ROWS else "merge")
+    return rows.hint("broadcast" if fits_broadcast(row_bound) else "merge")
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
@@ -46,6 +51,11 @@ def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
+def content_version(rows: DataFrame) -> str:
+    """A text that changes when the rows do, repeats included, but not with their order."""
+    return str(rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)"))).first()[0] or 0)
+
+
 def with_overall_row(projects: DataFrame, *merged: Column) -> DataFrame:
     """Mark per-project rows with scope ``project`` and add one with scope ``all`` and project ``*``.
 

@@ -45,9 +45,18 @@ def split_corpora(corpus: DataFrame, corpora: Sequence[str] = CORPORA) -> DataFr
     return split_rows(per_corpus(corpus, corpora), seed, key="issue_id")
 
 
-def with_tuning_split(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Give training rows a ``tuning_side`` and a ``fold``. Test rows get neither."""
-    issue_id, training = F.col("issue_id"), F.col("side") == TRAIN
-    tuning_side = F.when(draw(issue_id, TUNING_SEED) < TRAIN_SHARE, FIT).otherwise(CHECK)
-    fold = (draw(issue_id, FOLD_SEED) * folds).cast("int")
-    return rows.withColumns({"tuning_side": F.when(training, tuning_side), "fold": F.when(training, fold)})
+def fold_among(count: int) -> Column:
+    """A training row's fold, from 0, when there are ``count`` of them. A test row has none."""
+    return F.when(F.col("side") == TRAIN, (draw(F.col("issue_id"), FOLD_SEED) * count).cast("int"))
+
+
+def fold_column(count: int) -> str:
+    """The name under which a study keeps ``fold_among(count)``."""
+    return "fold" if count == FOLDS else f"fold_of_{count}"
+
+
+def with_tuning_split(rows: DataFrame, fold_counts: Sequence[int] = (FOLDS,)) -> DataFrame:
+    """Give training rows a ``tuning_side``, and a ``fold_column`` for each number of folds. Test rows get neither."""
+    tuning_side = F.when(draw(F.col("issue_id"), TUNING_SEED) < TRAIN_SHARE, FIT).otherwise(CHECK)
+    folds = {fold_column(count): fold_among(count) for count in fold_counts}
+    return rows.withColumns({"tuning_side": F.when(F.col("side") == TRAIN, tuning_side), **folds})

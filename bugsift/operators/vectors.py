@@ -31,3 +31,8 @@ def count_vectors(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
 def normalize_vectors(vectors: DataFrame) -> DataFrame:
     """Add ``l1``: the ``counts`` divided by their sum, so that long and short summaries weigh the same."""
     return Normalizer(p=1.0, inputCol=COUNTS, outputCol=L1).transform(vectors)
+
+
+def feature_vectors(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Add both kinds of features."""
+    return normalize_vectors(count_vectors(documents, terms))

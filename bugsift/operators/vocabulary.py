@@ -6,13 +6,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import copies_where, total
 from bugsift.functions.tokens import text_key
-from bugsift.operators.ordering import top_per_group
-from bugsift.operators.relational import broadcast_if_small
+from bugsift.operators.relational import fits_broadcast
+from bugsift.operators.skew import hot_keys, lookup_join
+from bugsift.sources.workspace import checkpoint
 
 MIN_DOCUMENTS = 2
 MAX_TERMS = 262_144
@@ -42,6 +43,19 @@ def term_statistics(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return occurrences.where(F.col("term").isNotNull()).groupBy(*by, "term").agg(*counts)
 
 
+def _frequent_enough(terms: DataFrame, by: Sequence[str], max_size: int) -> DataFrame:
+    """The terms that are as frequent as the ``max_size``-th of their group, found from a histogram of the counts.
+
+    Every group gets a vocabulary of its own, so groups are few, and their cut-offs are broadcast.
+    """
+    grouped = terms.withColumn("group", F.struct(*by, F.col("term").isNull().alias("is_null")))
+    histogram = grouped.groupBy("group", "total_count").count()
+    ahead = F.sum("count").over(Window.partitionBy("group").orderBy(F.desc("total_count"))) - F.col("count")
+    admitted = histogram.withColumn("ahead", ahead).where(F.col("ahead") < max_size)
+    cutoffs = admitted.groupBy("group").agg(F.min("total_count").alias("cutoff"))
+    return grouped.join(F.broadcast(cutoffs), "group").where("total_count >= cutoff").select(*terms.columns)
+
+
 def select_vocabulary(
     statistics: DataFrame,
     by: Sequence[str] = (),
@@ -53,8 +67,11 @@ def select_vocabulary(
     eligible = statistics.where(F.col("doc_count") >= min_df)
     if max_df is not None:
         eligible = eligible.where(F.col("doc_count") <= max_df)
-    ranked = top_per_group(eligible, by, vocabulary_order(), max_size, "term_index")
-    return ranked.withColumn("term_index", F.col("term_index") - 1)
+    eligible = checkpoint(eligible)
+    if eligible.count() > max_size:
+        eligible = _frequent_enough(eligible, by, max_size)
+    term_index = F.row_number().over(Window.partitionBy(*by).orderBy(*vocabulary_order())) - 1
+    return eligible.withColumn("term_index", term_index).where(F.col("term_index") < max_size)
 
 
 def fit_vocabulary(
@@ -89,6 +106,21 @@ def drop_unseen_tokens(documents: DataFrame, unseen: Sequence[str]) -> DataFrame
     return remover.transform(documents).withColumns(changes).drop("kept")
 
 
+def join_terms(
+    tokens: DataFrame, weights: DataFrame, by: Sequence[str], row_bound: int, rows_per_term: int = 1
+) -> DataFrame:
+    """Left-join occurrences of a ``term`` to its weights, of which there are ``row_bound`` rows at most.
+
+    If those are too many to broadcast, only the frequent terms' are, and the other tokens are shuffled.
+    """
+    keys = [*by, "term"]
+    if fits_broadcast(row_bound):
+        return tokens.join(F.broadcast(weights), keys, "left")
+    key = F.when(F.col("term").isNotNull(), F.to_json(F.struct(*keys)))
+    keyed, lookup = tokens.withColumn("key", key), weights.withColumn("key", key).drop(*keys)
+    return lookup_join(keyed, lookup, "key", hot_keys(keyed, "key"), "left", rows_per_term).drop("key")
+
+
 def sum_term_weights(documents: DataFrame, weights: DataFrame, by: Sequence[str], row_bound: int) -> DataFrame:
     """Replace ``stems`` by the sum of each weight column over them, and by ``known_stems``, their number.
 
@@ -100,9 +132,7 @@ def sum_term_weights(documents: DataFrame, weights: DataFrame, by: Sequence[str]
     keyed = documents.withColumn("text_key", text_key(F.col("stems")))
     copies = F.col("copies") if "copies" in documents.columns else F.lit(1)
     stems = keyed.select("*", F.posexplode_outer("stems").alias("position", "term"))
-    groups = stems.join(broadcast_if_small(weights, row_bound), [*by, "term"], "left").groupBy(
-        *keyed.drop("stems", "copies").columns
-    )
+    groups = join_terms(stems, weights, by, row_bound).groupBy(*keyed.drop("stems", "copies").columns)
     merged = F.sum(F.when(F.col("position") > 0, 0).otherwise(copies))
     known = total(F.when(F.col(names[0]).isNotNull(), copies))
     return groups.agg(

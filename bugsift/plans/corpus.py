@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,19 +11,21 @@ from bugsift.operators import corpus as corpora
 from bugsift.operators.expansion import expand_copies
 from bugsift.operators.ordering import top_copies_per_group
 from bugsift.operators.splits import split_corpora, split_rows, with_tuning_split
-from bugsift.plans.inputs import read_corpus, uploaded_corpus
+from bugsift.plans.inputs import read_corpus, sheet_corpus, uploaded_sheets
 from bugsift.plans.sheets import set_aside_unusable
+from bugsift.sources.sheet_files import SheetFiles
 from bugsift.sources.store import Table
 from bugsift.sources.tables import read_table
+from bugsift.sources.uploads import Sheets
 from bugsift.sources.workspace import checkpoint, output_folder
 
 PREVIEW_ROWS = {corpora.OLD: 20, corpora.COMPLETE: 10}
 
 
-def _store_corpus(corpus: DataFrame, output_dir: str) -> DataFrame:
+def _store_corpus(corpus: DataFrame, labels: DataFrame, output_dir: str) -> DataFrame:
     table = Table(corpus.sparkSession, f"{output_dir}/corpus")
-    table.replace(expand_copies(corpus, *corpora.CORPUS_COLUMNS), partition_by=["origin"])
-    return table.read().select(*corpora.CORPUS_COLUMNS)
+    rows = expand_copies(corpus, *corpora.CORPUS_COLUMNS, most_copies=corpora.most_labels(labels))
+    return table.replace(rows, partition_by=["origin"]).read().select(*corpora.CORPUS_COLUMNS)
 
 
 def build_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,14 +34,24 @@ def build_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = No
     It is partitioned by ``origin``, so the old corpus is the partition ``audited`` and the complete
     corpus is the whole table.
     """
-    return _store_corpus(read_corpus(spark, data_dir), output_folder(spark, output_dir))
+    labels = read_table(spark, data_dir, "issue_labels")
+    return _store_corpus(read_corpus(spark, data_dir), labels, output_folder(spark, output_dir))
+
+
+def corpus_from_sheets(sheets: Sheets, output_dir: str) -> DataFrame:
+    """Write the same table as ``build_corpus`` straight from sheets, setting unusable ones aside."""
+    set_aside_unusable(sheets, output_dir)
+    return _store_corpus(sheet_corpus(sheets), sheets.records("labels"), output_dir)
+
+
+def corpus_from_csv_folders(spark: SparkSession, folders: Mapping[str, str], output_dir: str) -> DataFrame:
+    """``corpus_from_sheets`` on CSV files, given a folder for each of ``labels``, ``summaries`` and ``hand``."""
+    return corpus_from_sheets(SheetFiles.at(spark, folders), output_dir)
 
 
 def corpus_from_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the same table as ``build_corpus`` straight from the uploaded sheets, setting unusable ones aside."""
-    uploads, folder = read_table(spark, data_dir, "csv_uploads"), output_folder(spark, output_dir)
-    set_aside_unusable(uploads, folder)
-    return _store_corpus(uploaded_corpus(uploads), folder)
+    """Write the same table as ``build_corpus`` straight from the CSV files in the upload table."""
+    return corpus_from_sheets(uploaded_sheets(spark, data_dir), output_folder(spark, output_dir))
 
 
 def preprocess_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +77,8 @@ def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     data moves nothing that is already there.
     """
     assigned = with_tuning_split(split_corpora(read_corpus(spark, data_dir)))
-    return expand_copies(assigned, "corpus", "issue_id", "side", "tuning_side", "fold")
+    most_copies = corpora.most_labels(read_table(spark, data_dir, "issue_labels"))
+    return expand_copies(assigned, "corpus", "issue_id", "side", "tuning_side", "fold", most_copies=most_copies)
 
 
 def random_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:

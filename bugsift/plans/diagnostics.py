@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import copies_where, total
-from bugsift.models.experiments import describe, predict
+from bugsift.models.experiments import PR_AREAS, describe, predict
 from bugsift.models.naive_bayes import NaiveBayes
 from bugsift.models.study import Fit, Part, Study
 from bugsift.operators.corpus import CORPORA
@@ -29,9 +29,8 @@ def area_under_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     This tells more than the ROC area where bugs are rare, since it gives no credit for true negatives.
     """
     with open_study(spark, data_dir, CORPORA) as study:
-        rankings = {"pr_area": "score", "pr_area_margin": "margin"}
-        areas = pr_areas(predict(study, BAYES_EXPERIMENTS), ["experiment"], rankings)
-        return describe(study, BAYES_EXPERIMENTS, areas).select("corpus", "features", "test_bugs", *rankings)
+        areas = pr_areas(predict(study, BAYES_EXPERIMENTS), ["experiment"], PR_AREAS)
+        return describe(study, BAYES_EXPERIMENTS, areas).select("corpus", "features", "test_bugs", *PR_AREAS)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,55 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugsift.models.experiments import AREAS, describe, measure_resumably
+from bugsift.models.classifier import Classifier
+from bugsift.models.experiments import AREAS, PARAMETERS, describe, measure_resumably
 from bugsift.models.study import Experiment, Study, Target
 from bugsift.models.tuning import GridSearch
 from bugsift.operators.corpus import CORPORA, class_counts
 from bugsift.operators.metrics import OUTCOMES, RATIOS, metrics_report, with_ratios
 from bugsift.operators.relational import union_all
 from bugsift.plans import design
-from bugsift.plans.inputs import uploaded_corpus
-from bugsift.plans.predictions import save_classifier
+from bugsift.plans.inputs import sheet_corpus, uploaded_sheets
 from bugsift.plans.sheets import set_aside_unusable
 from bugsift.runtime import run_concurrently
+from bugsift.sources.sheet_files import SheetFiles
 from bugsift.sources.store import Table
-from bugsift.sources.tables import read_table
-from bugsift.sources.uploads import read_upload_folders
+from bugsift.sources.uploads import Sheets
 from bugsift.sources.workspace import output_folder
 
-PARAMETERS = ("smoothing", "num_trees", "max_depth", "max_bins", "reg_param", "max_iter")
-
-
-class Family(NamedTuple):
-    """One classifier's fixed experiments, its grid search, and how many experiments to record at a time."""
-
-    fixed: Sequence[Experiment]
-    search: GridSearch
-    batch_size: int | None = None
-
-
-# Naive Bayes models and forests share their passes and finish together. SVMs finish one by one.
+# Each classifier's fixed experiments and its grid search.
 FAMILIES = (
-    Family(design.BAYES_EXPERIMENTS, design.BAYES_SEARCH),
-    Family(design.FOREST_EXPERIMENTS, design.FOREST_SEARCH),
-    Family(design.SVM_EXPERIMENTS, design.SVM_SEARCH, batch_size=25),
+    (design.BAYES_EXPERIMENTS, design.BAYES_SEARCH),
+    (design.FOREST_EXPERIMENTS, design.FOREST_SEARCH),
+    (design.SVM_EXPERIMENTS, design.SVM_SEARCH),
 )
 
 
-def classify_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
-    """Train naive Bayes on uploaded sheets and return its one-row test report.
+def classify_sheets(sheets: Sheets, output_dir: str) -> DataFrame:
+    """Train naive Bayes on sheets and return its one-row test report.
 
     Writes ``classifier`` (the model with its vocabulary), ``report`` and ``rejected_files``.
     """
-    set_aside_unusable(uploads, output_dir)
+    set_aside_unusable(sheets, output_dir)
     experiment = design.CHOSEN_BAYES.tested_on()
-    with Study.of_corpus(uploaded_corpus(uploads)) as study:
-        classifier = save_classifier(study, experiment.fit, f"{output_dir}/classifier")
+    with Study.of_corpus(sheet_corpus(sheets)) as study:
+        classifier = Classifier.train(study, experiment.fit, f"{output_dir}/classifier").models
         figures = metrics_report(classifier.predict(study, [Target(0, 0, experiment.held_out)]), ["experiment"], AREAS)
         terms = F.lit(len(study.terms(experiment.fit.rows.corpus))).cast("long").alias("vocabulary_size")
         described = with_ratios(describe(study, [experiment], figures))
@@ -59,32 +47,31 @@ def classify_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
         return Table(study.spark, f"{output_dir}/report").replace(report).read()
 
 
-def _run_family(study: Study, family: Family, output_dir: str) -> DataFrame:
+def _run_family(study: Study, fixed: Sequence[Experiment], search: GridSearch, output_dir: str) -> DataFrame:
     """The test results of one family's fixed experiments and of its grid's winner, each with its ``setting``."""
-    fixed, search, batch_size = family
     table = Table(study.spark, f"{output_dir}/experiments/{search.candidates[0].name}")
-    results = measure_resumably(study, [*fixed, *search.experiments()], table, batch_size=batch_size)
+    results = measure_resumably(study, [*fixed, *search.experiments()], table)
     is_fixed = F.col("experiment_key").isin(list(map(repr, fixed)))
     setting = F.when(F.col("max_depth") == design.DEEP_FOREST.max_depth, "deep").otherwise("default")
     reported = results.where(is_fixed).withColumn("setting", setting)
-    winner = search.winner(results.where(~is_fixed))
+    winner = search.winner(results)
     if winner is None:
         return reported
     tuned = measure_resumably(study, [winner.tested_on()], table)
     return reported.unionByName(tuned.withColumn("setting", F.lit("tuned")))
 
 
-def study_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
-    """Run every experiment and grid search of the study on uploaded sheets, and return the report.
+def study_sheets(sheets: Sheets, output_dir: str) -> DataFrame:
+    """Run every experiment and grid search of the study on sheets, and return the report.
 
-    Writes ``report``, ``class_counts``, ``winners`` and ``rejected_files``. Finished experiments are
-    recorded under ``experiments``; a run with the same sheets and folder does not repeat them.
+    Writes ``report``, ``class_counts``, ``winners`` and ``rejected_files``. Each experiment is recorded
+    under ``experiments`` when it finishes; a run with the same sheets and folder does not repeat it.
     """
-    spark = uploads.sparkSession
-    set_aside_unusable(uploads, output_dir)
-    with Study.of_corpus(uploaded_corpus(uploads), CORPORA, keep=["classified"], tuning=True) as study:
+    spark = sheets.spark
+    set_aside_unusable(sheets, output_dir)
+    with Study.of_corpus(sheet_corpus(sheets), CORPORA, keep=["classified"], tuning=True) as study:
         Table(spark, f"{output_dir}/class_counts").replace(class_counts(study.documents, ["corpus"]))
-        results = union_all(*run_concurrently(spark, lambda family: _run_family(study, family, output_dir), FAMILIES))
+        results = union_all(*run_concurrently(spark, lambda family: _run_family(study, *family, output_dir), FAMILIES))
     winners = results.where(F.col("setting") == "tuned").select("model", *PARAMETERS)
     Table(spark, f"{output_dir}/winners").replace(winners)
     sizes = ("train_rows", "test_rows", "test_bugs")
@@ -93,23 +80,23 @@ def study_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
 
 
 def classify_csv_folders(spark: SparkSession, folders: Mapping[str, str], output_dir: str) -> DataFrame:
-    """``classify_uploads`` on CSV files, given a folder for each of ``labels``, ``summaries`` and ``hand``."""
-    return classify_uploads(read_upload_folders(spark, folders), output_dir)
+    """``classify_sheets`` on CSV files, given a folder for each of ``labels``, ``summaries`` and ``hand``."""
+    return classify_sheets(SheetFiles.at(spark, folders), output_dir)
 
 
 def study_csv_folders(spark: SparkSession, folders: Mapping[str, str], output_dir: str) -> DataFrame:
-    """``study_uploads`` on CSV files, given a folder for each of ``labels``, ``summaries`` and ``hand``."""
-    return study_uploads(read_upload_folders(spark, folders), output_dir)
+    """``study_sheets`` on CSV files, given a folder for each of ``labels``, ``summaries`` and ``hand``."""
+    return study_sheets(SheetFiles.at(spark, folders), output_dir)
 
 
 def classify_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, save and test a bug classifier on the CSV files in the upload table."""
-    return classify_uploads(read_table(spark, data_dir, "csv_uploads"), output_folder(spark, output_dir))
+    return classify_sheets(uploaded_sheets(spark, data_dir), output_folder(spark, output_dir))
 
 
 def run_study_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole study, three classifiers and their grid searches, on the CSV files in the upload table."""
-    return study_uploads(read_table(spark, data_dir, "csv_uploads"), output_folder(spark, output_dir))
+    return study_sheets(uploaded_sheets(spark, data_dir), output_folder(spark, output_dir))
 
 
 JOBS = (classify_csv_files, run_study_from_files)

@@ -1,66 +1,38 @@
-"""Jobs that answer from mergeable sketches, whose size does not grow with the data."""
+"""Jobs that answer from mergeable sketches, whose size does not grow with the data.
+
+Every sketch takes ``copies`` as a weight, so a repeated text is stemmed and scored once.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.functions.counting import copies_where, total
 from bugsift.models.experiments import describe, predict
-from bugsift.operators.corpus import CORPORA, stem_corpus, with_label
-from bugsift.operators.expansion import expand_copies
+from bugsift.operators.corpus import CORPORA
 from bugsift.operators.relational import with_overall_row
+from bugsift.operators.sketches import frequent_terms, thinned_roc_areas, weighted_percentiles
 from bugsift.plans.design import BAYES_EXPERIMENTS
-from bugsift.plans.inputs import open_study, read_corpus, stemmed_corpus
+from bugsift.plans.inputs import open_study, stemmed_corpus
 from bugsift.sources.workspace import checkpoint
 
-# Spark's quantile sketch errs by at most one part in 10,000, by rank.
-POINTS_PER_CLASS = 500
 LENGTH_PERCENTILES = (25, 50, 75, 90, 99)
 
 # 2 ** 14 registers give a distinct count with a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
-# Tracking 10,000 terms keeps every count within 0.03% of all stems. The cut lies halfway between
-# the share that has to be reported, 0.5%, and the share that must not be, 0.4%, which no more
-# than 250 terms can reach.
+# Tracking 10,000 terms keeps every count within 0.01% of all stems. The cut lies halfway between
+# the share that has to be reported, 0.5%, and the share that must not be, 0.4%.
 TRACKED_TERMS = 10_000
 FREQUENT_SHARE = 0.0045
-MAX_FREQUENT_TERMS = 250
-
-
-def _stemmed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus with every repeat as a row of its own, since sketches take no weights."""
-    corpus = with_label(read_corpus(spark, data_dir, for_text_work=True))
-    return stem_corpus(expand_copies(corpus, "origin", "label", "summary"))
-
-
-def _share_of_wins(bugs: Column, nugs: Column) -> Column:
-    """The share of pairs from two equally long lists in which the first value is greater, ties counting half."""
-
-    def wins(value: Column) -> Column:
-        return F.aggregate(nugs, F.lit(0.0), lambda so_far, other: so_far + (F.signum(value - other) + 1) / 2)
-
-    return F.aggregate(bugs, F.lit(0.0), lambda so_far, value: so_far + wins(value)) / POINTS_PER_CLASS**2
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The naive Bayes models' ROC areas to within 0.003, without sorting the test scores.
-
-    Each class's scores are thinned to 500 evenly spaced quantiles, and those are compared.
-    """
-    midpoints = [(point + 0.5) / POINTS_PER_CLASS for point in range(POINTS_PER_CLASS)]
-    ranks = F.from_json(F.lit(str(midpoints)), "array<double>")
+    """The naive Bayes models' ROC areas to within 0.003, from curves of at most about 1,000 points."""
     estimates = {"auc_estimate": "score", "auc_margin_estimate": "margin"}
-    sketches = [
-        F.approx_percentile(F.when(F.col("label") == label, F.col(score)), ranks).alias(f"{score}_{label}")
-        for score in estimates.values()
-        for label in (0, 1)
-    ]
-    areas = [_share_of_wins(F.col(f"{score}_1"), F.col(f"{score}_0")).alias(name) for name, score in estimates.items()]
     with open_study(spark, data_dir, CORPORA) as study:
-        scores = expand_copies(predict(study, BAYES_EXPERIMENTS), "experiment", "label", *estimates.values())
-        figures = scores.groupBy("experiment").agg(*sketches).select("experiment", *areas)
+        figures = thinned_roc_areas(predict(study, BAYES_EXPERIMENTS), ["experiment"], estimates)
         report = describe(study, BAYES_EXPERIMENTS, figures)
         return checkpoint(report.select("corpus", "features", "test_rows", "test_bugs", *estimates))
 
@@ -82,10 +54,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stems that make up about 0.5% or more of the bugs' or the non-bugs' text: candidate stop words."""
-    stems = _stemmed_rows(spark, data_dir).select("label", F.explode_outer("stems").alias("term"))
-    leaders = F.call_function("approx_top_k", F.col("term"), F.lit(MAX_FREQUENT_TERMS), F.lit(TRACKED_TERMS))
-    sketched = stems.dropna().groupBy("label").agg(leaders.alias("leaders"), F.count("*").alias("total_stems"))
-    terms = sketched.select("label", F.inline("leaders").alias("term", "count_estimate"), "total_stems")
+    terms = frequent_terms(stemmed_corpus(spark, data_dir), TRACKED_TERMS)
     return terms.where(F.col("count_estimate") >= FREQUENT_SHARE * F.col("total_stems"))
 
 
@@ -94,11 +63,8 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Raw naive Bayes scores fall with length, so a difference between the classes argues for normalizing.
     """
-    lengths = F.approx_percentile(F.size("stems"), [pct / 100 for pct in LENGTH_PERCENTILES])
-    groups = _stemmed_rows(spark, data_dir).groupBy("origin", "label")
-    sketched = groups.agg(F.count("*").alias("documents"), lengths.alias("lengths"))
-    points = F.inline(F.arrays_zip(F.lit(list(LENGTH_PERCENTILES)), "lengths")).alias("pct", "stem_count")
-    return sketched.select("*", points).select("origin", "label", "pct", "documents", "stem_count")
+    lengths = stemmed_corpus(spark, data_dir).withColumn("stem_count", F.size("stems"))
+    return weighted_percentiles(lengths, ["origin", "label"], "stem_count", LENGTH_PERCENTILES)
 
 
 JOBS = (approx_auc, approx_vocabulary_size, approx_frequent_terms, approx_length_quantiles)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,21 +11,21 @@ from bugsift.functions.counting import copies_where
 from bugsift.functions.ratios import ratio
 from bugsift.models.study import Part
 from bugsift.operators import vocabulary as vocabularies
-from bugsift.operators.corpus import AUDITED, COMPLETE, CORPORA, HAND
+from bugsift.operators.corpus import AUDITED, COMPLETE, CORPORA, HAND, stem_corpus, with_label
 from bugsift.operators.expansion import expand_copies
 from bugsift.operators.merges import merge_term_statistics
 from bugsift.operators.ordering import top_per_group
-from bugsift.operators.relational import broadcast_if_small, sum_per_key, union_all
+from bugsift.operators.relational import broadcast_if_small, content_version, sum_per_key, union_all
 from bugsift.operators.splits import TEST, TRAIN, split_corpora
 from bugsift.operators.vectors import COUNTS, L1
-from bugsift.plans.inputs import open_study, stemmed_corpus, with_project
+from bugsift.plans.inputs import open_study, read_corpus, stemmed_corpus, with_project
+from bugsift.runtime import run_concurrently
+from bugsift.sources.paths import literal
 from bugsift.sources.store import Table
+from bugsift.sources.tables import files_version, read_table
 from bugsift.sources.workspace import checkpoint, output_folder
 
 VOCABULARY_COLUMNS = ("corpus", "term", "term_index", "doc_count", "total_count")
-STATISTICS_SCHEMA = (
-    "term string, doc_count bigint, bug_count bigint, nug_count bigint, action string, newly_eligible boolean"
-)
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,27 +91,43 @@ def build_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def add_model_statistics(documents: DataFrame, batch: str, output_dir: str) -> DataFrame:
-    """Add stemmed, labelled documents to the stored statistics, unless a batch of that name is in them."""
-    spark = documents.sparkSession
-    classes = Table(spark, f"{output_dir}/class_documents", "label int, documents bigint")
-    sizes = documents.select("label", F.col("copies").alias("documents"))
-    classes.replace(sum_per_key(classes.read().unionByName(sizes), ["label"]), batch)
-    terms = Table(spark, f"{output_dir}/term_statistics", STATISTICS_SCHEMA)
-    return terms.replace(merge_term_statistics(terms.read(), vocabularies.term_statistics(documents)), batch).read()
+def _store_share(spark: SparkSession, path: str, version: str, rows: Callable[[], DataFrame]) -> list[DataFrame]:
+    """The term statistics and the documents per class of some corpus rows, stored once per version of those rows."""
+    table, names = Table(spark, path), ("terms", "classes")
+    if not table.is_at(version):
+        training = split_corpora(with_label(rows()), [COMPLETE]).where(F.col("side") == TRAIN)
+        terms = vocabularies.term_statistics(stem_corpus(training))
+        classes = training.groupBy("label").agg(F.sum("copies").alias("documents"))
+        with table.writing(version) as folder:
+            for name, sums in zip(names, (terms, classes)):
+                sums.write.parquet(f"{folder}/{name}")
+    return [spark.read.parquet(literal(f"{table.folders()[0]}/{name}")) for name in names]
 
 
 def update_model_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store what naive Bayes needs of the audited training rows, then merge in the hand-labelled ones.
 
-    ``term_statistics`` and ``class_documents`` are plain sums, so a batch is added without reading
-    older text again, and each table takes a batch only once. ``action`` says what the last batch did
-    to a term, and ``newly_eligible`` whether it made the term frequent enough to be a feature.
+    Each origin's sums are kept under ``shares``, and ``term_statistics`` and ``class_documents`` are
+    their merge. If the hand rows' content has changed, a rerun replaces their share; the audited text is
+    read again only if its files have changed. ``action`` says what the hand rows did to a term, and
+    ``newly_eligible`` whether they made it frequent enough to be a feature.
     """
     folder = output_folder(spark, output_dir)
-    training = split_corpora(stemmed_corpus(spark, data_dir), [COMPLETE]).where(F.col("side") == TRAIN)
-    add_model_statistics(training.where(F.col("origin") == AUDITED), AUDITED, folder)
-    return add_model_statistics(training.where(F.col("origin") == HAND), HAND, folder)
+    versions = {
+        AUDITED: "_".join(files_version(spark, data_dir, name) for name in ("issue_labels", "issue_summaries")),
+        HAND: content_version(read_table(spark, data_dir, "hand_labelled")),
+    }
+
+    def share(origin: str) -> list[DataFrame]:
+        def rows() -> DataFrame:
+            return read_corpus(spark, data_dir, for_text_work=True).where(F.col("origin") == origin)
+
+        return _store_share(spark, f"{folder}/shares/{origin}", versions[origin], rows)
+
+    terms, classes = zip(*run_concurrently(spark, share, versions))
+    version = "_".join(versions.values())
+    Table(spark, f"{folder}/class_documents").refresh(sum_per_key(union_all(*classes), ["label"]), version)
+    return Table(spark, f"{folder}/term_statistics").refresh(merge_term_statistics(*terms), version).read()
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

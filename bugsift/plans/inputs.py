@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from bugsift.functions.issues import project_of
 from bugsift.models.study import Study
 from bugsift.operators.corpus import COMPLETE, build_corpus, stem_corpus, with_label
-from bugsift.operators.pages import issue_id_range
+from bugsift.operators.pages import found_summaries, issue_id_range
 from bugsift.operators.skew import hot_keys, spread
 from bugsift.sources.tables import read_table
-from bugsift.sources.uploads import upload_records
+from bugsift.sources.uploads import Sheets, UploadedSheets
 
 CORPUS_TABLES = ("issue_labels", "issue_summaries", "hand_labelled")
 
@@ -28,17 +28,32 @@ def requested_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return issue_id_range(read_table(spark, data_dir, "issue_ranges"))
 
 
-def read_corpus(spark: SparkSession, data_dir: str, for_text_work: bool = False) -> DataFrame:
-    """The corpus of the stored tables, with repeats carried as ``copies``."""
-    labels, summaries, hand_labelled = (read_table(spark, data_dir, name) for name in CORPUS_TABLES)
+def new_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``issue_id`` and ``summary`` of each requested issue whose page has given one."""
+    wanted = requested_issues(spark, data_dir).select("issue_id").distinct()
+    return found_summaries(wanted, read_table(spark, data_dir, "issue_pages"))
+
+
+def uploaded_sheets(spark: SparkSession, data_dir: str) -> Sheets:
+    """The sheets in the upload table."""
+    return UploadedSheets(read_table(spark, data_dir, "csv_uploads"))
+
+
+def corpus_of(labels: DataFrame, summaries: DataFrame, hand_labelled: DataFrame, for_text_work: bool) -> DataFrame:
+    """The corpus of three stored tables, with repeats carried as ``copies``."""
     texts = map(spread, (summaries, hand_labelled)) if for_text_work else (summaries, hand_labelled)
     return build_corpus(labels, *texts, hot_keys(summaries, "issue_id"))
 
 
-def uploaded_corpus(uploads: DataFrame) -> DataFrame:
-    """The corpus of a set of uploaded sheets, with repeats carried as ``copies``."""
-    sheets = (upload_records(uploads, kind, balanced=True) for kind in ("labels", "summaries", "hand"))
-    return build_corpus(*sheets, hot_keys(upload_records(uploads, "summaries"), "issue_id"))
+def read_corpus(spark: SparkSession, data_dir: str, for_text_work: bool = False) -> DataFrame:
+    """The corpus of a data folder."""
+    return corpus_of(*(read_table(spark, data_dir, name) for name in CORPUS_TABLES), for_text_work)
+
+
+def sheet_corpus(sheets: Sheets) -> DataFrame:
+    """The corpus of a delivery of sheets, with repeats carried as ``copies``."""
+    records = (sheets.records(kind, balanced=True) for kind in ("labels", "summaries", "hand"))
+    return build_corpus(*records, hot_keys(sheets.records("summaries"), "issue_id"))
 
 
 def with_project(rows: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 from collections import deque
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from bugsift.plans.design import BAYES_EXPERIMENTS, CHOSEN_FOREST, TEST_SIDE, TR
 from bugsift.plans.inputs import open_study
 from bugsift.sources.workspace import checkpoint
 
-PENALIZED_SVM = LinearSvm(reg_param=0.1, max_iter=2000)
+PENALIZED_SVM = LinearSvm(reg_param=0.1, max_iter=sys.maxsize)
 CURVE_POINT = pa.schema(
     {
         "max_iter": pa.int32(),
@@ -85,6 +86,7 @@ def svm_converged_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's weight in a penalized SVM on normalized counts whose objective is within 1% of its minimum.
 
     Unlike an unpenalized SVM it has just one best set of weights, so they can be read and compared.
+    Training goes on for as long as that takes, and fails if it stalls.
     """
     with open_study(spark, data_dir) as study:
         (final,) = deque(train_to_convergence(study, Fit(PENALIZED_SVM, L1, TRAIN_SIDE)), maxlen=1)
@@ -108,9 +110,9 @@ def svm_training_curve(spark: SparkSession, data_dir: str, limits: Sequence[int]
 
     All rows come from one run, and each shows the best model that the run had by then.
     """
-    fit, states = Fit(replace(PENALIZED_SVM, max_iter=max(limits)), L1, TRAIN_SIDE), {}
+    fit, states = Fit(PENALIZED_SVM, L1, TRAIN_SIDE), {}
     with open_study(spark, data_dir) as study:
-        for state in train_to_convergence(study, fit):
+        for state in islice(train_to_convergence(study, fit), max(limits) + 1):
             states |= {limit: state for limit in limits if limit >= state.iterations}
         train_rows = study.size(TRAIN_SIDE).documents
         points = [{"max_iter": limit, "train_rows": train_rows, **state._asdict()} for limit, state in states.items()]

@@ -6,34 +6,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.functions.issues import BUG, NUG
+from bugsift.models.classifier import Classifier
 from bugsift.models.experiments import predict
 from bugsift.models.naive_bayes import BayesModels, NaiveBayes
-from bugsift.models.study import Fit, Study
+from bugsift.models.study import Fit
 from bugsift.operators.corpus import HAND_COLUMNS, stem_corpus, with_label
 from bugsift.operators.expansion import expand_copies
-from bugsift.operators.pages import found_summaries
 from bugsift.operators.relational import drop_incomplete
 from bugsift.operators.skew import spread
 from bugsift.plans.design import AUDITED_BAYES, CHOSEN_BAYES, CHOSEN_FOREST, CHOSEN_SVM, TEST_SIDE
-from bugsift.plans.inputs import open_study, requested_issues
+from bugsift.plans.inputs import new_issues, open_study
 from bugsift.sources.store import Table
 from bugsift.sources.tables import read_table
 from bugsift.sources.workspace import checkpoint, output_folder
 
 
-def save_classifier(study: Study, fit: Fit, path: str) -> BayesModels:
-    """Fit naive Bayes, save it with its vocabulary, and return the copy loaded from ``path``."""
-    NaiveBayes.fit_all(study, [fit]).save(path, study.vocabulary.where(F.col("corpus") == fit.rows.corpus))
-    return BayesModels.load(study.spark, path)
-
-
 def deployed_classifier(spark: SparkSession, data_dir: str, fit: Fit, output_dir: str) -> BayesModels:
     """The ``classifier`` saved in a folder. It is fitted on first use only, so a restart scores as before."""
     path = f"{output_dir}/classifier"
     if Table(spark, path).exists():
-        return BayesModels.load(spark, path)
+        return Classifier.load(spark, path).models
     with open_study(spark, data_dir, [fit.rows.corpus]) as study:
-        return save_classifier(study, fit, path)
+        return Classifier.train(study, fit, path).models
 
 
 def _per_test_issue(scored: DataFrame, *scores: Column | str) -> DataFrame:
@@ -83,10 +77,9 @@ def score_new_issues(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_folder(spark, output_dir)
     with open_study(spark, data_dir) as study:
-        classifier = save_classifier(study, CHOSEN_BAYES, f"{folder}/classifier")
-    wanted = requested_issues(spark, data_dir).select("issue_id").distinct()
-    issues = found_summaries(wanted, read_table(spark, data_dir, "issue_pages"))
-    return Table(spark, f"{folder}/suggestions").replace(suggest_labels(issues, classifier)).read()
+        classifier = Classifier.train(study, CHOSEN_BAYES, f"{folder}/classifier").models
+    suggestions = suggest_labels(new_issues(spark, data_dir), classifier)
+    return Table(spark, f"{folder}/suggestions").replace(suggestions).read()
 
 
 def suspect_hand_labels(spark: SparkSession, data_dir: str, min_margin: float = 3.0) -> DataFrame:
@@ -95,11 +88,11 @@ def suspect_hand_labels(spark: SparkSession, data_dir: str, min_margin: float =
     The default margin stands for odds of about twenty to one. Equal rows are listed once, with their number.
     """
     hand_labelled = drop_incomplete(read_table(spark, data_dir, "hand_labelled"), HAND_COLUMNS)
-    documents = stem_corpus(spread(hand_labelled)).select("issue_id", "classified", "stems")
+    documents = stem_corpus(spread(hand_labelled)).select(*HAND_COLUMNS, "stems")
     with open_study(spark, data_dir, [AUDITED_BAYES.rows.corpus]) as study:
         scored = with_label(NaiveBayes.fit_all(study, [AUDITED_BAYES]).score(documents))
         doubted = scored.where((F.col("prediction") != F.col("label")) & (F.abs("margin") >= min_margin))
-        return checkpoint(doubted.select("issue_id", "classified", "margin", F.col("copies").alias("row_count")))
+        return checkpoint(doubted.select(*HAND_COLUMNS, "margin", F.col("copies").alias("row_count")))
 
 
 JOBS = (

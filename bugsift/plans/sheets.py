@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,44 +12,51 @@ from bugsift.operators.corpus import count_copies
 from bugsift.operators.merges import merge_labels, unmerged_labels
 from bugsift.operators.ordering import index_rows
 from bugsift.operators.relational import drop_incomplete, incomplete_rows, union_all
+from bugsift.plans.inputs import uploaded_sheets
 from bugsift.runtime import run_concurrently
 from bugsift.sources.csv_files import read_summary_sheets, write_summary_sheets
+from bugsift.sources.sheet_files import SheetFiles
 from bugsift.sources.store import Table
 from bugsift.sources.tables import read_table
-from bugsift.sources.uploads import LAYOUTS, record_shapes, rejected_uploads, upload_records
+from bugsift.sources.uploads import LAYOUTS, Sheets, record_shapes
 from bugsift.sources.workspace import output_folder
 
 REJECTED_FILES = "rejected_files"
 
 
-def set_aside_unusable(uploads: DataFrame, output_dir: str) -> None:
-    """Write the list of the empty uploads and of those with a wrong header."""
-    Table(uploads.sparkSession, f"{output_dir}/{REJECTED_FILES}").replace(rejected_uploads(uploads))
+def set_aside_unusable(sheets: Sheets, output_dir: str) -> None:
+    """Write the list of the empty sheets and of those with a wrong header."""
+    Table(sheets.spark, f"{output_dir}/{REJECTED_FILES}").replace(sheets.rejected())
+
+
+def _new_to(table: Table, sheets: Sheets) -> Sheets:
+    return sheets.without(table.read().select("upload_id").distinct()) if table.exists() else sheets
 
 
-def load_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
-    """Append new uploads to a table per kind, or to ``rejected_files``, and return all loaded records.
+def load_sheets(sheets: Sheets, output_dir: str) -> DataFrame:
+    """Append new sheets to a table per kind, or to ``rejected_files``, and return all loaded records.
 
     Each table skips the uploads that it already holds, so a run can be repeated after a stop at any point.
     """
-    spark = uploads.sparkSession
 
     def load(name: str) -> DataFrame:
-        table = Table(spark, f"{output_dir}/{name}")
-        new = uploads
-        if table.exists():
-            new = uploads.join(table.read().select("upload_id").distinct(), "upload_id", "left_anti")
-        rows = rejected_uploads(new) if name == REJECTED_FILES else upload_records(new, name, balanced=True)
-        return table.append(rows).read()
-
-    tables = run_concurrently(spark, load, [*LAYOUTS, REJECTED_FILES])
+        table = Table(sheets.spark, f"{output_dir}/{name}")
+        new = _new_to(table, sheets)
+        return table.append(new.rejected() if name == REJECTED_FILES else new.records(name, balanced=True)).read()
+
+    tables = run_concurrently(sheets.spark, load, [*LAYOUTS, REJECTED_FILES])
     records = union_all(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(LAYOUTS, tables)))
     return records.select("upload_id", "kind", "row_index", "issue_id", "summary", "classified", "issue_type")
 
 
+def load_csv_folders(spark: SparkSession, folders: Mapping[str, str], output_dir: str) -> DataFrame:
+    """``load_sheets`` on CSV files, given a folder for some of ``labels``, ``summaries`` and ``hand``."""
+    return load_sheets(SheetFiles.at(spark, folders), output_dir)
+
+
 def load_csv_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the uploaded sheets into the tables ``labels``, ``summaries`` and ``hand``, each upload once."""
-    return load_uploads(read_table(spark, data_dir, "csv_uploads"), output_folder(spark, output_dir))
+    return load_sheets(uploaded_sheets(spark, data_dir), output_folder(spark, output_dir))
 
 
 def validate_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,25 +94,24 @@ def write_summary_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_summary_sheets(spark, path)
 
 
-def apply_label_uploads(labels: DataFrame, uploads: DataFrame, output_dir: str) -> DataFrame:
+def apply_label_sheets(labels: DataFrame, sheets: Sheets, output_dir: str) -> DataFrame:
     """Merge label sheets into the table ``labels``, which starts as a copy of the given labels.
 
-    Records without an id or a class are listed in ``rejected_records``.
+    Records without an id or a class are added to ``rejected_records``, those of each upload once.
     """
-    spark = uploads.sparkSession
-    table = Table(spark, f"{output_dir}/labels")
+    table, rejects = (Table(sheets.spark, f"{output_dir}/{name}") for name in ("labels", "rejected_records"))
     if not table.exists():
         table.replace(unmerged_labels(labels))
-    records, required = upload_records(uploads, "labels"), ("issue_id", "classified")
-    Table(spark, f"{output_dir}/rejected_records").replace(incomplete_rows(records, required))
-    merged = table.replace(merge_labels(table.read(), drop_incomplete(records, required))).read()
+    required = ("issue_id", "classified")
+    rejects.append(incomplete_rows(_new_to(rejects, sheets).records("labels"), required))
+    merged = table.replace(merge_labels(table.read(), drop_incomplete(sheets.records("labels"), required))).read()
     return merged.select("issue_id", "classified", "issue_type", "upload_id", "action")
 
 
 def merge_label_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the label table up to date with the auditors' uploads. An issue's latest record wins."""
-    labels, uploads = (read_table(spark, data_dir, name) for name in ("issue_labels", "csv_uploads"))
-    return apply_label_uploads(labels, uploads, output_folder(spark, output_dir))
+    labels = read_table(spark, data_dir, "issue_labels")
+    return apply_label_sheets(labels, uploaded_sheets(spark, data_dir), output_folder(spark, output_dir))
 
 
 JOBS = (load_csv_uploads, validate_csv_uploads, write_summary_csv, merge_label_uploads)

@@ -1,28 +1,30 @@
-"""Jobs that choose each classifier's parameters by three-fold cross-validation."""
+"""Jobs that choose each classifier's parameters by cross-validation."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.models.experiments import measure_resumably
 from bugsift.models.study import Part
-from bugsift.models.tuning import GridSearch, cross_validate
+from bugsift.models.tuning import METRICS, GridSearch, cross_validate
 from bugsift.operators.metrics import RATIOS
+from bugsift.operators.relational import union_all
 from bugsift.operators.splits import FOLDS
 from bugsift.plans.design import BAYES_SEARCH, CHECK_ROWS, FOREST_SEARCH, SVM_SEARCH, TEST_SIDE
 from bugsift.plans.inputs import open_study
 from bugsift.sources.store import Table
-from bugsift.sources.workspace import checkpoint, output_folder
+from bugsift.sources.workspace import output_folder
 
 FOLD_COLUMNS = ("cv_rows", *(f"auc_fold{fold}" for fold in range(FOLDS)), "mean_auc", "is_best")
 
 
 def _searched(spark: SparkSession, data_dir: str, search: GridSearch, final_checks: Sequence[Part]) -> DataFrame:
     with open_study(spark, data_dir, tuning=True) as study:
-        return checkpoint(cross_validate(study, search, final_checks))
+        return cross_validate(study, [search], final_checks)[0]
 
 
 def tune_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +48,33 @@ def tune_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("candidate", "reg_param", "max_iter", *FOLD_COLUMNS, "test_auc", *RATIOS)
 
 
+def tune_by_metric_and_folds(
+    spark: SparkSession, data_dir: str, metrics: Sequence[str] = METRICS, fold_counts: Sequence[int] = (3, 5)
+) -> DataFrame:
+    """Choose the naive Bayes smoothing by each metric and number of folds, to see how that choice moves the winner.
+
+    All searches share one pass to fit and one to score. ``check_score`` is the refitted winner's metric
+    on the tuning rows set aside.
+    """
+    searches = [replace(BAYES_SEARCH, metric=metric, folds=folds) for metric in metrics for folds in fold_counts]
+    with open_study(spark, data_dir, tuning=True, fold_counts=fold_counts) as study:
+        reports = cross_validate(study, searches, [CHECK_ROWS])
+    return union_all(
+        *(
+            report.select(
+                F.lit(search.metric).alias("metric"),
+                F.lit(search.folds).alias("folds"),
+                "candidate",
+                "smoothing",
+                F.col(f"mean_{search.metric}").alias("mean_score"),
+                "is_best",
+                F.col(f"check_{search.metric}").alias("check_score"),
+            )
+            for search, report in zip(searches, reports)
+        )
+    )
+
+
 def resume_grid_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_budget: int = 8
 ) -> DataFrame:
@@ -68,4 +97,4 @@ def resume_grid_search(
     )
 
 
-JOBS = (tune_naive_bayes, tune_random_forest, tune_linear_svm, resume_grid_search)
+JOBS = (tune_naive_bayes, tune_random_forest, tune_linear_svm, tune_by_metric_and_folds, resume_grid_search)

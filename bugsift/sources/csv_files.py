@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.functions.issues import project_of
+from bugsift.sources.paths import literal
 from bugsift.sources.store import Table
 
 DIALECT = {
@@ -62,4 +63,5 @@ def write_project_sheets(summaries: DataFrame, path: str) -> str:
 def read_summary_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Read back the sheets that were last published at ``path``."""
     schema = "row_index bigint, issue_id string, summary string"
-    return read_csv(spark, Table(spark, path).folders(), schema, lineSep="\n", recursiveFileLookup=True)
+    folders = list(map(literal, Table(spark, path).folders()))
+    return read_csv(spark, folders, schema, lineSep="\n", recursiveFileLookup=True)

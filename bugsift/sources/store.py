@@ -1,8 +1,11 @@
 """Output tables that change in one step or not at all.
 
 Each write goes to a new subfolder and counts only once its marker file exists, so a job that stops
-halfway leaves the table as it was. Nothing is overwritten or deleted: readers of the old version
+halfway leaves the table as it was. No data is overwritten or deleted: readers of the old version
 can finish, and ``superseded`` tells a retention job what it may remove. One job writes at a time.
+
+Just before its marker, a write leaves notes that point to its folder. A note is believed only if that
+folder has its marker, and it spares the next write a listing of all earlier ones.
 """
 
 from __future__ import annotations
@@ -10,22 +13,41 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from bugsift.sources import paths
+
 MARKER = "_COMMITTED"
+LATEST_NOTE = "_LATEST"
+BATCH_NOTES = "_BATCHES"
+MAX_NOTED_FOLDERS = 256
+FOLDER_NAME = re.compile(r"(\d+)-(?:(replace)|append|from(\d+))-[0-9a-f]{8}(?:-([A-Za-z0-9_.-]+))?")
 
 
 class Commit(NamedTuple):
-    """One finished write: whether it replaced what came before, and the batch that it applied."""
+    """One write. It takes the place of the writes numbered ``first`` and up, and applied the named ``batch``."""
 
     number: int
-    replaces: bool
+    first: int
     batch: str
-    path: str
+    name: str
+
+    @classmethod
+    def named(cls, name: str) -> Commit:
+        number, replaces, first, batch = FOLDER_NAME.fullmatch(name).groups()
+        return cls(int(number), 1 if replaces else int(first or number), batch or "", name)
+
+
+def _still_current(commits: Sequence[Commit]) -> list[Commit]:
+    current: list[Commit] = []
+    for commit in reversed(commits):
+        if not current or commit.number < current[-1].first:
+            current.append(commit)
+    return current[::-1]
 
 
 class Table:
@@ -36,81 +58,113 @@ class Table:
         self.path = path
         self.schema = schema
 
-    def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
-
     def commits(self) -> list[Commit]:
-        """Every finished write, oldest first."""
-        files, pattern = self._locate(f"{self.path}/*/{MARKER}")
-        found = []
-        for marker in files.globStatus(pattern) or ():
-            name = marker.getPath().getParent().getName()
-            number, mode, _, *batch = name.split("-")
-            found.append(Commit(int(number), mode == "replace", "-".join(batch), f"{self.path}/{name}"))
-        return sorted(found)
+        """Every finished write, oldest first, from a listing."""
+        files, pattern = paths.locate(self.spark, f"{paths.literal(self.path)}/*/{MARKER}")
+        names = (marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or ())
+        return sorted(map(Commit.named, filter(FOLDER_NAME.fullmatch, names)))
+
+    def _noted(self, note: str) -> list[Commit]:
+        """The writes that a note names, unless the last of them did not finish or the note itself is cut off."""
+        *names, end = paths.read_note(self.spark, f"{self.path}/{note}").split("\n")
+        finished = end == MARKER and paths.exists(self.spark, f"{self.path}/{names[-1]}/{MARKER}")
+        return list(map(Commit.named, names)) if finished else []
+
+    def _recent(self) -> list[Commit]:
+        """The newest of the writes that make up the table. Only a stop in mid-commit makes this take a listing."""
+        return self._noted(LATEST_NOTE) or _still_current(self.commits())
+
+    def _current(self, first: int = 1) -> list[Commit]:
+        recent = self._recent()
+        current = recent if not recent or recent[0].first <= first else _still_current(self.commits())
+        return [commit for commit in current if commit.number >= first]
+
+    def latest(self) -> Commit | None:
+        """The last write that finished."""
+        return next(reversed(self._recent()), None)
 
     def folders(self) -> list[str]:
         """The folders that make up the table now."""
-        commits = self.commits()
-        first = max((commit.number for commit in commits if commit.replaces), default=0)
-        return [commit.path for commit in commits if commit.number >= first]
+        return [f"{self.path}/{commit.name}" for commit in self._current()]
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which no new reader will open."""
-        current = set(self.folders())
-        return [commit.path for commit in self.commits() if commit.path not in current]
+        commits = self.commits()
+        return [f"{self.path}/{commit.name}" for commit in sorted(set(commits) - set(_still_current(commits)))]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits())
+        return self.latest() is not None
+
+    def is_at(self, batch: str) -> bool:
+        """Whether the last write was that of the named batch."""
+        return any(commit.batch == batch for commit in self._recent()[-1:])
 
     def holds(self, batch: str) -> bool:
         """Whether a named batch has been applied."""
-        return bool(batch) and any(commit.batch == batch for commit in self.commits())
+        applied = batch and (self._noted(f"{BATCH_NOTES}/{batch}") or self._recent())
+        return any(commit.batch == batch for commit in applied)
 
     @contextmanager
-    def writing(self, replaces: bool = True, batch: str = "") -> Iterator[str]:
-        """Give a new folder to write to, and commit it if the block ends without an error."""
-        if not re.fullmatch(r"[A-Za-z0-9_.-]*", batch):
+    def _committing(self, mode: str, batch: str) -> Iterator[str]:
+        recent = self._recent()
+        number = recent[-1].number + 1 if recent else 1
+        name = f"{number:08d}-{mode}-{uuid.uuid4().hex[:8]}" + (f"-{batch}" if batch else "")
+        if not FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a batch name may hold letters, digits and _ . - only: {batch!r}")
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        mode = "replace" if replaces else "append"
-        folder = f"{self.path}/{number:08d}-{mode}-{uuid.uuid4().hex[:8]}" + (f"-{batch}" if batch else "")
-        yield folder
-        files, marker = self._locate(f"{folder}/{MARKER}")
-        files.create(marker, False).close()
-
-    def _write(self, rows: DataFrame, replaces: bool, batch: str, partition_by: Sequence[str] = ()) -> Table:
+        yield f"{self.path}/{name}"
+        current = [commit.name for commit in _still_current([*recent, Commit.named(name)])]
+        if batch:
+            paths.write_note(self.spark, f"{self.path}/{BATCH_NOTES}/{batch}", f"{name}\n{MARKER}")
+        paths.write_note(self.spark, f"{self.path}/{LATEST_NOTE}", "\n".join([*current[-MAX_NOTED_FOLDERS:], MARKER]))
+        paths.write_note(self.spark, f"{self.path}/{name}/{MARKER}", "")
+        if self.latest() != Commit.named(name):
+            raise OSError(f"the write {name} is not the latest in {self.path}; is another job writing there?")
+
+    def writing(self, batch: str = "") -> AbstractContextManager[str]:
+        """Give a new folder to write to, which replaces the table if the block ends without an error."""
+        return self._committing("replace", batch)
+
+    def _write(self, rows: DataFrame, mode: str, batch: str, partition_by: Sequence[str] = ()) -> Table:
         if not self.holds(batch):
-            with self.writing(replaces, batch) as folder:
+            with self._committing(mode, batch) as folder:
                 rows.write.parquet(folder, partitionBy=list(partition_by) or None)
             self.schema = rows.schema
         return self
 
     def replace(self, rows: DataFrame, batch: str = "", partition_by: Sequence[str] = ()) -> Table:
         """Make ``rows`` the whole table. A named batch is applied once only."""
-        return self._write(rows, True, batch, partition_by)
+        return self._write(rows, "replace", batch, partition_by)
 
     def append(self, rows: DataFrame, batch: str = "") -> Table:
         """Add ``rows`` to the table. A named batch is applied once only."""
-        return self._write(rows, False, batch)
+        return self._write(rows, "append", batch)
+
+    def refresh(self, rows: DataFrame, version: str) -> Table:
+        """Make ``rows`` the whole table, unless it was last written for this ``version`` of its input."""
+        if not self.is_at(version):
+            with self.writing(version) as folder:
+                rows.write.parquet(folder)
+        self.schema = rows.schema
+        return self
+
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        if self.schema is None and not commits:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(*(paths.literal(f"{self.path}/{commit.name}") for commit in commits))
 
     def read(self) -> DataFrame:
         """The table's rows. Before the first write, a table with a declared schema is empty."""
-        folders = self.folders()
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        if not folders:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self.spark.read.parquet(*folders)
+        return self._read(self._current())
 
 
 class KeyedTable(Table):
     """A table with one row per key that takes frequent upserts.
 
-    ``combine`` reduces rows to one per key. An upsert writes only its own reduced batch, and
-    reading combines the batches; every ``compact_after`` batches they are rewritten as one.
+    ``combine`` reduces rows to one per key. An upsert writes only its own reduced batch, and reading
+    combines the batches. Every ``compact_after`` batches become one folder, and so do that many such
+    folders, and so on. A row is thus rewritten a logarithmic number of times, not with every compaction.
     """
 
     def __init__(
@@ -121,15 +175,21 @@ class KeyedTable(Table):
         combine: Callable[[DataFrame], DataFrame],
         compact_after: int = 32,
     ):
+        if compact_after < 2:
+            raise ValueError(f"a compaction takes two batches or more, got {compact_after}")
         super().__init__(spark, path, schema)
         self.combine = combine
         self.compact_after = compact_after
 
     def append(self, rows: DataFrame, batch: str = "") -> Table:
         """Upsert ``rows``. A named batch is applied once only."""
-        if len(self.folders()) < self.compact_after:
+        number, span = latest.number + 1 if (latest := self.latest()) else 1, 1
+        while number % (span * self.compact_after) == 0:
+            span *= self.compact_after
+        if span == 1:
             return super().append(self.combine(rows), batch)
-        return self.replace(self.combine(rows.unionByName(super().read())), batch)
+        merged = self._current(first=number - span + 1)
+        return self._write(self.combine(rows.unionByName(self._read(merged))), f"from{merged[0].first}", batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bugsift.operators.relational import content_version
+from bugsift.sources.paths import literal
+
 SCHEMAS = {
     "issue_pages": "fetch_id bigint, url string, status int, html string, fetched_at timestamp, stored_at timestamp",
     "issue_labels": "issue_id string, classified string, issue_type string",
@@ -24,4 +27,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table. Declaring its schema saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(literal(table_path(data_dir, name)))
+
+
+def files_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when a table's files do. It takes only a listing, and reads none of them."""
+    files = spark.read.format("binaryFile").load(literal(table_path(data_dir, name)), recursiveFileLookup=True)
+    return content_version(files.drop("content"))

@@ -1,22 +1,21 @@
-"""Uploaded sheets: checking their headers and reading their records.
+"""The kinds of sheet, and sheets that arrive as text in the ``content`` column of a table.
 
-An upload is a row with a whole CSV file in ``content``. Uploads come from the ``csv_uploads`` table
-or from folders of files, and everything after that is the same for both.
+Spark's CSV source reads only files, so such a text is cut into records by a pattern and each record is
+parsed by ``from_csv``. Sheets that are files go through ``sheet_files`` instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import NamedTuple, Protocol
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugsift.operators.skew import spread
 from bugsift.sources.csv_files import DIALECT
-from bugsift.sources.tables import ANY_FILE_AGE
+
+UPLOAD_COLUMNS = ("upload_id", "kind", "file_name", "uploaded_at")
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
@@ -31,11 +30,15 @@ class Layout(NamedTuple):
     header: str
     columns: tuple[str, ...]
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} string" for name in self.columns)
+
     def parse(self, record: Column) -> Column:
         """A record as a struct of text fields. Missing fields are null and surplus ones ignored."""
         without_surplus = F.regexp_extract(record, rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(self.columns) - 1}}}", 0)
         wanted = F.when(F.octet_length(record) > _SAFE_RECORD_BYTES, without_surplus).otherwise(record)
-        return F.from_csv(wanted, ", ".join(f"{name} string" for name in self.columns), DIALECT)
+        return F.from_csv(wanted, self.schema, DIALECT)
 
 
 LAYOUTS = {
@@ -44,38 +47,25 @@ LAYOUTS = {
     "hand": Layout(",ID,SUMMARY,CLASSIFIED", ("row_index", "issue_id", "summary", "classified")),
 }
 
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+class Sheets(Protocol):
+    """A delivery of CSV sheets, each with an ``upload_id``."""
 
-def _as_uploads(files: DataFrame, kind: str) -> DataFrame:
-    return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("upload_id"),
-        F.lit(kind).alias("kind"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
-
+    @property
+    def spark(self) -> SparkSession: ...
 
-def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder. A scan skips those of no bytes, so they are added from its listing."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.join(files.select(F.input_file_name().alias("path")), "path", "left_anti")
-    return files.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    def rejected(self) -> DataFrame:
+        """The sheets that cannot be loaded, each with the ``reason``: ``empty`` or ``bad_header``."""
 
+    def records(self, kind: str, balanced: bool = False) -> DataFrame:
+        """The records of the accepted sheets of one kind. Within a sheet, ``record_no`` ascends.
 
-def read_upload_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The files under one folder per kind (``labels``, ``summaries``, ``hand``), as uploads."""
-    if not folders or not set(folders) <= set(LAYOUTS):
-        raise ValueError(f"expected folders for some of {sorted(LAYOUTS)}, got {sorted(folders)}")
-    return reduce(DataFrame.union, [_as_uploads(_read_files(spark, path), kind) for kind, path in folders.items()])
+        One sheet can hold a large share of all records. With ``balanced`` they are dealt out to all
+        cores, unless the input has so many splits that no single sheet matters.
+        """
 
-
-def watch_upload_folder(spark: SparkSession, folder: str, kind: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the files that land in a folder, as uploads, however old their timestamps are."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    return _as_uploads(reader.load(folder, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE), kind)
+    def without(self, upload_ids: DataFrame) -> Sheets:
+        """The sheets whose ``upload_id`` is not among the given, distinct ones."""
 
 
 def verdict() -> Column:
@@ -88,33 +78,38 @@ def verdict() -> Column:
     return outcome.otherwise("bad_header")
 
 
-def rejected_uploads(uploads: DataFrame) -> DataFrame:
-    """The uploads that cannot be loaded, each with its ``reason``."""
-    judged = uploads.select("upload_id", "kind", "file_name", "uploaded_at", verdict().alias("reason"))
-    return judged.where(F.col("reason") != "ok")
-
-
 def _records_after_header() -> Column:
     content = F.col("content")
     body = F.substr(content, F.nullif(F.instr(content, "\n"), F.lit(0)))
     return F.regexp_extract_all(body, F.lit(_NEXT_RECORD), 1)
 
 
-def upload_records(uploads: DataFrame, kind: str, balanced: bool = False) -> DataFrame:
-    """The records of the accepted uploads of one kind, numbered within their file by ``record_no``.
+@dataclass(frozen=True)
+class UploadedSheets:
+    """Rows of the upload table as ``Sheets``."""
 
-    One file can hold a large share of all records. With ``balanced`` they are dealt out to all cores
-    before they are parsed, unless the input has so many splits that no single file matters.
-    """
-    accepted = uploads.where((F.col("kind") == kind) & (verdict() == "ok"))
-    records = accepted.select(
-        "upload_id", "uploaded_at", F.posexplode(_records_after_header()).alias("record_no", "record")
-    )
-    if balanced:
-        records = spread(records, splits_per_core=2)
-    # Unpacking through a generator keeps later filters from parsing each record again.
-    fields = F.inline(F.array(LAYOUTS[kind].parse(F.col("record"))))
-    return records.select("upload_id", "uploaded_at", "record_no", fields)
+    uploads: DataFrame
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.uploads.sparkSession
+
+    def rejected(self) -> DataFrame:
+        return self.uploads.select(*UPLOAD_COLUMNS, verdict().alias("reason")).where(F.col("reason") != "ok")
+
+    def records(self, kind: str, balanced: bool = False) -> DataFrame:
+        accepted = self.uploads.where((F.col("kind") == kind) & (verdict() == "ok"))
+        records = accepted.select(
+            "upload_id", "uploaded_at", F.posexplode(_records_after_header()).alias("record_no", "record")
+        )
+        if balanced:
+            records = spread(records, splits_per_core=2)
+        # Unpacking through a generator keeps later filters from parsing each record again.
+        fields = F.inline(F.array(LAYOUTS[kind].parse(F.col("record"))))
+        return records.select("upload_id", "uploaded_at", F.col("record_no").cast("long"), fields)
+
+    def without(self, upload_ids: DataFrame) -> UploadedSheets:
+        return UploadedSheets(self.uploads.join(upload_ids, "upload_id", "left_anti"))
 
 
 def record_shapes(uploads: DataFrame) -> DataFrame:

@@ -18,9 +18,8 @@ from bugsift.operators.vocabulary import MIN_DOCUMENTS, term_statistics
 from bugsift.sources.store import KeyedTable, Table
 from bugsift.sources.tables import read_table
 from bugsift.sources.workspace import output_folder
-from bugsift.streaming.runner import replay_table, start, start_batches
+from bugsift.streaming.runner import Feed, start_batches, stream_table
 
-PAIR_SCHEMA = "issue_id string, classified string, summary string"
 JOINED_TABLES = ("issue_labels", "issue_summaries")
 
 JOIN_SALTS = 32
@@ -36,6 +35,11 @@ def _salted(
     return rows.withColumn(own_salt, F.explode(F.array(dealt))).withColumn(other_salt, F.explode(copied))
 
 
+def pair_table(spark: SparkSession, output_dir: str) -> Table:
+    """The audited corpus so far."""
+    return Table(spark, f"{output_dir}/corpus", "issue_id string, classified string, summary string")
+
+
 def start_label_join(
     labels: DataFrame,
     summaries: DataFrame,
@@ -44,7 +48,7 @@ def start_label_join(
     hot_summary_ids: Sequence[str] = (),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append every pair of a label and a summary to ``corpus``, whichever comes first and however much earlier.
+    """Append every pair of a label and a summary to ``pair_table``, however far apart the two arrive.
 
     Both sides stay in the join's state. The rows of the hot ids are salted, so that no state
     partition holds all of one; those lists have to stay the same across restarts.
@@ -55,8 +59,8 @@ def start_label_join(
         _salted(summaries, "summary_salt", hot_summary_ids, "label_salt", hot_label_ids),
         ["issue_id", "label_salt", "summary_salt"],
     )
-    writer = pairs.select("issue_id", "classified", "summary").writeStream.format("parquet")
-    return start(writer.option("path", f"{output_dir}/corpus"), output_dir, interval)
+    table = pair_table(labels.sparkSession, output_dir)
+    return start_batches(pairs.select("issue_id", "classified", "summary"), table, output_dir, interval)
 
 
 def _hot_ids(spark: SparkSession, data_dir: str, output_dir: str) -> list[list[str]]:
@@ -68,12 +72,14 @@ def _hot_ids(spark: SparkSession, data_dir: str, output_dir: str) -> list[list[s
     return list(table.read().first())
 
 
-def stream_join_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_join_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_table
+) -> DataFrame:
     """The audited corpus, from streaming labels and summaries independently."""
     folder = output_folder(spark, output_dir)
-    labels, summaries = (replay_table(spark, data_dir, name, folder) for name in JOINED_TABLES)
+    labels, summaries = (feed(spark, data_dir, name) for name in JOINED_TABLES)
     start_label_join(labels, summaries, folder, *_hot_ids(spark, data_dir, folder)).awaitTermination()
-    return spark.read.schema(PAIR_SCHEMA).parquet(f"{folder}/corpus")
+    return pair_table(spark, folder).read()
 
 
 def frequency_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -89,10 +95,12 @@ def start_term_frequencies(summaries: DataFrame, output_dir: str, interval: str
     return start_batches(documents, table, output_dir, interval, prepare=term_statistics)
 
 
-def stream_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_table
+) -> DataFrame:
     """The frequencies of the stems that occur in at least two summaries, from streaming the summary table."""
     folder = output_folder(spark, output_dir)
-    start_term_frequencies(replay_table(spark, data_dir, "issue_summaries", folder), folder).awaitTermination()
+    start_term_frequencies(feed(spark, data_dir, "issue_summaries"), folder).awaitTermination()
     return frequency_table(spark, folder).read().where(F.col("doc_count") >= MIN_DOCUMENTS)
 
 

@@ -21,7 +21,7 @@ from bugsift.plans.design import CHOSEN_BAYES
 from bugsift.plans.predictions import deployed_classifier
 from bugsift.sources.store import KeyedTable, Table
 from bugsift.sources.workspace import output_folder
-from bugsift.streaming.runner import replay_table, start_batches
+from bugsift.streaming.runner import Feed, start_batches, stream_table
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -87,25 +87,31 @@ def start_page_classification(
     return start_batches(_issue_titles(pages).dropDuplicates(["fetch_id"]), table, output_dir, interval, classify)
 
 
-def stream_page_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_page_summaries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_table
+) -> DataFrame:
     """Each issue's current summary, from streaming the crawler's log."""
     folder = output_folder(spark, output_dir)
-    start_page_summaries(replay_table(spark, data_dir, "issue_pages", folder), folder).awaitTermination()
+    start_page_summaries(feed(spark, data_dir, "issue_pages"), folder).awaitTermination()
     return summary_table(spark, folder).read()
 
 
-def stream_fetch_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fetch_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_table
+) -> DataFrame:
     """The crawl's good, empty, failed and late fetches per UTC hour, from streaming its log."""
     folder = output_folder(spark, output_dir)
-    start_fetch_outcomes(replay_table(spark, data_dir, "issue_pages", folder), folder).awaitTermination()
+    start_fetch_outcomes(feed(spark, data_dir, "issue_pages"), folder).awaitTermination()
     return outcome_table(spark, folder).read()
 
 
-def stream_classify_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_classify_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_table
+) -> DataFrame:
     """A saved naive Bayes model's verdict on every fetched issue page, from streaming the crawler's log."""
     folder = output_folder(spark, output_dir)
     classifier = deployed_classifier(spark, data_dir, CHOSEN_BAYES, folder)
-    pages = replay_table(spark, data_dir, "issue_pages", folder)
+    pages = feed(spark, data_dir, "issue_pages")
     start_page_classification(pages, classifier, folder).awaitTermination()
     return prediction_table(spark, folder).read()
 

@@ -17,10 +17,11 @@ from bugsift.plans.inputs import with_project
 from bugsift.plans.predictions import deployed_classifier
 from bugsift.plans.sheets import REJECTED_FILES
 from bugsift.runtime import run_concurrently
+from bugsift.sources.sheet_files import landed_sheets, watch_sheet_folder
 from bugsift.sources.store import KeyedTable, Table
-from bugsift.sources.uploads import rejected_uploads, upload_records
+from bugsift.sources.uploads import Sheets, UploadedSheets
 from bugsift.sources.workspace import cached, output_folder
-from bugsift.streaming.runner import batch_name, replay_table, start, start_batches
+from bugsift.streaming.runner import Feed, batch_name, start, start_batches, stream_table
 
 
 def class_count_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -35,25 +36,40 @@ def confusion_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/confusion_counts", schema, partial(sum_per_key, keys=["project"]))
 
 
-def start_sheet_intake(uploads: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Take in a stream of hand-labelled sheets, from ``watch_upload_folder`` or from the upload table.
+def _take_in(sheets: Sheets, number: int, output_dir: str) -> None:
+    spark = sheets.spark
+    with cached(sheets.records("hand", balanced=True)) as records:
+        complete = drop_incomplete(records, HAND_COLUMNS)
+        counted = with_project(complete).select("project", "classified", F.lit(1).cast("long").alias("row_count"))
+        outputs = {
+            class_count_table(spark, output_dir): counted,
+            Table(spark, f"{output_dir}/hand_labelled"): complete,
+            Table(spark, f"{output_dir}/incomplete_records"): incomplete_rows(records, HAND_COLUMNS),
+            Table(spark, f"{output_dir}/{REJECTED_FILES}"): sheets.rejected(),
+        }
+        run_concurrently(spark, lambda table: table.append(outputs[table], batch_name(number)), outputs)
+
+
+def start_folder_intake(
+    spark: SparkSession, folder: str, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
+    """Take in hand-labelled CSV files as they land in a folder.
 
     Complete records go to ``hand_labelled`` and into ``class_count_table``; the others go to
     ``incomplete_records``, and unusable sheets to ``rejected_files``.
     """
-    spark = uploads.sparkSession
-
-    def take_in(sheets: DataFrame, number: int) -> None:
-        with cached(upload_records(sheets, "hand", balanced=True)) as records:
-            complete = drop_incomplete(records, HAND_COLUMNS)
-            counted = with_project(complete).select("project", "classified", F.lit(1).alias("row_count"))
-            outputs = {
-                class_count_table(spark, output_dir): counted,
-                Table(spark, f"{output_dir}/hand_labelled"): complete,
-                Table(spark, f"{output_dir}/incomplete_records"): incomplete_rows(records, HAND_COLUMNS),
-                Table(spark, f"{output_dir}/{REJECTED_FILES}"): rejected_uploads(sheets),
-            }
-            run_concurrently(spark, lambda table: table.append(outputs[table], batch_name(number)), outputs)
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        _take_in(landed_sheets(batch, "hand"), number, output_dir)
+
+    return start(watch_sheet_folder(spark, folder).writeStream.foreachBatch(take_in), output_dir, interval)
+
+
+def start_upload_intake(uploads: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Like ``start_folder_intake``, for a stream of rows of the upload table."""
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        _take_in(UploadedSheets(batch), number, output_dir)
 
     return start(uploads.where(F.col("kind") == "hand").writeStream.foreachBatch(take_in), output_dir, interval)
 
@@ -71,21 +87,25 @@ def start_model_monitoring(
     return start_batches(complete.select("project", "label", "summary"), table, output_dir, interval, outcomes)
 
 
-def stream_hand_label_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hand_label_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_table
+) -> DataFrame:
     """The hand-labelled records per project and class, from streaming the uploaded sheets."""
     folder = output_folder(spark, output_dir)
-    start_sheet_intake(replay_table(spark, data_dir, "csv_uploads", folder), folder).awaitTermination()
+    start_upload_intake(feed(spark, data_dir, "csv_uploads"), folder).awaitTermination()
     return class_count_table(spark, folder).read()
 
 
-def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_model_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_table
+) -> DataFrame:
     """How a model trained on audited issues fares per project, from streaming the hand labels.
 
     Falling figures mean that new issues have drifted away from the training data.
     """
     folder = output_folder(spark, output_dir)
     classifier = deployed_classifier(spark, data_dir, AUDITED_BAYES, folder)
-    hand_labelled = replay_table(spark, data_dir, "hand_labelled", folder)
+    hand_labelled = feed(spark, data_dir, "hand_labelled")
     start_model_monitoring(hand_labelled, classifier, folder).awaitTermination()
     return with_ratios(confusion_table(spark, folder).read())
 

@@ -8,34 +8,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bugsift.sources.paths import literal, locate
 from bugsift.sources.store import Table
-from bugsift.sources.tables import ANY_FILE_AGE, SCHEMAS, read_table, table_path
+from bugsift.sources.tables import ANY_FILE_AGE, SCHEMAS, table_path
 
-REPLAY_BATCHES = 3
-MAX_ROWS_PER_FILE = 20_000
+# Gives the named table of a data folder as a stream.
+Feed = Callable[[SparkSession, str, str], DataFrame]
+
+CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, output_dir: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """A stored table as a stream that arrives over several batches.
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table as a stream of its files, read where they lie. A restart picks up those added since.
 
-    A table of many files is streamed where it lies. Files are the unit of a batch, so a table of
-    too few is first copied, unchanged, into smaller ones under ``landing``.
+    The files that are there arrive in about ``CATCH_UP_BATCHES`` batches, so a stop loses little work.
     """
-    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    files = len(rows.inputFiles())
-    landing = Table(spark, f"{output_dir}/landing/{name}", SCHEMAS[name])
-    if files < max(batches, 2) and not landing.exists():
-        rows_per_file = min(math.ceil(rows.count() / batches), MAX_ROWS_PER_FILE)
-        with landing.writing() as folder:
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    if landing.exists():
-        path, files = landing.folders()[0], len(landing.read().inputFiles())
-    files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)
+    path = table_path(data_dir, name)
+    files, location = locate(spark, path)
+    files_per_batch = math.ceil(files.getContentSummary(location).getFileCount() / CATCH_UP_BATCHES)
+    limits = {"maxFilesPerTrigger": min(max(files_per_batch, 1), MAX_FILES_PER_BATCH), "maxFileAge": ANY_FILE_AGE}
+    # A file stream takes a folder or a pattern. This pattern matches just the table, also if that is one file.
+    return spark.readStream.schema(SCHEMAS[name]).options(**limits).parquet(f"{literal(path[:-1])}[{path[-1]}]")
 
 
 def batch_name(number: int) -> str:

@@ -159,14 +159,44 @@ def _curve(scored, by):
         yield threshold, int(called.sum()), int((1 - called).sum())
 
 
+def pr_area(scored, by):
+    if not (bugs := sum(item.row.label for item in scored)) or not _finite(scored):
+        return None
+    recalls, precisions = zip(*((tp / bugs, tp / (tp + fp)) for _, tp, fp in _curve(scored, by)))
+    return float(np.trapezoid([precisions[0], *precisions], [0, *recalls]))
+
+
 def area_under_pr(tables):
     for key in EXPERIMENTS:
         scored = held_out(tables, *key)
-        bugs, areas = sum(item.row.label for item in scored), [None, None]
-        for number, by in enumerate(("score", "margin") if bugs else ()):
-            recalls, precisions = zip(*((tp / bugs, tp / (tp + fp)) for _, tp, fp in _curve(scored, by)))
-            areas[number] = float(np.trapezoid([precisions[0], *precisions], [0, *recalls]))
-        yield *key, bugs, *areas
+        yield *key, sum(item.row.label for item in scored), pr_area(scored, "score"), pr_area(scored, "margin")
+
+
+def tune_by_metric_and_folds(tables):
+    rows, check = divide(sides(tables)[0], 4444)
+
+    @cache
+    def scored(smoothing, folds, number):
+        train = [row for row in rows if fold(row, folds) != number]
+        test = check if number is None else [row for row in rows if fold(row, folds) == number]
+        return Model(train, model(tables).terms, smoothing=smoothing).score(test)
+
+    for area, by, folds in itertools.product((auc, pr_area), ("score", "margin"), (3, 5)):
+        areas = {value: [area(scored(value, folds, number), by) for number in range(folds)] for value in SMOOTHINGS}
+        means = {value: sum(own) / folds for value, own in areas.items() if None not in own}
+        best = max(means, key=lambda value: round(means[value], 9), default=None)
+        metric = f"{area.__name__}_{by}".removesuffix("_score")
+        for candidate, value in enumerate(SMOOTHINGS, start=1):
+            checked = area(scored(value, folds, None), by) if value == best else None
+            yield metric, folds, candidate, value, means.get(value), value == best, checked
+
+
+def retrain_from_crawl(tables):
+    merged = combine(tables["issue_labels"], pages.merge_harvested_summaries(tables), tables["hand_labelled"])
+    new_train, test = divide(merged, SEEDS["complete"])
+    for name, train in (("earlier", sides(tables)[0]), ("retrained", new_train)):
+        scored = Model(train).score(test)
+        yield name, len(train), len(vocabulary(train)), *report(scored), auc(scored, "score"), auc(scored, "margin")
 
 
 def roc_curve(tables):
@@ -184,9 +214,9 @@ def score_calibration(tables):
 
 def suspect_hand_labels(tables):
     scored = model(tables, "old").score(row for row in build_corpus(tables) if row.origin == "hand")
-    for (item, *repeats) in grouped(scored, lambda item: (*item.row[:3], item.row.stems)).values():
+    for (item, *repeats) in grouped(scored, lambda item: item.row).values():
         if item.prediction != item.row.label and abs(item.margin) >= 3:
-            yield item.row.issue_id, item.row.classified, item.margin, 1 + len(repeats)
+            yield item.row.issue_id, item.row.summary, item.row.classified, item.margin, 1 + len(repeats)
 
 
 def metrics_by_project(tables):

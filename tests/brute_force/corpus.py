@@ -89,8 +89,8 @@ def sides(tables, corpus="complete"):
     return divide(held_by(build_corpus(tables), corpus), SEEDS[corpus])
 
 
-def fold(row):
-    return int(3 * draw(row, 3))
+def fold(row, folds=3):
+    return int(folds * draw(row, 3))
 
 
 def vocabulary(documents, min_df=2, max_df_percent=100, max_size=262_144):

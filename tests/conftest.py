@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
 from bugsift.session import build_session
 from tests.odd_tables import build_odd_tables
-from tests.support import Tables, write_tables
+from tests.support import Tables, stored_tables, write_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -47,11 +45,11 @@ def tables(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFact
     if chosen == "empty":
         return request.getfixturevalue("empty_tables")
     if chosen:
-        return Tables(os.path.join(os.environ["TEST_DATA_DIR"], chosen))
+        return stored_tables(chosen)
     return write_tables(tmp_path_factory.mktemp("odd"), **build_odd_tables())
 
 
 @pytest.fixture(scope="session")
 def sample_tables() -> Tables:
     """Tables that are large enough to learn from."""
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return stored_tables("sf0.01")

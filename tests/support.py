@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from bugsift.sources.tables import SCHEMAS, table_path
 
@@ -35,6 +38,13 @@ class Tables:
         return tuples(pq.read_table(table_path(self.folder, name)))
 
 
+def stored_tables(name: str) -> Tables:
+    """One of the folders of sample tables."""
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Tables(os.path.join(root, name))
+
+
 def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
     fields = [field.split() for field in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
@@ -69,6 +79,16 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted)
 
 
+def assert_schema(actual: pa.Table, expected: str) -> None:
+    """Check a result's column names and types, in order, against a list such as ``"term string, n bigint"``."""
+    fields = from_arrow_schema(actual.schema)
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields) == expected
+
+
+def largest_partition(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def run_ahead(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
     """Call ``run`` for the ``name`` of each selected test of a module, several at a time.
 

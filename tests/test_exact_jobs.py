@@ -4,7 +4,8 @@ import pytest
 
 from bugsift.jobs import all_jobs
 from tests.brute_force import bayes, corpus, pages, sheets, text
-from tests.support import assert_rows, run_ahead
+from tests.result_schemas import RESULT_SCHEMAS
+from tests.support import assert_rows, assert_schema, run_ahead
 
 JOBS = all_jobs()
 EXPECTED = {
@@ -22,4 +23,9 @@ def results(request, spark, tables):
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_job_matches_brute_force(results, tables, name):
+    assert_schema(results[name].result(), RESULT_SCHEMAS[name])
     assert_rows(results[name].result(), EXPECTED[name](tables))
+
+
+def test_every_job_has_promised_columns():
+    assert sorted(RESULT_SCHEMAS) == sorted(JOBS)

@@ -1,6 +1,7 @@
 """The sparse forest against a dense recursive one, and its independence of how the work is divided."""
 
 import hashlib
+import itertools
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bugsift.models import forest, trees
 from bugsift.models.forest import RandomForest
-from bugsift.models.study import Fit, Target
+from bugsift.models.study import Fit, Study, Target
 from bugsift.plans.design import TEST_SIDE, TRAIN_SIDE
 from bugsift.plans.inputs import open_study
 from tests.support import assert_rows
@@ -31,8 +32,11 @@ def models(study):
 
 
 def dense_bins(study, part, grown):
-    key = F.xxhash64("issue_id", "label", F.unwrap_udt("l1")["indices"], F.lit(LARGE.learner.seed).cast("long"))
-    rows = study.vectors.where(part.condition()).withColumn("key", key).collect()
+    vectors = study.vectors.where(part.condition()).withColumn("vector", F.unwrap_udt("l1")).select("*", "vector.*")
+    rows = vectors.withColumn("key", forest.document_key(F.lit(LARGE.learner.seed).cast("long")))
+    if part == TRAIN_SIDE:
+        rows = rows.groupBy("key", "label").agg(F.first("l1").alias("l1"), F.sum("copies").alias("copies"))
+    rows = rows.collect()
     return rows, np.searchsorted(grown.edges, [row.l1.toArray() for row in rows])
 
 
@@ -49,11 +53,16 @@ def impurity_fall(weights, labels, above):
     return impurity(weights, labels) - impurity(weights * above, labels) - impurity(weights * ~above, labels)
 
 
-def dense_tree(train, labels, weights, test, candidates, gains):
+def drawn_terms(grown, key, depth):
+    terms = np.arange(grown.term_count)
+    return terms[trees.is_candidate(trees.factors(key, depth), trees.factors(terms, depth), grown.candidate_share)]
+
+
+def dense_tree(grown, train, labels, weights, test, gains, key, depth=1):
     """The test rows' bug shares under a tree that tries every threshold of every candidate term."""
     options = [
         (round(impurity_fall(weights, labels, above), 9), -term, -threshold)
-        for term in (candidates[0] if candidates else [])
+        for term in (drawn_terms(grown, key, depth) if depth <= grown.fit.learner.max_depth else [])
         for threshold in range(1, train.max() + 1)
         if 0 < weights @ (above := train[:, term] >= threshold) < weights.sum()
     ]
@@ -62,7 +71,8 @@ def dense_tree(train, labels, weights, test, candidates, gains):
         return np.full(len(test), np.average(labels, weights=weights))
     gains[-term] += gain
     above = train[:, -term] >= -threshold
-    sides = [dense_tree(train, labels, weights * side, test, candidates[1:], gains) for side in (above, ~above)]
+    children = (above, trees.mix(key, 2 * depth + 1)), (~above, key)
+    sides = [dense_tree(grown, train, labels, weights * side, test, gains, own, depth + 1) for side, own in children]
     return np.where(test[:, -term] >= -threshold, *sides)
 
 
@@ -71,10 +81,9 @@ def test_probabilities_and_importances_equal_those_of_dense_trees(study, models)
     (train_rows, train), (test_rows, test) = (dense_bins(study, part, grown) for part in (TRAIN_SIDE, TEST_SIDE))
     keys, copies, labels = (np.array([row[name] for row in train_rows]) for name in ("key", "copies", "label"))
     weights = trees.bootstrap(keys, copies, learner.num_trees).astype(float)
-    candidates = [grown.candidates(grown.leaves, depth + 1) for depth in range(learner.max_depth)]
     gains = np.zeros((learner.num_trees, grown.term_count))
     shares = [
-        dense_tree(train, labels, weights[tree], test, [level[tree] for level in candidates], gains[tree])
+        dense_tree(grown, train, labels, weights[tree], test, gains[tree], grown.leaves["key"][[tree]])
         for tree in range(learner.num_trees)
     ]
     assert grown.leaves["depth"].max() == learner.max_depth
@@ -84,7 +93,8 @@ def test_probabilities_and_importances_equal_those_of_dense_trees(study, models)
 
 def test_a_cut_of_a_large_forest_equals_the_small_one_grown_alone_in_pieces(study, models, monkeypatch):
     expected = probabilities(study, models, 1).collect()
-    monkeypatch.setattr(forest, "MAX_BROADCAST_LEAVES", 10)
+    monkeypatch.setattr(forest, "MAX_BROADCAST_LEAVES", 3)
+    monkeypatch.setattr(forest, "LEVELS_BETWEEN_SAVES", 2)
     monkeypatch.setattr(forest, "MIN_ROWS_PER_TASK", 10)
     monkeypatch.setattr(forest, "MAX_TASKS_PER_LEAF", 1)
     alone = RandomForest.fit_all(study, [SMALL])
@@ -93,6 +103,39 @@ def test_a_cut_of_a_large_forest_equals_the_small_one_grown_alone_in_pieces(stud
     assert_rows(probabilities(study, alone, 0), expected)
 
 
+def test_nodes_draw_their_terms_independently(models):
+    grown = replace(models.grown[0], term_count=10_000)
+    drawn = [set(drawn_terms(grown, np.array([key]), depth)) for key in range(100) for depth in (1, 2)]
+    assert np.mean(list(map(len, drawn))) == pytest.approx(100, rel=0.03)
+    overlaps = [len(one & other) for one, other in itertools.combinations(drawn, 2)]
+    assert np.mean(overlaps) == pytest.approx(1, rel=0.1) and max(overlaps) < 25
+
+
+def test_equal_rows_and_one_row_of_as_many_copies_give_the_same_forest(study):
+    others = study.rows(TRAIN_SIDE).drop("text_key")
+    one = others.orderBy(*others.columns).limit(1).withColumns({"issue_id": F.lit("AB-0"), "copies": F.lit(1)})
+    repeats = one.withColumn("copies", F.explode(F.array_repeat("copies", 1000))), one.withColumn("copies", F.lit(1000))
+    grown = []
+    for rows in repeats:
+        with Study(others.union(rows)) as repeated:
+            grown.append(RandomForest.fit_all(repeated, [SMALL]).leaves(0))
+    assert grown[0].tolist() == grown[1].tolist()
+    roots = grown[0][: SMALL.learner.num_trees]
+    assert roots["bugs"] + roots["nugs"] == pytest.approx(study.size(TRAIN_SIDE).documents + 1000, rel=0.12)
+
+
+def test_max_draws_bounds_a_tree(study):
+    leaves = RandomForest.fit_all(study, [Fit(RandomForest(num_trees=20, max_depth=2, max_draws=30))]).leaves(0)
+    assert np.mean(leaves["bugs"][:20] + leaves["nugs"][:20]) == pytest.approx(30, rel=0.15)
+
+
+def test_bins_hold_equal_weights_of_all_values_or_one_value_each():
+    assert forest.quantile_edges([(value, value, 1) for value in range(1, 101)], 4).tolist() == [0, 25.5, 50.5, 75.5]
+    skewed = [(1, 1, 1000), *((value, value, 1) for value in range(2, 12))]
+    assert forest.quantile_edges(skewed, 3).tolist() == [0, 1.5, 6.5]
+    assert forest.quantile_edges([(1, 1, 1), (2, 2, 1), (3, 3, 1000)], 3).tolist() == [0, 1.5, 2.5]
+
+
 def test_the_number_of_bins_reaches_the_forest(models):
     assert [len(grown.edges) + 1 for grown in models.grown] == [5, 2]
     assert models.leaves(0)["bin"].max() > models.leaves(2)["bin"].max() == 1

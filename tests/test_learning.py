@@ -4,22 +4,34 @@ import itertools
 from collections import Counter
 
 import pytest
+from pyspark.sql import Row
 
 from bugsift.jobs import all_jobs
+from bugsift.models import experiments
+from bugsift.models.classifier import Classifier
+from bugsift.models.forest import RandomForest
+from bugsift.models.naive_bayes import NaiveBayes
+from bugsift.models.study import Fit
+from bugsift.models.svm import LinearSvm
+from bugsift.models.tuning import GridSearch, cross_validate, grid
 from bugsift.plans import end_to_end
+from bugsift.plans.design import CHECK_ROWS, TUNING_ROWS
+from bugsift.plans.inputs import open_study
 from bugsift.sources.store import Table
 from tests.brute_force import bayes, corpus, sheets
-from tests.support import assert_rows, run_ahead
+from tests.result_schemas import RESULT_SCHEMAS
+from tests.support import assert_rows, assert_schema, run_ahead
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, sample_tables):
-    return run_ahead(request, lambda name: all_jobs()[name](spark, sample_tables.folder).collect())
+    return run_ahead(request, lambda name: all_jobs()[name](spark, sample_tables.folder).toArrow())
 
 
 @pytest.fixture
 def rows(results, name):
-    return sorted(results[name].result())
+    assert_schema(results[name].result(), RESULT_SCHEMAS[name])
+    return sorted(Row(**row) for row in results[name].result().to_pylist())
 
 
 def assert_consistent(row, train, test):
@@ -96,7 +108,9 @@ def test_model_agreement(rows, sample_tables):
 def test_tune_random_forest(rows, sample_tables):
     assert [row[:3] for row in rows] == list(itertools.product((30, 40, 50, 60), (20, 30), (30, 35, 40)))
     assert {row.cv_rows for row in rows} == {len(corpus.divide(corpus.sides(sample_tables)[0], 4444)[0])}
-    assert len({row.mean_auc for row in rows}) >= 8
+    for varied in range(3):
+        same_otherwise = corpus.grouped(rows, lambda row: row[:varied] + row[varied + 1 : 3]).values()
+        assert any(len({row.mean_auc for row in group}) > 1 for group in same_otherwise)
     assert_one_winner(rows, "check_auc")
 
 
@@ -107,8 +121,63 @@ def test_tune_linear_svm(rows):
     assert_one_winner(rows, "test_auc")
 
 
-def test_the_whole_study_runs_once_and_is_not_repeated(spark, tables, tmp_path):
+@pytest.mark.parametrize("name", ["label_with_tuned_winner"])
+def test_new_issues_get_the_label_of_the_best_tuned_model(rows, sample_tables):
+    assert [row[:2] for row in rows] == sorted(row[:2] for row in bayes.score_new_issues(sample_tables))
+    (best,) = (row for row in bayes.tune_naive_bayes(sample_tables) if row[3])
+    tuning_rows = corpus.divide(corpus.sides(sample_tables)[0], 4444)[0]
+    tuned = bayes.Model(tuning_rows, bayes.model(sample_tables).terms, smoothing=best[1])
+    scored = tuned.score(corpus.Document("", "", "", row.summary) for row in rows)
+    assert [row.bayes_margin for row in rows] == pytest.approx([item.margin for item in scored], abs=2e-6)
+    for column in ("forest_probability", "svm_margin"):
+        assert bayes.pair_share((item.prediction, row[column]) for item, row in zip(scored, rows)) > 0.75
+
+    ((bayes_f1, forest_f1, svm_f1, chosen),) = {row[5:9] for row in rows}
+    f1s = {"linear_svm": svm_f1, "naive_bayes": bayes_f1, "random_forest": forest_f1}
+    assert bayes_f1 == pytest.approx(best[-2]) and chosen == max(f1s, key=f1s.get)
+    for row in rows:
+        votes = dict(zip(f1s, (row.svm_margin > 0, row.bayes_margin > 0, row.forest_probability > 0.5)))
+        assert row.suggested == ("BUG" if votes[chosen] else "NUG")
+
+
+@pytest.mark.parametrize("learner", [NaiveBayes(0.5), RandomForest(4, 3), LinearSvm(0.1, 5)], ids=repr)
+def test_a_loaded_classifier_scores_any_table_as_the_fitted_model_does(spark, tables, tmp_path, learner):
+    fit, path = Fit(learner, "l1"), f"{tmp_path}/model[1]"
+    with open_study(spark, tables.folder, keep=["summary"]) as study:
+        Classifier.train(study, fit, path)
+        predictions = experiments.predict(study, [fit.tested_on()], keep=["summary"]).collect()
+    verdicts = {row.summary: (row.score, row.margin, row.prediction) for row in predictions}
+    issues = [(summary, "mine") for summary in verdicts] * 2
+    scored = Classifier.load(spark, path).score(spark.createDataFrame(issues, "summary string, counts string"))
+    assert_rows(scored, [(*issue, *verdicts[issue[0]]) for issue in issues])
+
+
+def test_a_forest_is_tuned_by_precision_recall_area_over_five_folds(spark, tables):
+    search = GridSearch(grid(RandomForest(8), max_depth=(0, 4)), "counts", TUNING_ROWS, metric="pr_area", folds=5)
+    with open_study(spark, tables.folder, tuning=True, fold_counts=[5]) as study:
+        stumps, deeper = sorted(cross_validate(study, [search], [CHECK_ROWS])[0].collect())
+    folds = corpus.grouped(corpus.divide(corpus.sides(tables)[0], 4444)[0], lambda row: corpus.fold(row, 5))
+    for number, members in folds.items():
+        assert stumps[f"pr_area_fold{number}"] == pytest.approx(sum(row.label for row in members) / len(members))
+    assert deeper.is_best and deeper.mean_pr_area > stumps.mean_pr_area and stumps.check_pr_area is None
+
+
+def test_the_whole_study_goes_on_after_a_stop_and_repeats_nothing(spark, tables, tmp_path, monkeypatch):
+    finished, svm_fits, measure = [], itertools.count(), experiments.measure
+
+    def stop_at_the_seventh_svm(study, group):
+        if group[0].fit.learner.name == "linear_svm" and next(svm_fits) == 6:
+            raise InterruptedError
+        finished.extend(group)
+        return measure(study, group)
+
+    monkeypatch.setattr(experiments, "measure", stop_at_the_seventh_svm)
+    with pytest.raises(InterruptedError):
+        end_to_end.run_study_from_files(spark, tables.folder, str(tmp_path))
+    assert 6 <= Table(spark, f"{tmp_path}/experiments/linear_svm").read().count() < 25
+
     rows = end_to_end.run_study_from_files(spark, tables.folder, str(tmp_path)).collect()
+    assert len(finished) == len(set(finished))
     assert len({row[:4] for row in rows}) == len(rows)
     assert Counter(row.setting for row in rows) == {"default": 10, "deep": 4, "tuned": 3}
     for row in rows:
@@ -121,5 +190,7 @@ def test_the_whole_study_runs_once_and_is_not_repeated(spark, tables, tmp_path):
     assert Table(spark, f"{tmp_path}/winners").read().count() == 3
 
     recorded = sorted(tmp_path.glob("experiments/*/*"))
-    assert_rows(end_to_end.run_study_from_files(spark, tables.folder, str(tmp_path)), rows)
+    again = end_to_end.run_study_from_files(spark, tables.folder, str(tmp_path)).toArrow()
+    assert_schema(again, RESULT_SCHEMAS["run_study_from_files"])
+    assert_rows(again, rows)
     assert sorted(tmp_path.glob("experiments/*/*")) == recorded

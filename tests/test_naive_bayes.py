@@ -1,5 +1,8 @@
 """Naive Bayes against MLlib's, and the paths that only a vocabulary at its size limit takes."""
 
+import random
+from dataclasses import replace
+
 import pytest
 from pyspark.ml import classification
 from pyspark.ml.feature import CountVectorizer, Normalizer
@@ -10,16 +13,17 @@ from bugsift.models.naive_bayes import NaiveBayes
 from bugsift.models.study import Fit, Study
 from bugsift.models.transfer import leave_one_project_out
 from bugsift.models.tuning import grid
-from bugsift.operators import relational
+from bugsift.operators import relational, skew
 from bugsift.operators.expansion import expand_copies
 from bugsift.operators.metrics import OUTCOMES, RATIOS
 from bugsift.plans.design import BAYES_SEARCH, TEST_SIDE, TRAIN_SIDE
+from bugsift.plans.evaluation import classify_issue_categories
 from bugsift.plans.inputs import open_study, read_corpus, stemmed_corpus
 from bugsift.plans.predictions import naive_bayes_predictions
 from bugsift.sources.store import Table
 from bugsift.sources.workspace import cached
 from tests.brute_force import bayes, corpus
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, settings, write_tables
 
 
 def test_scores_equal_those_of_an_mllib_pipeline(spark, tables):
@@ -35,10 +39,22 @@ def test_scores_equal_those_of_an_mllib_pipeline(spark, tables):
         assert_rows(scored.select("score_bug", "score_nug"), expected.collect())
 
 
-def test_a_model_too_large_to_broadcast_scores_the_same(spark, tables, monkeypatch):
+@pytest.mark.parametrize("job", [naive_bayes_predictions, classify_issue_categories])
+def test_a_model_too_large_to_broadcast_scores_the_same(spark, tables, monkeypatch, job):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(skew, "shuffle_width", lambda _: 10_000)
     monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_rows(naive_bayes_predictions(spark, tables.folder), bayes.naive_bayes_predictions(tables))
+        assert_rows(job(spark, tables.folder), getattr(bayes, job.__name__)(tables))
+
+
+def test_over_a_thousand_categories(spark, tmp_path):
+    chance = random.Random(0)
+    words = ["".join(chance.choices("bcdfgk", k=5)) for _ in range(200)]
+    labels = [(f"AB-{number}", f"class {number % 1200}", None) for number in range(3000)]
+    summaries = [(row[0], " ".join(chance.choices(words, k=chance.randrange(5))), None) for row in labels]
+    tables = write_tables(tmp_path, issue_labels=labels + labels[:90], issue_summaries=summaries)
+    assert_rows(classify_issue_categories(spark, tables.folder), bayes.classify_issue_categories(tables))
 
 
 def test_the_vocabulary_is_cut_by_frequency_and_then_by_term(spark, tables):
@@ -71,3 +87,5 @@ def test_a_grid_rejects_unknown_and_invalid_parameters():
         grid(NaiveBayes(), smothing=[1.0])
     with pytest.raises(ValueError):
         grid(NaiveBayes(), smoothing=[-1.0])
+    with pytest.raises(ValueError):
+        replace(BAYES_SEARCH, metric="luck")

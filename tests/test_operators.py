@@ -12,7 +12,7 @@ from bugsift.operators.expansion import expand_copies
 from bugsift.operators.metrics import confusion_counts, metrics_report, pr_areas, with_ratios
 from bugsift.operators.ordering import index_rows, running_totals, top_copies_per_group, top_per_group
 from bugsift.operators.pages import issue_id_range
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, largest_partition, settings
 
 PREDICTIONS = "part string, label int, prediction int, score double, copies bigint"
 
@@ -23,10 +23,6 @@ def many_partitions(spark):
         yield
 
 
-def largest_partition(rows):
-    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-
-
 def test_a_wide_range_is_expanded_in_full_by_many_tasks(spark):
     ranges = spark.createDataFrame([(1, "AB", -3, 799_998)], ["range_id", "project", "first_no", "end_no"])
     issues = issue_id_range(ranges)

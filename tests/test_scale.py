@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from bugsift.jobs import all_jobs
-from bugsift.operators import skew
+from bugsift.operators import relational, skew, vocabulary
 from bugsift.operators.pages import found_summaries
 from bugsift.operators.skew import hot_keys, lookup_join, spread
-from bugsift.plans.corpus import class_counts
+from bugsift.operators.vocabulary import join_terms
+from bugsift.plans.corpus import class_counts, split_corpus
 from bugsift.plans.evaluation import evaluate_naive_bayes
 from bugsift.plans.inputs import requested_issues
 from bugsift.sources.tables import read_table
-from tests.support import assert_rows, settings, write_tables
+from tests.brute_force import corpus
+from tests.support import assert_rows, largest_partition, settings, write_tables
 from tests.test_exact_jobs import EXPECTED
 
 JOBS = all_jobs()
@@ -72,6 +74,42 @@ def test_billions_of_pairs_of_one_issue_are_counted_without_being_formed(spark,
     assert_rows(old, [("old", "BUG", 4_500_000_000, 0.9), ("old", "NUG", 500_000_000, 0.1)])
     for row in evaluate_naive_bayes(spark, tables.folder).collect():
         assert row.train_rows + row.tp + row.tn + row.fp + row.fn == 5_000_000_000
+    sizes = {1: 4_500_000_000, 0: 500_000_000}
+    terms = [(label, term, size, 2 * size) for label, size in sizes.items() for term in ("crash", "save")]
+    assert_rows(JOBS["approx_frequent_terms"](spark, tables.folder), terms)
+    lengths = [("audited", label, pct, size, 2) for label, size in sizes.items() for pct in (25, 50, 75, 90, 99)]
+    assert_rows(JOBS["approx_length_quantiles"](spark, tables.folder), lengths)
+
+
+def test_billions_of_test_pairs_are_ranked_without_being_formed(spark, tmp_path):
+    tested = next(f"AB-{n}" for n in range(99) if corpus.divide([corpus.Document(f"AB-{n}", "", "", "")], 1234)[1])
+    labels = [(tested, "BUG", None)] * 90_000 + [(tested, "RFE", None)] * 10_000
+    tables = write_tables(tmp_path, issue_labels=labels, issue_summaries=[(tested, "crash on save", None)] * 50_000)
+    areas = JOBS["approx_auc"](spark, tables.folder).where("corpus = 'complete'").drop("corpus", "features")
+    assert_rows(areas, [(5_000_000_000, 4_500_000_000, 0.5, 0.5)] * 2)
+
+
+def test_the_pairs_of_an_issue_with_many_labels_and_summaries_are_made_evenly(spark, tmp_path):
+    summaries = [("AB-1", f"crash {number}", None) for number in range(2000)]
+    tables = write_tables(tmp_path, issue_labels=[("AB-1", "BUG", None)] * 2000, issue_summaries=summaries)
+    rows = split_corpus(spark, tables.folder)
+    assert rows.count() == 8_000_000 and largest_partition(rows) <= 2 * 8_000_000 / 8
+
+
+def test_ordinary_issues_are_joined_once(spark, sample_tables, capsys):
+    plan = plan_of(split_corpus(spark, sample_tables.folder), capsys)
+    assert len(re.findall(r"\) \w+Join", plan)) == 1 and len(re.findall(r"\) Scan parquet", plan)) == 3
+
+
+def test_a_term_in_a_third_of_the_documents_is_weighed_in_place(spark, monkeypatch):
+    tokens = spark.range(0, 240_000, numPartitions=8).selectExpr("0 AS model", "string(if(id % 3 = 0, 0, id)) AS term")
+    weights = spark.range(200_000).selectExpr("0 AS model", "string(id) AS term", "id + 1 AS weight")
+    sums = F.count("*"), F.sum("weight")
+    expected = tokens.join(weights, ["model", "term"], "left").agg(*sums).collect()
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 1000)
+    with settings(spark, NO_AUTOMATIC_HELP):
+        joined = join_terms(tokens, weights, ["model"], 200_000)
+        assert joined.agg(*sums).collect() == expected and largest_partition(joined) < 25_000
 
 
 @pytest.mark.parametrize(
@@ -86,7 +124,8 @@ def test_pages_are_scanned_for_titles_once_and_never_shuffled(spark, tables, cap
 
 
 @pytest.mark.parametrize("name", ["fit_vocabulary", "top_terms_per_project", "approx_vocabulary_size"])
-def test_each_text_table_is_stemmed_once(spark, tables, capsys, name):
+def test_each_text_table_is_stemmed_once(spark, tables, capsys, monkeypatch, name):
+    monkeypatch.setattr(vocabulary, "checkpoint", lambda rows: rows)
     plan = plan_of(JOBS[name](spark, tables.folder), capsys)
     assert len(re.findall(r"\) ArrowEvalPython", plan)) == plan.count("lower(") == 2
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin|issue_type|row_index", plan)

@@ -2,26 +2,35 @@
 
 import csv
 import io
+import os
 import random
+import re
+import subprocess
+import sys
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bugsift.operators.relational import sum_per_key
 from bugsift.plans import corpus, end_to_end, features, harvest, sheets
+from bugsift.sources import paths, sheet_files, store
 from bugsift.sources.csv_files import read_csv, write_csv
+from bugsift.sources.sheet_files import SheetFiles
 from bugsift.sources.store import KeyedTable, Table
-from bugsift.sources.tables import read_table
-from bugsift.sources.uploads import LAYOUTS
+from bugsift.sources.tables import read_table, table_path
+from bugsift.sources.uploads import LAYOUTS, UploadedSheets
 from tests.brute_force import bayes as expected_bayes
 from tests.brute_force import corpus as expected_corpus
 from tests.brute_force import pages as expected_pages
 from tests.brute_force import sheets as expected_sheets
 from tests.odd_tables import START
-from tests.support import assert_rows, write_tables
+from tests.support import Tables, arrow_table, assert_rows, write_tables
+from tests.test_exact_jobs import EXPECTED, JOBS
 
 
 def awkward_texts(chance, count):
@@ -38,6 +47,28 @@ def sheet_rows(folder):
     return rows
 
 
+def as_folders(tables, root):
+    """Write each upload of a known kind to a file that is named by its id."""
+    folders = {kind: root / f"{kind} [files]" for kind in LAYOUTS}
+    for folder in folders.values():
+        folder.mkdir()
+    for upload_id, kind, _, _, content in tables["csv_uploads"]:
+        if kind in folders:
+            (folders[kind] / f"{upload_id} é+%.csv").write_bytes((content or "").encode())
+    return {kind: str(folder) for kind, folder in folders.items()}
+
+
+def assert_files_load_like_uploads(spark, tables, folders, output):
+    files = SheetFiles.at(spark, folders).files.collect()
+    ids = {row.upload_id: int(row.file_name.removesuffix(" é+%.csv")) for row in files}
+    loaded = sheets.load_csv_folders(spark, folders, output).collect()
+    assert Counter((ids[row[0]], *row[1:]) for row in loaded) == Counter(expected_sheets.load_csv_uploads(tables))
+    verdicts = [row[:2] for row in expected_sheets.validate_csv_uploads(tables) if row[0] in ids.values()]
+    rejected = Table(spark, f"{output}/rejected_files").read().collect()
+    reasons = sorted((ids[row.upload_id], row.reason) for row in rejected)
+    assert reasons == sorted(row for row in verdicts if row[1] != "ok")
+
+
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     table = Table(spark, str(tmp_path)).replace(spark.range(3))
     with pytest.raises(PySparkException):
@@ -65,10 +96,40 @@ def test_a_table_that_was_never_written(spark, tmp_path):
 
 def test_upserts_apply_once_and_survive_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", partial(sum_per_key, keys=["id"]), compact_after=2)
-    for batch in (1, 2, 2, 3, 3, 1, 4):
+    for batch in (1, 2, 2, 3, 3, 1, 4, 5, 6, 4, 7):
         table.append(spark.range(batch).withColumn("n", F.lit(1)), f"batch{batch}")
-    assert_rows(table.read(), [(0, 4), (1, 3), (2, 2), (3, 1)])
-    assert len(table.folders()) == 2
+    assert_rows(table.read(), [(key, 7 - key) for key in range(7)])
+    assert [spark.read.parquet(folder).where("id = 0").first().n for folder in table.folders()] == [4, 2, 1]
+    assert len(table.superseded()) == 4
+
+
+def test_a_late_batch_takes_no_more_file_operations_than_an_early_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_NOTED_FOLDERS", 8)
+    table, calls, locate = Table(spark, str(tmp_path)), [], paths.locate
+    monkeypatch.setattr(paths, "locate", lambda session, path: calls.append(path) or locate(session, path))
+    costs = []
+    for number in range(30):
+        calls.clear()
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch{number}")
+        costs.append((len(calls), any("*" in path for path in calls)))
+    assert set(costs[1:]) == {(costs[1][0], False)}
+    assert_rows(table.read(), [(number,) for number in range(30)])
+
+
+@pytest.mark.parametrize("lost", ["marker", "note"])
+def test_a_stop_in_mid_commit_neither_loses_nor_repeats_a_batch(spark, tmp_path, lost):
+    table = Table(spark, str(tmp_path)).append(spark.range(1), "first").append(spark.range(1, 2), "second")
+    if lost == "marker":
+        Path(table.folders()[-1], store.MARKER).unlink()
+    else:
+        paths.write_note(spark, f"{tmp_path}/{store.LATEST_NOTE}", table.commits()[0].name)
+    assert_rows(table.append(spark.range(1, 2), "second").append(spark.range(1), "first").read(), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("name", ["build_corpus", "write_summary_csv", "update_model_statistics", "retrain_from_crawl"])
+def test_folder_names_are_not_taken_for_patterns(spark, tables, tmp_path, name):
+    (tmp_path / "in {a}").symlink_to(tables.folder)
+    assert_rows(JOBS[name](spark, f"{tmp_path}/in {{a}}", f"{tmp_path}/run[1]"), EXPECTED[name](tables))
 
 
 def test_csv_round_trip_loses_no_text(spark, tmp_path):
@@ -87,7 +148,7 @@ def test_read_csv_takes_names_from_the_header(spark, tmp_path):
     assert_rows(loaded, rows)
 
 
-def test_random_sheets_are_read_as_python_reads_them(spark, tmp_path):
+def random_uploads():
     chance, uploads = random.Random(6), []
     for upload_id in range(150):
         kind, content = chance.choice(list(LAYOUTS)), io.StringIO()
@@ -98,11 +159,44 @@ def test_random_sheets_are_read_as_python_reads_them(spark, tmp_path):
         header = LAYOUTS[kind].header + chance.choice(["\n", "\r\n"])
         uploads.append((upload_id, kind, "random.csv", START, header + body))
     uploads.append((-1, "labels", "wide.csv", START, "ID,CLASSIFIED,TYPE\nAB-1,BUG,BUG" + ",surplus" * 30_000))
-    tables = write_tables(tmp_path, csv_uploads=uploads)
+    return uploads
+
+
+def test_random_sheets_are_read_as_python_reads_them(spark, tmp_path):
+    tables = write_tables(tmp_path, csv_uploads=random_uploads())
     assert_rows(sheets.load_csv_uploads(spark, tables.folder), expected_sheets.load_csv_uploads(tables))
     assert_rows(sheets.validate_csv_uploads(spark, tables.folder), expected_sheets.validate_csv_uploads(tables))
 
 
+def test_random_files_are_read_as_python_reads_them(spark, tmp_path):
+    uploads = [(*upload[:4], re.sub('\r(?=")', "\r.", upload[4])) for upload in random_uploads()]
+    tables = write_tables(tmp_path, csv_uploads=uploads)
+    assert_files_load_like_uploads(spark, tables, as_folders(tables, tmp_path), f"{tmp_path}/out")
+
+
+def test_in_a_file_only_a_last_value_loses_a_final_bare_carriage_return(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_bytes(b'ID,CLASSIFIED,TYPE\n"a\r","b\r\n","c\r"\n')
+    records = SheetFiles.at(spark, {"labels": str(tmp_path)}).records("labels")
+    assert_rows(records.select(*LAYOUTS["labels"].columns), [("a\r", "b\r\n", "c")])
+
+
+def test_folders_load_like_the_upload_table_and_each_file_once(spark, tables, tmp_path, monkeypatch):
+    folders = as_folders(tables, tmp_path)
+    sheets.load_csv_folders(spark, {"labels": folders["labels"]}, f"{tmp_path}/out")
+    monkeypatch.setattr(sheet_files, "MAX_SKIPPED_FILES", 3)
+    assert_files_load_like_uploads(spark, tables, folders, f"{tmp_path}/out")
+
+
+def test_a_sheet_of_200_megabytes_loads_in_a_heap_of_one_gigabyte(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    record = '7,AB-1,"two\nlines, ' + "padding " * 10 + '"\n'
+    (tmp_path / "in" / "large.csv").write_text(",ID,SUMMARY\n" + record * 2_000_000)
+    command = [sys.executable, "-m", "bugsift", "load", "--summaries", tmp_path / "in", "--output", tmp_path / "out"]
+    small = "--driver-memory 1g --master local[2] --conf spark.sql.shuffle.partitions=2 pyspark-shell"
+    subprocess.run(command, env=os.environ | {"PYSPARK_SUBMIT_ARGS": small}, cwd=Path(__file__).parents[1], check=True)
+    assert Table(spark, f"{tmp_path}/out/summaries").read().count() == 2_000_000
+
+
 def test_broken_quoting_stays_within_its_file(spark, tmp_path):
     # The first sheet is made up, and corrupted on purpose.
     contents = ['ID,CLASSIFIED,TYPE\nAB-1,"a"b,c\nAB-2,"never closed\n', "ID,CLASSIFIED,TYPE\nAB-3,BUG,BUG\n"]
@@ -128,8 +222,8 @@ def test_a_second_harvest_replaces_the_sheets(spark, tables, tmp_path):
 
 def test_no_upload_is_loaded_twice(spark, tables, tmp_path):
     uploads = read_table(spark, tables.folder, "csv_uploads")
-    sheets.load_uploads(uploads.where("upload_id < 9"), str(tmp_path))
-    assert_rows(sheets.load_uploads(uploads, str(tmp_path)), expected_sheets.load_csv_uploads(tables))
+    sheets.load_sheets(UploadedSheets(uploads.where("upload_id < 9")), str(tmp_path))
+    assert_rows(sheets.load_sheets(UploadedSheets(uploads), str(tmp_path)), expected_sheets.load_csv_uploads(tables))
     rejected = [row[:2] for row in expected_sheets.validate_csv_uploads(tables) if row[1] != "ok"]
     assert_rows(Table(spark, f"{tmp_path}/rejected_files").read().select("upload_id", "reason"), rejected)
 
@@ -137,8 +231,11 @@ def test_no_upload_is_loaded_twice(spark, tables, tmp_path):
 def test_label_uploads_merge_alike_late_and_twice(spark, tables, tmp_path):
     labels, uploads = (read_table(spark, tables.folder, name) for name in ("issue_labels", "csv_uploads"))
     for arrived in ("upload_id < 2", "upload_id >= 2", "upload_id != 1"):
-        merged = sheets.apply_label_uploads(labels, uploads.where(arrived), str(tmp_path))
+        merged = sheets.apply_label_sheets(labels, UploadedSheets(uploads.where(arrived)), str(tmp_path))
     assert_rows(merged, expected_sheets.merge_label_uploads(tables))
+    records = [(row[0], row[3], row[5]) for row in expected_sheets.load_csv_uploads(tables) if row[1] == "labels"]
+    rejects = Table(spark, f"{tmp_path}/rejected_records").read().select("upload_id", "issue_id", "classified")
+    assert_rows(rejects, [record for record in records if None in record])
 
 
 def test_merging_summaries_again_changes_no_text(spark, tables, tmp_path):
@@ -157,6 +254,19 @@ def test_model_statistics_take_each_batch_once(spark, tables, tmp_path):
     assert_rows(stored, [(label, len(rows)) for label, rows in classes.items()])
 
 
+def test_model_statistics_follow_the_hand_table_and_keep_the_audited_share(spark, tables, tmp_path):
+    audited, hand = {name: tables[name] for name in ("issue_labels", "issue_summaries")}, tables["hand_labelled"]
+    folder = write_tables(tmp_path / "in", **audited).folder
+    for rows in (hand[:40], hand, hand[:40]):
+        pq.write_table(arrow_table("hand_labelled", rows), table_path(folder, "hand_labelled"))
+        merged = features.update_model_statistics(spark, folder, f"{tmp_path}/out")
+        assert_rows(merged, expected_corpus.update_model_statistics(Tables(folder)))
+    assert len(Table(spark, f"{tmp_path}/out/shares/audited").commits()) == 1
+    changed = write_tables(tmp_path / "in", **audited | {"issue_labels": audited["issue_labels"][:50]})
+    merged = features.update_model_statistics(spark, folder, f"{tmp_path}/out")
+    assert_rows(merged, expected_corpus.update_model_statistics(changed))
+
+
 def test_the_old_corpus_is_a_partition_of_the_stored_one(spark, tables, tmp_path):
     corpus.build_corpus(spark, tables.folder, str(tmp_path))
     (folder,) = Table(spark, f"{tmp_path}/corpus").folders()
@@ -164,13 +274,14 @@ def test_the_old_corpus_is_a_partition_of_the_stored_one(spark, tables, tmp_path
 
 
 def test_folders_of_files_give_the_same_classifier_as_the_upload_table(spark, tables, tmp_path):
-    for upload_id, kind, _, _, content in tables["csv_uploads"]:
-        (tmp_path / f"{kind} files").mkdir(exist_ok=True)
-        (tmp_path / f"{kind} files" / f"{upload_id}.csv").write_bytes((content or "").encode())
-    folders = {kind: f"{tmp_path}/{kind} files" for kind in LAYOUTS}
-    report = end_to_end.classify_csv_folders(spark, folders, f"{tmp_path}/out")
+    report = end_to_end.classify_csv_folders(spark, as_folders(tables, tmp_path), f"{tmp_path}/out")
     assert_rows(report, expected_bayes.classify_csv_files(tables))
     kinds = {upload[0]: upload[1] for upload in tables["csv_uploads"]}
     verdicts = [row[:2] for row in expected_sheets.validate_csv_uploads(tables) if kinds[row[0]] in LAYOUTS]
     rejected = Table(spark, f"{tmp_path}/out/rejected_files").read().select("file_name", "reason")
-    assert_rows(rejected, [(f"{upload_id}.csv", verdict) for upload_id, verdict in verdicts if verdict != "ok"])
+    assert_rows(rejected, [(f"{upload_id} é+%.csv", verdict) for upload_id, verdict in verdicts if verdict != "ok"])
+
+
+def test_folders_of_files_give_the_same_corpus_as_the_upload_table(spark, tables, tmp_path):
+    built = corpus.corpus_from_csv_folders(spark, as_folders(tables, tmp_path), f"{tmp_path}/out")
+    assert_rows(built, expected_sheets.corpus_from_csv_files(tables))

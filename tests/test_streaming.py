@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moment and started again."""
 
+import itertools
 import os
 from pathlib import Path
 
@@ -7,15 +8,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from bugsift.sources.store import Table
-from bugsift.sources.tables import SCHEMAS
-from bugsift.sources.uploads import watch_upload_folder
-from bugsift.streaming.corpus import start_label_join
-from bugsift.streaming.hand_labels import class_count_table, start_sheet_intake
-from bugsift.streaming.runner import replay_table, start
+from bugsift.sources.tables import SCHEMAS, table_path
+from bugsift.streaming.corpus import pair_table, start_label_join
+from bugsift.streaming.hand_labels import class_count_table, start_folder_intake
+from bugsift.streaming.runner import start, stream_table
 from tests.support import arrow_table, assert_rows, run_ahead
 from tests.test_exact_jobs import EXPECTED, JOBS
 
 
+def deliver(folder: Path, name: str, number: int, rows: list[tuple]) -> None:
+    """Add a file to a table."""
+    table = Path(table_path(str(folder), name))
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), table / f"part-{number}")
+
+
 def forget_last_batch(output_dir: Path) -> int:
     """Leave the progress as a stop would: the last batch is written, but not yet marked as done."""
     commits = output_dir / "progress" / "commits"
@@ -30,30 +37,35 @@ def restarted(request, spark, tables, tmp_path_factory):
     outputs = tmp_path_factory.mktemp("streams")
 
     def run_twice(name):
-        JOBS[name](spark, tables.folder, str(outputs / name))
-        last_batch = forget_last_batch(outputs / name)
-        return last_batch, JOBS[name](spark, tables.folder, str(outputs / name)).toArrow()
+        """Stream the first of three files, lose that batch's commit, and go on when all files are there."""
+        inbox, output = outputs / name / "in[1]", outputs / name / "out[1]"
+        for numbers in ([0], [1, 2]):
+            for table, number in itertools.product(SCHEMAS, numbers):
+                deliver(inbox, table, number, tables[table][number::3])
+            rows = JOBS[name](spark, tables.folder, str(output), lambda *given: stream_table(spark, inbox, given[-1]))
+            last_batch = forget_last_batch(output)
+        return last_batch, rows.toArrow()
 
     return run_ahead(request, run_twice)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_a_repeated_batch_changes_nothing(restarted, tables, name):
+def test_a_restart_takes_in_new_files_and_a_repeated_batch_changes_nothing(restarted, tables, name):
     last_batch, rows = restarted[name].result()
     assert last_batch >= 2
     assert_rows(rows, EXPECTED[name](tables))
 
 
-def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path):
-    (tmp_path / "issue_labels.parquet").mkdir()
-    for number in range(6):
-        rows = arrow_table("issue_labels", [(f"AB-{number}", "BUG", None)])
-        pq.write_table(rows, tmp_path / f"issue_labels.parquet/{number}")
-    sizes, output = [], tmp_path / "out"
-    stream = replay_table(spark, str(tmp_path), "issue_labels", str(output))
-    start(stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count())), str(output)).awaitTermination()
-    assert sizes == [2, 2, 2]
-    assert not (output / "landing").exists()
+@pytest.mark.parametrize(("files", "batches"), [(0, []), (1, [1]), (2, [1, 1]), (3, [1, 1, 1]), (6, [2, 2, 2])])
+def test_a_table_of_any_number_of_files_is_streamed_where_it_lies(spark, tmp_path, files, batches):
+    sizes = []
+    for numbers in (range(files), [files]):
+        (tmp_path / "issue_labels.parquet").mkdir(exist_ok=True)
+        for number in numbers:
+            deliver(tmp_path, "issue_labels", number, [(f"AB-{number}", "BUG", None)])
+        writer = stream_table(spark, str(tmp_path), "issue_labels").writeStream
+        start(writer.foreachBatch(lambda rows, _: sizes.append(rows.count())), f"{tmp_path}/out").awaitTermination()
+    assert sizes == [*batches, 1]
 
 
 def test_the_salted_join_pairs_rows_across_restarts(spark, tmp_path):
@@ -70,19 +82,19 @@ def test_the_salted_join_pairs_rows_across_restarts(spark, tmp_path):
         start_label_join(*streams, str(tmp_path), ["HOT-1", "HOT-2"], ["HOT-1", "HOT-3"]).awaitTermination()
     texts = rows["issue_summaries"]
     pairs = [(left, "BUG", text) for left in ids for right, text, _ in texts if left and left == right]
-    assert_rows(spark.read.parquet(f"{tmp_path}/corpus"), pairs)
+    assert_rows(pair_table(spark, str(tmp_path)).read(), pairs)
 
 
 def test_sheets_are_taken_in_as_they_land_however_old(spark, tmp_path):
-    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    inbox, output = tmp_path / "in box[1]", str(tmp_path / "out")
     inbox.mkdir()
     sheet = ',ID,SUMMARY,CLASSIFIED\n0,AB-1,"two\nlines",BUG\n1,AB-2,unlabelled,\n'
     (inbox / "first.csv").write_text(sheet)
     (inbox / "wrong.csv").write_text(",ID,SUMMARY\n0,AB-3,no class\n")
-    start_sheet_intake(watch_upload_folder(spark, str(inbox), "hand"), output).awaitTermination()
-    (inbox / "late.csv").write_text(sheet + "2,CD-1,wish,NUG")
-    os.utime(inbox / "late.csv", (10**9, 10**9))
-    start_sheet_intake(watch_upload_folder(spark, str(inbox), "hand"), output).awaitTermination()
+    start_folder_intake(spark, str(inbox), output).awaitTermination()
+    (inbox / "late 100%.csv").write_text(sheet + "2,CD-1,wish,NUG")
+    os.utime(inbox / "late 100%.csv", (10**9, 10**9))
+    start_folder_intake(spark, str(inbox), output).awaitTermination()
     assert_rows(class_count_table(spark, output).read(), [("AB", "BUG", 2), ("CD", "NUG", 1)])
     assert_rows(Table(spark, f"{output}/hand_labelled").read().select("summary"), [("two\nlines",)] * 2 + [("wish",)])
     incomplete, rejected = (Table(spark, f"{output}/{name}") for name in ("incomplete_records", "rejected_files"))

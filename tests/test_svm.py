@@ -72,6 +72,18 @@ def test_the_training_curve_falls_to_near_the_minimum_over_many_tasks(spark, tab
     assert lower_bound <= rows[-1].objective <= 1.05 * lower_bound
 
 
+@pytest.mark.parametrize(
+    ("max_iter", "changes"),
+    [(2, {}), (99, {"STEP_LENGTHS": [1e9]}), (99, {"STALL_ITERATIONS": 2, "STALL_SHARE": 1e-9})],
+    ids=["out of iterations", "no step helps", "stalled"],
+)
+def test_training_that_has_not_converged_says_so(spark, tables, monkeypatch, max_iter, changes):
+    for name, value in changes.items():
+        monkeypatch.setattr(converging_svm, name, value)
+    with open_study(spark, tables.folder) as study, pytest.raises(converging_svm.NotConverged):
+        list(converging_svm.train_to_convergence(study, Fit(LinearSvm(PENALTY, max_iter), "l1")))
+
+
 def test_flipping_the_test_labels_moves_no_score(spark, tables, tmp_path):
     train, test = corpus.sides(tables)
     experiments = [Fit(learner, "l1").tested_on() for learner in (LinearSvm(max_iter=20), RandomForest(4, 3))]
