@@ -8,10 +8,9 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bugsift.llm.support.rows import Lookup
+from bugsift.llm.support.rows import Lookup, is_few
 from bugsift.llm.support.scratch import Scratch
 from bugsift.llm.support.words import WORD_CHARACTER
-from bugsift.operators import relational
 from bugsift.operators.ordering import running_totals
 from bugsift.operators.skew import hot_counted_keys, spread
 from bugsift.sources.workspace import checkpoint
@@ -72,7 +71,7 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFr
 
 def _by_source(rows: DataFrame, source: Column, sources: DataFrame, count: int) -> Lookup:
     """Few sources are broadcast. Of very many, only the hot ones are, and the others are shuffled."""
-    if count <= relational.MAX_BROADCAST_ROWS:
+    if is_few(count):
         return Lookup(rows, source, F.broadcast(sources))
     return Lookup(rows, source, sources, hot_counted_keys(sources, "source"))
 

@@ -142,7 +142,8 @@ def _neighbourhoods(sketches: DataFrame, rule: Resemblance, scratch: Scratch) ->
     """Disjoint groups of documents, connected by the pairs that share a bucket and pass the estimate."""
     buckets = _buckets(sketches, rule, scratch)
     payload = F.struct("n_shingles", "registers").alias("payload")
-    members = sketches.join(buckets, "id").select(F.explode("groups").alias("group"), "id", "centrality", payload)
+    colliding = sketches.join(broadcast_if_few(buckets.select("id")), "id", "left_semi")
+    members = colliding.join(buckets, "id").select(F.explode("groups").alias("group"), "id", "centrality", payload)
     likely = spanning_links(scratch.table(members), F.lit(1 / BLOCK_ROWS), rule.match_sketches, scratch)
     tips = connected_components(likely, scratch).toDF("id", "group")
     hubs = tips.select(F.col("group").alias("id"), "group").distinct()

@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bugsift.llm.support.rows import join_counted
 from bugsift.llm.support.scratch import Scratch
+from bugsift.operators.skew import hot_counted_keys, lookup_join
 
 
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -47,7 +47,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         nodes = scratch.table(_neighbourhoods(edges))
         if nodes.where("NOT settled").isEmpty():
             break
-        around = join_counted(edges.withColumn("node", F.col("low" if large_star else "high")), nodes, "node")
+        centred = edges.withColumn("node", F.col("low" if large_star else "high"))
+        around = lookup_join(centred, nodes, "node", hot_counted_keys(nodes, "node"))
         moved = "high" if large_star else "IF(low = least, high, low)"
         edges = around.selectExpr(f"{moved} AS high", "least AS low")
     return edges.toDF("id", "component_id")

@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bugsift.operators.relational import broadcast_if_small
+from bugsift.operators.relational import fits_broadcast
 from bugsift.operators.skew import hot_counted_keys, lookup_join, spread
 
+FEW_ROWS = 1_000_000
+
 
 def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Only ``doc_id`` and ``text``, in enough partitions to keep all cores busy."""
@@ -32,13 +34,23 @@ def one_row_per_id(rows: DataFrame, id_column: str, content_column: str) -> Data
     return chosen.union(rows.where(row_id.isNull()))
 
 
+def is_few(count: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return count <= FEW_ROWS and fits_broadcast(count)
+
+
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows, and broadcast it only if it is small."""
-    return broadcast_if_small(stored, stored.count())
+    """Count a stored table of narrow rows. Broadcast it if they are few, and else shuffle it."""
+    return stored.hint("broadcast" if is_few(stored.count()) else "merge")
 
 
 def join_counted(rows: DataFrame, counted: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a stored table that has each key once, with its ``copies``. Hot keys skip the shuffle."""
+    """Join rows to a stored table that has each key once, with its ``copies``.
+
+    A table of few rows is broadcast. Of a larger one only the hot keys are, and the others are shuffled.
+    """
+    if is_few(counted.count()):
+        return rows.join(F.broadcast(counted), key, how)
     return lookup_join(rows, counted, key, hot_counted_keys(counted, key), how)
 
 
