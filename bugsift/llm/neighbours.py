@@ -61,9 +61,9 @@ class ForestSearch:
         for query_id, query in queries:
             candidates = forest.candidates(query, leaves, self.neighbours + 1)
             found.append(self._rerank(forest.points, query, candidates[ids[candidates] != query_id]))
-        rows, distances = zip(*found)
-        query_ids = np.repeat(block["id"].to_numpy(), [len(nearest) for nearest in rows])
-        return pa.table({"query_id": query_ids, "vec_id": ids[np.concatenate(rows)], "score": np.concatenate(distances)})
+        query_ids = np.repeat(block["id"].to_numpy(), [len(nearest) for nearest, _ in found])
+        rows, distances = map(np.concatenate, zip(*found))
+        return pa.table({"query_id": query_ids, "vec_id": ids[rows], "score": distances})
 
 
 def nearest_neighbours(

@@ -16,6 +16,7 @@ from bugsift.llm.support.tokenizer import TokenEncoder
 from bugsift.llm.token_files import read_token_files, write_token_files
 from bugsift.llm.toxicity import DEFAULT_THRESHOLD, calibrate_thresholds, fit_classifier, flag_toxic, score_toxicity
 from bugsift.llm.warc import read_chunks, summarize_records, write_archives
+from bugsift.sources.paths import literal
 from bugsift.sources.tables import table_path
 from bugsift.sources.workspace import checkpoint, output_folder
 
@@ -25,7 +26,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``embeddings`` or ``pages`` with all the columns that it has."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(literal(table_path(data_dir, name)))
 
 
 def packing_layout(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bugsift.sources.paths import literal, locate
 from bugsift.sources.workspace import shared_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -41,8 +42,8 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        files, folder = locate(self._spark, self._folder)
+        files.delete(folder, True)
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back, with no lineage and with their true size known."""
@@ -50,4 +51,4 @@ class Scratch:
         path = f"{self._folder}/{self._tables}"
         with _releasing_shuffles(self._spark):
             rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(literal(path))

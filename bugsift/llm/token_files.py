@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from bugsift.llm import simple8b
 from bugsift.llm.simple8b import BLOCK_IDS, WORD
-from bugsift.llm.support.files import file_count, literal, new_file, open_file, qualified
+from bugsift.llm.support.files import file_count, new_file, open_file
 from bugsift.llm.support.ragged import Ragged, bounded_runs, offsets_of
 from bugsift.llm.support.sharing import share
 from bugsift.llm.support.tokenizer import TOKEN, TokenEncoder
 from bugsift.operators.ordering import running_totals
+from bugsift.sources.paths import literal, qualified
 
 MAGIC = b"S8BTOK01"
 FOOTER = "<qqq8s"

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bugsift.llm import warc_records
-from bugsift.llm.support.files import file_count, literal, new_file, open_file, qualified
+from bugsift.llm.support.files import file_count, new_file, open_file
 from bugsift.llm.support.rows import join_counted, one_row_per_id
 from bugsift.llm.support.scratch import Scratch
+from bugsift.sources.paths import literal, qualified
 from bugsift.sources.workspace import checkpoint
 
 CHUNK_BYTES = 64 << 10
