@@ -61,9 +61,9 @@ def _revisits(pages: DataFrame, least_bytes: int, scratch: Scratch) -> DataFrame
 def _chunk_rows(records: DataFrame, date: str, chunk_bytes: int) -> DataFrame:
     """Cut records into chunks. A revisit, like an empty payload, has a single empty one."""
     original, digest = F.col("original"), F.col("digest")
-    last = F.when(original.isNull(), F.floor(F.greatest(F.col("length") - 1, F.lit(0)) / chunk_bytes)).otherwise(0)
-    numbers = F.sequence(F.lit(0), last.cast("int"))
-    chunks = F.transform(numbers, lambda number: F.substring("payload", number * chunk_bytes + 1, chunk_bytes))
+    numbers = F.sequence(F.lit(0), (F.greatest(F.col("length") - 1, F.lit(0)) / chunk_bytes).cast("int"))
+    slices = F.transform(numbers, lambda number: F.substring("payload", number * chunk_bytes + 1, chunk_bytes))
+    chunks = F.when(original.isNull(), slices).otherwise(F.array(F.lit(b"")))
     return records.select(
         _record_id(F.col("page_id"), digest, date).alias("record_id"),
         F.posexplode(chunks).alias("chunk_no", "data"),
