@@ -19,7 +19,7 @@ VECTORS = "vec_id long, embedding array<float>"
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = ("id", "key", "group", "start", "hash", "count", "copies", "label", "digest", "first", "row", "length")
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "ONE", "\n\n\n\n", "naïve café   漢字 🙂", "nul\x00byte it's  two"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "ONE", "\n\n\n\n", "naïve\xa0\u2003 漢字 🙂", "nul\x00 it's  two"]
 ODD_VECTORS = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [float("-inf")] + [1.0] * 15]
 
 

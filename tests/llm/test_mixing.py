@@ -21,8 +21,8 @@ def exact_targets(sizes: dict, weights: dict) -> dict:
     targets, budget = {}, sum(sizes.values())
     while open_sources := [source for source in sizes if source not in targets]:
         per_weight = Fraction(budget - sum(targets.values()), sum(weights[source] for source in open_sources))
-        stopped = {source: 3 * sizes[source] for source in open_sources if per_weight * weights[source] > 3 * sizes[source]}
-        targets |= stopped or {source: per_weight * weights[source] for source in open_sources}
+        shares = {source: per_weight * weights[source] for source in open_sources}
+        targets |= {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]} or shares
     return targets
 
 

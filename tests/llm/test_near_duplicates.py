@@ -69,7 +69,9 @@ def test_merged_sketches_are_the_sketch_of_the_union(elements):
     assert np.array_equal(setsketch.merge(first, second, empty), union) and not empty.any()
 
 
-@pytest.mark.parametrize(("own", "shared", "other"), [(0, 500, 0), (75, 850, 75), (0, 300, 700), (400, 0, 900), (1, 8, 1)])
+@pytest.mark.parametrize(
+    ("own", "shared", "other"), [(0, 500, 0), (75, 850, 75), (0, 300, 700), (400, 0, 900), (1, 8, 1)]
+)
 def test_the_joint_estimate_is_near_the_true_similarity(elements, own, shared, other):
     sketches = sketches_of(elements[: own + shared], elements[own : own + shared + other])
     compared = setsketch.Comparison.of(sketches[0], own + shared, sketches[1:], np.array([shared + other]))
@@ -81,7 +83,8 @@ def test_the_joint_estimate_is_near_the_true_similarity(elements, own, shared, o
 def test_bands_collide_as_often_as_independent_registers_would(elements):
     rule = Resemblance(0.8)
     sets = [half for pool in elements.reshape(-1, 50) for half in (pool[:45], pool[5:])]
-    bands = sketches_of(*sets, registers=rule.bands * rule.band_registers).reshape(-1, 2, rule.bands, rule.band_registers)
+    sketches = sketches_of(*sets, registers=rule.bands * rule.band_registers)
+    bands = sketches.reshape(-1, 2, rule.bands, rule.band_registers)
     collisions, chance = (bands[:, 0] == bands[:, 1]).all(axis=2).sum(axis=1), 0.8**rule.band_registers
     assert collisions.min() > 0 and collisions.mean() == pytest.approx(rule.bands * chance, rel=0.03)
     assert collisions.var() == pytest.approx(rule.bands * chance * (1 - chance), rel=0.15)

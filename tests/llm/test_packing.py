@@ -67,7 +67,8 @@ def test_sequences_hold_every_piece_of_every_row_without_gaps(spark, encoder, pl
     for doc_id, text in rows:
         ids = plain_ids(text)
         bounds = pairwise([0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)])
-        expected.update((doc_id, piece, start, end - start, *ids[start:end]) for piece, (start, end) in enumerate(bounds))
+        for piece, (start, end) in enumerate(bounds):
+            expected[doc_id, piece, start, end - start, *ids[start:end]] += 1
     found = packed.collect()
     assert Counter((*row[:4], *np.frombuffer(row.ids, "<u4").tolist()) for row in found) == expected
 

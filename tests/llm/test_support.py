@@ -28,7 +28,7 @@ from bugsift.llm.support.words import Words
 from tests.llm.samples import ODD_TEXTS, components, table, with_clashes, words_of
 from tests.support import assert_rows
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0 　.<1é漢🙂", "  ", "'s", "'ll", "the", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0\u2003\u3000.<1é漢🙂", "  ", "'s", "'ll", "the", " the", "<|endoftext|>"]
 tricky_texts = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
 
 

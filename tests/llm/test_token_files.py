@@ -66,8 +66,8 @@ def test_files_hold_every_row_in_id_order(spark, tmp_path, encoder, plain_ids):
     expected = zip((row[0] for row in rows), accumulate(map(len, ids), initial=0), map(len, ids), ids)
     found = read_token_files(spark, str(folder)).orderBy("start").collect()
     assert [(*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in found] == list(expected)
-    assert {row.file: row.bytes for row in manifest} == {file.name: file.stat().st_size for file in folder.glob("*.s8b")}
-    assert len(manifest) == 4
+    sizes = {file.name: file.stat().st_size for file in folder.glob("*.s8b")}
+    assert {row.file: row.bytes for row in manifest} == sizes and len(sizes) == 4
 
 
 def test_a_file_gives_any_range_and_reports_being_cut_off(spark, tmp_path, encoder, plain_ids):

@@ -64,9 +64,10 @@ def test_held_out_texts_are_told_apart_to_their_last_word(spark, rows):
     padding = " ".join(invent_words(random.Random(1), 500_000, vocabulary=300))
     extra = [(1000, f"{padding} GRUBWORT snarkle", 1), (1001, padding, 0), (None, "blatherskite blathered", 1), rows[0]]
     extra += [(2000 + place, text, 0) for place, text in enumerate(ODD_TEXTS)]
-    docs = with_clashes(table(spark, rows + extra, "doc_id long, text string, truth int")).withColumn("score", F.lit("old"))
-    labels = [(doc_id, truth) for doc_id, _, truth in rows[:600]] + [(0, 0), (1, None), (None, 1), (77_777, 1), (2000, 0)]
-    scored = score_toxicity(docs, fit_classifier(docs, table(spark, labels, LABELS)))
+    docs = with_clashes(table(spark, rows + extra, "doc_id long, text string, truth int"))
+    labels = [(doc_id, truth) for doc_id, _, truth in rows[:600]]
+    labels += [(0, 0), (1, None), (None, 1), (77_777, 1), (2000, 0)]
+    scored = score_toxicity(docs.withColumn("score", F.lit("old")), fit_classifier(docs, table(spark, labels, LABELS)))
     found = scored.collect()
     assert len(found) == len(rows + extra) and all(0 <= row.score <= 1 for row in found)
     assert [row.doc_id for row in found if (row.score >= 0.7) != row.truth] == []
@@ -90,10 +91,12 @@ def test_without_both_classes_all_texts_score_alike(spark, labels, toxic):
 
 
 def test_each_language_gets_the_threshold_that_parts_its_classes(spark):
-    scores = {"low": (0.105, 0.305), "high": (0.855, 1.0), "wide": (0.0, 0.95), None: (0.205, 0.505), "rare": (0.8, 0.9)}
+    scores = {"low": (0.105, 0.305), "high": (0.855, 1.0), "wide": (0.0, 0.95), None: (0.205, 0.505)}
+    scores["rare"] = (0.8, 0.9)
     cases = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1)]
     repeated = [case for case in cases for _ in range(19 if case[0] == "rare" else 20)] + [("unlabelled", 0.7, None)]
-    scored = table(spark, [(n, *case) for n, case in enumerate(repeated)], "doc_id long, lang string, score double, toxic int")
+    schema = "doc_id long, lang string, score double, toxic int"
+    scored = table(spark, [(number, *case) for number, case in enumerate(repeated)], schema)
     flagged = flag_toxic(with_clashes(scored), calibrate_thresholds(scored, scored))
     expected = {"low": 0.3, "high": 0.86, "wide": 0.7, None: 0.5, "rare": 0.7, "unlabelled": 0.7}
     assert_rows(flagged.select("lang", "threshold").distinct(), expected.items())
