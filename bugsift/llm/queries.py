@@ -51,7 +51,7 @@ def warc_archives(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Archive all pages, storing equal payloads once, and describe each record as read back."""
     folder = output_folder(spark, output_dir)
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    return summarize_records(read_chunks(spark, folder)).drop("record_id")
+    return summarize_records(read_chunks(spark, folder)).drop("record_id", "url")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
