@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugsift.llm.spherical_kmeans import fit_centroids, nearest_cells
-from bugsift.llm.support.blocks import Side, meet_in_blocks
+from bugsift.llm.support.blocks import Side, pair_up_in_blocks
 from bugsift.llm.support.components import connected_components, smallest_reachable
 from bugsift.llm.support.ragged import Ragged
 from bugsift.llm.support.rows import join_counted, one_row_per_id
@@ -31,38 +32,44 @@ class CellSearch:
 
     There are about ``sqrt(n)`` cells for ``n`` distinct vectors, which balances assigning against
     comparing. They are fitted on a sample of about ``sample_values`` numbers at most. Every vector joins
-    its ``probes`` nearest cells, so that a border between two close vectors does not part them.
+    its ``probes`` nearest cells, so that a border between two close vectors does not part them. A task
+    holds two blocks of about ``block_values`` numbers, and multiplies them ``tile_rows`` rows at a time.
     """
 
     threshold: float = 0.9
     probes: int = 6
     sample_values: int = 1 << 24
     iterations: int = 8
-    block_rows: int = 1024
+    block_values: int = 1 << 21
+    tile_rows: int = 512
     seed: int = 0
 
+    def _close_pairs(self, points: np.ndarray, lows: range, highs: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tile by tile, the pairs of a row in ``lows`` and a later row in ``highs`` that reach the threshold."""
+        for top, side in product(lows[:: self.tile_rows], highs[:: self.tile_rows]):
+            if top <= side:
+                tile = points[top : min(top + self.tile_rows, lows.stop)] @ points[side : side + self.tile_rows].T
+                low, high = np.argwhere(tile >= self.threshold).T + [[top], [side]]
+                yield low[low < high], high[low < high]
+
     def compare_blocks(self, left: pa.Table, right: pa.Table) -> pa.Table:
-        """For two blocks of a cell: each row's new ``links``, and a ``label`` that linked rows share."""
-        cosines = unit_rows(as_matrix(left["vector"])) @ unit_rows(as_matrix(right["vector"])).T
-        left_ids, right_ids = left["id"].to_numpy(), right["id"].to_numpy()
-        rows, columns = np.nonzero((cosines >= self.threshold) & (left_ids[:, None] < right_ids))
-        is_new = ~_met_in_earlier_cell(left, right, rows, columns)
-        ids = np.union1d(left_ids, right_ids)
-        low, high = np.searchsorted(ids, left_ids)[rows[is_new]], np.searchsorted(ids, right_ids)[columns[is_new]]
-        links = np.zeros(len(ids), np.int64)
-        np.add.at(links, low, right["copies"].to_numpy()[columns[is_new]])
-        np.add.at(links, high, left["copies"].to_numpy()[rows[is_new]])
-        labels = ids[smallest_reachable(len(ids), low, high)]
-        return pa.table({"id": ids, "label": labels, "links": links}).filter(links > 0)
-
-
-def _met_in_earlier_cell(left: pa.Table, right: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """For two blocks of a cell, or one alone: each row's new ``links``, and a ``label`` that linked rows share."""
+        rows = left if left is right else pa.concat_tables([left, right])
+        points, copies = unit_rows(as_matrix(rows["vector"])), rows["copies"].to_numpy()
+        cells, this_cell = as_matrix(rows["cells"], np.int32).T, rows["group"][0].as_py()
+        links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for low, high in self._close_pairs(points, range(len(left)), range(len(rows) - len(right), len(rows))):
+            if (is_new := ~_share_earlier_cell(cells[:, low], cells[:, high], this_cell)).any():
+                low, high = low[is_new], high[is_new]
+                np.add.at(links, low, copies[high])
+                np.add.at(links, high, copies[low])
+                labels = smallest_reachable(len(rows), labels[low], labels[high])[labels]
+        return pa.table({"id": rows["id"], "label": rows["id"].take(labels), "links": links}).filter(links > 0)
+
+
+def _share_earlier_cell(ones: np.ndarray, others: np.ndarray, this_cell: int) -> np.ndarray:
     """Whether pairs also share a cell with a smaller number. A pair counts only in the first that it shares."""
-    cell, met = left["group"][0].as_py(), np.zeros(len(rows), bool)
-    theirs = as_matrix(right["cells"], np.int32).T[:, columns]
-    for own in as_matrix(left["cells"], np.int32).T:
-        met |= (own[rows] < cell) & (own[rows] == theirs).any(axis=0)
-    return met
+    return np.any([(cell < this_cell) & (cell == others).any(axis=0) for cell in ones], axis=0)
 
 
 def _centroids(vectors: DataFrame, dimensions: int, search: CellSearch) -> np.ndarray:
@@ -88,8 +95,8 @@ def _links(vectors: DataFrame, dimensions: int, search: CellSearch, scratch: Scr
 
     schema = vectors.withColumn("cells", F.lit(None).cast("array<int>")).schema
     assigned = scratch.table(vectors.mapInArrow(assign, schema))
-    members = Side(assigned.withColumn("group", F.explode("cells")), F.lit(1 / search.block_rows))
-    compared = meet_in_blocks(members, members, search.compare_blocks, "id long, label long, links long", scratch)
+    members = Side(assigned.withColumn("group", F.explode("cells")), F.lit(max(dimensions, 64) / search.block_values))
+    compared = pair_up_in_blocks(members, search.compare_blocks, "id long, label long, links long", scratch)
     return scratch.table(compared)
 
 

@@ -18,7 +18,7 @@ from bugsift.llm import setsketch
 from bugsift.llm.support.components import connected_components
 from bugsift.llm.support.linking import Matches, spanning_links
 from bugsift.llm.support.ragged import Ragged, offsets_of, text_slices
-from bugsift.llm.support.rows import Lookup, broadcast_if_few, ids_and_texts, join_counted, one_row_per_id
+from bugsift.llm.support.rows import broadcast_if_few, ids_and_texts, join_counted, one_row_per_id
 from bugsift.llm.support.scratch import Scratch
 from bugsift.llm.support.words import Words, hash_runs, hash_strings
 from bugsift.sources.workspace import checkpoint

@@ -33,6 +33,7 @@ ANCHOR_SHARE = 0.4
 STRETCH_WINDOWS = 4096
 AUTOMATON_WORDS = 250_000
 STREAM_WORDS = 1_000_000
+LEAST_STREAM_WORDS = 10_000
 
 
 class Repeats(NamedTuple):
@@ -200,10 +201,12 @@ def _find(texts: DataFrame, width: int, scratch: Scratch) -> Repeats:
     words, parts = stretches.agg(F.sum("n_words")).first()[0] or 0, shuffle_width(texts.sparkSession)
     passages = scratch.table(_passages(stretches, width, parts))
 
-    shard = F.pmod(F.xxhash64("owner"), F.lit(max(parts, 2 * words // STREAM_WORDS)))
+    # A shard fills half a block on average, so only one with a hot owner is split.
+    block_words = min(STREAM_WORDS, max(LEAST_STREAM_WORDS, 2 * words // parts))
+    shard = F.pmod(F.xxhash64("owner"), F.lit(1 + 2 * words // block_words))
     occurrences = meet_in_blocks(
         Side(passages.withColumn("group", shard), F.col("n_words") / AUTOMATON_WORDS, ("first_doc", "first_start")),
-        Side(stretches.withColumn("group", shard), F.col("n_words") / STREAM_WORDS, ("doc_id", "start")),
+        Side(stretches.withColumn("group", shard), F.col("n_words") / block_words, ("doc_id", "start")),
         _locate,
         "doc_id long, start long, n_words long, first_doc long, first_start long",
         scratch,

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +17,8 @@ from bugsift.llm.support.scratch import Scratch
 from bugsift.operators.relational import union_all
 from bugsift.runtime import shuffle_width
 
+Meeting = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 class Side(NamedTuple):
     """Rows with a ``group``, the share of a block that each takes, and columns that tell them apart."""
@@ -30,9 +33,16 @@ def grouped_widely(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys)
 
 
-def meet_in_blocks(
-    left: Side, right: Side, meet: Callable[[pa.Table, pa.Table], pa.Table], schema: str, scratch: Scratch
-) -> DataFrame:
+def _block_count(load: Column) -> Column:
+    return F.greatest(F.ceil(F.round(F.sum(load), 6)), F.lit(1))
+
+
+def _skipping_empty(meet: Meeting, schema: str) -> Meeting:
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    return lambda left, right: meet(left, right) if len(left) and len(right) else nothing
+
+
+def meet_in_blocks(left: Side, right: Side, meet: Meeting, schema: str, scratch: Scratch) -> DataFrame:
     """Call ``meet`` on pairs of blocks, such that each left row meets each right row of its group once.
 
     Most groups are a single pair. A crowded one is dealt by hash into a grid of pairs for many tasks.
@@ -40,7 +50,7 @@ def meet_in_blocks(
     """
     sides = {"left": left, "right": right}
     loads = union_all(*(side.rows.select("group", side.load.alias(name)) for name, side in sides.items()))
-    counts = (F.greatest(F.ceil(F.round(F.sum(name), 6)), F.lit(1)).alias(f"{name}_blocks") for name in sides)
+    counts = (_block_count(F.col(name)).alias(f"{name}_blocks") for name in sides)
     grids = loads.groupBy("group").agg(*counts)
     crowded = broadcast_if_few(scratch.table(grids.where("left_blocks > 1 OR right_blocks > 1")))
 
@@ -54,9 +64,29 @@ def meet_in_blocks(
         )
         return grouped_widely(placed, "group", "left_block", "right_block")
 
-    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    return dealt("left", "right").cogroup(dealt("right", "left")).applyInArrow(_skipping_empty(meet, schema), schema)
 
-    def meet_if_both(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        return meet(left_rows, right_rows) if len(left_rows) and len(right_rows) else nothing
 
-    return dealt("left", "right").cogroup(dealt("right", "left")).applyInArrow(meet_if_both, schema)
+def pair_up_in_blocks(side: Side, meet: Meeting, schema: str, scratch: Scratch) -> DataFrame:
+    """Like ``meet_in_blocks`` for rows that are to meet each other, at half the cost.
+
+    Every two blocks of a group meet once. So does each block with itself, given as one and the same table.
+    """
+    sizes = side.rows.groupBy("group").agg(_block_count(side.load).alias("blocks"))
+    crowded = broadcast_if_few(scratch.table(sizes.where("blocks > 1")))
+    blocks = F.coalesce("blocks", F.lit(1))
+    placed = side.rows.join(crowded, "group", "left").select(
+        *side.rows.columns,
+        F.pmod(F.xxhash64(*side.identity), blocks).alias("own_block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
+    )
+    pair = {"left_block": F.least("own_block", "other_block"), "right_block": F.greatest("own_block", "other_block")}
+    meet_if_both = _skipping_empty(meet, schema)
+
+    def split_and_meet(rows: pa.Table) -> pa.Table:
+        if rows["left_block"][0] == rows["right_block"][0]:
+            return meet(rows, rows)
+        is_left = pc.equal(rows["own_block"], rows["left_block"])
+        return meet_if_both(rows.filter(is_left), rows.filter(pc.invert(is_left)))
+
+    return grouped_widely(placed.withColumns(pair), "group", *pair).applyInArrow(split_and_meet, schema)

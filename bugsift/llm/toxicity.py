@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +38,20 @@ def _readable(text_column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text_column).cast("string"), F.lit("")))
 
 
+def _draw_per_class(labelled: DataFrame, count: int, seed: int) -> DataFrame:
+    """The ``count`` ids of each class that have the lowest hashes, each with its ``place``.
+
+    The classes are counted first, so only a little more than the sample is ever ranked.
+    """
+    labelled = checkpoint(labelled)
+    sizes = dict(labelled.groupBy("label").count().collect())
+    enough = count + 6 * math.sqrt(count) + 10
+    shares = F.lit([enough / sizes.get(label, 1) for label in (0, 1)])
+    draw = F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5
+    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id"))
+    return labelled.where(draw <= shares[F.col("label")]).withColumn("place", place).where(F.col("place") <= count)
+
+
 def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
@@ -54,10 +70,9 @@ def fit_classifier(
     Rows with a null id or label are unlabelled. Rows that share an id are one example, with the greatest
     text and label. With one class only, every text will score as that class, and with none as clean.
     """
-    order = F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id"
     texts = docs.select(F.col(id_column).alias("doc_id"), _readable(text_column).alias("text"))
     labelled = _verdicts(labels, id_column, label_column).join(texts.select("doc_id").distinct(), "doc_id")
-    drawn = broadcast_if_small(top_per_group(labelled, ["label"], order, sample_texts), 2 * sample_texts)
+    drawn = broadcast_if_small(_draw_per_class(labelled, sample_texts, settings.seed), 2 * sample_texts)
     sample = (
         texts.join(drawn, "doc_id")
         .groupBy("label", "place")
