@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bugsift.llm import warc_records
-from bugsift.llm.support.files import file_count, new_file, open_file
-from bugsift.llm.support.rows import join_counted, one_row_per_id
+from bugsift.llm.support.files import new_file, open_file
+from bugsift.llm.support.rows import join_counted
 from bugsift.llm.support.scratch import Scratch
+from bugsift.operators.skew import spread
 from bugsift.sources.paths import literal, qualified
 from bugsift.sources.workspace import checkpoint
 
@@ -42,36 +43,37 @@ CHUNKS = pa.schema(
 )
 
 
-def _record_id(page_id: Column, digest: Column, date: str) -> Column:
-    """A name-based UUID, which a revisit can work out without meeting the record that it refers to."""
-    name = F.md5(F.concat_ws(" ", page_id, digest, F.lit(date)))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+def _with_identity(pages: DataFrame, date: str) -> DataFrame:
+    """Add the ``length`` and ``digest`` of each payload, and a name-based UUID that no two rows share."""
+    measured = pages.withColumns({"length": F.length("payload"), "digest": F.sha2("payload", 256)})
+    name = F.md5(F.concat_ws(" ", F.monotonically_increasing_id(), "page_id", "url", "digest", F.lit(date)))
+    record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return measured.withColumn("record_id", record_id)
 
 
-def _revisits(pages: DataFrame, least_bytes: int, scratch: Scratch) -> DataFrame:
-    """The pages whose payload an ``original`` with a smaller id has too. Only digests are shuffled."""
-    digests = scratch.table(pages.where(F.col("length") >= least_bytes).select("page_id", "url", "digest"))
-    firsts = digests.groupBy("digest").agg(
-        F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies")
-    )
-    copies = join_counted(digests.drop("url"), scratch.table(firsts.where("copies > 1")), "digest")
-    return scratch.table(copies.where("page_id != original.page_id").select("page_id", "original"))
+def _with_originals(records: DataFrame, least_bytes: int, scratch: Scratch) -> DataFrame:
+    """Add the ``original`` that a record revisits, or null. The originals are found from the digests alone."""
+    first = F.min(F.struct(F.col("page_id").isNull().alias("lacks_id"), "page_id", "url", "record_id"))
+    digests = records.where(F.col("length") >= least_bytes).groupBy("digest")
+    repeated = digests.agg(first.alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    joined = join_counted(records, scratch.table(repeated), "digest", "left")
+    return joined.withColumn("original", F.when(F.col("original.record_id") != F.col("record_id"), F.col("original")))
 
 
-def _chunk_rows(records: DataFrame, date: str, chunk_bytes: int) -> DataFrame:
+def _chunk_rows(records: DataFrame, chunk_bytes: int) -> DataFrame:
     """Cut records into chunks. A revisit, like an empty payload, has a single empty one."""
-    original, digest = F.col("original"), F.col("digest")
+    original = F.col("original")
     numbers = F.sequence(F.lit(0), (F.greatest(F.col("length") - 1, F.lit(0)) / chunk_bytes).cast("int"))
     slices = F.transform(numbers, lambda number: F.substring("payload", number * chunk_bytes + 1, chunk_bytes))
     chunks = F.when(original.isNull(), slices).otherwise(F.array(F.lit(b"")))
     return records.select(
-        _record_id(F.col("page_id"), digest, date).alias("record_id"),
+        "record_id",
         F.posexplode(chunks).alias("chunk_no", "data"),
         "page_id",
         "url",
         "length",
         "digest",
-        F.when(original.isNotNull(), _record_id(original["page_id"], digest, date)).alias("original_id"),
+        original["record_id"].alias("original_id"),
         original["url"].alias("original_url"),
     )
 
@@ -93,16 +95,17 @@ def write_archives(
     url_column: str = "url",
     payload_column: str = "html",
 ) -> DataFrame:
-    """Write a record per page to ``*.warc.gz`` files in a new folder, and return the folder's manifest.
+    """Write a record per row to ``*.warc.gz`` files in a new folder, and return the folder's manifest.
 
-    Of pages with equal payloads of ``least_revisit_bytes`` or more, the one with the smallest id is a
-    response and the others revisit it. The id is kept in the field ``WARC-Page-ID``. Payloads are
-    shuffled once, by id. The manifest is committed last; a folder that has one is refused.
+    Of rows with equal payloads of ``least_revisit_bytes`` or more, the one with the smallest id is a
+    response and the others revisit it. The id is kept in the field ``WARC-Page-ID``. Payloads are stored
+    once with their record ids, and shuffled only if very many repeat or a number of ``files`` is asked
+    for. The manifest is committed last; a folder that has one is refused.
 
     The payload is text, written as UTF-8, or binary; null is empty. A null or empty URL is written as
-    ``about:blank``, and what a URI cannot hold is percent-encoded. Rows that share an id are one page,
-    the one with the greatest payload. A record is named by its id, so rows without one are left out. An
-    empty table gives an empty manifest and no archives. Other columns are ignored.
+    ``about:blank``, and what a URI cannot hold is percent-encoded. Rows that share an id, or are equal
+    altogether, are records of their own. So are rows without an id, which come after all others when a
+    response is chosen. An empty table gives an empty manifest and no archives. Other columns are ignored.
     """
     spark = pages.sparkSession
     folder = qualified(spark, folder)
@@ -118,18 +121,15 @@ def write_archives(
             entry = {"file": name, "records": records, "bytes": stream.tell()}
         yield pa.RecordBatch.from_pylist([entry])
 
-    chosen = pages.where(F.col(id_column).isNotNull()).select(
+    chosen = pages.select(
         F.col(id_column).cast("long").alias("page_id"),
         F.make_valid_utf8(F.col(url_column).cast("string")).alias("url"),
         F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"),
     )
-    unique = one_row_per_id(chosen, "page_id", "payload")
-    measures = {"length": F.length("payload"), "digest": F.sha2("payload", 256)}
     with Scratch(spark) as scratch:
-        revisits = _revisits(unique.withColumns(measures), least_revisit_bytes, scratch)
-        dealt = unique.repartition(files or file_count(chosen), "page_id").join(revisits, "page_id", "left")
-        records = dealt.sortWithinPartitions("page_id").withColumns(measures)
-        written = _chunk_rows(records, date, chunk_bytes).mapInArrow(write, "file string, records long, bytes long")
+        records = _with_originals(scratch.table(_with_identity(spread(chosen), date)), least_revisit_bytes, scratch)
+        dealt = records.repartition(files, "record_id") if files else records
+        written = _chunk_rows(dealt, chunk_bytes).mapInArrow(write, "file string, records long, bytes long")
         written.write.parquet(f"{folder}/manifest")
     return spark.read.parquet(literal(f"{folder}/manifest"))
 

@@ -46,7 +46,8 @@ def _head(chunk: dict, date: str) -> bytes:
             "WARC-Refers-To-Target-URI": _uri(chunk["original_url"]),
             "WARC-Refers-To-Date": date,
         }
-    return "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items()), "", http_head]).encode()
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    return "\r\n".join(["WARC/1.1", *lines, "", http_head]).encode()
 
 
 def write_records(stream: pa.NativeFile, chunks: Iterable[dict], date: str) -> int:

@@ -42,10 +42,9 @@ def test_pages_survive_the_round_trip_in_chunks(spark, tmp_path, as_if_huge):
     htmls = [*ODD_TEXTS, *["a" * 99] * 2, *["é" * 50] * 3, *["hot " * 700] * 30, "b" * 1000, LOOKS_LIKE_A_RECORD * 9000]
     urls = ["https://example.org/a b?é", None, "", "https://example.org/\r\nWARC-Type: forged"]
     pages = [(page_id, urls[place % 4], html) for place, (page_id, html) in enumerate(numbered(htmls))]
-    given = [*pages, pages[-1], (pages[-2][0], None, "a smaller payload"), (None, None, "no id")]
     folder = tmp_path / "crawl [1]"
     when = datetime(2024, 5, 6, tzinfo=UTC)
-    manifest = write_archives(with_clashes(table(spark, given, PAGES)), str(folder), when, chunk_bytes=1000, files=3)
+    manifest = write_archives(with_clashes(table(spark, pages, PAGES)), str(folder), when, chunk_bytes=1000, files=3)
     assert sum(row.records for row in manifest.collect()) == len(pages)
 
     payloads, expected = {page_id: (html or "").encode() for page_id, _, html in pages}, {}
@@ -76,6 +75,25 @@ def test_pages_survive_the_round_trip_in_chunks(spark, tmp_path, as_if_huge):
         assert so_far.get(fields.get("WARC-Refers-To"), b"") + stored == payloads[page_id]
 
 
+def test_rows_with_a_repeated_id_or_none_are_all_archived(spark, tmp_path):
+    long, lonely, short = "x" * 100, "y" * 100, "z"
+    records = [
+        (None, long, "revisit", 5),
+        (5, long, "response", None),
+        (5, long, "revisit", 5),
+        (5, short, "response", None),
+        (5, short, "response", None),
+        (None, lonely, "response", None),
+        (None, lonely, "revisit", None),
+    ]
+    write_archives(table(spark, [(page_id, None, html) for page_id, html, *_ in records], PAGES), str(tmp_path))
+    found = summarize_records(read_chunks(spark, str(tmp_path)))
+    digests = {html: hashlib.sha256(html.encode()).hexdigest() for html in (long, lonely, short)}
+    expected = [(page_id, len(html), digests[html], *kind) for page_id, html, *kind in records]
+    assert_rows(found.drop("record_id", "url"), expected)
+    assert found.select("record_id").distinct().count() == len(records)
+
+
 def test_archives_of_other_writers_are_read(spark, tmp_path):
     records = [
         record(b"software: test", "warc-type: warcinfo", "WARC-Record-ID: <a>"),
