@@ -19,7 +19,7 @@ from bugsift.llm.support.ragged import Ragged
 from bugsift.llm.support.rows import join_counted, one_row_per_id
 from bugsift.llm.support.scratch import Scratch
 from bugsift.llm.support.sharing import share
-from bugsift.llm.support.vectors import as_matrix, commonest_length, unit_rows, usable_vectors
+from bugsift.llm.support.vectors import as_matrix, commonest_length, sample_vectors, unit_rows, usable_vectors
 from bugsift.sources.workspace import checkpoint
 
 SAMPLE_ROWS_PER_CELL = 32
@@ -73,11 +73,9 @@ def _share_earlier_cell(ones: np.ndarray, others: np.ndarray, this_cell: int) ->
 
 
 def _centroids(vectors: DataFrame, dimensions: int, search: CellSearch) -> np.ndarray:
-    count, most_rows = vectors.count(), max(1, search.sample_values // dimensions)
-    cells = max(1, min(math.isqrt(count), most_rows // LEAST_ROWS_PER_CELL))
-    every = math.ceil(count / min(most_rows, cells * SAMPLE_ROWS_PER_CELL))
-    sample = vectors.where(F.pmod(F.xxhash64("id", F.lit(search.seed)), F.lit(every)) == 0).select("id", "vector")
-    if not len(drawn := sample.toArrow().sort_by("id")):
+    most_rows = max(1, search.sample_values // dimensions)
+    cells = max(1, min(math.isqrt(vectors.count()), most_rows // LEAST_ROWS_PER_CELL))
+    if not len(drawn := sample_vectors(vectors, min(most_rows, cells * SAMPLE_ROWS_PER_CELL), search.seed)):
         return np.ones((1, dimensions), np.float32)
     parts = [unit_rows(as_matrix(rows["vector"])).astype(np.float32) for rows in drawn.to_batches(4096)]
     return fit_centroids(np.concatenate(parts), cells, search.iterations, search.seed)

@@ -1,12 +1,19 @@
-"""Approximate nearest neighbours by Euclidean distance, from forests of random-projection trees."""
+"""Approximate nearest neighbours by Euclidean distance, from forests of random-projection trees.
+
+The index has two levels. One tree, fitted on a sample, cuts the space into regions that each fit a task.
+Every region then grows a forest over all its vectors, and a query visits only the promising regions.
+"""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +21,29 @@ from bugsift.llm.projection_forest import ProjectionForest
 from bugsift.llm.support.blocks import Side, meet_in_blocks
 from bugsift.llm.support.rows import one_row_per_id
 from bugsift.llm.support.scratch import Scratch
-from bugsift.llm.support.vectors import as_matrix, usable_vectors
+from bugsift.llm.support.sharing import share
+from bugsift.llm.support.vectors import as_matrix, commonest_length, sample_vectors, usable_vectors
 from bugsift.operators.ordering import top_per_group
 from bugsift.sources.workspace import checkpoint
 
+SAMPLE_ROWS_PER_REGION = 128
+
+# A row costs a task at least as much memory as a vector of this length.
+LEAST_ROW_VALUES = 32
+
+
+class Regions(NamedTuple):
+    """The tree whose leaves are the regions, and how many of them a query ``visits``."""
+
+    tree: ProjectionForest
+    visits: int
+
+    def holding(self, points: np.ndarray) -> list[list[int]]:
+        return self.tree.leaves_of(points)[:, None].tolist()
+
+    def near(self, queries: np.ndarray) -> list[list[int]]:
+        return [self.tree.leaves_near(query, self.visits) for query in queries]
+
 
 @dataclass(frozen=True)
 class ForestSearch:
@@ -26,7 +52,10 @@ class ForestSearch:
     How many leaves are worth a visit depends on the data: a few where vectors cluster, hundreds where
     they do not. So each task measures it. It solves ``trial_queries`` by brute force, and then lets
     every query visit as many leaves as it took to find the share ``recall`` of those true neighbours.
-    A shard of the index holds about ``shard_values`` numbers, and a block of queries ``query_values``.
+    ``region_trials`` and ``region_recall`` do the same for the regions, on the sample of about
+    ``sample_values`` numbers at most that they are fitted on. Neighbours lie further apart there than in
+    the whole table, which errs towards more visits. A shard of the index holds about ``shard_values``
+    numbers, and a block of queries ``query_values``.
     """
 
     neighbours: int = 10
@@ -34,6 +63,9 @@ class ForestSearch:
     leaf_rows: int = 32
     recall: float = 0.98
     trial_queries: int = 48
+    region_recall: float = 0.995
+    region_trials: int = 128
+    sample_values: int = 1 << 23
     shard_values: int = 1 << 20
     query_values: int = 1 << 18
     seed: int = 0
@@ -45,20 +77,34 @@ class ForestSearch:
         nearest = np.argsort(distances, kind="stable")[: self.neighbours]
         return rows[nearest], distances[nearest]
 
-    def _leaves_to_visit(self, forest: ProjectionForest, ids: np.ndarray, queries: list[tuple[int, np.ndarray]]) -> int:
-        needed = [self.trees]
-        for query_id, query in queries[:: math.ceil(len(queries) / self.trial_queries)]:
+    def _leaves_to_visit(self, forest: ProjectionForest, ids: np.ndarray, queries: pa.Table) -> int:
+        trials, needed = queries[:: math.ceil(len(queries) / self.trial_queries)], [self.trees]
+        for query_id, query in zip(trials["id"].to_pylist(), as_matrix(trials["vector"])):
             true_nearest, _ = self._rerank(forest.points, query, np.flatnonzero(ids != query_id))
             needed += forest.leaves_until_found(query, true_nearest)
         return max(self.trees, int(np.quantile(needed, self.recall, method="higher")))
 
+    def fit_regions(self, queries: DataFrame, vectors: DataFrame) -> Regions:
+        """Cut the space of the commonest length into regions of a shard or less, as far as the sample allows."""
+        dimensions = max(commonest_length(vectors), 1)
+        queries, vectors = (rows.where(F.size("vector") == dimensions) for rows in (queries, vectors))
+        count = math.ceil(vectors.count() * max(dimensions, LEAST_ROW_VALUES) / self.shard_values)
+        sample_rows = min(count * SAMPLE_ROWS_PER_REGION, self.sample_values // dimensions)
+        sample = sample_vectors(vectors, sample_rows, self.seed)
+        trials = sample_vectors(queries, self.region_trials, self.seed + 1)
+        if not (len(sample) and len(trials)):
+            return Regions(ProjectionForest(np.ones((1, dimensions)), 1, 1, self.seed), 1)
+        tree = ProjectionForest(as_matrix(sample["vector"]), 1, math.ceil(len(sample) / count), self.seed)
+        rough = replace(self, trees=1, recall=self.region_recall, trial_queries=len(trials))
+        return Regions(tree, rough._leaves_to_visit(tree, sample["id"].to_numpy(), trials))
+
     def search_shard(self, block: pa.Table, shard: pa.Table) -> pa.Table:
         """Grow a shard's forest and find each query's nearest in it."""
         block, shard = block.sort_by("id"), shard.sort_by("id")
-        ids, queries = shard["id"].to_numpy(), list(zip(block["id"].to_pylist(), as_matrix(block["vector"])))
+        ids = shard["id"].to_numpy()
         forest = ProjectionForest(as_matrix(shard["vector"]), self.trees, self.leaf_rows, self.seed)
-        leaves, found = self._leaves_to_visit(forest, ids, queries), []
-        for query_id, query in queries:
+        leaves, found = self._leaves_to_visit(forest, ids, block), []
+        for query_id, query in zip(block["id"].to_pylist(), as_matrix(block["vector"])):
             candidates = forest.candidates(query, leaves, self.neighbours + 1)
             found.append(self._rerank(forest.points, query, candidates[ids[candidates] != query_id]))
         query_ids = np.repeat(block["id"].to_numpy(), [len(nearest) for nearest, _ in found])
@@ -66,6 +112,21 @@ class ForestSearch:
         return pa.table({"query_id": query_ids, "vec_id": ids[rows], "score": distances})
 
 
+def _by_region(rows: DataFrame, regions: Broadcast, choose: Callable, block_values: int) -> Side:
+    """Put rows into the groups of the regions chosen for them. Each unusual length is a group of its own."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = choose(regions.value, as_matrix(batch["vector"]))
+            yield batch.append_column("groups", pa.array(chosen, pa.list_(pa.int32())))
+
+    length, usual = F.size("vector"), regions.value.tree.points.shape[1]
+    unusual = rows.where(length != usual).withColumn("groups", F.array(-length).cast("array<int>"))
+    routed = rows.where(length == usual).mapInArrow(route, unusual.schema).union(unusual)
+    load = F.greatest(length, F.lit(LEAST_ROW_VALUES)) / block_values
+    return Side(routed.select("id", "vector", F.explode("groups").alias("group")), load)
+
+
 def nearest_neighbours(
     queries: DataFrame,
     vectors: DataFrame,
@@ -76,20 +137,19 @@ def nearest_neighbours(
     """Each query's nearest vectors found: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     ``score`` is the exact distance in double precision, and ties go to the smaller id. A query is never
-    matched with the row of its own id, and gets all candidates if there are too few. Vectors are dealt
-    into shards by id, which splits any crowd of copies, and every block of queries visits every shard.
+    matched with the row of its own id, and gets all candidates if there are too few. A crowded region,
+    such as one with very many copies, is dealt into shards by id, and its queries visit them all.
 
     A row without an id takes no part, nor does a vector that is null or zero or has a null or non-finite
     component. Only vectors of equal length are compared. Of rows that share an id, the one with the
     greatest vector counts. An empty table gives no rows. Other columns are ignored.
     """
-
-    def side(rows: DataFrame, values: int) -> Side:
-        usable = one_row_per_id(usable_vectors(rows, id_column, vector_column), "id", "vector")
-        return Side(usable.withColumn("group", F.size("vector")), F.greatest("group", F.lit(32)) / values)
-
     with Scratch(vectors.sparkSession) as scratch:
-        blocks, shards = side(queries, search.query_values), side(vectors, search.shard_values)
+        stored = (scratch.table(usable_vectors(rows, id_column, vector_column)) for rows in (queries, vectors))
+        queries, vectors = (one_row_per_id(rows, "id", "vector") for rows in stored)
+        regions = share(vectors.sparkSession, search.fit_regions(queries, vectors))
+        blocks = _by_region(queries, regions, Regions.near, search.query_values)
+        shards = _by_region(vectors, regions, Regions.holding, search.shard_values)
         found = meet_in_blocks(blocks, shards, search.search_shard, "query_id long, vec_id long, score double", scratch)
         ranked = top_per_group(found, ["query_id"], ["score", "vec_id"], search.neighbours, "rank")
         return checkpoint(ranked.select("query_id", "rank", "vec_id", "score"))

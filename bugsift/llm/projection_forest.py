@@ -1,10 +1,11 @@
-"""A forest of random-projection trees over one shard of vectors, searched through one priority queue."""
+"""A forest of random-projection trees over the vectors of one task, searched through one priority queue."""
 
 from __future__ import annotations
 
 import heapq
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,6 +15,14 @@ from bugsift.llm.support.vectors import unit_rows
 ON_THE_PLANE = 1e-12
 
 
+class Visit(NamedTuple):
+    """A leaf on a query's way: its number in its tree, its points, and whether the query lies in it."""
+
+    leaf: int
+    members: np.ndarray
+    may_hold_query: bool
+
+
 class ProjectionForest:
     """Balanced trees. A node halves its points at the median of their projections on a random direction.
 
@@ -45,9 +54,17 @@ class ProjectionForest:
         self.planes[tree, node] = *direction, -projections[ranked[middle - start - 1 : middle - start + 1]].mean()
         members[:] = members[ranked]
 
-    def _leaves_by_promise(self, query: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+    def leaves_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf of the first tree that each of any points falls into."""
+        nodes = np.ones(len(points), np.int64)
+        for _ in range(self.leaves.bit_length() - 1):
+            planes = self.planes[0, nodes]
+            nodes = 2 * nodes + (np.einsum("ij,ij->i", planes[:, :-1], points) + planes[:, -1] > 0)
+        return nodes - self.leaves
+
+    def _leaves_by_promise(self, query: np.ndarray) -> Iterator[Visit]:
         """The leaves of all trees, by the summed squares of the margins that the query crosses to reach them."""
-        extended = np.append(query, 1.0)
+        extended, free = np.append(query, 1.0), ON_THE_PLANE**2 * query.dot(query)
         queue = [(0.0, tree, 1) for tree in range(len(self.order))]
         while queue:
             cost, tree, node = heapq.heappop(queue)
@@ -56,27 +73,37 @@ class ProjectionForest:
                 margin = float(planes[node].dot(extended))
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield cost, self.order[tree, self.bounds[node - self.leaves] : self.bounds[node - self.leaves + 1]]
+            leaf = node - self.leaves
+            yield Visit(leaf, self.order[tree, self.bounds[leaf] : self.bounds[leaf + 1]], cost <= free)
+
+    def leaves_near(self, query: np.ndarray, leaves: int) -> list[int]:
+        """The numbers of the most promising ``leaves``, and of every other that could hold a copy of the query."""
+        numbers = []
+        for visit in self._leaves_by_promise(query):
+            if len(numbers) >= leaves and not visit.may_hold_query:
+                break
+            numbers.append(visit.leaf)
+        return numbers
 
     def candidates(self, query: np.ndarray, leaves: int, least: int) -> np.ndarray:
         """The points of the most promising ``leaves``, in ascending order.
 
         The search goes on until it has ``least`` points and every leaf that could hold a copy of the query.
         """
-        seen, free = np.zeros(len(self.points), bool), ON_THE_PLANE**2 * query.dot(query)
-        for visited, (cost, members) in enumerate(self._leaves_by_promise(query)):
-            if visited >= leaves and cost > free and np.count_nonzero(seen) >= least:
+        seen = np.zeros(len(self.points), bool)
+        for visited, visit in enumerate(self._leaves_by_promise(query)):
+            if visited >= leaves and not visit.may_hold_query and np.count_nonzero(seen) >= least:
                 break
-            seen[members] = True
+            seen[visit.members] = True
         return np.flatnonzero(seen)
 
     def leaves_until_found(self, query: np.ndarray, wanted: np.ndarray) -> list[int]:
         """For each wanted point, how many leaves a search visits before it has that point."""
         missing, needed = np.zeros(len(self.points), bool), []
         missing[wanted] = True
-        for visited, (_, members) in enumerate(self._leaves_by_promise(query), 1):
-            needed += [visited] * np.count_nonzero(missing[members])
-            missing[members] = False
+        for visited, visit in enumerate(self._leaves_by_promise(query), 1):
+            needed += [visited] * np.count_nonzero(missing[visit.members])
+            missing[visit.members] = False
             if len(needed) == len(wanted):
                 break
         return needed

@@ -23,6 +23,13 @@ def commonest_length(vectors: DataFrame) -> int:
     return counts.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 0
 
 
+def sample_vectors(vectors: DataFrame, rows: int, seed: int) -> pa.Table:
+    """``id`` and ``vector`` of about ``rows`` vectors at most, drawn by a hash of the id and sorted by it."""
+    every = max(1, -(-vectors.count() // max(rows, 1)))
+    drawn = vectors.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(every)) == 0)
+    return drawn.select("id", "vector").toArrow().sort_by("id")
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix."""
     return np.asarray(pc.list_flatten(lists), dtype).reshape(len(lists), -1)

@@ -40,6 +40,16 @@ def test_recall_is_high_over_several_shards_and_query_blocks(spark, spread):
     assert recall_of(found, vectors, list(range(0, 12_000, 100))) >= 0.95
 
 
+def test_queries_visit_few_regions_where_vectors_have_structure(spark):
+    random = np.random.default_rng(0)
+    vectors = dict(enumerate(float_lists(random.normal(size=(16_000, 4)) @ random.normal(size=(4, 32)))))
+    rows, search = table(spark, vectors.items(), VECTORS), ForestSearch(shard_values=32 * 250)
+    queries = rows.where("vec_id % 100 = 0")
+    regions = search.fit_regions(queries.toDF("id", "vector"), rows.toDF("id", "vector"))
+    assert regions.tree.leaves == 64 and regions.visits <= 16
+    assert recall_of(nearest_neighbours(queries, rows, search).collect(), vectors, list(range(0, 16_000, 100))) >= 0.95
+
+
 def test_a_crowd_of_copies_is_ranked_by_id(spark):
     matrix = np.random.default_rng(0).normal(size=(3000, 16))
     matrix[::3] = matrix[0]
@@ -66,6 +76,12 @@ def test_odd_rows_take_no_part_and_few_candidates_all_come_back(spark):
     assert_rows(found, [(1, 1, 2, 3.0), (1, 2, 3, 3.0), (1, 3, 4, 4.0)])
 
 
+def test_vectors_of_an_unusual_length_find_each_other(spark):
+    rows = table(spark, [(1, [1.0]), (2, [2.0]), (3, [4.0]), (4, [1.0, 0.0]), (5, [4.0, 4.0])], VECTORS)
+    found = nearest_neighbours(rows.where("vec_id IN (1, 4)"), rows)
+    assert_rows(found, [(1, 1, 2, 1.0), (1, 2, 3, 3.0), (4, 1, 5, 5.0)])
+
+
 def test_an_empty_table_on_either_side_gives_no_rows(spark):
     empty, one = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
     assert nearest_neighbours(empty, one).isEmpty() and nearest_neighbours(one, empty).isEmpty()
