@@ -32,12 +32,14 @@ def build_documents() -> list[tuple]:
     footer, article = "\n".join(line() for _ in range(3)), invent_words(chance, 300, vocabulary=300)
     texts += [f"{line()}\n{footer}" for _ in range(20)] + [footer]
     texts += [" ".join(edited(chance, article, edits)) for edits in (0, 0, 1, 2)]
-    texts += [*ODD_TEXTS, " ".join(invent_words(chance, 5000, vocabulary=300))]
+    texts += ODD_TEXTS
+    book = " ".join(invent_words(chance, 5000, vocabulary=300))
     rows = [
         (number, text, chance.choice(["en", None]), chance.choice(["a", "b", "b", None]), len(text or ""))
         for number, text in enumerate(texts)
     ]
-    return [*rows, rows[1], (None, line(), None, "a", None)]
+    # The mix takes all of source "a", so the book is sure to reach the packer and be cut.
+    return [*rows, (len(rows), book, "en", "a", len(book)), rows[1], (None, line(), None, "a", None)]
 
 
 @pytest.fixture(scope="module")
