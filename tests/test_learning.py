@@ -163,15 +163,15 @@ def test_a_forest_is_tuned_by_precision_recall_area_over_five_folds(spark, table
 
 
 def test_the_whole_study_goes_on_after_a_stop_and_repeats_nothing(spark, tables, tmp_path, monkeypatch):
-    finished, svm_fits, measure = [], itertools.count(), experiments.measure
+    finished, svm_fits, predict = [], itertools.count(), experiments.predict
 
     def stop_at_the_seventh_svm(study, group):
         if group[0].fit.learner.name == "linear_svm" and next(svm_fits) == 6:
             raise InterruptedError
         finished.extend(group)
-        return measure(study, group)
+        return predict(study, group)
 
-    monkeypatch.setattr(experiments, "measure", stop_at_the_seventh_svm)
+    monkeypatch.setattr(experiments, "predict", stop_at_the_seventh_svm)
     with pytest.raises(InterruptedError):
         end_to_end.run_study_from_files(spark, tables.folder, str(tmp_path))
     assert 6 <= Table(spark, f"{tmp_path}/experiments/linear_svm").read().count() < 25
