@@ -87,11 +87,11 @@ class Resemblance:
         sizes = sketches.field("n_shingles").to_numpy()
         registers = Ragged.of_bytes(sketches.field("registers")).values.view(setsketch.REGISTER).reshape(len(sizes), -1)
 
-        def matches(row: int, others: np.ndarray) -> np.ndarray:
-            passes = self.reached_by(np.minimum(sizes[row], sizes[others]), np.maximum(sizes[row], sizes[others]))
-            if len(alike := others[passes]):
-                compared = setsketch.Comparison.of(registers[row], sizes[row], registers[alike], sizes[alike])
-                passes[passes] = compared.may_reach(self.threshold, self.miss)
+        def matches(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+            passes = self.reached_by(np.minimum(sizes[ones], sizes[others]), np.maximum(sizes[ones], sizes[others]))
+            ones, others = ones[passes], others[passes]
+            compared = setsketch.Comparison.of(registers[ones], sizes[ones], registers[others], sizes[others])
+            passes[passes] = compared.may_reach(self.threshold, self.miss)
             return passes
 
         return matches
@@ -100,14 +100,19 @@ class Resemblance:
         """Pairs whose full sets reach the threshold."""
         hashed = self.shingle_sets(texts)
         distinct, numbers = np.unique(hashed.values, return_inverse=True)
-        sets, sizes = Ragged(numbers, hashed.offsets), hashed.lengths
+        sets, sizes, is_own = Ragged(numbers, hashed.offsets), hashed.lengths, np.zeros(len(distinct), bool)
 
-        def matches(row: int, others: np.ndarray) -> np.ndarray:
-            is_own = np.zeros(len(distinct), bool)
-            is_own[sets.row(row)] = True
-            theirs = sets.take(others)
+        def shared_with(row: int, others: np.ndarray) -> np.ndarray:
+            own, theirs = sets.row(row), sets.take(others)
+            is_own[own] = True
             shared = np.add.reduceat(is_own[theirs.values], theirs.offsets[:-1], dtype=np.int64)
-            return self.reached_by(shared, sizes[row] + sizes[others] - shared)
+            is_own[own] = False
+            return shared
+
+        def matches(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+            rows, firsts = np.unique(ones, return_index=True)
+            shared = np.concatenate(list(map(shared_with, rows, np.split(others, firsts[1:]))))
+            return self.reached_by(shared, sizes[ones] + sizes[others] - shared)
 
         return matches
 

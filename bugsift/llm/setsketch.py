@@ -56,9 +56,10 @@ class Comparison(NamedTuple):
     share: np.ndarray
 
     @classmethod
-    def of(cls, first: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> Comparison:
-        above, equal = (first > others).sum(axis=1), (first == others).sum(axis=1)
-        return cls(above, len(first) - above - equal, equal, size / (size + sizes))
+    def of(cls, ones: np.ndarray, sizes: np.ndarray | int, others: np.ndarray, other_sizes: np.ndarray) -> Comparison:
+        """Compare sketches row by row, or one sketch with many, given the sizes of their sets."""
+        above, equal = (ones > others).sum(axis=1), (ones == others).sum(axis=1)
+        return cls(above, others.shape[1] - above - equal, equal, sizes / (sizes + other_sizes))
 
     def log_likelihood(self, similarity: np.ndarray | float) -> np.ndarray:
         """How well a Jaccard similarity explains the three counts."""

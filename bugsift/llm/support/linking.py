@@ -2,46 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bugsift.llm.support.blocks import Side, grouped_widely, meet_in_blocks
+from bugsift.llm.support.blocks import Side, meet_in_blocks
+from bugsift.llm.support.components import smallest_reachable
+from bugsift.llm.support.ragged import positions_in
 from bugsift.llm.support.rows import broadcast_if_few
 from bugsift.llm.support.scratch import Scratch
+from bugsift.runtime import shuffle_width
 
-# Made from the payloads of a block; tells which of some rows are similar to a given row.
-Matches = Callable[[int, np.ndarray], np.ndarray]
+# Made from the payloads of some rows; tells which pairs of them are similar. Pairs are sorted by their first row.
+Matches = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Array], Matches]
 
 
-def _merged_labels(labels: np.ndarray, matches: Matches, asking: int, first_partner: int) -> np.ndarray:
-    """Compare each of the first ``asking`` rows with the later rows that it is not yet connected to."""
-    labels = labels.copy()
-    for row in range(asking):
-        start = max(row + 1, first_partner)
-        others = start + np.flatnonzero(labels[start:] != labels[row])
-        if len(others):
-            connected = np.append(labels[others[matches(row, others)]], labels[row])
-            labels[np.isin(labels, connected)] = connected.min()
-    return labels
-
-
-def _label_block(block: pa.Table, matcher: Matcher) -> pa.Table:
-    block = block.sort_by([("centrality", "descending"), ("id", "descending")])
-    labels = _merged_labels(block["id"].to_numpy(), matcher(block["payload"].combine_chunks()), len(block), 0)
-    return pa.table({"group": block["group"], "id": block["id"], "label": labels, "stray": labels != labels[0]})
+def _merged_labels(labels: np.ndarray, matches: Matches, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Compare the pairs of rows that are not yet connected, and give similar rows the smaller of their labels."""
+    if not (apart := labels[ones] != labels[others]).any():
+        return labels
+    ones, others = ones[apart], others[apart]
+    similar = matches(ones, others)
+    return smallest_reachable(len(labels), labels[ones[similar]], labels[others[similar]])[labels]
+
+
+def _block_starts(rows: pa.RecordBatch) -> np.ndarray:
+    blocks = rows["block"].to_numpy()
+    return np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+
+
+def _lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by block into runs of whole blocks, each with about the load of a full one."""
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        starts = _block_starts(rows)
+        load_before = np.append(0, np.cumsum(rows["load"].to_numpy()))[starts].astype(np.int64)
+        cuts = starts[np.diff(load_before, prepend=-1) > 0].tolist()
+        yield from (rows[first:last] for first, last in pairwise(cuts))
+        waiting = [rows[cuts[-1] :]]
+    yield from waiting
+
+
+def _label_blocks(rows: pa.RecordBatch, matcher: Matcher) -> pa.RecordBatch:
+    """In turn, compare one row of every block with the later rows of that block, until those are connected."""
+    ids, labels = np.unique(rows["id"].to_numpy(), return_inverse=True)
+    starts, matches = _block_starts(rows), matcher(rows["payload"])
+    sizes = np.diff(starts, append=len(rows))
+    for turn in range(1, sizes.max()):
+        unfinished = (sizes > turn) & (np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts))
+        if not unfinished.any():
+            break
+        firsts, counts = starts[unfinished] + turn, sizes[unfinished] - turn
+        labels = _merged_labels(labels, matches, np.repeat(firsts - 1, counts), positions_in(firsts, counts))
+    strays = labels != np.repeat(labels[starts], sizes)
+    return pa.record_batch({"group": rows["group"], "id": rows["id"], "label": ids[labels], "stray": strays})
 
 
 def _bridge_blocks(strays: pa.Table, others: pa.Table, matcher: Matcher) -> pa.Table:
-    labels, payloads = (pa.concat_arrays(strays[name].chunks + others[name].chunks) for name in ("label", "payload"))
-    before = labels.to_numpy()
-    after = _merged_labels(before, matcher(payloads), len(strays), len(strays))
-    changed = np.unique(np.stack([before, after])[:, before != after], axis=1)
-    return pa.table({"id": changed[0], "label": changed[1]})
+    given, payloads = (pa.concat_arrays(strays[name].chunks + others[name].chunks) for name in ("label", "payload"))
+    ids, before = np.unique(given.to_numpy(), return_inverse=True)
+    labels, matches, partners = before, matcher(payloads), np.arange(len(strays), len(given))
+    for stray in range(len(strays)):
+        labels = _merged_labels(labels, matches, np.full_like(partners, stray), partners)
+    changed = np.unique(np.stack([before, labels])[:, before != labels], axis=1)
+    return pa.table({"id": ids[changed[0]], "label": ids[changed[1]]})
 
 
 def spanning_links(members: DataFrame, load: Column, matcher: Matcher, scratch: Scratch) -> DataFrame:
@@ -59,11 +89,16 @@ def spanning_links(members: DataFrame, load: Column, matcher: Matcher, scratch:
     own_block = F.array(F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))))
     blocks = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
     dealt = members.join(crowded, "group", "left").select(*members.columns, F.explode(blocks).alias("block"))
-    labels = scratch.table(
-        grouped_widely(dealt, "group", "block").applyInArrow(
-            lambda block: _label_block(block, matcher), "group long, id long, label long, stray boolean"
-        )
+    ordered = (
+        dealt.withColumns({"block": F.xxhash64("group", "block"), "load": load})
+        .repartition(shuffle_width(members.sparkSession), "block")
+        .sortWithinPartitions("block", F.desc("centrality"), F.desc("id"))
     )
+
+    def label_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_label_blocks(rows, matcher) for rows in _lots(batches))
+
+    labels = scratch.table(ordered.mapInArrow(label_lots, "group long, id long, label long, stray boolean"))
     links = labels.select("id", "label")
 
     unsettled = scratch.table(labels.where("stray").join(crowded, "group").select("group", "hub").distinct())

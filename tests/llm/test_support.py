@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -21,6 +21,7 @@ from bugsift.llm.support import tokenizer
 from bugsift.llm.support.blocks import Side, meet_in_blocks
 from bugsift.llm.support.components import connected_components, smallest_reachable
 from bugsift.llm.support.files import new_file
+from bugsift.llm.support.linking import spanning_links
 from bugsift.llm.support.rows import one_row_per_id
 from bugsift.llm.support.scratch import SHUFFLE_CLEANUP, Scratch
 from bugsift.llm.support.tokenizer import TokenEncoder
@@ -96,6 +97,26 @@ def test_blocks_are_bounded_and_every_pair_of_a_group_meets_once(spark):
     assert max(row.size for row in found) <= 20
 
 
+def test_spanning_links_connect_what_all_similar_pairs_would_when_batches_cut_through_blocks(spark):
+    chance = random.Random(2)
+    places = [chance.randrange(1200) for _ in range(400)]
+    groups = [range(150), *(chance.sample(range(400), chance.randint(1, 12)) for _ in range(150))]
+    members = [(group, number, number % 3, places[number]) for group, ids in enumerate(groups) for number in ids]
+
+    def within_five(payloads: pa.Array):
+        return lambda ones, others: abs(payloads.to_numpy()[ones] - payloads.to_numpy()[others]) <= 5
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        with Scratch(spark) as scratch:
+            rows = table(spark, members, "group long, id long, centrality long, payload long")
+            links = spanning_links(rows, F.lit(1 / 32), within_five, scratch).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    similar = [(a, b) for ids in groups for a, b in combinations(ids, 2) if abs(places[a] - places[b]) <= 5]
+    assert components(range(400), links) == components(range(400), similar)
+
+
 def test_scratch_removes_its_own_tables_only_and_restores_the_session(spark):
     with Scratch(spark) as lasting:
         kept = lasting.table(spark.range(3))
