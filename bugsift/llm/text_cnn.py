@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bugsift.llm.support.ragged import SLICE_BYTES, Ragged, bounded_runs, offsets_of
+from bugsift.llm.support.ragged import Ragged, bounded_runs, offsets_of
 from bugsift.llm.support.words import Words, hash_runs, hash_strings
 
 PUNCTUATION = r"[^\p{L}\p{M}\p{N}\s]+"
 POSITIONS_AT_ONCE = 1 << 14
+TRAINING_BYTES_AT_ONCE = 1 << 18
 NEAR_COPY_WORDS = 16
 
 # A form starts out as telling if it is over twice as common in class 1, after two texts are added to each class.
@@ -122,7 +123,7 @@ class TextCnn(NamedTuple):
 def _distinct_examples(texts: pa.Array, labels: np.ndarray, prefixes: tuple[int, ...]) -> list[list[np.ndarray]]:
     """The hashed texts of each class. Near copies count once, or all their words would seem telling."""
     classes: list[dict[int, np.ndarray]] = [{}, {}]
-    for first, last in bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES):
+    for first, last in bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), TRAINING_BYTES_AT_ONCE):
         hashes, words = hash_forms(texts[first:last], prefixes)
         for row, label in enumerate(labels[first:last]):
             example = hashes[words.row(row)]
@@ -131,14 +132,24 @@ def _distinct_examples(texts: pa.Array, labels: np.ndarray, prefixes: tuple[int,
     return [list(examples.values()) for examples in classes]
 
 
+def _texts_per_form(examples: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    present = np.frombuffer(bytearray().join(np.unique(text).tobytes() for text in examples), np.uint32)
+    present.sort()
+    firsts = np.flatnonzero(np.append(True, present[1:] != present[:-1])[: len(present)])
+    return present[firsts], np.diff(firsts, append=len(present))
+
+
 def _common_forms(classes: list[list[np.ndarray]], settings: CnnSettings) -> tuple[np.ndarray, np.ndarray]:
     """The hashes that get an embedding, and how many times likelier a text of class 1 is to have each."""
-    present = [np.concatenate([np.empty(0, np.uint32), *map(np.unique, examples)]) for examples in classes]
-    hashes, counts = np.unique(np.concatenate(present), return_counts=True)
+    counted = list(map(_texts_per_form, classes))
+    hashes = np.union1d(*(own for own, _ in counted))
+    by_class = np.zeros((2, len(hashes)), np.int64)
+    for label, (own, texts) in enumerate(counted):
+        by_class[label, np.searchsorted(hashes, own)] = texts
+    counts = by_class.sum(axis=0)
     commonest = np.argsort(-counts, kind="stable")[: settings.embeddings]
     kept = np.sort(commonest[counts[commonest] >= settings.least_texts])
-    hashes, positives = hashes[kept], np.sort(present[1])
-    in_positives = np.searchsorted(positives, hashes, "right") - np.searchsorted(positives, hashes)
+    hashes, in_positives = hashes[kept], by_class[1, kept]
     expected = (counts[kept] - in_positives) * len(classes[1]) / max(len(classes[0]), 1)
     return hashes, (in_positives + PRIOR_TEXTS) / (expected + PRIOR_TEXTS)
 
@@ -183,6 +194,18 @@ def gradients(network: TextCnn, texts: Ragged, labels: np.ndarray) -> tuple[Laye
     return of_layers, texts.values[seen], of_words[..., None, :].astype(embedded.dtype)
 
 
+def _end_to_end(texts: list[np.ndarray]) -> Ragged:
+    return Ragged(np.concatenate(texts), offsets_of([len(text) for text in texts]))
+
+
+def _number_in_place(examples: list[np.ndarray], network: TextCnn) -> None:
+    """Replace hashes by their embedding rows, a few texts at a time, so that the sample is never held twice."""
+    for first, last in bounded_runs(np.array([text.size for text in examples]), len(network.embeddings)):
+        some = _end_to_end(examples[first:last])
+        for text, rows in zip(examples[first:last], np.split(network.embedding_rows(some.values), some.offsets[1:-1])):
+            text[:] = rows
+
+
 def train(texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> TextCnn:
     """Fit on batches with both classes in equal parts: Adam for the layers, plain descent for the embeddings.
 
@@ -195,13 +218,14 @@ def train(texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> TextCnn
         network.layers.output[:], network.layers.intercept[:] = 0, 10 if classes[1] else -10
         return network
 
-    hashed = classes[0] + classes[1]
-    examples = Ragged(network.embedding_rows(np.concatenate(hashed)), offsets_of([len(text) for text in hashed]))
+    examples = classes[0] + classes[1]
+    _number_in_place(examples, network)
     sizes, half = [len(members) for members in classes], settings.batch_texts // 2
     batch_labels, mask = np.repeat([0, 1], half), _filter_mask(settings)
     means, squares = ([np.zeros_like(layer) for layer in network.layers] for _ in range(2))
     for step in range(1, settings.steps + 1):
-        batch = examples.take(random.integers(np.take(sizes, batch_labels)) + batch_labels * sizes[0])
+        drawn = random.integers(np.take(sizes, batch_labels)) + batch_labels * sizes[0]
+        batch = _end_to_end([examples[number] for number in drawn])
         batch.values[random.random(batch.values.shape, np.float32) < settings.dropout] = len(network.hashes)
         of_layers, rows, of_rows = gradients(network, batch, batch_labels)
         pace = min(1.0, 2 * (1 - step / settings.steps))

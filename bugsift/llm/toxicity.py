@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from bugsift.llm import text_cnn
 from bugsift.llm.support.ragged import text_slices
 from bugsift.llm.support.rows import Lookup, broadcast_if_few
 from bugsift.llm.support.sharing import share
-from bugsift.llm.text_cnn import CnnSettings, TextCnn
+from bugsift.llm.text_cnn import CnnSettings, Layers, TextCnn
 from bugsift.operators.ordering import top_per_group
 from bugsift.operators.relational import broadcast_if_small
 from bugsift.operators.skew import spread
@@ -52,6 +53,20 @@ def _draw_per_class(labelled: DataFrame, count: int, seed: int) -> DataFrame:
     return labelled.where(draw <= shares[F.col("label")]).withColumn("place", place).where(F.col("place") <= count)
 
 
+def _train_in_a_task(sample: DataFrame, settings: CnnSettings) -> TextCnn:
+    """Only the weights come back. Training here would leave its memory with the application for good."""
+
+    def train(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("label", "ascending"), ("place", "ascending")])
+        network = text_cnn.train(rows["text"].combine_chunks(), rows["label"].to_numpy(), settings)
+        return pa.table({"weights": [pickle.dumps([network.hashes, network.embeddings, *network.layers])]})
+
+    if not (trained := sample.groupBy(F.lit("all")).applyInArrow(train, "weights binary").collect()):
+        return text_cnn.train(pa.array([], pa.string()), np.empty(0, np.int64), settings)
+    hashes, embeddings, *layers = pickle.loads(trained[0].weights)
+    return TextCnn(settings.prefixes, hashes, embeddings, Layers(*layers))
+
+
 def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
@@ -80,10 +95,8 @@ def fit_classifier(
         .where(F.octet_length("text") <= sample_bytes // 16)
         .withColumn("bytes", F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("place")))
         .where(F.col("bytes") <= sample_bytes)
-        .toArrow()
-        .sort_by([("label", "ascending"), ("place", "ascending")])
     )
-    return text_cnn.train(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
+    return _train_in_a_task(sample, settings)
 
 
 def score_toxicity(docs: DataFrame, network: TextCnn, text_column: str = "text") -> DataFrame:

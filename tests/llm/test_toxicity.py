@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from bugsift.llm import text_cnn
+from bugsift.llm import text_cnn, toxicity
 from bugsift.llm.support.ragged import Ragged
 from bugsift.llm.text_cnn import CnnSettings, Layers, TextCnn
 from bugsift.llm.toxicity import calibrate_thresholds, fit_classifier, flag_toxic, score_toxicity
@@ -75,7 +75,10 @@ def test_held_out_texts_are_told_apart_to_their_last_word(spark, rows):
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark, rows, monkeypatch):
-    monkeypatch.setattr(text_cnn, "train", lambda texts, labels, _: list(zip(texts.to_pylist(), labels)))
+    def sampled_rows(sample, _):
+        return sample.orderBy("label", "place").select("text", "label").collect()
+
+    monkeypatch.setattr(toxicity, "_train_in_a_task", sampled_rows)
     docs = table(spark, rows, "doc_id long, text string, toxic int")
     sample = fit_classifier(docs, docs, sample_texts=50)
     assert [label for _, label in sample] == [0] * 50 + [1] * 50
