@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,17 @@ JOINED_TABLES = ("issue_labels", "issue_summaries")
 JOIN_SALTS = 32
 
 
+class Lane(NamedTuple):
+    """The ids that one joining stream salts. The first lane also joins all the ids that no lane names."""
+
+    hot_label_ids: list[str]
+    hot_summary_ids: list[str]
+
+    @property
+    def ids(self) -> set[str]:
+        return {*self.hot_label_ids, *self.hot_summary_ids}
+
+
 def _salted(
     rows: DataFrame, own_salt: str, own_hot: Sequence[str], other_salt: str, other_hot: Sequence[str]
 ) -> DataFrame:
@@ -47,11 +59,12 @@ def start_label_join(
     hot_label_ids: Sequence[str] = (),
     hot_summary_ids: Sequence[str] = (),
     interval: str | None = None,
+    lane: str = "",
 ) -> StreamingQuery:
     """Append every pair of a label and a summary to ``pair_table``, however far apart the two arrive.
 
     Both sides stay in the join's state. The rows of the hot ids are salted, so that no state
-    partition holds all of one; those lists have to stay the same across restarts.
+    partition holds all of one; those lists have to stay the same across the restarts of a ``lane``.
     """
     labels = labels.select("issue_id", collapse_label(F.col("classified")).alias("classified"))
     summaries = summaries.select("issue_id", "summary")
@@ -60,26 +73,46 @@ def start_label_join(
         ["issue_id", "label_salt", "summary_salt"],
     )
     table = pair_table(labels.sparkSession, output_dir)
-    return start_batches(pairs.select("issue_id", "classified", "summary"), table, output_dir, interval)
+    return start_batches(pairs.select("issue_id", "classified", "summary"), table, output_dir, interval, lane=lane)
 
 
-def _hot_ids(spark: SparkSession, data_dir: str, output_dir: str) -> list[list[str]]:
-    """The most repeated ids of each joined table, sketched on the first start and stored for all later ones."""
-    table = Table(spark, f"{output_dir}/hot_ids", "issue_labels array<string>, issue_summaries array<string>")
-    if not table.exists():
-        found = {name: [hot_keys(read_table(spark, data_dir, name), "issue_id")] for name in JOINED_TABLES}
-        table.replace(spark.createDataFrame(pa.table(found), table.schema))
-    return list(table.read().first())
+def _lanes(spark: SparkSession, data_dir: str, output_dir: str) -> list[Lane]:
+    """The stored lanes, with a new one if a sketch of the tables' ids finds hot ones that are not salted yet."""
+    schema = "lane bigint, issue_labels array<string>, issue_summaries array<string>"
+    table = Table(spark, f"{output_dir}/hot_ids", schema)
+    lanes = [Lane(*row[1:]) for row in table.read().orderBy("lane").collect()] if table.exists() else []
+    salted = [{issue_id for lane in lanes for issue_id in lane[side]} for side in range(len(JOINED_TABLES))]
+    hot = [set(hot_keys(read_table(spark, data_dir, name), "issue_id")) for name in JOINED_TABLES]
+    moving = {issue_id for now, before in zip(hot, salted) for issue_id in now - before}
+    if moving or not lanes:
+        lane = Lane(*(sorted(moving & (now | before)) for now, before in zip(hot, salted)))
+        row = {"lane": len(lanes), **dict(zip(JOINED_TABLES, lane))}
+        table.append(spark.createDataFrame(pa.Table.from_pylist([row]), schema))
+        lanes.append(lane)
+    return lanes
 
 
 def stream_join_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_table
 ) -> DataFrame:
-    """The audited corpus, from streaming labels and summaries independently."""
-    folder = output_folder(spark, output_dir)
-    labels, summaries = (feed(spark, data_dir, name) for name in JOINED_TABLES)
-    start_label_join(labels, summaries, folder, *_hot_ids(spark, data_dir, folder)).awaitTermination()
-    return pair_table(spark, folder).read()
+    """The audited corpus, from streaming labels and summaries independently.
+
+    Rows that are in a join's state cannot be salted afterwards. So ids that have turned hot since the
+    last start move to a new lane: their pairs leave the corpus once, a salted stream of just their rows
+    makes them again from the first file on, and the earlier lanes pass them over.
+    """
+    folder, issue_id = output_folder(spark, output_dir), F.col("issue_id")
+    pairs, lanes = pair_table(spark, folder), _lanes(spark, data_dir, folder)
+    for number, lane in enumerate(lanes[1:], 1):
+        pairs.replace(pairs.read().where(~issue_id.isin(sorted(lane.ids))), f"lane{number}")
+    for number, lane in enumerate(lanes):
+        moved = {moved_id for later in lanes[number + 1 :] for moved_id in later.ids}
+        if number and lane.ids <= moved:
+            continue
+        own = issue_id.isin(sorted(lane.ids - moved)) if number else ~issue_id.isin(sorted(moved))
+        labels, summaries = (feed(spark, data_dir, name).where(own) for name in JOINED_TABLES)
+        start_label_join(labels, summaries, folder, *lane, lane=f"lane{number}" if number else "").awaitTermination()
+    return pairs.read()
 
 
 def frequency_table(spark: SparkSession, output_dir: str) -> KeyedTable:

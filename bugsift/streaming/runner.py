@@ -52,17 +52,21 @@ def start_batches(
     output_dir: str,
     interval: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    lane: str = "",
 ) -> StreamingQuery:
     """Start a stream that adds each batch to a table exactly once, after passing it through ``prepare``.
 
     After a stop Spark repeats the last batch. If the table has it already, the batch is only read
-    through, because the stream's state is not saved until that has happened.
+    through, because the stream's state is not saved until that has happened. Streams that take turns
+    at one table each need a ``lane``, a name that keeps their progress and their batches apart.
     """
 
     def deliver(rows: DataFrame, number: int) -> None:
-        if table.holds(batch_name(number)):
+        batch = lane + batch_name(number)
+        if table.holds(batch):
             rows.write.format("noop").mode("append").save()
         else:
-            table.append(prepare(rows), batch_name(number))
+            table.append(prepare(rows), batch)
 
-    return start(stream.writeStream.foreachBatch(deliver), output_dir, interval)
+    folder = f"{output_dir}/{lane}" if lane else output_dir
+    return start(stream.writeStream.foreachBatch(deliver), folder, interval)

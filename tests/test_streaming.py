@@ -7,9 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from bugsift.operators import skew
 from bugsift.sources.store import Table
 from bugsift.sources.tables import SCHEMAS, table_path
-from bugsift.streaming.corpus import pair_table, start_label_join
+from bugsift.streaming.corpus import pair_table, start_label_join, stream_join_labels
 from bugsift.streaming.hand_labels import class_count_table, start_folder_intake
 from bugsift.streaming.runner import start, stream_table
 from tests.support import arrow_table, assert_rows, run_ahead
@@ -85,6 +86,26 @@ def test_the_salted_join_pairs_rows_across_restarts(spark, tmp_path):
     assert_rows(pair_table(spark, str(tmp_path)).read(), pairs)
 
 
+def test_an_id_that_turns_hot_later_is_spread_over_the_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
+    output, labels, summaries = tmp_path / "out", [], []
+    for delivery, (label_count, summary_count) in enumerate([(2, 2), (1, 60), (30, 1)]):
+        new_labels = [("HOT-1", "BUG", None)] * label_count + [("AB-1", "NUG", None), (None, "BUG", None)]
+        ids = ["HOT-1"] * summary_count + ["AB-1", None]
+        new_summaries = [(issue_id, f"text {delivery} {number}", None) for number, issue_id in enumerate(ids)]
+        deliver(tmp_path, "issue_labels", delivery, new_labels)
+        deliver(tmp_path, "issue_summaries", delivery, new_summaries)
+        labels, summaries = labels + new_labels, summaries + new_summaries
+        pairs = [(*one[:2], other[1]) for one in labels for other in summaries if one[0] and one[0] == other[0]]
+        assert_rows(stream_join_labels(spark, str(tmp_path), str(output)), pairs)
+        forget_last_batch(output)
+    forget_last_batch(output / "lane2")
+    assert_rows(stream_join_labels(spark, str(tmp_path), str(output)), pairs)
+    state = spark.read.format("statestore").option("joinSide", "right").load(f"{output}/lane1/progress")
+    sizes = [row["count"] for row in state.groupBy("partition_id").count().collect()]
+    assert sum(sizes) == 62 and max(sizes) < 31
+
+
 def test_sheets_are_taken_in_as_they_land_however_old(spark, tmp_path):
     inbox, output = tmp_path / "in box[1]", str(tmp_path / "out")
     inbox.mkdir()
