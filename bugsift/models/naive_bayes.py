@@ -7,6 +7,7 @@ serves any number of folds, smoothings and feature kinds, and the weights stay i
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
@@ -32,6 +33,10 @@ HEADER_SCHEMA = "model bigint, features string, smoothing double, bugs bigint, n
 # Scores are compared at six decimals, so that the order of floating-point sums cannot break a tie.
 SCORE_DECIMALS = 6
 
+# Up to this many models score a document in one join, each with its own columns of these sums.
+BUNDLE_MODELS = 12
+TERM_SUMS = ("known_stems", "log_weight_bug", "log_weight_nug")
+
 
 class Header(NamedTuple):
     """What a model needs besides its weights: the training documents of each class, and its settings."""
@@ -71,6 +76,14 @@ def of_model(values: Sequence[object]) -> Column:
     return F.lit(list(values))[F.col("model")]
 
 
+def _bundles(targets: Sequence[Target]) -> list[list[Target]]:
+    """The targets in lots of at most ``BUNDLE_MODELS`` that score the same documents."""
+    by_rows = defaultdict(list)
+    for target in targets:
+        by_rows[target.rows].append(target)
+    return [same[at : at + BUNDLE_MODELS] for same in by_rows.values() for at in range(0, len(same), BUNDLE_MODELS)]
+
+
 @dataclass(frozen=True)
 class BayesModels:
     """Fitted models. ``weights`` has a row per ``model``, which is a position in ``headers``, and term."""
@@ -109,17 +122,42 @@ class BayesModels:
         if "model" not in documents.columns:
             documents = documents.withColumn("model", F.explode(F.lit(list(range(len(self.headers))))))
         sums = sum_term_weights(documents, self.weights, ["model"], sum(header.max_terms for header in self.headers))
+        return self._decide(sums)
+
+    def _decide(self, sums: DataFrame) -> DataFrame:
         normalized = of_model([header.features == L1 for header in self.headers])
         length = F.when(normalized, F.greatest("known_stems", F.lit(1))).otherwise(1)
         scores = {f"score_{name}": self.log_prior(name) + F.col(f"log_weight_{name}") / length for name in CLASSES}
         return with_decision(sums.withColumns(scores).drop("log_weight_bug", "log_weight_nug"))
 
+    def _side_by_side(self, bundles: Sequence[Sequence[Target]], width: int) -> DataFrame:
+        """A row per ``bundle`` and term, with the ``TERM_SUMS`` of each model in columns numbered by its slot."""
+        seats, seat = [[] for _ in self.headers], F.col("seat")
+        for number, bundle in enumerate(bundles):
+            for slot, target in enumerate(bundle):
+                seats[target.model].append(number * width + slot)
+        seated = self.weights.select("*", F.lit(1).alias("known_stems"), F.explode(of_model(seats)).alias("seat"))
+        return seated.groupBy((seat / width).cast("int").alias("bundle"), "term").agg(
+            *(
+                F.max(F.when(seat % width == slot, F.col(name))).alias(f"{name}_{slot}")
+                for slot in range(width)
+                for name in TERM_SUMS
+            )
+        )
+
     def predict(self, study: Study, targets: Sequence[Target], keep: Sequence[str] = ()) -> DataFrame:
-        """Score all targets in one pass over the study's documents."""
-        rows = assign(study.documents, dict(enumerate(target.rows for target in targets)), "target")
-        experiment = F.lit([target.experiment for target in targets])[F.col("target")].alias("experiment")
-        model = F.lit([target.model for target in targets])[F.col("target")].alias("model")
-        scored = self.score(rows.select(experiment, model, "label", "copies", "stems", *keep))
+        """Score all targets in one pass. Models that score the same documents share one join of their tokens."""
+        bundles, bundle, slot = _bundles(targets), F.col("bundle"), F.col("slot")
+        sizes, carried = list(map(len, bundles)), ["bundle", "label", "copies", *keep]
+        rows = assign(study.documents, dict(enumerate(lot[0].rows for lot in bundles)), "bundle")
+        weights = self._side_by_side(bundles, max(sizes))
+        row_bound = sum(self.headers[target.model].max_terms for target in targets)
+        sums = sum_term_weights(rows.select(*carried, "stems"), weights, ["bundle"], row_bound)
+        slots = (F.struct(*(F.col(f"{name}_{at}").alias(name) for name in TERM_SUMS)) for at in range(max(sizes)))
+        filled = F.posexplode(F.slice(F.array(*slots), 1, F.lit(sizes)[bundle])).alias("slot", "sums")
+        experiment = F.lit([[target.experiment for target in lot] for lot in bundles])[bundle][slot].alias("experiment")
+        model = F.lit([[target.model for target in lot] for lot in bundles])[bundle][slot].alias("model")
+        scored = self._decide(sums.select(*carried, filled).select(*carried, experiment, model, "sums.*"))
         return scored.select("experiment", "label", "copies", "score", "margin", "prediction", *keep)
 
     def apply(self, documents: DataFrame, terms: Sequence[str]) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.ml.functions import vector_to_array
 
 from bugsift.models.experiments import measure_resumably, unfinished
-from bugsift.models.naive_bayes import NaiveBayes
-from bugsift.models.study import Fit, Study
+from bugsift.models.naive_bayes import BUNDLE_MODELS, NaiveBayes
+from bugsift.models.study import Fit, Study, Target
 from bugsift.models.transfer import leave_one_project_out
 from bugsift.models.tuning import grid
 from bugsift.operators import relational, skew
@@ -48,6 +48,16 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, tables, monkeypat
         assert_rows(job(spark, tables.folder), getattr(bayes, job.__name__)(tables))
 
 
+def test_models_that_share_a_join_score_as_they_do_apart(spark, tables):
+    fits = [Fit(NaiveBayes(number / 4), ("counts", "l1")[number % 2]) for number in range(BUNDLE_MODELS + 3)]
+    targets = [Target(experiment=number, model=number, rows=TEST_SIDE) for number in range(len(fits) - 1)]
+    with open_study(spark, tables.folder) as study:
+        models = NaiveBayes.fit_all(study, fits)
+        apart = models.score(study.rows(TEST_SIDE).select("label", "copies", "stems")).where(f"model < {len(targets)}")
+        expected = apart.select("model", "label", "copies", "score", "margin", "prediction")
+        assert_rows(models.predict(study, targets), expected.collect())
+
+
 def test_over_a_thousand_categories(spark, tmp_path):
     chance = random.Random(0)
     words = ["".join(chance.choices("bcdfgk", k=5)) for _ in range(200)]
