@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bugsift.llm.support.ragged import text_slices
 from bugsift.llm.support.rows import Lookup, is_few
 from bugsift.llm.support.scratch import Scratch
-from bugsift.llm.support.words import WORD_CHARACTER
+from bugsift.llm.support.words import count_words
 from bugsift.operators.ordering import running_totals
 from bugsift.operators.skew import hot_counted_keys, spread
 from bugsift.sources.workspace import checkpoint
@@ -18,19 +22,31 @@ from bugsift.sources.workspace import checkpoint
 Weights = Mapping[str | None, float] | Sequence[float]
 
 LEAST_QUALITY = 1e-6
+NOT_PROSE = r"[^\p{L} ]"
 
 # Source keys are never null, and sort like the names, with the nameless source last.
 NAMED, NAMELESS = "0", "1"
 
 
+def _counted(text: Column, count: Callable[[pa.Array], np.ndarray]) -> Column:
+    """Count in Arrow, a slice of texts at a time. ``regexp_count`` would first make a string of every match."""
+
+    def count_slices(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([np.empty(0, np.int64), *(count(rows["text"]) for rows in slices)]))
+
+    return F.arrow_udf(count_slices, "long")(F.make_valid_utf8(text.cast("string")))
+
+
 def word_count(text: Column) -> Column:
     """The number of words; 0 for a null text."""
-    return F.coalesce(F.regexp_count(text, F.lit(f"{WORD_CHARACTER}+")), F.lit(0)).cast("long")
+    return _counted(text, count_words)
 
 
 def prose_share(text: Column) -> Column:
     """A quality weight that needs no model: the share of the characters that are letters or spaces."""
-    return 1 - F.try_divide(F.regexp_count(text, F.lit(r"[^\p{L} ]")), F.length(text))
+    others = _counted(text, lambda texts: pc.count_substring_regex(texts, NOT_PROSE).fill_null(0).to_numpy())
+    return 1 - F.try_divide(others, F.length(text))
 
 
 def _exponential_key(identity: Sequence[Column], quality: Column, seed: int) -> Column:

@@ -18,6 +18,15 @@ WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """The number of words in each text, from its bytes alone. A null text has none."""
+    data = Ragged.of_bytes(texts)
+    blank = (data.values == 0x20) | ((data.values >= 0x09) & (data.values <= 0x0D))
+    may_start = np.append(True, blank)
+    may_start[data.offsets] = True
+    return np.diff(np.searchsorted(np.flatnonzero(may_start[:-1] & ~blank), data.offsets))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string. Every distinct string is hashed once."""
     coded = pc.dictionary_encode(strings)
