@@ -1,4 +1,4 @@
-"""Words and runs of words, for a batch of texts at a time."""
+"""Words and runs of words, for a batch of texts at a time. A word is a run of anything but ASCII white space."""
 
 from __future__ import annotations
 
@@ -11,9 +11,6 @@ import xxhash
 
 from bugsift.llm.support.ragged import Ragged, offsets_of, positions_in
 
-# A word is a run of anything but ASCII white space.
-WORD_CHARACTER = r"[^\x20\x09-\x0D]"
-
 # 2^64 divided by the golden ratio: an odd multiplier with well-spread bits.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

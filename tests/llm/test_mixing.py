@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from bugsift.llm.mixing import NOT_PROSE, apply_mix, plan_mix, prose_share, word_count
-from bugsift.llm.support.words import WORD_CHARACTER
 from tests.llm.samples import ODD_TEXTS, clashes_survive, invent_words, table, with_clashes, words_of
 from tests.support import assert_rows
 
@@ -55,7 +54,7 @@ def rows() -> list[tuple]:
 def test_sizes_and_qualities_equal_those_of_regular_expressions(spark):
     texts = [*ODD_TEXTS, "a", "b", "", None, "c\x0bd\x1ce\xa0f\x0c", "größer, 語 🙂 42!", "long text. " * 250_000]
     docs, text = table(spark, list(enumerate(texts)), "doc_id long, text string").coalesce(1), F.col("text")
-    words = F.coalesce(F.regexp_count(text, F.lit(f"{WORD_CHARACTER}+")), F.lit(0))
+    words = F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
     prose = 1 - F.try_divide(F.regexp_count(text, F.lit(NOT_PROSE)), F.length(text))
     counted = docs.select("doc_id", word_count(text).alias("words"), prose_share(text).alias("prose"))
     assert_rows(counted, docs.select("doc_id", words, prose).collect())
