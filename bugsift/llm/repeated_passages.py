@@ -162,10 +162,14 @@ def _recurring_windows(stretches: DataFrame, width: int, parts: int) -> DataFram
 
 
 def _passages(stretches: DataFrame, width: int, parts: int) -> DataFrame:
-    """Chain recurring windows that only ever occur together, so a passage occurs whole or not at all."""
+    """Chain recurring windows that only ever occur together, so a passage occurs whole or not at all.
+
+    A stretch has rows only for the windows that first occur in it, so consecutive rows need not be adjacent.
+    """
     along = Window.partitionBy("doc_id", "start").orderBy("shift")
+    adjacent = F.lag("shift").over(along) == F.col("shift") - 1
     as_often = F.lag("occurrences").over(along) == F.col("occurrences")
-    opens_passage = F.when(F.lag("continues").over(along) & as_often, 0).otherwise(1)
+    opens_passage = F.when(adjacent & F.lag("continues").over(along) & as_often, 0).otherwise(1)
     chains = (
         _recurring_windows(stretches, width, parts)
         .withColumn("opens", opens_passage)
