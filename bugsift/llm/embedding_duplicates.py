@@ -81,9 +81,15 @@ def _centroids(vectors: DataFrame, dimensions: int, search: CellSearch) -> np.nd
     return fit_centroids(np.concatenate(parts), cells, search.iterations, search.seed)
 
 
-def _links(vectors: DataFrame, dimensions: int, search: CellSearch, scratch: Scratch) -> DataFrame:
-    """Rows of ``id``, a ``label`` that it is connected to, and a part of its number of ``links``."""
-    centroids = share(vectors.sparkSession, _centroids(vectors, max(dimensions, 1), search))
+def _links(vectors: DataFrame, search: CellSearch, scratch: Scratch) -> DataFrame:
+    """Rows of ``id``, a ``label`` that it is connected to, and a part of its number of ``links``.
+
+    The cells are fitted for the commonest length. Each other length is a cell of its own, numbered below zero.
+    """
+    length, dimensions = F.size("vector"), commonest_length(vectors)
+    usual = vectors.where(length == dimensions)
+    unusual = vectors.where(length != dimensions).withColumn("cells", F.array(-length).cast("array<int>"))
+    centroids = share(vectors.sparkSession, _centroids(usual, max(dimensions, 1), search))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -91,9 +97,9 @@ def _links(vectors: DataFrame, dimensions: int, search: CellSearch, scratch: Scr
             lists = Ragged(cells.ravel().astype(np.int32), np.arange(len(rows) + 1) * cells.shape[1])
             yield rows.append_column("cells", lists.to_lists())
 
-    schema = vectors.withColumn("cells", F.lit(None).cast("array<int>")).schema
-    assigned = scratch.table(vectors.mapInArrow(assign, schema))
-    members = Side(assigned.withColumn("group", F.explode("cells")), F.lit(max(dimensions, 64) / search.block_values))
+    assigned = scratch.table(usual.mapInArrow(assign, unusual.schema).union(unusual))
+    load = F.greatest(length, F.lit(64)) / search.block_values
+    members = Side(assigned.withColumn("group", F.explode("cells")), load)
     compared = pair_up_in_blocks(members, search.compare_blocks, "id long, label long, links long", scratch)
     return scratch.table(compared)
 
@@ -105,23 +111,22 @@ def embedding_duplicate_groups(
 
     Two vectors that share a cell are linked if their cosine, in double precision, reaches the threshold.
     Equal vectors are compared once and counted as often as they occur. A crowded cell is a grid of
-    blocks, and a task gives back counts and spanning links, never pairs.
+    blocks, and a task gives back counts and spanning links, never pairs. Only vectors of equal length
+    have a cosine; for each length but the commonest, all pairs are compared.
 
-    A row without an id links with nothing and is kept. So is a vector that is null or zero, has a null
-    or non-finite component, or does not have the commonest length. Of rows that share an id, the one
-    with the greatest vector counts. An empty table gives no rows. Other columns are ignored.
+    A row without an id links with nothing and is kept. So is a vector that is null or zero or has a null
+    or non-finite component. Of rows that share an id, the one with the greatest vector counts. An empty
+    table gives no rows. Other columns are ignored.
     """
     chosen = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     unique = one_row_per_id(chosen, "id", "vector")
-    usable = usable_vectors(unique, "id", "vector")
-    dimensions = commonest_length(usable)
     digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), "vector")) for half in range(2)))
-    digested = usable.where(F.size("vector") == dimensions).withColumn("digest", digest)
+    digested = usable_vectors(unique, "id", "vector").withColumn("digest", digest)
 
     with Scratch(rows.sparkSession) as scratch:
         standing_in = F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("copies")
         distinct = scratch.table(digested.groupBy("digest").agg(*standing_in))
-        links = _links(distinct.drop("digest"), dimensions, search, scratch)
+        links = _links(distinct.drop("digest"), search, scratch)
         outcomes = (
             distinct.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
             .join(connected_components(links.select("id", "label"), scratch), "id", "left")

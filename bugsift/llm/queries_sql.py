@@ -76,7 +76,8 @@ EMBEDDING_DEDUP = f"""
           AND len(list_filter(vector, lambda value: value != 0)) > 0
     ), links AS MATERIALIZED (
         SELECT a.id, b.id AS other FROM usable a, usable b
-        WHERE a.id != b.id AND list_cosine_similarity(a.vector, b.vector) >= 0.9
+        WHERE a.id != b.id
+          AND CASE WHEN len(a.vector) = len(b.vector) THEN list_cosine_similarity(a.vector, b.vector) END >= 0.9
     ), {_COMPONENTS}
     SELECT id AS vec_id, count(other) AS n_links, component_id, id = component_id AS kept
     FROM components LEFT JOIN links USING (id)
