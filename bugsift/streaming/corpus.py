@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,13 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bugsift.functions.issues import collapse_label
 from bugsift.operators.corpus import stem_corpus
-from bugsift.operators.relational import sum_per_key
 from bugsift.operators.skew import hot_keys
 from bugsift.operators.vocabulary import MIN_DOCUMENTS, term_statistics
-from bugsift.sources.store import KeyedTable, Table
+from bugsift.sources.store import Table
 from bugsift.sources.tables import read_table
 from bugsift.sources.workspace import output_folder
-from bugsift.streaming.runner import Feed, start_batches, stream_table
+from bugsift.streaming.runner import ChangedRows, Feed, start_aggregate, start_batches, stream_table
 
 JOINED_TABLES = ("issue_labels", "issue_summaries")
 
@@ -115,17 +113,17 @@ def stream_join_labels(
     return pairs.read()
 
 
-def frequency_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def frequency_table(spark: SparkSession, output_dir: str) -> ChangedRows:
     """Every stem's documents and occurrences. Rare stems are kept too, since a later batch may add to them."""
     schema = "term string, doc_count bigint, total_count bigint"
-    return KeyedTable(spark, f"{output_dir}/term_frequencies", schema, partial(sum_per_key, keys=["term"]))
+    return ChangedRows(spark, f"{output_dir}/term_frequencies", schema, ["term"])
 
 
 def start_term_frequencies(summaries: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``frequency_table`` current. Counts add up, so the stream needs no state of its own."""
+    """Keep ``frequency_table`` current. The state is each stem's counts so far."""
     table = frequency_table(summaries.sparkSession, output_dir)
     documents = stem_corpus(summaries).select("stems", F.lit(1).alias("copies"))
-    return start_batches(documents, table, output_dir, interval, prepare=term_statistics)
+    return start_aggregate(term_statistics(documents), table, output_dir, interval)
 
 
 def stream_vocabulary(

@@ -5,8 +5,6 @@ Log rows can be days late and still have to count, so none of these streams has
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,24 +17,23 @@ from bugsift.operators.pages import FETCH_ORDER, is_answered, is_usable, issue_f
 from bugsift.operators.relational import latest_per_key, sum_per_key
 from bugsift.plans.design import CHOSEN_BAYES
 from bugsift.plans.predictions import deployed_classifier
-from bugsift.sources.store import KeyedTable, Table
+from bugsift.sources.store import Table
 from bugsift.sources.workspace import output_folder
-from bugsift.streaming.runner import Feed, start_batches, stream_table
+from bugsift.streaming.runner import ChangedRows, Feed, start_aggregate, start_batches, stream_table
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
-def summary_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def summary_table(spark: SparkSession, output_dir: str) -> ChangedRows:
     """Each issue's summary as of its latest usable fetch."""
     schema = "issue_id string, fetch_id bigint, fetched_at timestamp, summary string"
-    latest = partial(latest_per_key, keys=["issue_id"], version=FETCH_ORDER)
-    return KeyedTable(spark, f"{output_dir}/summaries", schema, latest)
+    return ChangedRows(spark, f"{output_dir}/summaries", schema, ["issue_id"])
 
 
-def outcome_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def outcome_table(spark: SparkSession, output_dir: str) -> ChangedRows:
     """The number of fetches of each kind per hour."""
     schema = "hour_start timestamp, ok_fetches bigint, empty_fetches bigint, error_fetches bigint, late_fetches bigint"
-    return KeyedTable(spark, f"{output_dir}/fetch_outcomes", schema, partial(sum_per_key, keys=["hour_start"]))
+    return ChangedRows(spark, f"{output_dir}/fetch_outcomes", schema, ["hour_start"])
 
 
 def prediction_table(spark: SparkSession, output_dir: str) -> Table:
@@ -53,11 +50,12 @@ def _issue_titles(pages: DataFrame) -> DataFrame:
 def start_page_summaries(pages: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``summary_table`` current. A late row counts, but never displaces a later fetch."""
     table = summary_table(pages.sparkSession, output_dir)
-    return start_batches(_issue_titles(pages), table, output_dir, interval, prepare=with_summary)
+    latest = latest_per_key(with_summary(_issue_titles(pages)), ["issue_id"], FETCH_ORDER)
+    return start_aggregate(latest, table, output_dir, interval)
 
 
 def start_fetch_outcomes(pages: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``outcome_table`` current. The state is the set of fetch ids, so a repeated row counts once."""
+    """Keep ``outcome_table`` current. The state has the fetch ids besides the sums, so a repeated row counts once."""
     kinds = {
         "ok_fetches": is_usable(),
         "empty_fetches": is_answered() & ~is_usable(),
@@ -70,7 +68,8 @@ def start_fetch_outcomes(pages: DataFrame, output_dir: str, interval: str | None
         *(condition.cast("long").alias(name) for name, condition in kinds.items()),
     )
     table = outcome_table(pages.sparkSession, output_dir)
-    return start_batches(fetches.dropDuplicates(["fetch_id"]).drop("fetch_id"), table, output_dir, interval)
+    hours = sum_per_key(fetches.dropDuplicates(["fetch_id"]).drop("fetch_id"), ["hour_start"])
+    return start_aggregate(hours, table, output_dir, interval)
 
 
 def start_page_classification(

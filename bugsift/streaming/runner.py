@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bugsift.sources.paths import literal, locate
+from bugsift.operators.relational import latest_per_key
+from bugsift.sources.paths import exists, literal, locate
 from bugsift.sources.store import Table
 from bugsift.sources.tables import ANY_FILE_AGE, SCHEMAS, table_path
 
@@ -19,6 +21,21 @@ CATCH_UP_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
+class ChangedRows(NamedTuple):
+    """The rows that each batch changed in a stream's aggregate, as a folder of plain Parquet per batch."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        folders = [literal(self.path)] if exists(self.spark, self.path) else []
+        changes = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*folders)
+        return latest_per_key(changes, self.keys, ["batch"]).drop("batch")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table as a stream of its files, read where they lie. A restart picks up those added since.
 
@@ -70,3 +87,19 @@ def start_batches(
 
     folder = f"{output_dir}/{lane}" if lane else output_dir
     return start(stream.writeStream.foreachBatch(deliver), folder, interval)
+
+
+def start_aggregate(
+    aggregate: DataFrame, table: ChangedRows, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
+    """Start a stream that keeps an aggregate in Spark's state, and writes the rows that each batch changes.
+
+    A batch that is repeated after a stop writes the same rows again, and readers take one per key.
+    """
+    if Table(table.spark, table.path).exists():
+        raise ValueError(f"{table.path} holds batches that are not in the stream's state; use a new output folder")
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        rows.write.mode("append").parquet(f"{table.path}/batch={number}")
+
+    return start(aggregate.writeStream.outputMode("update").foreachBatch(deliver), output_dir, interval)

@@ -10,6 +10,7 @@ import pytest
 from bugsift.operators import skew
 from bugsift.sources.store import Table
 from bugsift.sources.tables import SCHEMAS, table_path
+from bugsift.streaming import corpus, crawl
 from bugsift.streaming.corpus import pair_table, start_label_join, stream_join_labels
 from bugsift.streaming.hand_labels import class_count_table, start_folder_intake
 from bugsift.streaming.runner import start, stream_table
@@ -69,6 +70,32 @@ def test_a_table_of_any_number_of_files_is_streamed_where_it_lies(spark, tmp_pat
     assert sizes == [*batches, 1]
 
 
+@pytest.mark.parametrize(
+    ("source", "start_stream", "table_of"),
+    [
+        ("issue_summaries", corpus.start_term_frequencies, corpus.frequency_table),
+        ("issue_pages", crawl.start_page_summaries, crawl.summary_table),
+        ("issue_pages", crawl.start_fetch_outcomes, crawl.outcome_table),
+    ],
+)
+def test_aggregates_are_kept_in_the_state_and_written_per_batch(
+    spark, tables, tmp_path, source, start_stream, table_of
+):
+    table = table_of(spark, str(tmp_path))
+    assert table.read().isEmpty()
+    query = start_stream(stream_table(spark, tables.folder, source), str(tmp_path))
+    query.awaitTermination()
+    state_rows = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert state_rows.get("stateStoreSave") == table.read().count() > 0
+    assert spark.read.parquet(f"{table.path}/batch=0").columns == table.read().columns
+
+
+def test_totals_that_are_not_in_the_state_are_not_resumed(spark, tables, tmp_path):
+    Table(spark, corpus.frequency_table(spark, str(tmp_path)).path).append(spark.range(1), "batch0")
+    with pytest.raises(ValueError, match="new output folder"):
+        corpus.stream_vocabulary(spark, tables.folder, str(tmp_path))
+
+
 def test_the_salted_join_pairs_rows_across_restarts(spark, tmp_path):
     ids = ["HOT-1"] * 9 + ["HOT-2"] * 5 + ["HOT-3"] * 4 + ["AB-1", None]
     rows = {
