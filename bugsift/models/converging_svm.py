@@ -9,7 +9,7 @@ the dual problem. No model can beat that value, so training stops when the objec
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugsift.models.hinge_sums import BLOCK_SCHEMA, SUM_SCHEMA, TOTALS, pack, sum_losses
+from bugsift.models.quasi_newton import lbfgs_direction
 from bugsift.models.study import Fit, Study
 from bugsift.operators.relational import sum_per_key
 from bugsift.runtime import broadcast_value
@@ -130,20 +131,6 @@ def _standardization(vectors: DataFrame, documents: int, terms: int) -> tuple[np
     return moments[0], moments[1]
 
 
-def _direction(gradient: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The L-BFGS direction (Nocedal, 1980), given earlier moves and the change of gradient over each."""
-    direction, shares = -gradient, []
-    for move, change in reversed(steps):
-        shares.append(move @ direction / (move @ change))
-        direction = direction - shares[-1] * change
-    if steps:
-        move, change = steps[-1]
-        direction = direction * (move @ change) / (change @ change)
-    for (move, change), share in zip(steps, reversed(shares)):
-        direction = direction + (share - change @ direction / (move @ change)) * move
-    return direction
-
-
 def _advance(problem: _Problem, start: _Probe, direction: np.ndarray, width: float) -> _Probe | None:
     """Take the longest of ``STEP_LENGTHS`` that lowers the rounded objective enough, if any; usually the first does."""
     for length in STEP_LENGTHS:
@@ -169,7 +156,7 @@ def _descend(problem: _Problem, max_iter: int) -> Iterator[SvmState]:
             width /= NARROWING
             steps = deque([(move, change * NARROWING) for move, change in steps][-1:], REMEMBERED_STEPS)
             current = problem.probe(current.point, width)
-        previous, current = current, _advance(problem, current, _direction(current.gradient, steps), width)
+        previous, current = current, _advance(problem, current, lbfgs_direction(current.gradient, steps), width)
         if current is None:
             steps.clear()
             if (current := _advance(problem, previous, -previous.gradient, width)) is None:
