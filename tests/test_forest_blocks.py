@@ -46,3 +46,15 @@ def test_tasks_grow_before_they_multiply(spark):
     cores = spark.sparkContext.defaultParallelism
     sizes = (0, 10 * cores, 1000 * cores, 1000 * cores + 1)
     assert [task_count(spark, rows, 10, 1000) for rows in sizes] == [1, cores, cores, 2 * cores]
+
+
+def test_only_drawn_documents_that_left_a_root_are_followed():
+    _, _, places, documents = pickle.loads(packed_block(2000, 3))
+    weights, split = places[0].copy(), np.zeros(1, trees.LEAF)
+    split[["id", "tree", "depth", "parent", "term", "bin"]] = 3, 1, 1, 1, 7, 1
+    moved = trees.Places(*places).advanced(trees.Documents(*documents), split)
+    drawn = np.flatnonzero(trees.bootstrap(np.arange(2000), np.ones(2000), 3).any(axis=0))
+    expected = [row for row, number in enumerate(drawn) if number % 100 == 7 and weights[1, row]]
+    assert (moved.rows.tolist(), set(moved.leaves)) == (expected, {3})
+    assert moved.weights.tolist() == weights[1, expected].tolist()
+    assert np.argwhere(moved.in_roots != weights).tolist() == [[1, row] for row in expected]
