@@ -4,6 +4,7 @@ import pickle
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from bugsift.models import forest, trees
 from bugsift.models.forest import RandomForest
@@ -58,3 +59,16 @@ def test_only_drawn_documents_that_left_a_root_are_followed():
     assert (moved.rows.tolist(), set(moved.leaves)) == (expected, {3})
     assert moved.weights.tolist() == weights[1, expected].tolist()
     assert np.argwhere(moved.in_roots != weights).tolist() == [[1, row] for row in expected]
+
+
+def test_finding_the_bins_builds_each_vector_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def vector(number):
+        built.add(1)
+        return [1.0, 2.0][: number % 3]
+
+    examples = spark.range(0, 30, 1, 1).withColumns({"source": F.lit(0), "copies": F.lit(2), "values": vector("id")})
+    assert forest._value_cells(examples) == {0: [[1.0, 1.0, 40], [2.0, 2.0, 20]]}
+    assert built.value == 30
